@@ -1,23 +1,36 @@
 """Strict reading of JSON objects whose keys are not known beforehand."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from flowwarden.functions.numeric import parse_number
 
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "corrupt"}
 _STRING_TOKEN = r'"([^"\\]*+(?:\\.[^"\\]*+)*+)"'
 
 
+def _with_value(value: Column, use: Callable[[Column], Column]) -> Column:
+    """Compute a costly value once, however often ``use`` mentions it, by binding it in a one-element array."""
+    return F.transform(F.array(value), use)[0]
+
+
 def parse_object(text: Column, schema: str) -> Column:
     """Parse text that is exactly one JSON object into a struct or map; anything else gives null.
 
-    ``from_json`` alone ignores whatever follows the first value and unwraps one-element arrays. Reading the
-    text as the sole element of an array rules out both.
+    ``from_json`` alone ignores whatever follows the first value, unwraps one-element arrays and keeps the
+    sound part of a value that does not fit the schema. Reading the text as the sole element of an array, next
+    to a column for corrupt records, rules out all three.
     """
-    wrapped = F.when(F.btrim(text, F.lit(" \t\r\n")).endswith("}"), F.concat(F.lit("["), text, F.lit("]")))
-    values = F.from_json(wrapped, f"array<{schema}>", _STRICT)
-    return F.transform(F.array(values), lambda found: F.when(F.size(found) == 1, F.get(found, 0)))[0]
+    ends_as_object = F.btrim(text, F.lit(" \t\r\n")).endswith("}")
+    wrapped = F.when(ends_as_object, F.concat(F.lit('{"found": ['), text, F.lit("]}")))
+    parsed = F.from_json(wrapped, f"found array<{schema}>, corrupt string", _STRICT)
+
+    def sole_value(result: Column) -> Column:
+        return F.when(result["corrupt"].isNull() & (F.size(result["found"]) == 1), F.get(result["found"], 0))
+
+    return _with_value(parsed, sole_value)
 
 
 def members(text: Column) -> Column:
@@ -48,8 +61,7 @@ def first_per_key(entries: Column) -> Column:
     def firsts(listed: Column) -> Column:
         return F.filter(listed, lambda entry, at: F.array_position(listed["key"], entry["key"]) == at + 1)
 
-    # The one-element array binds ``entries`` once; inside the filter it would be evaluated per element.
-    return F.transform(F.array(entries), firsts)[0]
+    return _with_value(entries, firsts)
 
 
 def member(entries: Column, key: str) -> Column:

@@ -30,7 +30,8 @@ def parse(requests: DataFrame) -> DataFrame:
     # filter that is pushed down through it.
     body = parse_object(F.col("body"), "struct<features: map<string, string>>")
     opened = requests.select("*", F.inline(F.transform(F.array(body["features"]), names_and_numbers)))
-    checked = opened.withColumn("valid", F.expr("forall(_numbers, number -> number IS NOT NULL) IS TRUE"))
+    faults = "filter(_numbers, (number, at) -> number IS NULL AND array_position(_names, _names[at]) = at + 1)"
+    checked = opened.withColumn("valid", F.expr(f"size({faults}) <=> 0"))
     given = F.transform(
         constant_array(MODEL_FEATURES, "string"),
         lambda name: F.get("_numbers", F.array_position("_names", name).cast("int") - 1),

@@ -12,7 +12,7 @@ from flowwarden.plans.serving import GATEWAY_COLUMNS
 from flowwarden.sources import exports
 from flowwarden.sources.event_log import EventLog
 from flowwarden.sources.models import SERVED_MODEL, ModelStore
-from flowwarden.sources.workspace import output_folder, pin
+from flowwarden.sources.workspace import output_folder
 from flowwarden.streaming import dashboard, feeds, flows, gateway, sessions
 
 
@@ -92,11 +92,11 @@ def stream_predict_scoring(
     event_log = EventLog(spark, f"{out_dir}/event_log")
 
     def answer(batch: DataFrame, name: str) -> None:
-        # Spark must compute a deduplicated batch in full, even one that turns out to be logged already.
-        scored = verdicts.score_requests(pin(batch), ModelStore.open(spark, data_dir).served(model_name))
+        scored = verdicts.score_requests(batch, ModelStore.open(spark, data_dir).served(model_name))
         event_log.append(verdicts.service_events(scored), name, known_new=True)
 
-    _run(feeds.each_batch(requests.once(_feed(spark, data_dir, "predict_requests", out_dir)), answer), out_dir, every)
+    first_deliveries = requests.once(_feed(spark, data_dir, "predict_requests", out_dir))
+    _run(feeds.each_batch(first_deliveries, answer, stateful=True), out_dir, every)
     return event_log.read().select("request_id", "event_ts", "client_ip", *verdicts.VERDICT_COLUMNS, "synced")
 
 

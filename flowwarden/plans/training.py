@@ -1,10 +1,11 @@
 """Jobs that train, tune and release detectors on the clean flows.
 
 ``out_dir`` is the training project's folder. Jobs that share one also share its clean data set, tournament
-report, tuned configurations and registry.
+report, tuned configurations and registry. If cleaning leaves no flow at all, a job logs that, fits and
+registers nothing, and returns its usual columns.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import replace
 from functools import partial
 
@@ -12,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowwarden.config import BUNDLED_CONFIGS, evaluation_policy
+from flowwarden.functions.metrics import COUNTS
 from flowwarden.operators import cleaning, drift, features, metrics, splitting, thresholds
 from flowwarden.plans.drift import assess_periods
 from flowwarden.plans.periods import NEW_TRAFFIC_FROM, before
@@ -25,7 +27,8 @@ from flowwarden.training.dataset import TrainingSet
 from flowwarden.training.detector import Detector
 from flowwarden.training.project import Project, split_for_training
 
-_SCORED = ["record_id", "is_attack", "split_name", "probability", "prediction"]
+_FLOW = "record_id bigint, is_attack int, split_name string"
+_SCORE = "probability double, prediction int"
 _TRIAL_OUTCOME = "status string, val_rows bigint, val_recall double, best boolean"
 _COLUMN_TYPES = {"int": "int", "float": "double", "categorical": "string"}
 
@@ -51,38 +54,43 @@ def _train(project: Project, name: str, data: TrainingSet) -> Detector:
     return Detector.load(project.spark, run.model_path)
 
 
-def _train_and_score(project: Project, data_dir: str, name: str) -> DataFrame:
+def _per_flow(data: TrainingSet, schema: str, score: Callable[[], DataFrame]) -> DataFrame:
+    """The schema's columns of what ``score`` returns, which is not called if there is nothing to train on."""
+    shape = literal_table(data.spark, [], schema)
+    return score().select(shape.columns) if data.size("train") else shape
+
+
+def _train_and_score(project: Project, data_dir: str, name: str, score_schema: str = _SCORE) -> DataFrame:
     data = split_for_training(_clean_flows(project, data_dir))
-    return _train(project, name, data).score(data.rows)
+    return _per_flow(data, f"{_FLOW}, {score_schema}", lambda: _train(project, name, data).score(data.rows))
 
 
 def train_decision_tree(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, config_dir: str = BUNDLED_CONFIGS
 ) -> DataFrame:
     """Train and store the decision tree baseline, and score all clean flows with it."""
-    return _train_and_score(_project(spark, out_dir, config_dir), data_dir, "decision_tree").select(_SCORED)
+    return _train_and_score(_project(spark, out_dir, config_dir), data_dir, "decision_tree")
 
 
 def train_boosted_trees(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, config_dir: str = BUNDLED_CONFIGS
 ) -> DataFrame:
     """Train and store the gradient-boosted trees, the usual champion, and score all clean flows with them."""
-    return _train_and_score(_project(spark, out_dir, config_dir), data_dir, "boosted_trees").select(_SCORED)
+    return _train_and_score(_project(spark, out_dir, config_dir), data_dir, "boosted_trees")
 
 
 def train_random_forest(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, config_dir: str = BUNDLED_CONFIGS
 ) -> DataFrame:
     """Train and store the random forest baseline, and score all clean flows with it."""
-    return _train_and_score(_project(spark, out_dir, config_dir), data_dir, "random_forest").select(_SCORED)
+    return _train_and_score(_project(spark, out_dir, config_dir), data_dir, "random_forest")
 
 
 def train_linear_svm(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, config_dir: str = BUNDLED_CONFIGS
 ) -> DataFrame:
     """Train and store the linear support vector baseline, which gives margins instead of probabilities."""
-    scored = _train_and_score(_project(spark, out_dir, config_dir), data_dir, "linear_svm")
-    return scored.select("record_id", "is_attack", "split_name", "margin", "probability", "prediction")
+    return _train_and_score(_project(spark, out_dir, config_dir), data_dir, "linear_svm", f"margin double, {_SCORE}")
 
 
 def train_logistic_regression(
@@ -94,7 +102,8 @@ def train_logistic_regression(
 ) -> DataFrame:
     """Fit the logistic baseline on the flows before ``boundary`` and list its weights; later flows validate it."""
     matrix = features.for_training(cleaning.clean(read_table(spark, data_dir, "flows"), "flow_start"))
-    data = TrainingSet(matrix.withColumn("split_name", F.when(before("flow_start", boundary), "train").otherwise("val")))
+    split_name = F.when(before("flow_start", boundary), "train").otherwise("val")
+    data = TrainingSet(matrix.withColumn("split_name", split_name))
     weights = {}
     if 0 < data.attacks("train") < data.size("train"):
         model = _train(_project(spark, out_dir, config_dir), "logistic_regression", data).model
@@ -116,8 +125,8 @@ def refit_tuned_model(
     """
     project = _project(spark, out_dir, config_dir)
     data = split_for_training(_clean_flows(project, data_dir))
-    refit = search.refit(project, data, project.best_known_config(model, f"{config_dir}/tuned"))
-    return refit.detector.score(data.rows).select(_SCORED)
+    config = project.best_known_config(model, f"{config_dir}/tuned")
+    return _per_flow(data, f"{_FLOW}, {_SCORE}", lambda: search.refit(project, data, config).detector.score(data.rows))
 
 
 def unseen_family_detection(
@@ -130,14 +139,17 @@ def unseen_family_detection(
     """Train without three attack families, score all clean flows, and report the recall on each family."""
     project = _project(spark, out_dir, config_dir)
     data = TrainingSet(features.for_training(splitting.hold_out_families(_clean_flows(project, data_dir))))
-    scored = _train(project, model, data).score(data.rows).withColumn("model", F.lit(model))
-    cutoffs = evaluation_policy(spark, config_dir).threshold
-    scored = thresholds.with_chosen_threshold(scored, scored.where("split_name = 'val'"), ["model"], cutoffs)
 
-    families = metrics.slices(scored.where("held_out"), [], F.col("threshold")).collect()
-    files.write_json(spark, project.report_path("unseen_families.json"), [row.asDict() for row in sorted(families)])
-    prediction = thresholds.decide(F.col("probability"), F.col("threshold")).alias("prediction")
-    return scored.select("record_id", "label", "held_out", "split_name", "probability", "threshold", prediction)
+    def score() -> DataFrame:
+        scored = _train(project, model, data).score(data.rows).withColumn("model", F.lit(model))
+        cutoffs = evaluation_policy(spark, config_dir).threshold
+        scored = thresholds.with_chosen_threshold(scored, scored.where("split_name = 'val'"), ["model"], cutoffs)
+        families = sorted(metrics.slices(scored.where("held_out"), [], F.col("threshold")).collect())
+        files.write_json(spark, project.report_path("unseen_families.json"), [row.asDict() for row in families])
+        return scored.withColumn("prediction", thresholds.decide(F.col("probability"), F.col("threshold")))
+
+    flow = "record_id bigint, label string, held_out boolean, split_name string"
+    return _per_flow(data, f"{flow}, probability double, threshold double, prediction int", score)
 
 
 def baseline_tournament(
@@ -164,7 +176,7 @@ def baseline_tournament(
     )
 
 
-def _trial_rows(data: TrainingSet, outcome: search.Refit) -> list[dict]:
+def _trial_rows(data: TrainingSet, outcome: search.Outcome) -> list[dict]:
     return [
         {
             **trial.trial_params,
@@ -227,7 +239,7 @@ def adaptive_parameter_search(
     config_dir: str = BUNDLED_CONFIGS,
     trials: int = 15,
     budget_seconds: float = 1200.0,
-    early_stopping: float = 0.001,
+    early_stopping: float = 0.01,
 ) -> DataFrame:
     """A Bayesian search across all boosted-tree search spaces; store and refit the best, list the trials.
 
@@ -269,8 +281,8 @@ def drift_triggered_tuning(
         "drifted_share": report.drifted_share,
         "action": "tune" if refit.trials else "refit",
         "test_rows": data.size("test"),
-        **refit.detector.config.parameters,
-        **refit.detector.measure(data.part("test"), with_auc=False),
+        **refit.config.parameters,
+        **(refit.detector.measure(data.part("test"), with_auc=False) if refit.detector else dict.fromkeys(COUNTS, 0)),
     }
     return literal_table(
         spark,
@@ -300,20 +312,24 @@ def retrain_and_promote(
     """
     project = _project(spark, out_dir, config_dir)
     data = split_for_training(_clean_flows(project, data_dir, raw_dir))
-    if out_dir is None and model is None:
-        tournament.hold(project, data)
-    rule = retraining.TuningRule(drift_share, force_tuning, skip_tuning, trials)
-    candidate = retraining.retrain(project, data, model, top_k, rule)
-    decision = retraining.release(project, data, candidate)
-    scores = candidate.scores(project)
-    return scores.withColumn("prediction", thresholds.decide(F.col("probability"), candidate.threshold)).select(
-        *_SCORED,
-        F.lit(candidate.name).alias("algorithm_name"),
-        F.lit(candidate.tuned).alias("tuned"),
-        F.lit(candidate.threshold).alias("threshold"),
-        F.lit(candidate.latency_p95_ms).alias("latency_p95_ms"),
-        F.lit(decision["promoted"]).alias("promoted"),
-    )
+
+    def score() -> DataFrame:
+        if out_dir is None and model is None:
+            tournament.hold(project, data)
+        rule = retraining.TuningRule(drift_share, force_tuning, skip_tuning, trials)
+        candidate = retraining.retrain(project, data, model, top_k, rule)
+        decision = retraining.release(project, data, candidate)
+        return candidate.scores(project).withColumns({
+            "prediction": thresholds.decide(F.col("probability"), candidate.threshold),
+            "algorithm_name": F.lit(candidate.name),
+            "tuned": F.lit(candidate.tuned),
+            "threshold": F.lit(candidate.threshold),
+            "latency_p95_ms": F.lit(candidate.latency_p95_ms),
+            "promoted": F.lit(decision["promoted"]),
+        })
+
+    release = "algorithm_name string, tuned boolean, threshold double, latency_p95_ms double, promoted boolean"
+    return _per_flow(data, f"{_FLOW}, {_SCORE}, {release}", score)
 
 
 def scheduled_retraining(
@@ -336,7 +352,7 @@ def scheduled_retraining(
         champion = project.registry.version(decision["champion_after"])
         cycles.append({
             **decision,
-            **decision["candidate"],
+            **(decision["candidate"] or {}),
             "cycle_no": cycle_no,
             "clean_rows": data.size("train", "val", "test"),
             "champion_pr_auc": decision["champion"] and decision["champion"]["pr_auc"],

@@ -1,5 +1,6 @@
 """Restoring flow files, byte for byte, from the table in which their lines are archived."""
 
+import re
 from urllib.parse import unquote, unquote_plus
 
 from pyspark.sql import Column, DataFrame
@@ -9,17 +10,24 @@ from flowwarden.session import concurrently
 from flowwarden.sources import files
 from flowwarden.sources.workspace import scratch_folder
 
+# Restored names are percent-escaped, so that none can leave its folder. Those that would be empty, or look
+# hidden to Spark, also get a leading percent sign.
+_NEEDS_GUARD = "(?=[._]|$)"
+
 
 def _safe_name(name: str) -> Column:
-    """Percent-escape a name, so that it can neither leave its folder nor look hidden to Spark."""
-    escaped = F.regexp_replace(F.regexp_replace(F.url_encode(name), r"^\.", "%2E"), "^_", "%5F")
-    return F.when(escaped == "", "%").otherwise(escaped)
+    return F.regexp_replace(F.url_encode(name), f"^{_NEEDS_GUARD}", "%")
+
+
+def archived_name(path: str) -> str:
+    """The archive's name for a restored file or folder."""
+    return unquote_plus(re.sub(f"^%{_NEEDS_GUARD}", "", path.rpartition("/")[2]))
 
 
 def with_archived_names(rows: DataFrame) -> DataFrame:
     """Turn the ``folder`` and ``file_name`` of restored files back into the names that the archive holds."""
     return rows.withColumns({
-        name: F.coalesce(F.try_url_decode(F.substring_index(name, "/", -1)), F.lit(""))
+        name: F.url_decode(F.regexp_replace(F.substring_index(name, "/", -1), f"^%{_NEEDS_GUARD}", ""))
         for name in ("folder", "file_name")
     })
 
@@ -48,9 +56,3 @@ def restore_files(lines: DataFrame, target: str) -> list[str]:
         return f"{target}/{folder}"
 
     return sorted(set(concurrently(spark, name_file, files.matching(spark, unnamed, "d=*/f=*/part-*"))))
-
-
-def archived_name(path: str) -> str:
-    """The archive's name for a restored file or folder."""
-    name = path.rpartition("/")[2]
-    return "" if name == "%" else unquote_plus(name)

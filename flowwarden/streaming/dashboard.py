@@ -29,7 +29,7 @@ class HourlyCounters:
             .groupBy(F.window("event_ts", "1 hour")["start"].alias("window_start"), "event_type")
             .agg(F.count("*").alias("event_count"), dashboard.attack_total(), dashboard.mean_threat())
         )
-        return each_batch(counts, self._store).outputMode("update")
+        return each_batch(counts, self._store, stateful=True).outputMode("update")
 
     def _store(self, changed: DataFrame, name: str) -> None:
         self._counters.upsert(changed, name)

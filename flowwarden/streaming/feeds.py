@@ -11,6 +11,7 @@ from flowwarden.functions.clock import to_micros
 from flowwarden.sources import files
 from flowwarden.sources.parts import PartTable
 from flowwarden.sources.tables import SCHEMAS, read_table, table_path
+from flowwarden.sources.workspace import pin
 
 BATCHES = 3
 MAX_FILES_PER_BATCH = 20_000
@@ -52,11 +53,17 @@ def start(writer: DataStreamWriter, folder: str, every: str | None = None) -> St
     return writer.option("checkpointLocation", f"{folder}/checkpoint").trigger(**trigger).start()
 
 
-def each_batch(stream: DataFrame, handle: Callable[[DataFrame, str], object]) -> DataStreamWriter:
-    """Hand each batch to ``handle`` with a name that is the same when the batch is repeated after a stop."""
+def each_batch(
+    stream: DataFrame, handle: Callable[[DataFrame, str], object], stateful: bool = False
+) -> DataStreamWriter:
+    """Hand each batch to ``handle`` with a name that is the same when the batch is repeated after a stop.
+
+    A ``stateful`` stream saves its state only when a batch is computed in full. Such a batch is therefore
+    computed here, exactly once, even if ``handle`` finds that it has stored it before.
+    """
 
     def named(batch: DataFrame, batch_id: int) -> None:
         query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        handle(batch, f"stream{query_id[:8]}-batch{batch_id:09d}")
+        handle(pin(batch) if stateful else batch, f"stream{query_id[:8]}-batch{batch_id:09d}")
 
     return stream.writeStream.foreachBatch(named)

@@ -1,5 +1,6 @@
 """A split feature matrix, laid out once for any number of fits."""
 
+import logging
 import math
 import threading
 
@@ -13,6 +14,8 @@ from flowwarden.sources.workspace import pin, stage
 _MIN_ROWS_PER_TASK = 10_000
 _MAX_ROWS_PER_TASK = 1_000_000
 
+log = logging.getLogger(__name__)
+
 
 class TrainingSet:
     """Rows with ``record_id``, ``features``, ``label``, ``is_attack`` and ``split_name``."""
@@ -24,6 +27,8 @@ class TrainingSet:
         self._counts = {(split, is_attack): count for split, is_attack, count in counts}
         self._laid_out: dict[tuple[str, ...], DataFrame] = {}
         self._laying_out = threading.Lock()
+        if not self.size("train"):
+            log.error("there are no clean flows to train on")
 
     def size(self, *splits: str) -> int:
         return sum(count for (split, _), count in self._counts.items() if split in splits)
