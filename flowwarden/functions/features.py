@@ -48,6 +48,16 @@ def derived_sql(derived: str, value_of: Callable[[str], str] = element_sql) -> s
     return f"coalesce(nanvl(float({formula}), 0F), 0F) + 0F"
 
 
+def from_base_array(name: str) -> str:
+    """SQL for any model feature, given the 64 base features in the ``features`` array."""
+    return derived_sql(name) if name in _FORMULAS else element_sql(name)
+
+
+def from_base_columns(name: str) -> str:
+    """SQL for any model feature, given the base features as columns."""
+    return derived_sql(name, str.lower) if name in _FORMULAS else name.lower()
+
+
 def array_of(expressions: Iterable[str]) -> Column:
     """An array of SQL expressions or column names."""
     return F.expr(f"array({', '.join(expressions)})")

@@ -1,8 +1,4 @@
-"""Number handling that behaves the same with ANSI mode on or off.
-
-The ``*_sql`` helpers build SQL text, because they are applied to dozens of columns at a time and one parsed
-expression is much cheaper to construct than hundreds of ``Column`` calls.
-"""
+"""Number handling that behaves the same with ANSI mode on or off, and helpers for long arrays of numbers."""
 
 import json
 from collections.abc import Sequence
@@ -19,12 +15,6 @@ def is_finite(value: Column) -> Column:
     return F.abs(value) < float("inf")
 
 
-def parse_number_sql(text: str) -> str:
-    """The finite decimal number that ``text`` spells, else null."""
-    number = f"try_cast({text} AS DOUBLE)"
-    return f"CASE WHEN abs({number}) < double('inf') AND {text} RLIKE r'{DECIMAL_NUMBER}' THEN {number} END"
-
-
 def parse_number(text: Column) -> Column:
     """The finite decimal number that ``text`` spells, else null."""
     number = text.try_cast("double")
@@ -44,3 +34,12 @@ def ratio(part: Column, whole: Column) -> Column:
 def constant_array(values: Sequence, element_type: str) -> Column:
     """An array literal built in one call, however long; structs are given as dictionaries."""
     return F.from_json(F.lit(json.dumps(list(values))), f"array<{element_type}>")
+
+
+def computed_once(value: Column) -> Column:
+    """The same value, for ``withColumn``, but passed through a generator so that it is computed only once.
+
+    Spark copies a plain column's expression into every filter that it pushes down through it. For a wide
+    array, those copies make the generated method so long that the JVM no longer compiles it.
+    """
+    return F.explode(F.array(value))

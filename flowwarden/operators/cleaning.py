@@ -4,29 +4,28 @@ Duplicates are found by grouping, which combines copies before the shuffle and t
 -0.0 as equal to 0.0. The measures are grouped as one array, which is about three times as fast as 64 keys.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType
 
-from flowwarden.functions.features import array_of
+from flowwarden.functions.features import array_of, element_sql
 from flowwarden.functions.labels import attack_flag
 from flowwarden.functions.names import quoted
+from flowwarden.functions.numeric import computed_once
 from flowwarden.schema import BASE_COLUMNS, CONSTANT_COLUMNS, COPY_COLUMNS, LABEL, METADATA_COLUMNS
 
+# Searching an array gives null, not false, if it holds a null. NaN is a value like any other.
+_NO_NULL_OR_INFINITY = "NOT array_contains(features, double('inf')) AND NOT array_contains(features, double('-inf'))"
+_SOUND = f"label IS NOT NULL AND {_NO_NULL_OR_INFINITY} AND {element_sql('Flow_Duration')} >= 0D"
 
-def _defect() -> Column:
-    """Why a typed flow record is unusable, or null. NaN is a value like any other."""
-    missing = " OR ".join(f"{name} IS NULL" for name in ("label", *BASE_COLUMNS))
-    infinite = " OR ".join(f"abs({name}) = double('inf')" for name in BASE_COLUMNS)
-    return F.expr(
-        f"CASE WHEN {missing} THEN 'missing_value' WHEN {infinite} THEN 'infinite_value' "
-        "WHEN flow_duration < 0D THEN 'negative_duration' END"
-    )
+
+def _packed(flows: DataFrame, *keep: str) -> DataFrame:
+    return flows.select(*keep, computed_once(array_of(BASE_COLUMNS)).alias("features"), "label")
 
 
 def sound_flows(flows: DataFrame, *keep: str) -> DataFrame:
     """The records without a defect, as the columns in ``keep``, ``features`` and ``label``."""
-    return flows.where(_defect().isNull()).select(*keep, array_of(BASE_COLUMNS).alias("features"), "label")
+    return _packed(flows, *keep).where(_SOUND)
 
 
 def with_target(flows: DataFrame) -> DataFrame:
@@ -49,7 +48,10 @@ def clean(flows: DataFrame, *keep: str) -> DataFrame:
 
 def audit(flows: DataFrame) -> DataFrame:
     """Per label, how many records cleaning keeps and how many it drops for each reason."""
-    marked = flows.select("label", _defect().alias("defect"), array_of(BASE_COLUMNS).alias("features"))
+    defect = f"""CASE WHEN {_SOUND} THEN NULL
+        WHEN label IS NULL OR exists(features, x -> x IS NULL) THEN 'missing_value'
+        WHEN exists(features, x -> abs(x) = double('inf')) THEN 'infinite_value' ELSE 'negative_duration' END"""
+    marked = _packed(flows).withColumn("defect", F.expr(defect))
     alike = marked.groupBy("label", "defect", F.expr("IF(defect IS NULL, features, NULL)")).count()
     totals = alike.groupBy("label", "defect").agg(F.sum("count").alias("records"), F.count("*").alias("kinds"))
     outcomes = """stack(2,
@@ -72,10 +74,9 @@ def clean_columns(records: DataFrame) -> DataFrame:
     measures = [quoted(field.name) for field in fields if isinstance(field.dataType, (DoubleType, FloatType))]
     others = [name for name in names if name not in measures]
 
-    packed = records.select(array_of(measures).cast("array<double>").alias("_measures"), *others)
-    place = {name: f"_measures[{at}]" for at, name in enumerate(measures)}
-    checks = ["forall(_measures, value -> abs(value) != double('inf'))"]
-    checks += [f"{name} IS NOT NULL" for name in others]
+    packed = records.select(computed_once(array_of(measures).cast("array<double>")).alias("features"), *others)
+    place = {name: f"features[{at}]" for at, name in enumerate(measures)}
+    checks = [_NO_NULL_OR_INFINITY, *[f"{name} IS NOT NULL" for name in others]]
     duration = quoted("Flow_Duration")
     if duration in names:
         checks.append(f"{place.get(duration, duration)} >= 0")

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flowwarden.functions.features import array_of, derived_sql, element_sql, inputs_of
-from flowwarden.functions.numeric import is_finite
+from flowwarden.functions.numeric import computed_once, is_finite
 from flowwarden.schema import BASE_COLUMNS, DERIVED_FEATURES, FEATURE_INDEX, MODEL_FEATURES, TCP
 from flowwarden.sources.workspace import pin
 
@@ -27,20 +27,14 @@ def packed(flows: DataFrame, *keep: str) -> DataFrame:
     return flows.select(*keep, array_of(BASE_COLUMNS).alias("features"))
 
 
-def _extended(flows: DataFrame, each_value: str) -> DataFrame:
-    derived = ", ".join(f"double({derived_sql(name)})" for name in DERIVED_FEATURES)
-    return flows.withColumn("features", F.expr(f"transform(features || array({derived}), x -> {each_value})"))
-
-
 def for_training(flows: DataFrame) -> DataFrame:
     """Extend ``features`` from 64 base values to 71 finite 32-bit floats."""
-    clamped = f"float(signum(x) * {INFINITY_STAND_IN}D)"
-    return _extended(flows, f"IF(abs(float(x)) = float('inf'), {clamped}, nanvl(float(x), 0F) + 0F)")
-
-
-def for_scoring(flows: DataFrame) -> DataFrame:
-    """Extend ``features`` from 64 base values to 71 doubles; null and NaN read 0, infinities stay."""
-    return _extended(flows, "coalesce(nanvl(x, 0D), 0D)")
+    narrowed = F.concat(F.col("features").cast("array<float>"), array_of(map(derived_sql, DERIVED_FEATURES)))
+    # Spark interprets ``transform``, so it is kept for the rare rows that need it. NaN counts as the largest.
+    all_finite = "array_max(features) < float('inf') AND array_min(features) > float('-inf')"
+    mended = f"IF(abs(x) = float('inf'), float(signum(x) * {INFINITY_STAND_IN}), nanvl(x, 0F))"
+    finite = F.expr(f"IF({all_finite}, features, transform(features, x -> {mended}))")
+    return flows.withColumn("features", computed_once(narrowed)).withColumn("features", finite)
 
 
 def completed(partial: DataFrame) -> DataFrame:

@@ -7,9 +7,11 @@ totals supplies what came before. The cut points only balance the work; results
 Ordering columns hold integers, finite doubles or text. Neither they nor the group keys may be null.
 """
 
+import math
 from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flowwarden.functions.numeric import constant_array
@@ -17,11 +19,12 @@ from flowwarden.operators.joins import broadcast_if_small
 
 BLOCK = "_block"
 MAX_BLOCKS = 65_536
+MIN_ROWS_PER_BLOCK = 20_000
 
 _BLOCKS_PER_TASK = 4
 _PROBES_PER_BLOCK = 4
-# Where blocks can be ruled out, finer ones leave less to sort.
-_MIN_BLOCKS_TO_NARROW = 256
+# Where most blocks will be ruled out, finer ones leave less to sort.
+_FINE_BLOCKS_PER_TASK = 128
 
 
 def count_at_most(
@@ -41,31 +44,41 @@ def count_at_most(
     return rows
 
 
-def _blocks_for(spark: SparkSession) -> int:
-    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    return min(_BLOCKS_PER_TASK * tasks, MAX_BLOCKS)
+@dataclass(frozen=True)
+class Blocked:
+    """``rows`` with their ``BLOCK``, the number of ``blocks``, and whether some row has a mass of copies."""
 
+    rows: DataFrame
+    blocks: int
+    has_hot_copies: bool
 
-def with_blocks(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], blocks: int | None = None
-) -> DataFrame:
+
+def cut_into_blocks(rows: DataFrame, keys: Sequence[str], order: Sequence[str], fine: bool = False) -> Blocked:
     """Add ``BLOCK``, a number that never falls along ``order`` and splits the rows about evenly.
 
-    One pass draws a fixed number of probes, the row with the lowest hash in each hash slot. That draw is
-    uniform over distinct rows, so a mass of copies cannot attract the cuts. The cuts become literals, which
-    gives a row the same block whenever a task is retried.
+    One pass counts the rows and draws a fixed number of probes, the row with the lowest hash in each hash
+    slot. That draw is uniform over distinct rows, so copies cannot attract the cuts; they show as an overfull
+    slot instead. The cuts become literals, which gives a row the same block whenever a task is retried.
     """
-    blocks = blocks or _blocks_for(rows.sparkSession)
-    probes = (
+    spark = rows.sparkSession
+    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    most = min(tasks * (_FINE_BLOCKS_PER_TASK if fine else _BLOCKS_PER_TASK), MAX_BLOCKS)
+    slots = (
         rows.select(*order, F.xxhash64(*keys, *order).alias("_hash"))
-        .groupBy(F.expr(f"pmod(_hash, {blocks * _PROBES_PER_BLOCK})"))
-        .agg(*[F.min_by(name, "_hash") for name in order])
+        .groupBy(F.expr(f"pmod(_hash, {most * _PROBES_PER_BLOCK})"))
+        .agg(F.count("*").alias("_rows"), *[F.min_by(name, "_hash").alias(name) for name in order])
+        .toArrow()
+        .to_pydict()
     )
-    points = sorted({tuple(row[1:]) for row in probes.collect()})[_PROBES_PER_BLOCK::_PROBES_PER_BLOCK]
+    probes, total = sorted(set(zip(*[slots[name] for name in order]))), sum(slots["_rows"])
+    block_rows = max(total / most, MIN_ROWS_PER_BLOCK)
+    stride = math.ceil(len(probes) * block_rows / total) if total else 1
+
     position = F.col(order[0]) if len(order) == 1 else F.struct(*order)
-    cuts = [point[0] if len(order) == 1 else dict(zip(order, point)) for point in points]
+    cuts = [probe[0] if len(order) == 1 else dict(zip(order, probe)) for probe in probes[stride::stride]]
     cut_type = rows.select(position).schema[0].dataType.simpleString()
-    return count_at_most(rows, BLOCK, position, constant_array(cuts, cut_type), len(cuts))
+    blocked = count_at_most(rows, BLOCK, position, constant_array(cuts, cut_type), len(cuts))
+    return Blocked(blocked, len(cuts) + 1, max(slots["_rows"], default=0) > block_rows)
 
 
 def block_totals(
@@ -88,11 +101,13 @@ def row_numbers(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str, tie_breakers: Sequence[str] = ()
 ) -> DataFrame:
     """Add ``name``, which counts from 1 within each group along ``order`` and then ``tie_breakers``."""
-    blocked = with_blocks(rows, keys, order)
-    earlier = block_totals(blocked, keys, {"_rows": F.count("*")}).select(*keys, BLOCK, "_rows_before")
+    cut = cut_into_blocks(rows, keys, order)
     inside = F.row_number().over(Window.partitionBy(*keys, BLOCK).orderBy(*order, *tie_breakers))
-    numbered = blocked.withColumn(name, inside).join(earlier, [*keys, BLOCK])
-    return numbered.select(*rows.columns, (F.col("_rows_before") + F.col(name)).alias(name))
+    numbered = cut.rows.withColumn(name, inside.cast("bigint"))
+    if cut.blocks > 1:
+        earlier = block_totals(cut.rows, keys, {"_rows": F.count("*")})
+        numbered = numbered.join(earlier, [*keys, BLOCK]).withColumn(name, F.col("_rows_before") + F.col(name))
+    return numbered.select(*rows.columns, name)
 
 
 def running_counts(
@@ -112,21 +127,21 @@ def running_counts(
     their values are returned, and the others are dropped ahead of the shuffle.
     """
     part = [*keys, BLOCK]
-    per_value = [count.alias(name) for name, count in counts.items()]
-    if narrow is None:
-        values = with_blocks(rows, keys, [value]).groupBy(*part, value).agg(*per_value)
-        totals = block_totals(values, keys, {name: F.sum(name) for name in counts}, descending)
-    else:
-        blocked = with_blocks(rows, keys, [value], max(_blocks_for(rows.sparkSession), _MIN_BLOCKS_TO_NARROW))
+    cut = cut_into_blocks(rows, keys, [value], fine=narrow is not None)
+    blocked, totals = cut.rows, None
+    if narrow and cut.blocks > 1:
         totals = narrow(block_totals(blocked, keys, counts, descending))
-        small = broadcast_if_small(totals)
-        if small is not None:
+        if (small := broadcast_if_small(totals)) is not None:
             blocked, totals = blocked.join(small, part, "left_semi"), small
-        values = blocked.groupBy(*part, value).agg(*per_value)
-
-    inside = Window.partitionBy(*part).orderBy(F.desc(value) if descending else F.asc(value))
-    inside = inside.rowsBetween(Window.unboundedPreceding, 0)
-    running = values.withColumns({f"{name}_upto": F.sum(name).over(inside) for name in counts})
+    values = blocked.groupBy(*part, value).agg(*[count.alias(name) for name, count in counts.items()])
+
+    block = Window.partitionBy(*part)
+    so_far = block.orderBy(F.desc(value) if descending else F.asc(value)).rowsBetween(Window.unboundedPreceding, 0)
+    running = values.withColumns({f"{name}_upto": F.sum(name).over(so_far) for name in counts})
+    if cut.blocks == 1:
+        return running.withColumns({f"{name}_total": F.sum(name).over(block) for name in counts}).drop(BLOCK)
+    if totals is None:
+        totals = block_totals(values, keys, {name: F.sum(name) for name in counts}, descending)
     return running.join(totals, part).selectExpr(
         *keys,
         value,

@@ -10,6 +10,8 @@ deviations from the mean. Unlike a sum of squares, that keeps its precision for
 """
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -17,7 +19,7 @@ from pyspark.sql import functions as F
 from flowwarden.functions.clock import from_micros, to_micros
 from flowwarden.functions.features import array_of
 from flowwarden.functions.numeric import ieee_divide_sql
-from flowwarden.operators.ordering import BLOCK, with_blocks
+from flowwarden.operators.ordering import BLOCK, cut_into_blocks
 from flowwarden.schema import BASE_COLUMNS, TCP
 
 CAPTURE = ["capture_id"]
@@ -35,7 +37,8 @@ WINDOW_BYTES = 65535
 COUNTED_FLAGS = {"fin": "F", "syn": "S", "rst": "R", "psh": "P", "ack": "A", "urg": "U"}
 
 TIME_ORDER = ["ts_us", "frame_no"]
-_SUMMARY_INPUTS = [*TIME_ORDER, "frame_bytes", "dst_port", "ip_protocol", "tcp_flags"]
+_PACKET_ORDER = [*TIME_ORDER, *CAPTURE]
+_SUMMARY_INPUTS = ["frame_bytes", "dst_port", "ip_protocol", "tcp_flags"]
 
 
 def usable(packets: DataFrame) -> DataFrame:
@@ -44,10 +47,18 @@ def usable(packets: DataFrame) -> DataFrame:
     return complete.withColumns({"ts_us": to_micros("ts"), "ip_protocol": F.col("protocol")})
 
 
-def _in_time_blocks(usable_packets: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Each packet once, with the given columns and its block."""
-    narrow = usable_packets.select(*dict.fromkeys([*CAPTURE, *TIME_ORDER, *columns]))
-    return with_blocks(narrow, CAPTURE, TIME_ORDER).distinct()
+def _in_time_blocks(usable_packets: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """Each packet once, with its block, partitioned and sorted as the windows over ``keys`` and block need.
+
+    Copies are neighbours in that order, so dropping them takes no shuffle of its own. Only if some packet has
+    so many that they would swamp a task are they combined beforehand.
+    """
+    narrow = usable_packets.select(*dict.fromkeys([*keys, *_PACKET_ORDER, *columns]))
+    cut = cut_into_blocks(narrow, CAPTURE, TIME_ORDER)
+    blocked = cut.rows.distinct() if cut.has_hot_copies else cut.rows
+    along = Window.partitionBy(*keys, BLOCK).orderBy(*_PACKET_ORDER)
+    is_copy = reduce(and_, [F.lag(name).over(along).eqNullSafe(F.col(name)) for name in (*CAPTURE, "frame_no")])
+    return blocked.withColumn("_copy", is_copy).where("NOT _copy").drop("_copy")
 
 
 def summarize_blocks(
@@ -123,8 +134,8 @@ def merge_summaries(
 
 def summarize(usable_packets: DataFrame, keys: Sequence[str], idle_us: int | None = None) -> DataFrame:
     """One summary per group, or per session of a group, in time order. Repeated packets count once."""
-    blocked = _in_time_blocks(usable_packets, [*keys, *_SUMMARY_INPUTS])
-    pieces = summarize_blocks(blocked, [*keys, BLOCK], TIME_ORDER, idle_us)
+    blocked = _in_time_blocks(usable_packets, keys, _SUMMARY_INPUTS)
+    pieces = summarize_blocks(blocked, [*keys, BLOCK], _PACKET_ORDER, idle_us)
     return merge_summaries(pieces, keys, [BLOCK, "start_us"], idle_us)
 
 
@@ -201,14 +212,14 @@ def session_flows(packets: DataFrame, idle_seconds: int = IDLE_SECONDS) -> DataF
 def inter_arrival(packets: DataFrame) -> DataFrame:
     """Every packet's ``packet_no`` in its capture and ``gap_us``, the time since the packet before."""
     part = [*CAPTURE, BLOCK]
-    blocked = _in_time_blocks(usable(packets), [])
+    blocked = _in_time_blocks(usable(packets), CAPTURE, [])
     blocks = Window.partitionBy(*CAPTURE).orderBy(BLOCK)
     carried = blocked.groupBy(*part).agg(F.count("*").alias("n"), F.max("ts_us").alias("last_us")).select(
         *part,
         (F.sum("n").over(blocks) - F.col("n")).alias("earlier"),
         F.lag("last_us").over(blocks).alias("earlier_us"),
     )
-    inside = Window.partitionBy(*part).orderBy(*TIME_ORDER)
+    inside = Window.partitionBy(*part).orderBy(*_PACKET_ORDER)
     return blocked.join(carried, part).select(
         *CAPTURE,
         "frame_no",
@@ -220,7 +231,7 @@ def inter_arrival(packets: DataFrame) -> DataFrame:
 def two_way_flows(packets: DataFrame) -> DataFrame:
     """Size, length and gap figures per direction; forward is the direction of a capture's first packet."""
     part = [*CAPTURE, BLOCK]
-    blocked = _in_time_blocks(usable(packets), ["src_ip", "src_port", *_SUMMARY_INPUTS])
+    blocked = _in_time_blocks(usable(packets), CAPTURE, ["src_ip", "src_port", *_SUMMARY_INPUTS])
     # The first sender is copied to each of the capture's blocks, so the join is as balanced as the blocks.
     firsts = blocked.groupBy(*part).agg(F.min(F.struct(*TIME_ORDER, "src_ip", "src_port")).alias("opener"))
     openers = firsts.withColumn("opener", F.min("opener").over(Window.partitionBy(*CAPTURE)))

@@ -4,9 +4,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flowwarden.functions.jsontext import parse_object
-from flowwarden.functions.numeric import constant_array, parse_number
+from flowwarden.functions.numeric import computed_once, constant_array, parse_number
 from flowwarden.operators import features
-from flowwarden.schema import BASE_FEATURES, MODEL_FEATURES
+from flowwarden.schema import BASE_FEATURES, DERIVED_FEATURES, MODEL_FEATURES
 
 
 def once(requests: DataFrame) -> DataFrame:
@@ -20,24 +20,27 @@ def parse(requests: DataFrame) -> DataFrame:
     ``given`` has the caller's own values, null where there is none; ``features`` has the gaps filled. A body
     is valid if every feature in it is a finite number or a string that spells one.
     """
+    # Most bodies hold only JSON numbers, which parse directly. The others are read again, as text.
+    plain = parse_object(F.col("body"), "struct<features: map<string, double>>")["features"]
+    as_text = parse_object(F.col("body"), "struct<features: map<string, string>>")["features"]
+    stated = F.coalesce(plain, F.transform_values(as_text, lambda _, text: parse_number(text)))
+    # Reversed, so that the last of a repeated name is found first.
+    opened = requests.withColumn("_stated", computed_once(stated)).selectExpr(
+        "*", "inline(array((reverse(map_keys(_stated)), reverse(map_values(_stated))))) AS (_names, _numbers)"
+    )
+    faulty = "(abs(number) < double('inf')) IS NOT TRUE AND array_position(_names, _names[at]) = at + 1"
+    checked = opened.withColumn("valid", F.expr(f"size(filter(_numbers, (number, at) -> {faulty})) <=> 0"))
 
-    def names_and_numbers(stated: Column) -> Column:
-        """Reversed, so that the last of a repeated name is found first."""
-        numbers = F.transform(F.map_values(stated), parse_number)
-        return F.struct(F.reverse(F.map_keys(stated)).alias("_names"), F.reverse(numbers).alias("_numbers"))
-
-    # What comes out of a generator is computed once. As a plain column, the parse would be copied into every
-    # filter that is pushed down through it.
-    body = parse_object(F.col("body"), "struct<features: map<string, string>>")
-    opened = requests.select("*", F.inline(F.transform(F.array(body["features"]), names_and_numbers)))
-    faults = "filter(_numbers, (number, at) -> number IS NULL AND array_position(_names, _names[at]) = at + 1)"
-    checked = opened.withColumn("valid", F.expr(f"size({faults}) <=> 0"))
-    given = F.transform(
+    # Probes send exactly the base features in canonical order, which needs no search by name.
+    canonical = F.col("_names") == constant_array(BASE_FEATURES[::-1], "string")
+    in_place = F.concat(F.reverse("_numbers"), constant_array([None] * len(DERIVED_FEATURES), "double"))
+    by_name = F.transform(
         constant_array(MODEL_FEATURES, "string"),
         lambda name: F.get("_numbers", F.array_position("_names", name).cast("int") - 1),
     )
-    looked_up = checked.withColumn("given", F.when(F.col("valid"), given)).drop("body", "_names", "_numbers")
-    return features.completed(looked_up.withColumn("features", F.col("given")))
+    given = checked.withColumn("given", F.when(F.col("valid"), F.when(canonical, in_place).otherwise(by_name)))
+    partial = given.drop("body", "_stated", "_names", "_numbers").withColumn("features", F.col("given"))
+    return features.completed(partial)
 
 
 def named_features(base_features: Column) -> Column:

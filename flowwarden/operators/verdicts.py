@@ -3,9 +3,9 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flowwarden.functions.features import element
+from flowwarden.functions.features import element, element_sql
 from flowwarden.functions.headers import header_value, headers_json
-from flowwarden.operators import features, requests, scoring
+from flowwarden.operators import requests, scoring
 from flowwarden.operators.joins import salted_lookup
 from flowwarden.operators.scoring import ServedModel
 from flowwarden.schema import BENIGN, FEATURE_INDEX
@@ -78,7 +78,7 @@ def gateway_events(gateway_requests: DataFrame, flows: DataFrame, model: ServedM
         Total_Packets=element("Total_Fwd_Packets"),
         Flow_Bytes_s=F.round(element("Flow_Bytes_s"), 2),
     )
-    scored = scoring.score(features.for_scoring(flows.where(F.lit(model is not None))), model).select(
+    scored = scoring.score(flows.where(F.lit(model is not None)), model).select(
         "capture_id", "threshold", "probability", "prediction", flow_metrics.alias("flow_metrics")
     )
     asked = gateway_requests.select("request_id", "received_at", "client_ip", "headers", "capture_id")
@@ -90,7 +90,7 @@ def score_requests(predict_requests: DataFrame, model: ServedModel | None) -> Da
     """Each request with ``valid`` and, if it is and there is a model, its score and ``event_type``."""
     prediction = F.col("prediction")
     logged = ("Destination_Port", "Flow_Duration", "Total_Fwd_Packets")
-    described = scoring.score(requests.parse(predict_requests), model).withColumns({
+    described = scoring.score(requests.parse(predict_requests), model, element_sql, only_if="valid").withColumns({
         "event_type": F.when(prediction == 1, REST_ATTACK).when(prediction == 0, REST_BENIGN),
         "flow_metrics": _json_object(**{name: F.col("given")[FEATURE_INDEX[name]] for name in logged}),
     })

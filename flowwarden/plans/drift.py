@@ -10,6 +10,7 @@ from flowwarden.plans.periods import NEW_TRAFFIC_FROM, before
 from flowwarden.plans.preparation import feature_matrix
 from flowwarden.plans.serving import align_request_features
 from flowwarden.schema import BASE_FEATURES
+from flowwarden.session import concurrently
 from flowwarden.sources import files
 from flowwarden.sources.tables import literal_table, read_table
 from flowwarden.sources.workspace import output_folder, stage
@@ -47,8 +48,9 @@ def daily_drift_decision(spark: SparkSession, data_dir: str, boundary: str = NEW
 
 def serving_feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test whether the features that reach the scoring service are distributed like the training features."""
+    trained = feature_matrix(spark, data_dir).select("features")
     served = align_request_features(spark, data_dir).select(F.col("features").cast("array<float>"))
-    return drift.named(drift.ks_tests(stage(drift.sides(feature_matrix(spark, data_dir), served))))
+    return drift.named(drift.ks_tests(drift.sides(*concurrently(spark, stage, [trained, served]))))
 
 
 def assess_periods(

@@ -5,8 +5,8 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowwarden.functions.features import element
-from flowwarden.operators import features, packets, requests, scoring, verdicts
+from flowwarden.functions.features import element, from_base_columns
+from flowwarden.operators import packets, requests, scoring, verdicts
 from flowwarden.operators.aliases import CHALLENGER
 from flowwarden.operators.scoring import ServedModel
 from flowwarden.sources import pcap
@@ -27,10 +27,6 @@ def _requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return requests.once(read_table(spark, data_dir, "predict_requests"))
 
 
-def _flows_to_score(spark: SparkSession, data_dir: str, *keep: str) -> DataFrame:
-    return features.for_scoring(features.packed(read_table(spark, data_dir, "flows"), *keep))
-
-
 def _gateway_events(spark: SparkSession, data_dir: str, champion: ServedModel | None) -> DataFrame:
     flows = packets.capture_flows(read_table(spark, data_dir, "packets"))
     return verdicts.gateway_events(read_table(spark, data_dir, "gateway_requests"), flows, champion)
@@ -44,15 +40,15 @@ def align_request_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_flows(spark: SparkSession, data_dir: str, model_name: str = SERVED_MODEL) -> DataFrame:
     """Score every flow record with the champion and its threshold; no rows if either is missing."""
     champion = ModelStore.open(spark, data_dir).served(model_name)
-    scored = scoring.score(_flows_to_score(spark, data_dir, "record_id"), champion)
+    scored = scoring.score(read_table(spark, data_dir, "flows"), champion, from_base_columns)
     return scored.where(F.lit(champion is not None)).select("record_id", *_SCORE)
 
 
 def shadow_score_challenger(spark: SparkSession, data_dir: str, model_name: str = SERVED_MODEL) -> DataFrame:
     """Run champion and challenger over the same flows and count, per label, where their verdicts differ."""
     store = ModelStore.open(spark, data_dir)
-    flows = _flows_to_score(spark, data_dir, "label")
-    return scoring.shadow_comparison(flows, store.served(model_name), store.served(model_name, CHALLENGER))
+    champion, challenger = store.served(model_name), store.served(model_name, CHALLENGER)
+    return scoring.shadow_comparison(read_table(spark, data_dir, "flows"), champion, challenger, from_base_columns)
 
 
 def score_with_model_reload(spark: SparkSession, data_dir: str, model_name: str = SERVED_MODEL) -> DataFrame:
@@ -82,7 +78,7 @@ def score_pcap_files(
 
     shown = ("Destination_Port", "Flow_Duration", "Total_Fwd_Packets", "Flow_Bytes_s")
     described = flows.withColumns({name.lower(): element(name) for name in shown})
-    scored = scoring.score(features.for_scoring(described), ModelStore.open(spark, data_dir).served(model_name))
+    scored = scoring.score(described, ModelStore.open(spark, data_dir).served(model_name), only_if="status = 'ok'")
     return scored.select("file_id", "status", *map(str.lower, shown), *_SCORE)
 
 

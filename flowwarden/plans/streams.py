@@ -106,8 +106,11 @@ def stream_attack_export(
     """Export each batch's unsynced attacks to dated CSV, exactly once, and read all exports back."""
     out_dir = output_folder(spark, "export-stream", out_dir)
     root = f"{out_dir}/exports"
-    attacks = exports.due(_feed(spark, data_dir, "security_events", out_dir))
-    _run(feeds.each_batch(attacks, lambda batch, name: exports.write_events(batch, root, name)), out_dir, every)
+
+    def export(attacks: DataFrame, name: str) -> None:
+        exports.write_events(exports.snapshot(attacks), root, name)
+
+    _run(feeds.each_batch(exports.due(_feed(spark, data_dir, "security_events", out_dir)), export), out_dir, every)
     return exports.read_exports(spark, exports.finished_exports(spark, root))
 
 

@@ -7,7 +7,7 @@ therefore grouped by header, each group is read as text by position, and the gro
 import csv
 import io
 import re
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import reduce
 from urllib.parse import quote
 
@@ -16,8 +16,9 @@ import pyarrow.fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flowwarden.functions.features import array_of
 from flowwarden.functions.names import distinct_ignoring_case, quoted
-from flowwarden.functions.numeric import parse_number_sql
+from flowwarden.functions.numeric import parse_number
 from flowwarden.operators.joins import lookup
 from flowwarden.schema import BASE_FEATURES, CONSTANT_COLUMNS, COPY_COLUMNS, METADATA_COLUMNS, TEXT_COLUMNS
 from flowwarden.sources import files
@@ -132,19 +133,23 @@ def columns_of(layouts: Layouts) -> list[str]:
     return list(dict.fromkeys(name for header in layouts for name in header))
 
 
-def _read_as_text(spark: SparkSession, header: Sequence[str], paths: Sequence[str], columns: Sequence[str]):
+def _read_fields(
+    spark: SparkSession, header: Sequence[str], paths: Sequence[str], groups: Mapping[str, Sequence[str]]
+) -> DataFrame:
+    """Files with one header as untyped fields: an array for each named group of columns."""
     schema = ", ".join(f"_{at} string" for at in range(len(header)))
     reader = spark.read.schema(schema).options(header=any(header), escape='"', lineSep="\n")
-    fields = [f"_{header.index(name)}" if name in header else "string(NULL)" for name in columns]
-    rows = reader.csv([files.literal_path(path) for path in paths]).withColumn(SOURCE_PATH, source_path())
-    return rows.selectExpr(*[f"{field} AS _{at}" for at, field in enumerate(fields)], SOURCE_PATH)
+    arrays = [
+        array_of(f"_{header.index(name)}" if name in header else "NULL" for name in columns).cast("array<string>")
+        for columns in groups.values()
+    ]
+    rows = reader.csv([files.literal_path(path) for path in paths])
+    return rows.select(*arrays, source_path()).toDF(*groups, SOURCE_PATH)
 
 
-def _typed_sql(field: str, column: str) -> str:
-    if column not in TEXT_COLUMNS:
-        return parse_number_sql(field)
-    text = rf"regexp_replace({field}, r'\r\z', '')"
-    return f"IF({text} IN {NULL_WORDS}, NULL, {text})"
+def _as_text(field: Column) -> Column:
+    text = F.regexp_replace(field, r"\r\z", "")
+    return F.when(~text.isin(*NULL_WORDS), text)
 
 
 def read_layouts(spark: SparkSession, layouts: Layouts, columns: Sequence[str] | None = None) -> DataFrame:
@@ -154,11 +159,16 @@ def read_layouts(spark: SparkSession, layouts: Layouts, columns: Sequence[str] |
     finite number are null; surplus fields are ignored.
     """
     columns = columns or columns_of(layouts)
-    groups = layouts.items() or [(columns, [])]
-    text = reduce(DataFrame.union, [_read_as_text(spark, header, paths, columns) for header, paths in groups])
-    names = distinct_ignoring_case(columns, _KNOWN_COLUMNS)
-    typed = [f"{_typed_sql(f'_{at}', columns[at])} AS {quoted(name)}" for at, name in enumerate(names)]
-    return text.selectExpr(*typed, SOURCE_PATH)
+    groups = {
+        "texts": [name for name in columns if name in TEXT_COLUMNS],
+        "numbers": [name for name in columns if name not in TEXT_COLUMNS],
+    }
+    scans = [_read_fields(spark, header, paths, groups) for header, paths in layouts.items() or [(columns, [])]]
+    typed = F.struct(F.transform("texts", _as_text), F.transform("numbers", parse_number))
+    rows = reduce(DataFrame.union, scans).select(F.inline(F.array(typed)).alias(*groups), SOURCE_PATH)
+    place = {name: f"{group}[{at}]" for group, names in groups.items() for at, name in enumerate(names)}
+    spelled = zip(columns, distinct_ignoring_case(columns, _KNOWN_COLUMNS))
+    return rows.selectExpr(*[f"{place[column]} AS {quoted(name)}" for column, name in spelled], SOURCE_PATH)
 
 
 def read_captures(spark: SparkSession, source: str | Sequence[str], suffix: str = CAPTURE_SUFFIX) -> DataFrame:

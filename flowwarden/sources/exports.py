@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowwarden.functions.clock import utc_now
-from flowwarden.functions.jsontext import member, members
+from flowwarden.functions.jsontext import members
 from flowwarden.functions.names import distinct_ignoring_case
 from flowwarden.operators.dashboard import METRIC_PREFIX
 from flowwarden.sources import files
@@ -63,14 +63,19 @@ def due(events: DataFrame, include_synced: bool = False, include_benign: bool =
     return events if include_benign else events.where("is_attack = 1")
 
 
+def snapshot(events: DataFrame) -> DataFrame:
+    """Fix which events a run exports, and parse their flow metrics once for all of its passes."""
+    numbers = F.transform(members(F.col("flow_metrics")), lambda entry: entry.dropFields("text", "filled"))
+    return stage(events.select(*_EVENT_COLUMNS, "flow_metrics", numbers.alias("metrics")))
+
+
 def write_events(events: DataFrame, root: str, run: str) -> Export:
-    """Export events, with a column per flow metric. They are read several times and should be stored."""
+    """Export a ``snapshot``, with a column per flow metric."""
     spark = events.sparkSession
     count = events.count()
     if not count:
         return Export()
-    metrics = members(F.col("flow_metrics"))
-    usage = events.select(F.explode(metrics["key"]).alias("key")).groupBy("key").count()
+    usage = events.select(F.explode("metrics.key").alias("key")).groupBy("key").count()
     by_importance = usage.orderBy(F.col("key").isin(*KNOWN_METRICS).desc(), F.desc("count"), "key")
     met = [row["key"] for row in by_importance.take(MAX_METRIC_COLUMNS + 1)]
     keys = sorted(met[:MAX_METRIC_COLUMNS])
@@ -85,8 +90,8 @@ def write_events(events: DataFrame, root: str, run: str) -> Export:
     header = [METRIC_PREFIX + key for key in distinct_ignoring_case(keys, KNOWN_METRICS)]
     table = (
         events.orderBy("event_id")
-        .withColumn("_metrics", metrics)
-        .select(*_EVENT_COLUMNS, *[member(F.col("_metrics"), key)["number"] for key in keys], *overflow)
+        .withColumn("metrics", F.map_from_entries("metrics"))
+        .select(*_EVENT_COLUMNS, *[F.col("metrics")[key] for key in keys], *overflow)
         .toDF(*_EVENT_COLUMNS, *header, *[f"all_{name}" for name in overflow])
     )
     for target in (folder, f"{root}/latest"):
@@ -102,7 +107,7 @@ def export_due(
     A run without events leaves no trace, so a caller who numbers such runs too passes ``first_run``.
     """
     run = max(log.last_export_run() + 1, first_run)
-    events = stage(due(log.read(), include_synced, include_benign).select(*_EVENT_COLUMNS, "flow_metrics"))
+    events = snapshot(due(log.read(), include_synced, include_benign))
     export = write_events(events, root, f"log{zlib.crc32(log.path.encode()):08x}-run{run:06d}")
     if export.event_count:
         log.mark_synced(events, run)

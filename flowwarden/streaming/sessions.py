@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowwarden.functions.features import element
-from flowwarden.operators import features, packets, scoring
+from flowwarden.operators import packets, scoring
 from flowwarden.operators.packets import CONNECTION, SESSION_COLUMNS
 from flowwarden.operators.scoring import ServedModel
 from flowwarden.sources.parts import PartTable
@@ -102,7 +102,7 @@ class AlertTable:
 
     def absorb(self, batch: DataFrame, name: str, model: ServedModel | None) -> None:
         """Score the sessions that a batch changed; withdraw the alerts on those that now look harmless."""
-        scored = scoring.score(features.for_scoring(self._sessions.absorb(batch, name)), model).withColumns({
+        scored = scoring.score(self._sessions.absorb(batch, name), model, only_if="NOT withdrawn").withColumns({
             "packet_count": element("Total_Fwd_Packets").cast("bigint"),
             "withdrawn": F.expr("prediction IS DISTINCT FROM 1"),
         })

@@ -2,6 +2,7 @@ import os
 
 import pytest
 
+from flowwarden.operators import ordering
 from flowwarden.session import build_session
 
 
@@ -36,3 +37,9 @@ def data_dir():
 def out(tmp_path):
     """A folder that does not exist yet, for a job's output."""
     return str(tmp_path / "out")
+
+
+@pytest.fixture(params=["one block", "many blocks"])
+def either_blocking(request, monkeypatch):
+    """Run a test once as small inputs are planned, and once as large ones are."""
+    monkeypatch.setattr(ordering, "MIN_ROWS_PER_BLOCK", 1 if request.param == "many blocks" else 10**9)

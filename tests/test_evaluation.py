@@ -29,7 +29,7 @@ def test_confusion_counts_only_usable_scores(spark):
     assert metrics.confusion(rows, []).first() == pytest.approx((1, 1, 1, 2, 0.6, 2 / 3, 2 / 3, 2 / 3, 0.5, 1 / 3))
 
 
-def test_areas_with_tied_scores(spark):
+def test_areas_with_tied_scores(spark, either_blocking):
     rows = scores(spark, [0, 0, 1, 1, 1, 0], [0.1, 0.7, 0.4, 0.9, 0.85, 0.4])
     assert metrics.ranking_metrics(rows, []).first() == pytest.approx((3, 3, 5 / 6, 13 / 15))
 
@@ -121,7 +121,7 @@ def two_sides(spark, earlier, later):
     return literal_table(spark, rows, "features array<double>, is_current boolean")
 
 
-def test_ks_statistics_equal_brute_force(spark):
+def test_ks_statistics_equal_brute_force(spark, either_blocking):
     dice = np.random.default_rng(3)
 
     def draw(count, shift):

@@ -60,7 +60,8 @@ def test_card_covers_the_highest_ids_and_skips_non_finite_threats(spark):
 
 
 def test_text_survives_the_export(spark, log_of, out):
-    texts = [' a,"b" ', "back\\slash\\", '\\"', "two\nlines", "cr\r\nlf\r", "NA", "null", "测试 🐛", " ", '"', '""', "#", ""]
+    texts = [' a,"b" ', "back\\slash\\", '\\"', "two\nlines", "cr\r\nlf\r"]
+    texts += ["NA", "null", "测试 🐛", " ", '"', '""', "#", ""]
     moment = START.replace(microsecond=123456)
     log = log_of(*[event(at, user_agent=text, headers=text, event_ts=moment) for at, text in enumerate(texts)])
     export = exports.export_due(log, out)

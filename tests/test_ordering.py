@@ -42,14 +42,21 @@ def test_binary_search_counts_the_cuts_reached(spark, cuts):
         assert (reached, passed) == (sum(cut <= value for cut in cuts), sum(cut < value for cut in cuts))
 
 
-def test_blocks_rise_along_the_order_and_split_a_group_whose_times_all_tie(spark):
+def test_blocks_rise_along_the_order_and_split_a_group_whose_times_all_tie(spark, monkeypatch):
+    monkeypatch.setattr(ordering, "MIN_ROWS_PER_BLOCK", 1)
     hot = spark.range(30_000).selectExpr("1 AS key", "5L AS ts", "id")
-    blocks = [row[ordering.BLOCK] for row in records(ordering.with_blocks(hot, ["key"], ["ts", "id"], 32))]
+    blocks = [row[ordering.BLOCK] for row in records(ordering.cut_into_blocks(hot, ["key"], ["ts", "id"]).rows)]
     assert blocks == sorted(blocks)
     assert max(Counter(blocks).values()) < 30_000 / 8
 
 
-def test_row_numbers_equal_a_plain_sort(frame, rows):
+def test_a_mass_of_copies_is_noticed(spark):
+    numbers = spark.range(90_000)
+    assert not ordering.cut_into_blocks(numbers, [], ["id"]).has_hot_copies
+    assert ordering.cut_into_blocks(numbers.selectExpr("IF(id % 3 = 0, 7, id) AS id"), [], ["id"]).has_hot_copies
+
+
+def test_row_numbers_equal_a_plain_sort(frame, rows, either_blocking):
     numbered = {row["id"]: row["no"] for row in records(ordering.row_numbers(frame, ["key"], ["x", "id"], "no"))}
     seen = Counter()
     for row in sorted(rows, key=lambda row: (row["x"], row["id"])):
@@ -58,7 +65,7 @@ def test_row_numbers_equal_a_plain_sort(frame, rows):
 
 
 @pytest.mark.parametrize("descending", [False, True])
-def test_running_counts_equal_direct_counts(frame, rows, descending):
+def test_running_counts_equal_direct_counts(frame, rows, descending, either_blocking):
     found = records(ordering.running_counts(frame, ["key"], "x", {"n": F.count("*")}, descending))
     assert len(found) == len({(row["key"], row["x"]) for row in rows})
     for step in found:
@@ -67,7 +74,7 @@ def test_running_counts_equal_direct_counts(frame, rows, descending):
         assert (step["n_upto"], step["n_total"]) == (reached.sum(), len(group))
 
 
-def test_exact_quantiles_equal_numpy(frame, rows, either_join):
+def test_exact_quantiles_equal_numpy(frame, rows, either_join, either_blocking):
     shares = {"low": 0.0, "q1": 0.25, "median": 0.5, "p99": 0.99, "high": 1.0}
     found = records(quantiles.exact_quantiles(frame, ["key"], "x", shares))
     assert len(found) == 5

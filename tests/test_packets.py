@@ -57,7 +57,7 @@ def test_a_lone_packet_without_ip_gets_the_defaults(spark):
     assert [found[name] for name in names] == [80, 6, 100, 100, 0]
 
 
-def test_a_steady_beacon_has_exactly_no_jitter(spark):
+def test_a_steady_beacon_has_exactly_no_jitter(spark, either_blocking):
     found = features_of(spark, [packet(1, at, at * 3600.000001) for at in range(500)])
     assert (found["flow_iat_std"], found["packet_length_std"]) == (0, 0)
 
@@ -71,7 +71,7 @@ def test_only_a_pause_of_over_a_minute_ends_a_session(spark):
 @pytest.mark.parametrize(
     "name", ["packet_inter_arrival", "capture_flow_features", "session_flow_features", "two_way_flow_features"]
 )
-def test_a_flood_with_ties_across_a_daylight_saving_change(spark, tmp_path, name):
+def test_a_flood_with_ties_across_a_daylight_saving_change(spark, tmp_path, name, either_blocking):
     dice, clocks_change = random.Random(2), 6 * 86400 + 2 * 3600
     rows = [
         packet(
@@ -83,7 +83,7 @@ def test_a_flood_with_ties_across_a_daylight_saving_change(spark, tmp_path, name
         )
         for at in range(3000)
     ]
-    data_dir = write_tables(tmp_path, packets=rows + rows[:500])
+    data_dir = write_tables(tmp_path, packets=rows + rows[:500] + [packet(1, -1, 0)] * 1500)
     session = spark.newSession()
     session.conf.set("spark.sql.session.timeZone", "America/New_York")
     assert_matches_sql(getattr(traffic, name)(session, data_dir), getattr(traffic_sql, name.upper()), data_dir)

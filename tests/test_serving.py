@@ -75,8 +75,8 @@ def test_leaves_have_closed_lower_and_open_upper_bounds(spark):
         ((), -3.0),
     ]
     rows = [{"features": [value] + [0.0] * 70} for value in (-INF, 80.0, 443.0, INF)] + [{"features": None}]
-    scored = scoring.score(literal_table(spark, rows, "features array<double>"), scoring.ServedModel(7, 0.5, leaves))
-    found = records(scored)
+    flows, model = literal_table(spark, rows, "features array<double>"), scoring.ServedModel(7, 0.5, leaves)
+    found = records(scoring.score(flows, model, only_if="features IS NOT NULL"))
     margins = [math.log(row["exact_probability"] / (1 - row["exact_probability"])) for row in found[:4]]
     assert margins == pytest.approx([-1.75, -0.75, 0.25, 0.25])
     assert [row["prediction"] for row in found] == [0, 0, 1, 1, None]
