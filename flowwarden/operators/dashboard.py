@@ -13,10 +13,15 @@ FEED_EVENTS = 2000
 CARD_INPUTS = ["event_id", "is_attack", "threat_probability", "synced"]
 METRIC_PREFIX = "flow_"
 
+_MAX_SCAN_TASKS = 4096
+
 
 def latest(events: DataFrame, count: int) -> DataFrame:
-    """The events with the highest ids. Each task keeps only its own ``count``, so the log is never sorted."""
-    return events.orderBy(F.desc("event_id")).limit(count)
+    """The events with the highest ids, found without sorting the log.
+
+    Each task keeps only its own ``count``. The number of tasks is bounded, so the final merge is too.
+    """
+    return events.coalesce(_MAX_SCAN_TASKS).orderBy(F.desc("event_id")).limit(count)
 
 
 def attack_total() -> Column:

@@ -1,6 +1,6 @@
 """From base features to the 71 values that a model reads."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flowwarden.functions.features import array_of, derived_sql, element_sql, inputs_of
@@ -27,14 +27,19 @@ def packed(flows: DataFrame, *keep: str) -> DataFrame:
     return flows.select(*keep, array_of(BASE_COLUMNS).alias("features"))
 
 
-def for_training(flows: DataFrame) -> DataFrame:
-    """Extend ``features`` from 64 base values to 71 finite 32-bit floats."""
-    narrowed = F.concat(F.col("features").cast("array<float>"), array_of(map(derived_sql, DERIVED_FEATURES)))
+def with_finite_floats(rows: DataFrame, name: str, values: Column) -> DataFrame:
+    """Set column ``name`` to an array of numbers as 32-bit floats, with 0 for NaN and a stand-in for infinity."""
     # Spark interprets ``transform``, so it is kept for the rare rows that need it. NaN counts as the largest.
-    all_finite = "array_max(features) < float('inf') AND array_min(features) > float('-inf')"
+    all_finite = f"array_max({name}) < float('inf') AND array_min({name}) > float('-inf')"
     mended = f"IF(abs(x) = float('inf'), float(signum(x) * {INFINITY_STAND_IN}), nanvl(x, 0F))"
-    finite = F.expr(f"IF({all_finite}, features, transform(features, x -> {mended}))")
-    return flows.withColumn("features", computed_once(narrowed)).withColumn("features", finite)
+    narrowed = rows.withColumn(name, computed_once(values.cast("array<float>")))
+    return narrowed.withColumn(name, F.expr(f"IF({all_finite}, {name}, transform({name}, x -> {mended}))"))
+
+
+def for_training(flows: DataFrame) -> DataFrame:
+    """Extend ``features`` from 64 base values to 71 finite 32-bit floats."""
+    extended = F.concat(F.col("features").cast("array<float>"), array_of(map(derived_sql, DERIVED_FEATURES)))
+    return with_finite_floats(flows, "features", extended)
 
 
 def completed(partial: DataFrame) -> DataFrame:

@@ -4,13 +4,14 @@ A window partitioned by its group sorts the whole group in one task. Here the or
 consecutive *blocks* of about equal size. Windows then run per group and block, and a small table of block
 totals supplies what came before. The cut points only balance the work; results never depend on them.
 
-Ordering columns hold integers, finite doubles or text. Neither they nor the group keys may be null.
+Ordering columns hold integers, text, or doubles other than NaN and -0.0. Neither they nor the group keys may be null.
 """
 
 import math
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -24,7 +25,7 @@ MIN_ROWS_PER_BLOCK = 20_000
 _BLOCKS_PER_TASK = 4
 _PROBES_PER_BLOCK = 4
 # Where most blocks will be ruled out, finer ones leave less to sort.
-_FINE_BLOCKS_PER_TASK = 128
+_FINER = 16
 
 
 def count_at_most(
@@ -38,9 +39,9 @@ def count_at_most(
     found = F.col(name)
     for power in reversed(range(max_cuts.bit_length())):
         step = 2**power
-        cut = F.get(cuts, F.expr(f"{name} + {step - 1}"))
+        cut = F.get(cuts, F.expr(f"{name} | {step - 1}"))
         reaches = cut < value if strictly else cut <= value
-        rows = rows.withColumn(name, found + F.when(reaches, step).otherwise(0))
+        rows = rows.withColumn(name, found.bitwiseOR(F.when(reaches, step).otherwise(0)))
     return rows
 
 
@@ -62,7 +63,8 @@ def cut_into_blocks(rows: DataFrame, keys: Sequence[str], order: Sequence[str],
     """
     spark = rows.sparkSession
     tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    most = min(tasks * (_FINE_BLOCKS_PER_TASK if fine else _BLOCKS_PER_TASK), MAX_BLOCKS)
+    finer = _FINER if fine else 1
+    most = min(tasks * _BLOCKS_PER_TASK * finer, MAX_BLOCKS)
     slots = (
         rows.select(*order, F.xxhash64(*keys, *order).alias("_hash"))
         .groupBy(F.expr(f"pmod(_hash, {most * _PROBES_PER_BLOCK})"))
@@ -71,14 +73,20 @@ def cut_into_blocks(rows: DataFrame, keys: Sequence[str], order: Sequence[str],
         .to_pydict()
     )
     probes, total = sorted(set(zip(*[slots[name] for name in order]))), sum(slots["_rows"])
-    block_rows = max(total / most, MIN_ROWS_PER_BLOCK)
+    block_rows = max(total / most, MIN_ROWS_PER_BLOCK / finer)
     stride = math.ceil(len(probes) * block_rows / total) if total else 1
-
-    position = F.col(order[0]) if len(order) == 1 else F.struct(*order)
-    cuts = [probe[0] if len(order) == 1 else dict(zip(order, probe)) for probe in probes[stride::stride]]
-    cut_type = rows.select(position).schema[0].dataType.simpleString()
-    blocked = count_at_most(rows, BLOCK, position, constant_array(cuts, cut_type), len(cuts))
-    return Blocked(blocked, len(cuts) + 1, max(slots["_rows"], default=0) > block_rows)
+    cuts = probes[stride::stride]
+    return Blocked(_with_block(rows, order, cuts), len(cuts) + 1, max(slots["_rows"], default=0) > block_rows)
+
+
+def _with_block(rows: DataFrame, order: Sequence[str], cuts: Sequence[tuple]) -> DataFrame:
+    if cuts and len(order) == 1 and isinstance(cuts[0][0], float):
+        splits = sorted({-math.inf, *[cut[0] for cut in cuts], math.inf})
+        bucketed = Bucketizer(splits=splits, inputCol=order[0], outputCol=BLOCK).transform(rows)
+        return bucketed.withColumn(BLOCK, F.expr(f"coalesce(int({BLOCK}), 0)"))
+    position = F.struct(*order)
+    points = constant_array([dict(zip(order, cut)) for cut in cuts], rows.select(*order).schema.simpleString())
+    return count_at_most(rows, BLOCK, position, points, len(cuts))
 
 
 def block_totals(

@@ -6,7 +6,7 @@ and estimate the quartiles.
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flowwarden.functions.features import feature_name
@@ -54,11 +54,14 @@ class Scaler:
         fitted = sorted(METHODS[method](feature_values(training_rows)).collect())
         return cls(method, [row["center"] for row in fitted], [row["spread"] or 1.0 for row in fitted])
 
-    def transform(self, rows: DataFrame) -> DataFrame:
-        """Replace ``features`` by scaled doubles. A scaler that saw no training rows returns no rows."""
+    def scaled(self, features: Column) -> Column:
+        """An array of features as scaled doubles."""
         center, scale = constant_array(self.center, "double"), constant_array(self.scale, "double")
-        scaled = F.transform("features", lambda x, at: (x.cast("double") - center[at]) / scale[at])
-        return rows.where(F.lit(bool(self.center))).withColumn("features", scaled)
+        return F.transform(features, lambda x, at: (x.cast("double") - center[at]) / scale[at])
+
+    def transform(self, rows: DataFrame) -> DataFrame:
+        """Scale the column ``features``. A scaler that saw no training rows returns no rows."""
+        return rows.where(F.lit(bool(self.center))).withColumn("features", self.scaled(F.col("features")))
 
 
 def approximate_quartiles(training_rows: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from flowwarden.functions.features import array_of
 from flowwarden.functions.labels import is_approved
 from flowwarden.functions.names import quoted
-from flowwarden.functions.numeric import constant_array
+from flowwarden.functions.numeric import constant_array, ratio
 from flowwarden.operators.quantiles import order_statistics
 from flowwarden.schema import LABEL, MANDATORY_COLUMNS
 
@@ -103,3 +103,12 @@ def quick_check(flows: DataFrame, columns: Sequence[str]) -> DataFrame:
         F.count_if(~is_approved(F.col("label"))).alias("unknown_labels"),
         F.size(F.filter(any_null, lambda found: found)).alias("columns_with_nulls"),
     ).withColumn("passed", F.col("unknown_labels") == 0)
+
+
+def class_balance(cleaned: DataFrame) -> DataFrame:
+    """One row: how many records there are, and how many of them, and what percentage, are in each class."""
+    counts = cleaned.selectExpr(
+        "count(*) AS total_records", "count_if(is_attack = 1) AS attacks", "count_if(is_attack = 0) AS benign"
+    )
+    shares = {"attack_pct": "attacks", "benign_pct": "benign"}
+    return counts.withColumns({name: ratio(100 * F.col(part), F.col("total_records")) for name, part in shares.items()})

@@ -13,7 +13,7 @@ from flowwarden.schema import BASE_FEATURES, CONSTANT_COLUMNS, COPY_COLUMNS, LAB
 from flowwarden.session import concurrently
 from flowwarden.sources import archive, captures, datasets
 from flowwarden.sources.tables import literal_table, read_table
-from flowwarden.sources.workspace import output_folder, scratch_folder
+from flowwarden.sources.workspace import output_folder, pin, scratch_folder
 
 log = logging.getLogger(__name__)
 
@@ -26,6 +26,11 @@ def _flow_files(spark: SparkSession, folders: list[str]) -> DataFrame:
     return archive.with_archived_names(captures.choose_files(captures.list_files(spark, folders)))
 
 
+def _headers(spark: SparkSession, data_dir: str) -> DataFrame:
+    pieces = _flow_files(spark, _drop_folders(spark, data_dir))
+    return captures.with_headers(pieces.where(archive.is_first_piece(F.col("path"))))
+
+
 def discover_capture_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """List each drop folder's flow files, by the capture suffix or else any CSV, with their line counts."""
     folders = _drop_folders(spark, data_dir)
@@ -33,23 +38,22 @@ def discover_capture_files(spark: SparkSession, data_dir: str) -> DataFrame:
     served = {row["folder"] for row in chosen.select("folder").distinct().collect()}
     for folder in sorted(set(map(archive.archived_name, folders)) - served):
         log.error("no CSV files in folder %s", folder)
-    return (
-        row_numbers(chosen, ["folder"], ["file_name"], "file_no")
-        .join(captures.line_counts(spark, folders), "path")
-        .select("folder", "file_name", "fallback", F.col("file_no").cast("int"), "line_count")
-    )
+    pieces = chosen.join(captures.line_counts(spark, folders), "path")
+    whole = pieces.groupBy("folder", "file_name", "fallback").agg(F.expr("sum(line_count - 1) + 1 AS line_count"))
+    numbered = row_numbers(pin(whole), ["folder"], ["file_name"], "file_no")
+    return numbered.select("folder", "file_name", "fallback", F.col("file_no").cast("int"), "line_count")
 
 
 def normalize_capture_headers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the clean, unique column name that each header field of each flow file is read under."""
-    headers = captures.with_headers(_flow_files(spark, _drop_folders(spark, data_dir)))
+    headers = _headers(spark, data_dir)
     fields = "transform(raw_names, (raw, at) -> struct(at + 1, raw, column_names[at]))"
     return headers.selectExpr("folder", "file_name", f"inline({fields}) AS (column_no, raw_name, column_name)")
 
 
 def check_required_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check each flow file's header for the mandatory columns, without loading any data."""
-    headers = captures.with_headers(_flow_files(spark, _drop_folders(spark, data_dir)))
+    headers = _headers(spark, data_dir)
     return with_column_check(headers).select("folder", "file_name", "column_count", "missing_columns", "status")
 
 

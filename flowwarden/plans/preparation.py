@@ -44,6 +44,11 @@ def cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.audit(read_table(spark, data_dir, "flows"))
 
 
+def dataset_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The size of the clean data set and its balance of attacks and harmless flows."""
+    return validation.class_balance(clean_flows(spark, data_dir))
+
+
 def merge_new_flows(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, boundary: str = NEW_TRAFFIC_FROM
 ) -> DataFrame:

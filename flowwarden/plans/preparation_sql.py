@@ -27,6 +27,11 @@ CLEAN_FLOWS = f"WITH {CLEAN} SELECT record_id, [x + 0e0 FOR x IN [{BASE}]] AS fe
 
 DISTINCT_CLEAN_FLOWS = f"SELECT * EXCLUDE (record_id) FROM ({CLEAN_FLOWS})"
 
+DATASET_SUMMARY = f"""WITH {CLEAN}
+SELECT count(*) AS total_records, count(*) FILTER (is_attack = 1) AS attacks, total_records - attacks AS benign,
+       100 * attacks / greatest(total_records, 1) AS attack_pct, 100 * benign / greatest(total_records, 1) AS benign_pct
+FROM clean"""
+
 CLEANING_AUDIT = f"""
 SELECT label, outcome, count(*) AS flow_count
 FROM (SELECT label, coalesce({DEFECT},

@@ -1,4 +1,8 @@
-"""Jobs that score traffic with the registry's champion and log the verdicts."""
+"""Jobs that score traffic with a model's champion and log the verdicts.
+
+The champion comes from the registry tables in ``data_dir`` or, if ``project_dir`` is given, from that training
+project, so a detector is served as soon as retraining has promoted it.
+"""
 
 import logging
 
@@ -6,15 +10,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowwarden.functions.features import element, from_base_columns
-from flowwarden.operators import packets, requests, scoring, verdicts
+from flowwarden.operators import requests, scoring, verdicts
 from flowwarden.operators.aliases import CHALLENGER
-from flowwarden.operators.scoring import ServedModel
+from flowwarden.plans.traffic import capture_flow_features
+from flowwarden.session import side_by_side
 from flowwarden.sources import pcap
 from flowwarden.sources.event_log import EventLog
-from flowwarden.sources.models import SERVED_MODEL, ModelStore
+from flowwarden.sources.models import SERVED_MODEL
 from flowwarden.sources.parts import PartTable
 from flowwarden.sources.tables import has_table, read_table
 from flowwarden.sources.workspace import output_folder, stage
+from flowwarden.training.serving import open_models
 
 GATEWAY_COLUMNS = ["request_id", "client_ip", "user_agent", *verdicts.VERDICT_COLUMNS]
 
@@ -27,33 +33,34 @@ def _requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return requests.once(read_table(spark, data_dir, "predict_requests"))
 
 
-def _gateway_events(spark: SparkSession, data_dir: str, champion: ServedModel | None) -> DataFrame:
-    flows = packets.capture_flows(read_table(spark, data_dir, "packets"))
-    return verdicts.gateway_events(read_table(spark, data_dir, "gateway_requests"), flows, champion)
-
-
 def align_request_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bring each valid scoring request, whichever features it names, to the 71 in canonical order."""
     return requests.parse(_requests(spark, data_dir)).where("valid").select("request_id", "features")
 
 
-def score_flows(spark: SparkSession, data_dir: str, model_name: str = SERVED_MODEL) -> DataFrame:
+def score_flows(
+    spark: SparkSession, data_dir: str, model_name: str = SERVED_MODEL, project_dir: str | None = None
+) -> DataFrame:
     """Score every flow record with the champion and its threshold; no rows if either is missing."""
-    champion = ModelStore.open(spark, data_dir).served(model_name)
+    champion = open_models(spark, data_dir, project_dir).served(model_name)
     scored = scoring.score(read_table(spark, data_dir, "flows"), champion, from_base_columns)
     return scored.where(F.lit(champion is not None)).select("record_id", *_SCORE)
 
 
-def shadow_score_challenger(spark: SparkSession, data_dir: str, model_name: str = SERVED_MODEL) -> DataFrame:
+def shadow_score_challenger(
+    spark: SparkSession, data_dir: str, model_name: str = SERVED_MODEL, project_dir: str | None = None
+) -> DataFrame:
     """Run champion and challenger over the same flows and count, per label, where their verdicts differ."""
-    store = ModelStore.open(spark, data_dir)
+    store = open_models(spark, data_dir, project_dir)
     champion, challenger = store.served(model_name), store.served(model_name, CHALLENGER)
     return scoring.shadow_comparison(read_table(spark, data_dir, "flows"), champion, challenger, from_base_columns)
 
 
-def score_with_model_reload(spark: SparkSession, data_dir: str, model_name: str = SERVED_MODEL) -> DataFrame:
+def score_with_model_reload(
+    spark: SparkSession, data_dir: str, model_name: str = SERVED_MODEL, project_dir: str | None = None
+) -> DataFrame:
     """Replay the scoring requests, each with the champion of its time; status 503 where there was none."""
-    reigns = ModelStore.open(spark, data_dir).reigns(model_name)
+    reigns = open_models(spark, data_dir, project_dir).reigns(model_name)
     scored = scoring.score_as_of(requests.parse(_requests(spark, data_dir)).where("valid"), "received_at", reigns)
     status = "IF(version_id IS NULL, 503, 200) AS status_code"
     return scored.selectExpr("request_id", status, "version_id", "threshold", "probability", "prediction")
@@ -65,6 +72,7 @@ def score_pcap_files(
     out_dir: str | None = None,
     capture_dir: str | None = None,
     model_name: str = SERVED_MODEL,
+    project_dir: str | None = None,
 ) -> DataFrame:
     """Turn each capture file into one flow, store that as a JSON scoring request, and score it.
 
@@ -78,12 +86,17 @@ def score_pcap_files(
 
     shown = ("Destination_Port", "Flow_Duration", "Total_Fwd_Packets", "Flow_Bytes_s")
     described = flows.withColumns({name.lower(): element(name) for name in shown})
-    scored = scoring.score(described, ModelStore.open(spark, data_dir).served(model_name), only_if="status = 'ok'")
+    champion = open_models(spark, data_dir, project_dir).served(model_name)
+    scored = scoring.score(described, champion, only_if="status = 'ok'")
     return scored.select("file_id", "status", *map(str.lower, shown), *_SCORE)
 
 
 def gateway_verdicts(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, model_name: str = SERVED_MODEL
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    model_name: str = SERVED_MODEL,
+    project_dir: str | None = None,
 ) -> DataFrame:
     """Score each request's packets, apply the header rules, pass or block it, and log the event.
 
@@ -91,7 +104,12 @@ def gateway_verdicts(
     """
     out_dir = output_folder(spark, "gateway", out_dir)
     event_log = EventLog(spark, f"{out_dir}/event_log")
-    event_log.append(_gateway_events(spark, data_dir, ModelStore.open(spark, data_dir).served(model_name)))
+    champion, flows = side_by_side(
+        spark,
+        lambda: open_models(spark, data_dir, project_dir).served(model_name),
+        lambda: capture_flow_features(spark, data_dir),
+    )
+    event_log.append(verdicts.gateway_events(read_table(spark, data_dir, "gateway_requests"), flows, champion))
     logged = event_log.read().where("producer = 'gateway'")
 
     asked = requests.once(read_table(spark, data_dir, "gateway_requests").select("request_id", "capture_id"))
@@ -102,10 +120,14 @@ def gateway_verdicts(
 
 
 def score_predict_requests(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, model_name: str = SERVED_MODEL
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    model_name: str = SERVED_MODEL,
+    project_dir: str | None = None,
 ) -> DataFrame:
     """Validate each JSON request, score the valid ones with the champion and log an event for each of them."""
-    champion = ModelStore.open(spark, data_dir).served(model_name)
+    champion = open_models(spark, data_dir, project_dir).served(model_name)
     scored = stage(verdicts.score_requests(_requests(spark, data_dir), champion))
     event_log = EventLog(spark, f"{output_folder(spark, 'service', out_dir)}/event_log")
     event_log.append(verdicts.service_events(scored))
@@ -113,15 +135,20 @@ def score_predict_requests(
 
 
 def log_security_events(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, model_name: str = SERVED_MODEL
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    model_name: str = SERVED_MODEL,
+    project_dir: str | None = None,
 ) -> DataFrame:
     """Append both producers' verdicts to a copy of the event table, and return them as stored."""
-    champion = ModelStore.open(spark, data_dir).served(model_name)
+    champion = open_models(spark, data_dir, project_dir).served(model_name)
     scored = verdicts.score_requests(_requests(spark, data_dir), champion)
     event_log = EventLog(spark, f"{output_folder(spark, 'events', out_dir)}/event_log")
     if has_table(spark, data_dir, "security_events"):
         event_log.adopt(read_table(spark, data_dir, "security_events"))
-    event_log.append(_gateway_events(spark, data_dir, champion).union(verdicts.service_events(scored)))
+    asked, flows = read_table(spark, data_dir, "gateway_requests"), capture_flow_features(spark, data_dir)
+    event_log.append(verdicts.gateway_events(asked, flows, champion).union(verdicts.service_events(scored)))
     return event_log.read().where("producer IS NOT NULL").select(
         *verdicts.REQUEST_KEY,
         "event_id",

@@ -11,9 +11,10 @@ from flowwarden.operators import requests, verdicts
 from flowwarden.plans.serving import GATEWAY_COLUMNS
 from flowwarden.sources import exports
 from flowwarden.sources.event_log import EventLog
-from flowwarden.sources.models import SERVED_MODEL, ModelStore
+from flowwarden.sources.models import SERVED_MODEL
 from flowwarden.sources.workspace import output_folder
 from flowwarden.streaming import dashboard, feeds, flows, gateway, sessions
+from flowwarden.training.serving import open_models
 
 
 def _feed(spark: SparkSession, data_dir: str, table: str, out_dir: str) -> DataFrame:
@@ -49,13 +50,14 @@ def stream_session_verdicts(
     out_dir: str | None = None,
     every: str | None = None,
     model_name: str = SERVED_MODEL,
+    project_dir: str | None = None,
 ) -> DataFrame:
     """Live detection: form sessions from packets, score them with the champion and keep a table of alerts."""
     out_dir = output_folder(spark, "alert-stream", out_dir)
     alerts = sessions.AlertTable(spark, out_dir)
 
     def detect(batch: DataFrame, name: str) -> None:
-        alerts.absorb(batch, name, ModelStore.open(spark, data_dir).served(model_name))
+        alerts.absorb(batch, name, open_models(spark, data_dir, project_dir).served(model_name))
 
     _run(feeds.each_batch(_feed(spark, data_dir, "packets", out_dir), detect), out_dir, every)
     return alerts.read()
@@ -67,13 +69,14 @@ def stream_gateway_verdicts(
     out_dir: str | None = None,
     every: str | None = None,
     model_name: str = SERVED_MODEL,
+    project_dir: str | None = None,
 ) -> DataFrame:
     """Match requests with their packets as both arrive, and keep one logged verdict per request."""
     out_dir = output_folder(spark, "gateway-stream", out_dir)
     keeper = gateway.Gateway(spark, out_dir)
 
     def decide(batch: DataFrame, name: str) -> None:
-        keeper.absorb(batch, name, ModelStore.open(spark, data_dir).served(model_name))
+        keeper.absorb(batch, name, open_models(spark, data_dir, project_dir).served(model_name))
 
     arrivals = gateway.interleave(*[_feed(spark, data_dir, name, out_dir) for name in ("gateway_requests", "packets")])
     _run(feeds.each_batch(arrivals, decide), out_dir, every)
@@ -86,13 +89,14 @@ def stream_predict_scoring(
     out_dir: str | None = None,
     every: str | None = None,
     model_name: str = SERVED_MODEL,
+    project_dir: str | None = None,
 ) -> DataFrame:
     """Score JSON requests as they arrive and log each once. Every batch uses the champion of its moment."""
     out_dir = output_folder(spark, "service-stream", out_dir)
     event_log = EventLog(spark, f"{out_dir}/event_log")
 
     def answer(batch: DataFrame, name: str) -> None:
-        scored = verdicts.score_requests(batch, ModelStore.open(spark, data_dir).served(model_name))
+        scored = verdicts.score_requests(batch, open_models(spark, data_dir, project_dir).served(model_name))
         event_log.append(verdicts.service_events(scored), name, known_new=True)
 
     first_deliveries = requests.once(_feed(spark, data_dir, "predict_requests", out_dir))
@@ -106,11 +110,8 @@ def stream_attack_export(
     """Export each batch's unsynced attacks to dated CSV, exactly once, and read all exports back."""
     out_dir = output_folder(spark, "export-stream", out_dir)
     root = f"{out_dir}/exports"
-
-    def export(attacks: DataFrame, name: str) -> None:
-        exports.write_events(exports.snapshot(attacks), root, name)
-
-    _run(feeds.each_batch(exports.due(_feed(spark, data_dir, "security_events", out_dir)), export), out_dir, every)
+    attacks = exports.due(_feed(spark, data_dir, "security_events", out_dir))
+    _run(feeds.each_batch(attacks, lambda batch, name: exports.write_events(batch, root, name)), out_dir, every)
     return exports.read_exports(spark, exports.finished_exports(spark, root))
 
 

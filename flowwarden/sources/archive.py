@@ -1,4 +1,8 @@
-"""Restoring flow files, byte for byte, from the table in which their lines are archived."""
+"""Restoring flow files, byte for byte, from the table in which their lines are archived.
+
+A file is one sequential stream, which only one task can write. A very long file is therefore restored the way
+a meter would rotate it: as several pieces that each begin with the header.
+"""
 
 import re
 from urllib.parse import unquote, unquote_plus
@@ -6,13 +10,17 @@ from urllib.parse import unquote, unquote_plus
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from flowwarden.operators.joins import lookup
 from flowwarden.session import concurrently
 from flowwarden.sources import files
-from flowwarden.sources.workspace import scratch_folder
+from flowwarden.sources.workspace import pin, scratch_folder
+
+LINES_PER_PIECE = 250_000
 
 # Restored names are percent-escaped, so that none can leave its folder. Those that would be empty, or look
-# hidden to Spark, also get a leading percent sign.
+# hidden to Spark, also get a leading percent sign. Later pieces of a file are prefixed with "~<number>~".
 _NEEDS_GUARD = "(?=[._]|$)"
+_PREFIXES = rf"^(~\d+~)?(%{_NEEDS_GUARD})?"
 
 
 def _safe_name(name: str) -> Column:
@@ -21,31 +29,51 @@ def _safe_name(name: str) -> Column:
 
 def archived_name(path: str) -> str:
     """The archive's name for a restored file or folder."""
-    return unquote_plus(re.sub(f"^%{_NEEDS_GUARD}", "", path.rpartition("/")[2]))
+    return unquote_plus(re.sub(_PREFIXES, "", path.rpartition("/")[2]))
 
 
 def with_archived_names(rows: DataFrame) -> DataFrame:
     """Turn the ``folder`` and ``file_name`` of restored files back into the names that the archive holds."""
     return rows.withColumns({
-        name: F.url_decode(F.regexp_replace(F.substring_index(name, "/", -1), f"^%{_NEEDS_GUARD}", ""))
+        name: F.url_decode(F.regexp_replace(F.substring_index(name, "/", -1), _PREFIXES, ""))
         for name in ("folder", "file_name")
     })
 
 
+def is_first_piece(path: Column) -> Column:
+    return ~F.substring_index(path, "/", -1).startswith("~")
+
+
+def _in_pieces(lines: DataFrame) -> DataFrame:
+    """Rename the lines of long files by piece, and copy the header into every piece."""
+    sizes = lines.groupBy("folder", "name").agg(
+        F.min("line_no").alias("header_no"),
+        F.max("line_no").alias("last_no"),
+        F.ceil(F.count("*") / LINES_PER_PIECE).alias("pieces"),
+    )
+    long_files = pin(sizes.where("pieces > 1"))
+    if long_files.isEmpty():
+        return lines
+    own_piece = "floor((double(line_no) - header_no) / (double(last_no) - header_no + 1) * pieces)"
+    piece = F.expr(f"explode(IF(line_no = header_no, sequence(0, pieces - 1), array(least({own_piece}, pieces - 1))))")
+    placed = lookup(lines, long_files, ["folder", "name"], "left").withColumn("piece", piece)
+    return placed.withColumn("name", F.expr("IF(piece > 0, '~' || piece || '~' || name, name)")).select(lines.columns)
+
+
 def restore_files(lines: DataFrame, target: str) -> list[str]:
     """Write every archived file to ``target/<folder>/<file_name>`` and return the folders.
 
-    A file is one sequential stream, so one task writes it, from a sort that spills to disk. Spark chooses the
-    names of what it writes; each file is renamed once the whole write has succeeded.
+    Spark chooses the names of what it writes; each file is renamed once the whole write has succeeded.
     """
     spark = lines.sparkSession
     unnamed = f"{scratch_folder(spark)}/files"
+    named = lines.withColumns({"folder": _safe_name("folder"), "name": _safe_name("file_name")}).drop("file_name")
     (
-        lines.select(_safe_name("folder").alias("d"), _safe_name("file_name").alias("f"), "line_no", "content")
-        .repartition("d", "f")
-        .sortWithinPartitions("d", "f", "line_no")
-        .select("d", "f", F.col("content").cast("string"))
-        .write.partitionBy("d", "f")
+        _in_pieces(named)
+        .repartition("folder", "name")
+        .sortWithinPartitions("folder", "name", "line_no")
+        .select("folder", "name", F.col("content").cast("string"))
+        .write.partitionBy("folder", "name")
         .option("maxRecordsPerFile", 0)
         .text(unnamed, compression="none", lineSep="\n")
     )
@@ -55,4 +83,4 @@ def restore_files(lines: DataFrame, target: str) -> list[str]:
         files.move(spark, written, f"{target}/{folder}/{name}")
         return f"{target}/{folder}"
 
-    return sorted(set(concurrently(spark, name_file, files.matching(spark, unnamed, "d=*/f=*/part-*"))))
+    return sorted(set(concurrently(spark, name_file, files.matching(spark, unnamed, "folder=*/name=*/part-*"))))

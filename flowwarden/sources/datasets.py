@@ -38,8 +38,8 @@ def prepare(spark: SparkSession, raw: str | Sequence[str], output: str, force: b
         validation.require_columns(records.columns)
         validation.require_known_labels(records)
         status, stored = "success", table.replace(cleaning.clean_columns(records))
-    total, attacks = stored.agg(F.count("*"), F.count_if(F.col("is_attack") == 1)).first()
-    return Prepared(status, total, len(stored.columns), attacks, total - attacks)
+    counts = validation.class_balance(stored).first()
+    return Prepared(status, counts["total_records"], len(stored.columns), counts["attacks"], counts["benign"])
 
 
 def merge_load(table: PartTable, flows: DataFrame, load_no: int) -> None:

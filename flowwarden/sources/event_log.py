@@ -12,7 +12,7 @@ from flowwarden.operators.ordering import row_numbers
 from flowwarden.operators.verdicts import REQUEST_KEY
 from flowwarden.sources.parts import PartTable
 from flowwarden.sources.tables import SCHEMAS
-from flowwarden.sources.workspace import stage
+from flowwarden.sources.workspace import staged
 
 _STORED = f"{SCHEMAS['security_events']}, producer string, request_id bigint"
 _COLUMNS = [field.split()[0] for field in _STORED.split(", ")]
@@ -22,6 +22,7 @@ class EventLog:
     """The event log under one folder, created by its first write. It takes one writer at a time."""
 
     def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
         self.path = path
         self._events = PartTable(spark, f"{path}/events", _STORED, key=["event_id"])
         self._exported = PartTable(spark, f"{path}/exported", "event_id bigint, export_run int")
@@ -49,16 +50,18 @@ class EventLog:
             return
         if not known_new:
             verdicts = verdicts.join(self._ids(), REQUEST_KEY, "left_anti")
-        self._events.append(self._unsynced(self._with_fresh_ids(stage(verdicts))), name)
+        with staged(verdicts) as fresh:
+            self._events.append(self._unsynced(self._with_fresh_ids(fresh)), name)
 
     def upsert(self, verdicts: DataFrame, name: str = "") -> None:
         """Log verdicts; one on a request that has an event already replaces that event and keeps its id."""
         if name and self._events.holds(name):
             return
-        matched = stage(verdicts.join(self._ids().distinct(), REQUEST_KEY, "left"))
-        fresh = self._with_fresh_ids(matched.where("event_id IS NULL").drop("event_id"))
-        revised = matched.where("event_id IS NOT NULL")
-        self._events.upsert(self._unsynced(fresh).union(self._unsynced(revised)), name)
+        with staged(verdicts.join(self._ids().distinct(), REQUEST_KEY, "left")) as matched:
+            fresh = self._with_fresh_ids(matched.where("event_id IS NULL").drop("event_id"))
+            revised = matched.where("event_id IS NOT NULL")
+            self._events.upsert(self._unsynced(fresh).union(self._unsynced(revised)), name)
+        self._events.compact()
 
     def last_export_run(self) -> int:
         return max((int(part.name) for part in self._exported.parts() if part.name), default=0)

@@ -1,12 +1,14 @@
 """Exporting security events as CSV, for analysts and for later training.
 
-Below the export folder, each run writes ``YYYY/MM/DD/<run>/`` and replaces the copy in ``latest/``. The files
-of a run, taken in name order, are sorted by ``event_id``. ``_runs/`` records where each run writes, so that a
-run repeated after a stop, even on a later day, takes the place of its own first attempt.
+Below the export folder, each run writes ``YYYY/MM/DD/<run>-<attempt>/``; its files, taken in name order, are
+sorted by ``event_id``. It then replaces the content of the table ``latest``, whose newest finished subfolder
+is the latest copy, so there is never a moment without one. ``_runs/`` records where each run writes, which
+lets a run that is repeated after a stop, even on a later day, see what it has done already.
 """
 
+import uuid
 import zlib
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass
 from functools import reduce
 
@@ -17,10 +19,12 @@ from flowwarden.functions.clock import utc_now
 from flowwarden.functions.jsontext import members
 from flowwarden.functions.names import distinct_ignoring_case
 from flowwarden.operators.dashboard import METRIC_PREFIX
+from flowwarden.session import side_by_side
 from flowwarden.sources import files
 from flowwarden.sources.event_log import EventLog
+from flowwarden.sources.parts import PartTable
 from flowwarden.sources.tables import literal_table
-from flowwarden.sources.workspace import stage
+from flowwarden.sources.workspace import staged
 
 # The flow metrics that the gateway and the scoring service write.
 KNOWN_METRICS = (
@@ -41,6 +45,7 @@ _DIALECT = {
     "header": True,
     "escape": '"',
     "lineSep": "\n",
+    "multiLine": True,
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
@@ -63,39 +68,59 @@ def due(events: DataFrame, include_synced: bool = False, include_benign: bool =
     return events if include_benign else events.where("is_attack = 1")
 
 
-def snapshot(events: DataFrame) -> DataFrame:
-    """Fix which events a run exports, and parse their flow metrics once for all of its passes."""
-    numbers = F.transform(members(F.col("flow_metrics")), lambda entry: entry.dropFields("text", "filled"))
-    return stage(events.select(*_EVENT_COLUMNS, "flow_metrics", numbers.alias("metrics")))
+def _metric_keys(parsed: DataFrame) -> list[str]:
+    """The keys met, known and frequent ones first, up to one more than get a column."""
+    usage = parsed.select(F.explode(F.map_keys("metrics")).alias("key")).groupBy("key").count()
+    by_importance = usage.orderBy(F.col("key").isin(*KNOWN_METRICS).desc(), F.desc("count"), "key")
+    return [row["key"] for row in by_importance.take(MAX_METRIC_COLUMNS + 1)]
 
 
-def write_events(events: DataFrame, root: str, run: str) -> Export:
-    """Export a ``snapshot``, with a column per flow metric."""
-    spark = events.sparkSession
-    count = events.count()
-    if not count:
-        return Export()
-    usage = events.select(F.explode("metrics.key").alias("key")).groupBy("key").count()
-    by_importance = usage.orderBy(F.col("key").isin(*KNOWN_METRICS).desc(), F.desc("count"), "key")
-    met = [row["key"] for row in by_importance.take(MAX_METRIC_COLUMNS + 1)]
-    keys = sorted(met[:MAX_METRIC_COLUMNS])
-    overflow = ["flow_metrics"] if len(met) > len(keys) else []
-
-    record = f"{root}/_runs/{run}.json"
-    resumed = files.exists(spark, record)
-    folder = files.read_json(spark, record)["folder"] if resumed else f"{root}/{utc_now():%Y/%m/%d}/{run}"
-    export = Export(count, folder, keys)
-    files.write_json(spark, record, asdict(export))
-
-    header = [METRIC_PREFIX + key for key in distinct_ignoring_case(keys, KNOWN_METRICS)]
-    table = (
-        events.orderBy("event_id")
-        .withColumn("metrics", F.map_from_entries("metrics"))
-        .select(*_EVENT_COLUMNS, *[F.col("metrics")[key] for key in keys], *overflow)
-        .toDF(*_EVENT_COLUMNS, *header, *[f"all_{name}" for name in overflow])
-    )
-    for target in (folder, f"{root}/latest"):
-        table.write.options(**_DIALECT).csv(target, mode="overwrite")
+def _flattened(parsed: DataFrame, keys: Sequence[str], keep_json: bool) -> DataFrame:
+    header = distinct_ignoring_case(keys, KNOWN_METRICS)
+    metrics = [F.col("metrics")[key].alias(METRIC_PREFIX + name) for key, name in zip(keys, header)]
+    whole = [F.col("flow_metrics").alias("all_flow_metrics")] if keep_json else []
+    return parsed.select(*_EVENT_COLUMNS, *metrics, *whole).orderBy("event_id")
+
+
+def _finished(spark: SparkSession, record: str) -> Export | None:
+    export = Export(**files.read_json(spark, record)) if files.exists(spark, record) else None
+    return export if export and files.exists(spark, f"{export.folder}/_SUCCESS") else None
+
+
+def finished_exports(spark: SparkSession, root: str) -> list[Export]:
+    """Every run below an export folder that was written completely."""
+    return [export for record in files.matching(spark, root, "_runs/*.json") if (export := _finished(spark, record))]
+
+
+def latest_copy(spark: SparkSession, root: str) -> PartTable:
+    """The table that holds the events of the last run that exported any."""
+    return PartTable(spark, f"{root}/latest", format="csv", options=_DIALECT)
+
+
+def write_events(
+    events: DataFrame, root: str, run: str, afterwards: Callable[[DataFrame], None] | None = None
+) -> Export:
+    """Export events with a column per flow metric, then pass exactly those events to ``afterwards``.
+
+    Repeating a run with the same events writes only what its first attempt did not finish.
+    """
+    spark, record = events.sparkSession, f"{root}/_runs/{run}.json"
+    numbers = F.transform(members(F.col("flow_metrics")), lambda entry: entry.dropFields("text", "filled"))
+    with staged(events.select(*_EVENT_COLUMNS, "flow_metrics", F.map_from_entries(numbers).alias("metrics"))) as parsed:
+        count, met = side_by_side(spark, parsed.count, lambda: _metric_keys(parsed))
+        if not count:
+            return Export()
+        keys = sorted(met[:MAX_METRIC_COLUMNS])
+        table = _flattened(parsed, keys, keep_json=len(met) > len(keys))
+
+        export = _finished(spark, record)
+        if export is None:
+            export = Export(count, f"{root}/{utc_now():%Y/%m/%d}/{run}-{uuid.uuid4().hex[:8]}", keys)
+            files.write_json(spark, record, asdict(export))
+            table.write.options(**_DIALECT).csv(export.folder)
+        latest_copy(spark, root).replace(table, run)
+        if afterwards:
+            afterwards(parsed)
     return export
 
 
@@ -104,20 +129,21 @@ def export_due(
 ) -> Export:
     """Export the log's due events and only then mark them as synced, so that a stop loses none.
 
-    A run without events leaves no trace, so a caller who numbers such runs too passes ``first_run``.
+    A run that stopped between writing and marking is completed first, so none is exported twice either. A run
+    without events leaves no trace; a caller who numbers such runs too passes ``first_run``.
     """
-    run = max(log.last_export_run() + 1, first_run)
-    events = snapshot(due(log.read(), include_synced, include_benign))
-    export = write_events(events, root, f"log{zlib.crc32(log.path.encode()):08x}-run{run:06d}")
-    if export.event_count:
-        log.mark_synced(events, run)
-    return export
 
+    def name_of(run: int) -> str:
+        return f"log{zlib.crc32(log.path.encode()):08x}-run{run:06d}"
 
-def finished_exports(spark: SparkSession, root: str) -> list[Export]:
-    """Every run below an export folder that was written completely."""
-    begun = [Export(**files.read_json(spark, path)) for path in files.matching(spark, root, "_runs/*.json")]
-    return [export for export in begun if files.exists(spark, f"{export.folder}/_SUCCESS")]
+    def export(events: DataFrame, run: int) -> Export:
+        return write_events(events, root, name_of(run), lambda written: log.mark_synced(written, run))
+
+    run = max(log.last_export_run() + 1, first_run)
+    if unmarked := _finished(log.spark, f"{root}/_runs/{name_of(run)}.json"):
+        export(log.read().join(read_exports(log.spark, [unmarked]), "event_id", "left_semi"), run)
+        run += 1
+    return export(due(log.read(), include_synced, include_benign), run)
 
 
 def read_exports(spark: SparkSession, exports: Sequence[Export], keys: Sequence[str] = KNOWN_METRICS) -> DataFrame:
@@ -131,7 +157,7 @@ def read_exports(spark: SparkSession, exports: Sequence[Export], keys: Sequence[
     tables = [literal_table(spark, [], ", ".join([_EVENT_SCHEMA, *wanted]))]
     for written, folders in layouts.items():
         schema = ", ".join([_EVENT_SCHEMA, *[f"_{at} double" for at in range(len(written))]])
-        rows = spark.read.schema(schema).options(**_DIALECT, multiLine=True).csv(folders)
+        rows = spark.read.schema(schema).options(**_DIALECT).csv(folders)
         metrics = [f"_{written.index(key)}" if key in written else "double(NULL)" for key in keys]
         tables.append(rows.selectExpr(*_EVENT_COLUMNS, *metrics))
     return reduce(DataFrame.union, tables)

@@ -1,6 +1,7 @@
 """Loading the versions that are served, each with its own threshold, from the registry's tables."""
 
 import logging
+from abc import ABC, abstractmethod
 from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import datetime
@@ -24,14 +25,15 @@ log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
-class ModelStore:
+class ModelStore(ABC):
+    """Resolves aliases to versions and thresholds; a subclass knows where the models themselves are."""
+
     versions: DataFrame
     alias_log: DataFrame
-    leaves: DataFrame
 
-    @classmethod
-    def open(cls, spark: SparkSession, data_dir: str) -> "ModelStore":
-        return cls(*[read_table(spark, data_dir, name) for name in ("model_versions", "alias_log", "model_leaves")])
+    @abstractmethod
+    def load(self, thresholds: Mapping[int, float]) -> dict[int, ServedModel]:
+        """The models of the versions in ``thresholds``, by version."""
 
     def served(self, model_name: str = SERVED_MODEL, alias: str = aliases.CHAMPION) -> ServedModel | None:
         """The alias's version. If it or its threshold is missing, that is logged and nothing is served."""
@@ -41,16 +43,27 @@ class ModelStore:
             reason = "no_alias" if found is None else found["status"] or "unknown_version"
             log.error("the %s of model %s cannot be served: %s", alias, model_name, reason)
             return None
-        return self._load({found["version_id"]: found["threshold"]})[found["version_id"]]
+        return self.load({found["version_id"]: found["threshold"]})[found["version_id"]]
 
     def reigns(self, model_name: str = SERVED_MODEL) -> list[tuple[datetime, ServedModel | None]]:
         """Every change of champion in time order: from when, and which model could then be served."""
         timeline = aliases.champion_timeline(self.versions, self.alias_log, model_name)
         changes = sorted(fetch(timeline, MAX_ALIAS_CHANGES, "alias changes"), key=itemgetter("changed_at"))
-        models = self._load({row["version_id"]: row["threshold"] for row in changes if row["threshold"] is not None})
+        models = self.load({row["version_id"]: row["threshold"] for row in changes if row["threshold"] is not None})
         return [(change["changed_at"], models.get(change["version_id"])) for change in changes]
 
-    def _load(self, thresholds: Mapping[int, float]) -> dict[int, ServedModel]:
+
+@dataclass(frozen=True)
+class LeafStore(ModelStore):
+    """Versions whose boosted trees are stored in a table, one row per leaf."""
+
+    leaves: DataFrame
+
+    @classmethod
+    def open(cls, spark: SparkSession, data_dir: str) -> "LeafStore":
+        return cls(*[read_table(spark, data_dir, name) for name in ("model_versions", "alias_log", "model_leaves")])
+
+    def load(self, thresholds: Mapping[int, float]) -> dict[int, ServedModel]:
         wanted = self.leaves.where(F.col("version_id").isin(*thresholds) & is_finite(F.col("leaf_value")))
         leaves = {version_id: [] for version_id in thresholds}
         for leaf in sorted(fetch(wanted, MAX_LEAVES, "leaves"), key=itemgetter("tree_no", "leaf_no")):

@@ -7,9 +7,9 @@ which also suits object stores. A table takes one writer at a time.
 
 import re
 import uuid
-from collections.abc import Sequence
-from dataclasses import dataclass
-from typing import NamedTuple
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
+from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -37,6 +37,7 @@ class PartTable:
     schema: str | StructType | None = None
     key: Sequence[str] = ()
     format: str = "parquet"
+    options: Mapping[str, Any] = field(default_factory=dict)
 
     def parts(self) -> list[Part]:
         """The finished writes, oldest first."""
@@ -103,7 +104,7 @@ class PartTable:
                 raise FileNotFoundError(f"no finished write under {self.path}")
             return literal_table(self.spark, [], schema)
         reader = self.spark.read if schema is None else self.spark.read.schema(schema)
-        return reader.load([files.literal_path(path) for path in paths], self.format)
+        return reader.load([files.literal_path(path) for path in paths], self.format, **self.options)
 
     def _write(self, rows: DataFrame, kind: str, name: str) -> DataFrame:
         if not re.fullmatch(r"[\w.-]*", name):
@@ -114,5 +115,5 @@ class PartTable:
             number = parts[-1].number + 1 if parts else 1
             path = f"{self.path}/{number:09d}-{kind}-{name}-{uuid.uuid4().hex[:8]}"
             writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-            writer.save(path, self.format, compression="snappy" if self.format == "parquet" else "none")
+            writer.save(path, self.format, compression="snappy" if self.format == "parquet" else "none", **self.options)
         return self._scan([path], rows.schema)

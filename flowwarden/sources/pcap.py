@@ -18,6 +18,7 @@ from flowwarden.functions.clock import from_micros
 from flowwarden.operators import packets
 from flowwarden.schema import TCP, UDP
 from flowwarden.sources import files
+from flowwarden.sources.tables import literal_table
 
 # The file's magic number tells its byte order.
 _BYTE_ORDERS = {b"\xa1\xb2\xc3\xd4": ">", b"\xd4\xc3\xb2\xa1": "<"}
@@ -49,7 +50,12 @@ _RECORD = pa.schema([
 def read_folder(spark: SparkSession, folder: str) -> DataFrame:
     """All files below a folder in the shape of the ``pcap_files`` table; the id is a hash of the path."""
     found = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(files.literal_path(folder))
-    return found.select(F.xxhash64("path").alias("file_id"), F.col("path").alias("file_name"), "content")
+    # Spark lists files of no bytes but gives them no row, and they too must be reported.
+    listed = literal_table(spark, [{"uri": uri} for uri in found.inputFiles()], "uri string")
+    paths = listed.selectExpr("regexp_replace(url_decode(replace(uri, '+', '%2B')), ':///', ':/') AS path")
+    hollow = paths.join(found.select("path"), "path", "left_anti").withColumn("content", F.lit(b""))
+    everything = found.select("path", "content").union(hollow)
+    return everything.select(F.xxhash64("path").alias("file_id"), F.col("path").alias("file_name"), "content")
 
 
 def _walk(file_id: int, content: bytes) -> Iterator[tuple]:

@@ -5,6 +5,8 @@ import shutil
 import tempfile
 import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -46,9 +48,18 @@ def pin(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def _written(rows: DataFrame, folder: str) -> DataFrame:
+    rows.write.parquet(f"{folder}/rows")
+    return rows.sparkSession.read.schema(rows.schema).parquet(files.literal_path(f"{folder}/rows"))
+
+
 def stage(rows: DataFrame) -> DataFrame:
     """Compute rows once into a scratch Parquet table, so that later passes read only the columns they use."""
-    spark = rows.sparkSession
-    path = f"{scratch_folder(spark)}/rows"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(files.literal_path(path))
+    return _written(rows, scratch_folder(rows.sparkSession))
+
+
+@contextmanager
+def staged(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like ``stage``, but only for a ``with`` block, so that a long-running stream leaves nothing behind."""
+    with files.temporary_folder(rows.sparkSession, shared_folder(rows.sparkSession)) as folder:
+        yield _written(rows, folder)

@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 
 from flowwarden.operators import metrics
 from flowwarden.operators.scaling import Scaler
+from flowwarden.session import side_by_side
 from flowwarden.sources import files
+from flowwarden.sources.workspace import pin
 from flowwarden.training.algorithms import ALGORITHMS, CLASS_PROBABILITIES, RAW, TARGET, VECTOR, WATCHED, WEIGHT
 from flowwarden.training.configs import ModelConfig
 from flowwarden.training.dataset import TrainingSet
@@ -20,9 +22,9 @@ from flowwarden.training.dataset import TrainingSet
 _BINARY = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 
 
-def _with_vector(rows: DataFrame, scaler: Scaler | None) -> DataFrame:
-    scaled = scaler.transform(rows) if scaler else rows
-    return scaled.withColumn(VECTOR, array_to_vector(F.col("features").cast("array<double>")))
+def _with_vector(rows: DataFrame, scaler: Scaler | None, features: str = "features") -> DataFrame:
+    values = scaler.scaled(F.col(features)) if scaler else F.col(features).cast("array<double>")
+    return rows.withColumn(VECTOR, array_to_vector(values))
 
 
 def _clock_ns() -> Column:
@@ -60,8 +62,8 @@ class Detector:
     def has_probabilities(self) -> bool:
         return ALGORITHMS[self.config.algorithm].has_probabilities
 
-    def score(self, rows: DataFrame) -> DataFrame:
-        """Replace ``features`` by ``margin``, ``probability`` and the ``prediction`` at 0.5.
+    def score(self, rows: DataFrame, features: str = "features") -> DataFrame:
+        """Replace the column of features by ``margin``, ``probability`` and the ``prediction`` at 0.5.
 
         A model without probabilities predicts by the sign of its margin and gives that as its probability.
         """
@@ -70,8 +72,8 @@ class Detector:
             probability = vector_to_array(F.col(CLASS_PROBABILITIES))[1]
         else:
             probability = (margin > 0).cast("double")
-        kept = [name for name in rows.columns if name != "features"]
-        applied = self.model.transform(_with_vector(rows, self.scaler))
+        kept = [name for name in rows.columns if name != features]
+        applied = self.model.transform(_with_vector(rows, self.scaler, features))
         scored = applied.select(*kept, margin.alias("margin"), probability.alias("probability"))
         return scored.withColumn("prediction", F.expr("int(probability >= 0.5D)"))
 
@@ -84,11 +86,14 @@ class Detector:
 
     def measure(self, rows: DataFrame, with_auc: bool = True) -> dict:
         """Confusion matrix and rates on these rows, and ``roc_auc`` if there are probabilities to rank."""
-        scored = self.score(rows)
-        measured = metrics.confusion(scored, []).first().asDict()
-        if with_auc and self.has_probabilities:
-            measured["roc_auc"] = metrics.ranking_metrics(scored, []).first()["roc_auc"]
-        return measured
+        scored = self.score(rows).select("is_attack", "probability")
+        if not (with_auc and self.has_probabilities):
+            return metrics.confusion(scored, []).first().asDict()
+        scored = pin(scored)
+        rates, areas = side_by_side(
+            rows.sparkSession, metrics.confusion(scored, []).first, lambda: metrics.ranking_metrics(scored, []).first()
+        )
+        return {**rates.asDict(), "roc_auc": areas["roc_auc"]}
 
     def save(self, spark: SparkSession, path: str, measured: dict | None = None) -> None:
         """Store under a new path. The description is written last, so half a model never loads."""

@@ -7,10 +7,10 @@ import pytest
 
 from flowwarden import cli
 from flowwarden.operators.validation import ValidationError
-from flowwarden.plans import ingestion
+from flowwarden.plans import ingestion, ingestion_sql
 from flowwarden.sources import archive, captures, datasets
 from flowwarden.sources.parts import PartTable
-from tests.support import records, table, write_tables
+from tests.support import assert_matches_sql, records, table, write_tables
 
 HEADER = (
     b"Flow ID, Flow Duration, Total Fwd Packets, Total Backward Packets, Total Length of Fwd Packets,"
@@ -133,3 +133,11 @@ def test_awkward_archived_names_survive(spark, tmp_path):
     assert sorted(map(tuple, found)) == sorted((*name, True, 1, len(LINES)) for name in names)
     read = ingestion.ingest_capture_files(spark, data_dir).groupBy("folder", "file_name").count()
     assert sorted(map(tuple, read.collect())) == sorted((*name, len(LINES) - 1) for name in names)
+
+
+@pytest.mark.parametrize(
+    "name", ["discover_capture_files", "check_required_columns", "ingest_capture_files", "prepare_flow_dataset"]
+)
+def test_restoring_long_files_in_pieces_changes_no_result(spark, tiny_dir, monkeypatch, name):
+    monkeypatch.setattr(archive, "LINES_PER_PIECE", 6)
+    assert_matches_sql(getattr(ingestion, name)(spark, tiny_dir), getattr(ingestion_sql, name.upper()), tiny_dir)

@@ -25,6 +25,10 @@ def ids_in(folder):
     return [int(row["event_id"]) for row in csv_rows(folder)]
 
 
+def latest_ids(spark, root):
+    return sorted(int(row["event_id"]) for row in exports.latest_copy(spark, root).read().collect())
+
+
 @pytest.fixture
 def log_of(spark, tmp_path):
     return lambda *rows: EventLog(spark, str(tmp_path / "log")).adopt(table(spark, "security_events", rows))
@@ -76,7 +80,7 @@ def test_export_is_dated_ordered_and_has_a_column_per_key(spark, log_of, out):
     days = {f"{utc_now():%Y/%m/%d}"}
     export = exports.export_due(log, out)
     assert str(Path(export.folder).parent.relative_to(out)) in days | {f"{utc_now():%Y/%m/%d}"}
-    assert ids_in(export.folder) == ids_in(f"{out}/latest") == [3, 7]
+    assert ids_in(export.folder) == latest_ids(spark, out) == [3, 7]
     assert list(csv_rows(export.folder)[1].items())[-3:] == [
         ("flow_Total_Packets", "2.0"), ("flow_a.b`,", "3.0"), ("flow_total_packets_", "1.0"),
     ]
@@ -113,7 +117,7 @@ def test_successive_runs_keep_their_own_exports(spark, tmp_path, out):
     marked = events.mark_events_synced(spark, write_tables(tmp_path, security_events=logged), out)
     assert sorted(marked.collect()) == [(2, True, 2), (5, True, 1), (8, True, None)]
     assert [ids_in(run.folder) for run in exports.finished_exports(spark, f"{out}/exports")] == [[5], [2]]
-    assert ids_in(f"{out}/exports/latest") == [2]
+    assert latest_ids(spark, f"{out}/exports") == [2]
 
 
 def test_the_second_run_keeps_its_number_after_an_empty_first(spark, tmp_path):

@@ -182,6 +182,8 @@ def test_probe_reports_every_file_and_keeps_file_order(spark, tmp_path, out):
 def test_probe_reads_a_folder_too(spark, tmp_path):
     data_dir = write_tables(tmp_path / "tables", **packet_count_model())
     (tmp_path / "sniffer" / "sensor").mkdir(parents=True)
-    (tmp_path / "sniffer" / "sensor" / "a.pcap").write_bytes(capture(frame(), frame()))
+    (tmp_path / "sniffer" / "sensor" / "a +%ü.pcap").write_bytes(capture(frame(), frame()))
+    (tmp_path / "sniffer" / "nothing.pcap").write_bytes(b"")
     scored = serving.score_pcap_files(spark, data_dir, capture_dir=str(tmp_path / "sniffer"))
-    assert scored.select("status", "total_fwd_packets", "prediction").collect() == [("ok", 2, 1)]
+    outcomes = scored.select("status", "total_fwd_packets", "prediction")
+    assert sorted(outcomes.collect()) == [("ok", 2, 1), ("unreadable", None, None)]

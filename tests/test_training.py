@@ -11,7 +11,7 @@ import yaml
 
 from flowwarden.config import BUNDLED_CONFIGS
 from flowwarden.operators import aliases, runs
-from flowwarden.plans import preparation, training
+from flowwarden.plans import preparation, serving, training
 from flowwarden.schema import MODEL_COLUMNS
 from flowwarden.sources.workspace import stage
 from flowwarden.training import retraining, search, tournament
@@ -19,6 +19,7 @@ from flowwarden.training.configs import Dimension, ModelConfig, SearchConfig
 from flowwarden.training.dataset import TrainingSet
 from flowwarden.training.detector import Detector
 from flowwarden.training.project import Project, split_for_training
+from flowwarden.training.serving import detectors_of
 from tests.support import f1_of, flow, records, roc_auc_of, write_tables
 
 QUICK_CONFIGS = {
@@ -180,12 +181,19 @@ def test_recall_is_reported_per_held_out_family(spark, tiny_dir, out, config_dir
         assert family["recall"] == pytest.approx(np.mean(verdicts))
 
 
-def test_retraining_needs_a_tournament_or_a_named_model(spark, tiny_dir, out, config_dir, project):
+def test_retraining_needs_a_candidate_and_its_champion_can_be_served(spark, tiny_dir, out, config_dir, project):
     with pytest.raises(FileNotFoundError, match="tournament"):
         training.retrain_and_promote(spark, tiny_dir, out, config_dir)
     scored = records(training.retrain_and_promote(spark, tiny_dir, out, config_dir, "decision_tree", skip_tuning=True))
     assert all(row["promoted"] and row["prediction"] == (row["probability"] >= row["threshold"]) for row in scored)
-    assert retraining.load_version(project, project.registry.holder("edge"))[1] == scored[0]["threshold"]
+    assert detectors_of(project).served().threshold == scored[0]["threshold"]
+
+    served = {row["record_id"]: row for row in records(serving.score_flows(spark, tiny_dir, project_dir=out))}
+    for row in scored:
+        assert served[row["record_id"]]["probability"] == pytest.approx(row["probability"], abs=1e-4)
+        assert served[row["record_id"]]["prediction"] == row["prediction"]
+    logged = serving.log_security_events(spark, tiny_dir, project_dir=out)
+    assert logged.count() == serving.log_security_events(spark, tiny_dir).count()
 
 
 def test_an_equal_candidate_loses_unless_the_champion_cannot_be_loaded(project, data):
