@@ -81,7 +81,7 @@ def cut_into_blocks(rows: DataFrame, keys: Sequence[str], order: Sequence[str],
 
 def _with_block(rows: DataFrame, order: Sequence[str], cuts: Sequence[tuple]) -> DataFrame:
     if cuts and len(order) == 1 and isinstance(cuts[0][0], float):
-        splits = sorted({-math.inf, *[cut[0] for cut in cuts], math.inf})
+        splits = sorted({-math.inf, 0.0, math.inf, *[cut[0] for cut in cuts]})
         bucketed = Bucketizer(splits=splits, inputCol=order[0], outputCol=BLOCK).transform(rows)
         return bucketed.withColumn(BLOCK, F.expr(f"coalesce(int({BLOCK}), 0)"))
     position = F.struct(*order)
@@ -131,14 +131,14 @@ def running_counts(
     ``counts`` are additive aggregates. Each count ``c`` is returned for the value itself, as ``c_upto``
     (including all earlier values) and as ``c_total``.
 
-    ``narrow`` receives the ``block_totals`` and returns the blocks that can affect the caller's answer. Only
-    their values are returned, and the others are dropped ahead of the shuffle.
+    ``narrow`` receives the ``block_totals`` and returns the blocks that can affect the caller's answer. The
+    values of other blocks may then be missing, because they are dropped ahead of the shuffle.
     """
     part = [*keys, BLOCK]
     cut = cut_into_blocks(rows, keys, [value], fine=narrow is not None)
-    blocked, totals = cut.rows, None
+    blocked, totals = cut.rows, block_totals(cut.rows, keys, counts, descending)
     if narrow and cut.blocks > 1:
-        totals = narrow(block_totals(blocked, keys, counts, descending))
+        totals = narrow(totals)
         if (small := broadcast_if_small(totals)) is not None:
             blocked, totals = blocked.join(small, part, "left_semi"), small
     values = blocked.groupBy(*part, value).agg(*[count.alias(name) for name, count in counts.items()])
@@ -148,8 +148,6 @@ def running_counts(
     running = values.withColumns({f"{name}_upto": F.sum(name).over(so_far) for name in counts})
     if cut.blocks == 1:
         return running.withColumns({f"{name}_total": F.sum(name).over(block) for name in counts}).drop(BLOCK)
-    if totals is None:
-        totals = block_totals(values, keys, {name: F.sum(name) for name in counts}, descending)
     return running.join(totals, part).selectExpr(
         *keys,
         value,

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from flowwarden.functions.clock import from_micros, to_micros
 from flowwarden.functions.features import array_of
 from flowwarden.functions.numeric import ieee_divide_sql
-from flowwarden.operators.ordering import BLOCK, cut_into_blocks
+from flowwarden.operators.ordering import BLOCK, Blocked, cut_into_blocks
 from flowwarden.schema import BASE_COLUMNS, TCP
 
 CAPTURE = ["capture_id"]
@@ -47,14 +47,16 @@ def usable(packets: DataFrame) -> DataFrame:
     return complete.withColumns({"ts_us": to_micros("ts"), "ip_protocol": F.col("protocol")})
 
 
-def _in_time_blocks(usable_packets: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
-    """Each packet once, with its block, partitioned and sorted as the windows over ``keys`` and block need.
+def _in_time_blocks(usable_packets: DataFrame, *columns: str) -> Blocked:
+    return cut_into_blocks(usable_packets.select(*dict.fromkeys([*_PACKET_ORDER, *columns])), CAPTURE, TIME_ORDER)
+
+
+def _each_once(cut: Blocked, keys: Sequence[str]) -> DataFrame:
+    """Each packet once, partitioned and sorted as the windows over ``keys`` and block need.
 
     Copies are neighbours in that order, so dropping them takes no shuffle of its own. Only if some packet has
     so many that they would swamp a task are they combined beforehand.
     """
-    narrow = usable_packets.select(*dict.fromkeys([*keys, *_PACKET_ORDER, *columns]))
-    cut = cut_into_blocks(narrow, CAPTURE, TIME_ORDER)
     blocked = cut.rows.distinct() if cut.has_hot_copies else cut.rows
     along = Window.partitionBy(*keys, BLOCK).orderBy(*_PACKET_ORDER)
     is_copy = reduce(and_, [F.lag(name).over(along).eqNullSafe(F.col(name)) for name in (*CAPTURE, "frame_no")])
@@ -134,7 +136,7 @@ def merge_summaries(
 
 def summarize(usable_packets: DataFrame, keys: Sequence[str], idle_us: int | None = None) -> DataFrame:
     """One summary per group, or per session of a group, in time order. Repeated packets count once."""
-    blocked = _in_time_blocks(usable_packets, keys, _SUMMARY_INPUTS)
+    blocked = _each_once(_in_time_blocks(usable_packets, *keys, *_SUMMARY_INPUTS), keys)
     pieces = summarize_blocks(blocked, [*keys, BLOCK], _PACKET_ORDER, idle_us)
     return merge_summaries(pieces, keys, [BLOCK, "start_us"], idle_us)
 
@@ -212,7 +214,7 @@ def session_flows(packets: DataFrame, idle_seconds: int = IDLE_SECONDS) -> DataF
 def inter_arrival(packets: DataFrame) -> DataFrame:
     """Every packet's ``packet_no`` in its capture and ``gap_us``, the time since the packet before."""
     part = [*CAPTURE, BLOCK]
-    blocked = _in_time_blocks(usable(packets), CAPTURE, [])
+    blocked = _each_once(_in_time_blocks(usable(packets)), CAPTURE)
     blocks = Window.partitionBy(*CAPTURE).orderBy(BLOCK)
     carried = blocked.groupBy(*part).agg(F.count("*").alias("n"), F.max("ts_us").alias("last_us")).select(
         *part,
@@ -231,12 +233,12 @@ def inter_arrival(packets: DataFrame) -> DataFrame:
 def two_way_flows(packets: DataFrame) -> DataFrame:
     """Size, length and gap figures per direction; forward is the direction of a capture's first packet."""
     part = [*CAPTURE, BLOCK]
-    blocked = _in_time_blocks(usable(packets), CAPTURE, ["src_ip", "src_port", *_SUMMARY_INPUTS])
+    cut = _in_time_blocks(usable(packets), "src_ip", "src_port", *_SUMMARY_INPUTS)
     # The first sender is copied to each of the capture's blocks, so the join is as balanced as the blocks.
-    firsts = blocked.groupBy(*part).agg(F.min(F.struct(*TIME_ORDER, "src_ip", "src_port")).alias("opener"))
+    firsts = cut.rows.groupBy(*part).agg(F.min(F.struct(*TIME_ORDER, "src_ip", "src_port")).alias("opener"))
     openers = firsts.withColumn("opener", F.min("opener").over(Window.partitionBy(*CAPTURE)))
     forward = F.expr("src_ip <=> opener.src_ip AND src_port <=> opener.src_port")
-    directed = blocked.join(openers, part).withColumn("forward", forward)
+    directed = _each_once(cut, CAPTURE).join(openers, part).withColumn("forward", forward)
     pieces = summarize_blocks(directed, [*part, "forward"], TIME_ORDER).repartition(*CAPTURE)
     directions = merge_summaries(pieces, [*CAPTURE, "forward"], [BLOCK])
 

@@ -274,9 +274,9 @@ def drift_triggered_tuning(
     """Retune a model if the traffic since ``boundary`` has drifted, else only refit it; count its test errors."""
     project = _project(spark, out_dir, config_dir)
     report = assess_periods(spark, data_dir, project.report_path("drift.json"), boundary, drift_share)
-    tune = retraining.TuningRule(drift_share, force_tuning, skip_tuning).calls_for_tuning(report)
+    rule = retraining.TuningRule(drift_share, force_tuning, skip_tuning)
     data = split_for_training(_clean_flows(project, data_dir))
-    refit = retraining.refresh(project, data, model, tune)
+    refit = retraining.refresh(project, data, model, rule.calls_for_tuning(report), rule)
     outcome = {
         "drifted_share": report.drifted_share,
         "action": "tune" if refit.trials else "refit",
@@ -303,12 +303,14 @@ def retrain_and_promote(
     drift_share: float = drift.DRIFTED_SHARE,
     skip_tuning: bool = False,
     force_tuning: bool = False,
+    keep_val_unseen: bool = False,
     raw_dir: str | None = None,
 ) -> DataFrame:
     """Tune or refit the tournament's leaders, audit the winner, register it and promote it if it qualifies.
 
     Returns the winner's verdict on every clean flow. A given ``out_dir`` must hold a tournament report unless
-    ``model`` is named; without an ``out_dir``, a new project is opened with a tournament.
+    ``model`` is named; without an ``out_dir``, a new project is opened with a tournament. ``keep_val_unseen``
+    refits on train alone, so that winner and threshold are chosen on rows that no model has seen.
     """
     project = _project(spark, out_dir, config_dir)
     data = split_for_training(_clean_flows(project, data_dir, raw_dir))
@@ -316,7 +318,8 @@ def retrain_and_promote(
     def score() -> DataFrame:
         if out_dir is None and model is None:
             tournament.hold(project, data)
-        rule = retraining.TuningRule(drift_share, force_tuning, skip_tuning, trials)
+        refit_on = ("train",) if keep_val_unseen else search.TRAIN_AND_VAL
+        rule = retraining.TuningRule(drift_share, force_tuning, skip_tuning, trials, refit_on)
         candidate = retraining.retrain(project, data, model, top_k, rule)
         decision = retraining.release(project, data, candidate)
         return candidate.scores(project).withColumns({

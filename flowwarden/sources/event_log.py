@@ -8,11 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowwarden.functions.clock import to_micros
+from flowwarden.operators.joins import lookup
 from flowwarden.operators.ordering import row_numbers
 from flowwarden.operators.verdicts import REQUEST_KEY
 from flowwarden.sources.parts import PartTable
 from flowwarden.sources.tables import SCHEMAS
-from flowwarden.sources.workspace import staged
+from flowwarden.sources.workspace import pin, staged
 
 _STORED = f"{SCHEMAS['security_events']}, producer string, request_id bigint"
 _COLUMNS = [field.split()[0] for field in _STORED.split(", ")]
@@ -57,7 +58,9 @@ class EventLog:
         """Log verdicts; one on a request that has an event already replaces that event and keeps its id."""
         if name and self._events.holds(name):
             return
-        with staged(verdicts.join(self._ids().distinct(), REQUEST_KEY, "left")) as matched:
+        with staged(verdicts) as given:
+            known = lookup(self._ids(), given.select(REQUEST_KEY), REQUEST_KEY, "left_semi")
+            matched = given.join(pin(known.distinct()), REQUEST_KEY, "left")
             fresh = self._with_fresh_ids(matched.where("event_id IS NULL").drop("event_id"))
             revised = matched.where("event_id IS NOT NULL")
             self._events.upsert(self._unsynced(fresh).union(self._unsynced(revised)), name)

@@ -7,7 +7,7 @@ which also suits object stores. A table takes one writer at a time.
 
 import re
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 from typing import Any, NamedTuple
 
@@ -51,9 +51,13 @@ class PartTable:
         """Whether the write of that name has finished."""
         return any(part.name == name for part in self.parts())
 
+    def written_by(self, wanted: Callable[[str], bool]) -> DataFrame:
+        """The rows of those writes whose name is ``wanted``."""
+        return self._scan([part.path for part in self.parts() if wanted(part.name)])
+
     def written_as(self, name: str) -> DataFrame:
         """The rows of the write with that name."""
-        return self._scan([part.path for part in self.parts() if part.name == name])
+        return self.written_by(lambda other: other == name)
 
     def append(self, rows: DataFrame, name: str = "") -> DataFrame:
         """Add rows and return them as stored."""

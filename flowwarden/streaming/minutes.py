@@ -30,10 +30,12 @@ class MinuteSummaries:
         timed = packets.usable(batch).withColumn("minute_us", F.expr(f"ts_us - pmod(ts_us, {MINUTE_US})"))
         # Joining on a hash treats nulls as equal. A collision merely summarises one more minute again.
         hashed = timed.withColumn("slice_hash", F.xxhash64(*self._slice)).drop("ts", "arrived_at", "protocol")
-        arrived = self._packets.append(hashed, name)
-        earliest = arrived.agg(F.min("minute_us")).first()[0]
-        recent = self._packets.read(where=F.col("minute_us") >= F.lit(earliest))
-        affected = lookup(recent, arrived.select("slice_hash").distinct(), ["slice_hash"], "left_semi")
+        earliest, latest = (minute or 0 for minute in timed.agg(F.min("minute_us"), F.max("minute_us")).first())
+        # A write's name ends in its latest minute, so writes that are too old are not even opened.
+        arrived = self._packets.append(hashed, f"{name}.{latest}")
+        recent = self._packets.written_by(lambda earlier: int(earlier.rpartition(".")[2]) >= earliest)
+        in_reach = recent.where(F.col("minute_us").between(earliest, latest))
+        affected = lookup(in_reach, arrived.select("slice_hash").distinct(), ["slice_hash"], "left_semi")
         changed = self.summaries.upsert(packets.summarize(affected, self._slice), name)
         self.summaries.compact()
         return changed

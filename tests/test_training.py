@@ -140,6 +140,13 @@ def test_search_survives_failing_trials_and_stores_the_best(project, data):
     assert sorted(logged.collect()) == [("max_depth", "3", True), ("min_samples_leaf", "5", False)]
 
 
+def test_validation_rows_can_be_kept_out_of_the_refit(project, data):
+    rule = retraining.TuningRule(trials=1, refit_on=("train",))
+    for tune in (False, True):
+        outcome = retraining.refresh(project, data, "decision_tree", tune, rule)
+        assert (len(outcome.trials), outcome.detector.train_rows) == (int(tune), data.size("train"))
+
+
 def test_no_trial_starts_after_the_budget(project, data):
     hurried = replace(project.search("decision_tree"), budget_seconds=-1)
     assert {trial.status for trial in search.run_trials(data, project.base_config("decision_tree"), hurried)} == {
