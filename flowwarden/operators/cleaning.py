@@ -62,8 +62,10 @@ def audit(flows: DataFrame) -> DataFrame:
 
 def not_yet_in(cleaned: DataFrame, stored: DataFrame) -> DataFrame:
     """The clean rows whose label and features no stored row has. Both sides are distinct, so no key is hot."""
-    content = ["features", "label"]
-    return cleaned.join(stored.select(content), content, "left_anti").select(cleaned.columns)
+    # The leading hash settles nearly every comparison in the join's sort; the values still decide equality.
+    new, old = (rows.withColumn("_hash", F.xxhash64("features", "label")) for rows in (cleaned, stored))
+    content = ["_hash", "features", "label"]
+    return new.join(old.select(content), content, "left_anti").select(cleaned.columns)
 
 
 def clean_columns(records: DataFrame) -> DataFrame:

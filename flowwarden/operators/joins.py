@@ -1,13 +1,19 @@
 """Many-to-one joins that stay balanced when one key holds a large share of the rows."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from flowwarden.functions.numeric import constant_array
+from flowwarden.session import task_count
+
 # Tables of a few numbers per row stay within tens of megabytes at this size.
 BROADCAST_ROWS = 200_000
-SALTS = 1024
+MIN_ROWS_PER_SALT = 20_000
+
+_SLOTS_PER_TASK = 16
 
 
 def broadcast_if_small(table: DataFrame, max_rows: int | None = None) -> DataFrame | None:
@@ -24,11 +30,22 @@ def salted_lookup(
 ) -> DataFrame:
     """Join rows to a table of any size that has one row per key.
 
-    A key's rows are spread over many salts by a hash of ``spread_by``, or else of the whole row. Its table
-    row is copied only to the salts that occur, so rare keys cost nothing extra.
+    A first pass counts the rows in a fixed number of slots, by a hash of the key. The rows of a slot that would
+    overfill a task are spread over enough salts, by a hash of ``spread_by`` or else of the whole row. Only the
+    table rows of such slots are copied, which adds about a sixteenth to a large table at most.
     """
-    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*(spread_by or rows.columns)), F.lit(SALTS)))
-    copies = salted.select(*keys, "_salt").distinct().join(table, list(keys))
+    tasks = task_count(rows.sparkSession)
+    slots = range(tasks * _SLOTS_PER_TASK)
+    slot = F.pmod(F.xxhash64(*[F.col(key).cast(rows.schema[key].dataType) for key in keys]), len(slots)).cast("int")
+    sizes = dict(rows.groupBy(slot).count().collect())
+    rows_per_salt = max(sum(sizes.values()) / tasks, MIN_ROWS_PER_SALT)
+    needed = [math.ceil(sizes.get(each, 1) / rows_per_salt) for each in slots]
+    if max(needed) == 1:
+        return rows.join(table, list(keys), how)
+
+    salts = F.get(constant_array(needed, "bigint"), slot)
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*(spread_by or rows.columns)), salts))
+    copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
 
 

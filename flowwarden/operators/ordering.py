@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from flowwarden.functions.numeric import constant_array
 from flowwarden.operators.joins import broadcast_if_small
+from flowwarden.session import task_count
 
 BLOCK = "_block"
 MAX_BLOCKS = 65_536
@@ -61,10 +62,8 @@ def cut_into_blocks(rows: DataFrame, keys: Sequence[str], order: Sequence[str],
     slot. That draw is uniform over distinct rows, so copies cannot attract the cuts; they show as an overfull
     slot instead. The cuts become literals, which gives a row the same block whenever a task is retried.
     """
-    spark = rows.sparkSession
-    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
     finer = _FINER if fine else 1
-    most = min(tasks * _BLOCKS_PER_TASK * finer, MAX_BLOCKS)
+    most = min(task_count(rows.sparkSession) * _BLOCKS_PER_TASK * finer, MAX_BLOCKS)
     slots = (
         rows.select(*order, F.xxhash64(*keys, *order).alias("_hash"))
         .groupBy(F.expr(f"pmod(_hash, {most * _PROBES_PER_BLOCK})"))

@@ -33,6 +33,11 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return SparkSession.builder.config(conf=conf).appName("flowwarden").getOrCreate()
 
 
+def task_count(spark: SparkSession) -> int:
+    """Into how many tasks this session divides a large shuffle."""
+    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
 def concurrently(spark: SparkSession, work: Callable, items: Iterable, at_once: int = 8) -> list:
     """Call ``work`` on every item with up to ``at_once`` of their Spark jobs in flight; keep the order."""
     with ThreadPoolExecutor(at_once) as pool:

@@ -30,9 +30,10 @@ _STORED_ALERT = f"{_REVISION}, packet_count bigint, version_id bigint, probabili
 
 
 def _matched(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """An inner join in which null keys match each other."""
+    """An inner join in which null keys match each other. The leading hash only speeds up its sort."""
     twins = {key: f"_{key}" for key in keys}
-    same = [F.col(key).eqNullSafe(F.col(twin)) for key, twin in twins.items()]
+    same = [F.xxhash64(*twins) == F.xxhash64(*twins.values())]
+    same += [F.col(key).eqNullSafe(F.col(twin)) for key, twin in twins.items()]
     return left.join(right.withColumnsRenamed(twins), same).drop(*twins.values())
 
 

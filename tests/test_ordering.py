@@ -31,6 +31,7 @@ def frame(spark, rows):
 def either_join(request, monkeypatch):
     if request.param == "shuffled":
         monkeypatch.setattr(joins, "BROADCAST_ROWS", 0)
+        monkeypatch.setattr(joins, "MIN_ROWS_PER_SALT", 1)
 
 
 @pytest.mark.parametrize("cuts", [[], [2], [1, 2, 2, 5], list(range(7)), list(range(8))])
@@ -90,3 +91,15 @@ def test_lookup_equals_a_plain_join(spark, frame, how, either_join):
     assert sorted(map(str, joins.lookup(left, names, ["key"], how).collect())) == sorted(
         map(str, left.join(names, ["key"], how).collect())
     )
+
+
+def test_a_hot_key_is_spread_over_tasks(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    session.conf.set("spark.sql.adaptive.enabled", False)
+    session.conf.set("spark.sql.shuffle.partitions", 64)
+    skewed = session.range(600_000).selectExpr("id", "IF(id % 3 = 0, 0, id % 5000) AS key")
+    joined = joins.salted_lookup(skewed, session.range(5000).toDF("key"), ["key"])
+    sizes = [size for _, size in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 600_000
+    assert max(sizes) < 100_000
