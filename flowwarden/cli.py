@@ -14,6 +14,8 @@ from dataclasses import asdict
 
 from pyspark.sql import DataFrame, SparkSession
 
+from flowwarden.config import ConfigError
+from flowwarden.operators.validation import ValidationError
 from flowwarden.plans import (
     drift,
     evaluation,
@@ -88,7 +90,10 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     job, master, save, show = (options.pop(name) for name in ("job", "master", "save", "show"))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("flowwarden").setLevel(logging.INFO)
-    result = job(spark or build_session(master), **options)
+    try:
+        result = job(spark or build_session(master), **options)
+    except (ConfigError, FileNotFoundError, ValidationError) as problem:
+        raise SystemExit(f"flowwarden: {problem}") from problem
     if not isinstance(result, DataFrame):
         print(json.dumps(asdict(result)))
     elif save:

@@ -77,7 +77,7 @@ def clean_columns(records: DataFrame) -> DataFrame:
     others = [name for name in names if name not in measures]
 
     packed = records.select(computed_once(array_of(measures).cast("array<double>")).alias("features"), *others)
-    place = {name: f"features[{at}]" for at, name in enumerate(measures)}
+    place = {name: f"get(features, {at})" for at, name in enumerate(measures)}
     checks = [_NO_NULL_OR_INFINITY, *[f"{name} IS NOT NULL" for name in others]]
     duration = quoted("Flow_Duration")
     if duration in names:

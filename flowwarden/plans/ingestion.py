@@ -3,13 +3,12 @@
 import logging
 from dataclasses import asdict
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowwarden.functions.features import array_of
 from flowwarden.operators.ordering import row_numbers
 from flowwarden.operators.validation import ValidationError, with_column_check
-from flowwarden.schema import BASE_FEATURES, CONSTANT_COLUMNS, COPY_COLUMNS, LABEL, METADATA_COLUMNS
+from flowwarden.schema import BASE_FEATURES, CONSTANT_COLUMNS, COPY_COLUMNS, LABEL, TEXT_COLUMNS
 from flowwarden.session import concurrently
 from flowwarden.sources import archive, captures, datasets
 from flowwarden.sources.tables import literal_table, read_table
@@ -60,18 +59,28 @@ def check_required_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_capture_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read all flow files, whatever their columns and dirt, into one typed table."""
     layouts = captures.group_by_layout(_flow_files(spark, _drop_folders(spark, data_dir)))
-    columns = [*METADATA_COLUMNS, *BASE_FEATURES, *CONSTANT_COLUMNS, *COPY_COLUMNS, "Vlan_Tag", LABEL]
-    records = captures.with_location(captures.read_layouts(spark, layouts, columns), captures.SOURCE_PATH)
+    numbers = ["Source_Port", *BASE_FEATURES, *CONSTANT_COLUMNS, *COPY_COLUMNS, "Vlan_Tag"]
+    records = captures.with_location(captures.read_packed(spark, layouts, TEXT_COLUMNS, numbers))
+
+    def text(name: str) -> Column:
+        return F.col("texts")[TEXT_COLUMNS.index(name)]
+
+    def run_of(*names: str) -> Column:
+        return F.slice("numbers", numbers.index(names[0]) + 1, len(names))
+
     return archive.with_archived_names(records).select(
         "folder",
         "file_name",
-        *[F.col(name).alias(name.lower()) for name in METADATA_COLUMNS if name != "Timestamp"],
-        F.col("Timestamp").alias("timestamp_text"),
-        array_of(BASE_FEATURES).alias("features"),
-        array_of(CONSTANT_COLUMNS).alias("constant_values"),
-        array_of(COPY_COLUMNS).alias("copy_values"),
-        F.col("Vlan_Tag").alias("vlan_tag"),
-        F.col(LABEL).alias("label"),
+        text("Flow_ID").alias("flow_id"),
+        text("Source_IP").alias("source_ip"),
+        run_of("Source_Port")[0].alias("source_port"),
+        text("Destination_IP").alias("destination_ip"),
+        text("Timestamp").alias("timestamp_text"),
+        run_of(*BASE_FEATURES).alias("features"),
+        run_of(*CONSTANT_COLUMNS).alias("constant_values"),
+        run_of(*COPY_COLUMNS).alias("copy_values"),
+        run_of("Vlan_Tag")[0].alias("vlan_tag"),
+        text(LABEL).alias("label"),
     )
 
 

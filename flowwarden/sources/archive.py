@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from flowwarden.operators.joins import lookup
 from flowwarden.session import concurrently
 from flowwarden.sources import files
-from flowwarden.sources.workspace import pin, scratch_folder
+from flowwarden.sources.workspace import scratch_folder
 
 LINES_PER_PIECE = 250_000
 
@@ -46,17 +46,16 @@ def is_first_piece(path: Column) -> Column:
 
 def _in_pieces(lines: DataFrame) -> DataFrame:
     """Rename the lines of long files by piece, and copy the header into every piece."""
+    if lines.count() <= LINES_PER_PIECE:
+        return lines
     sizes = lines.groupBy("folder", "name").agg(
         F.min("line_no").alias("header_no"),
         F.max("line_no").alias("last_no"),
         F.ceil(F.count("*") / LINES_PER_PIECE).alias("pieces"),
     )
-    long_files = pin(sizes.where("pieces > 1"))
-    if long_files.isEmpty():
-        return lines
     own_piece = "floor((double(line_no) - header_no) / (double(last_no) - header_no + 1) * pieces)"
     piece = F.expr(f"explode(IF(line_no = header_no, sequence(0, pieces - 1), array(least({own_piece}, pieces - 1))))")
-    placed = lookup(lines, long_files, ["folder", "name"], "left").withColumn("piece", piece)
+    placed = lookup(lines, sizes.where("pieces > 1"), ["folder", "name"], "left").withColumn("piece", piece)
     return placed.withColumn("name", F.expr("IF(piece > 0, '~' || piece || '~' || name, name)")).select(lines.columns)
 
 

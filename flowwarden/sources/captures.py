@@ -7,7 +7,7 @@ therefore grouped by header, each group is read as text by position, and the gro
 import csv
 import io
 import re
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from functools import reduce
 from urllib.parse import quote
 
@@ -25,7 +25,6 @@ from flowwarden.sources import files
 
 CAPTURE_SUFFIX = ".pcap_ISCX.csv"
 FALLBACK_SUFFIX = ".csv"
-SOURCE_PATH = "_source_path"
 
 # What meters write for a missing value.
 NULL_WORDS = ("", "NA", "null", "NaN", "Infinity", "-Infinity", "inf", "-inf")
@@ -40,11 +39,11 @@ def source_path() -> Column:
     return F.expr("url_decode(replace(_metadata.file_path, '+', '%2B'))")
 
 
-def with_location(rows: DataFrame, path: str = "path") -> DataFrame:
-    """Add the ``folder`` and the ``file_name`` of a path column."""
+def with_location(rows: DataFrame) -> DataFrame:
+    """Add the ``folder`` and the ``file_name`` of the column ``path``."""
     return rows.withColumns({
-        "folder": F.regexp_replace(path, "/[^/]*$", ""),
-        "file_name": F.substring_index(path, "/", -1),
+        "folder": F.regexp_replace("path", "/[^/]*$", ""),
+        "file_name": F.substring_index("path", "/", -1),
     })
 
 
@@ -128,23 +127,18 @@ def group_by_layout(listing: DataFrame) -> Layouts:
     return dict(sorted(layouts.items(), key=lambda layout: min(layout[1])))
 
 
-def columns_of(layouts: Layouts) -> list[str]:
-    """All columns of these files, in order of first appearance."""
-    return list(dict.fromkeys(name for header in layouts for name in header))
-
+def _read_fields(spark: SparkSession, header: Sequence[str], paths: Sequence[str], *groups: Sequence[str]) -> DataFrame:
+    """Files with one header as untyped fields: an array for each group of columns, then the file's path.
 
-def _read_fields(
-    spark: SparkSession, header: Sequence[str], paths: Sequence[str], groups: Mapping[str, Sequence[str]]
-) -> DataFrame:
-    """Files with one header as untyped fields: an array for each named group of columns."""
+    Headers may repeat a name, so fields are read by position. Spark's warning about that is harmless.
+    """
     schema = ", ".join(f"_{at} string" for at in range(len(header)))
     reader = spark.read.schema(schema).options(header=any(header), escape='"', lineSep="\n")
     arrays = [
         array_of(f"_{header.index(name)}" if name in header else "NULL" for name in columns).cast("array<string>")
-        for columns in groups.values()
+        for columns in groups
     ]
-    rows = reader.csv([files.literal_path(path) for path in paths])
-    return rows.select(*arrays, source_path()).toDF(*groups, SOURCE_PATH)
+    return reader.csv([files.literal_path(path) for path in paths]).select(*arrays, source_path())
 
 
 def _as_text(field: Column) -> Column:
@@ -152,25 +146,38 @@ def _as_text(field: Column) -> Column:
     return F.when(~text.isin(*NULL_WORDS), text)
 
 
-def read_layouts(spark: SparkSession, layouts: Layouts, columns: Sequence[str] | None = None) -> DataFrame:
-    """One typed row per non-blank data line, with its ``SOURCE_PATH``.
+def read_packed(spark: SparkSession, layouts: Layouts, texts: Sequence[str], numbers: Sequence[str]) -> DataFrame:
+    """One row per non-blank data line: the named columns as the arrays ``texts`` and ``numbers``, and ``path``.
 
-    ``columns`` defaults to all that occur. A column that a file lacks, a missing field and a value that is no
-    finite number are null; surplus fields are ignored.
+    A column that a file lacks, a missing field, a null word and a value that is no finite number are null;
+    surplus fields are ignored.
     """
-    columns = columns or columns_of(layouts)
+    groups = layouts.items() or [(TEXT_COLUMNS, [])]
+    scans = [_read_fields(spark, header, paths, texts, numbers) for header, paths in groups]
+    fields = reduce(DataFrame.union, scans).toDF("texts", "numbers", "path")
+    # The generator keeps later steps above the union, so they are compiled once and not once per layout.
+    typed = F.struct(F.transform("texts", _as_text), F.transform("numbers", parse_number))
+    return fields.select(F.inline(F.array(typed)).alias("texts", "numbers"), "path")
+
+
+def columns_of(layouts: Layouts) -> list[str]:
+    """All columns of these files, in order of first appearance."""
+    return list(dict.fromkeys(name for header in layouts for name in header))
+
+
+def read_columns(spark: SparkSession, layouts: Layouts, columns: Sequence[str]) -> DataFrame:
+    """Like ``read_packed``, with a table column for each of ``columns``; no other field is parsed."""
     groups = {
         "texts": [name for name in columns if name in TEXT_COLUMNS],
         "numbers": [name for name in columns if name not in TEXT_COLUMNS],
     }
-    scans = [_read_fields(spark, header, paths, groups) for header, paths in layouts.items() or [(columns, [])]]
-    typed = F.struct(F.transform("texts", _as_text), F.transform("numbers", parse_number))
-    rows = reduce(DataFrame.union, scans).select(F.inline(F.array(typed)).alias(*groups), SOURCE_PATH)
-    place = {name: f"{group}[{at}]" for group, names in groups.items() for at, name in enumerate(names)}
+    place = {name: f"get({group}, {at})" for group, names in groups.items() for at, name in enumerate(names)}
     spelled = zip(columns, distinct_ignoring_case(columns, _KNOWN_COLUMNS))
-    return rows.selectExpr(*[f"{place[column]} AS {quoted(name)}" for column, name in spelled], SOURCE_PATH)
+    unpacked = [f"{place[column]} AS {quoted(name)}" for column, name in spelled]
+    return read_packed(spark, layouts, **groups).selectExpr(*unpacked)
 
 
 def read_captures(spark: SparkSession, source: str | Sequence[str], suffix: str = CAPTURE_SUFFIX) -> DataFrame:
-    """Read a flow file, a list of them or a folder of them into one typed table."""
-    return read_layouts(spark, group_by_layout(find_files(spark, source, suffix))).drop(SOURCE_PATH)
+    """Read a flow file, a list of them or a folder of them into one typed table with all their columns."""
+    layouts = group_by_layout(find_files(spark, source, suffix))
+    return read_columns(spark, layouts, columns_of(layouts))

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from flowwarden.functions.names import quoted
 from flowwarden.operators import cleaning, features, validation
-from flowwarden.schema import BASE_FEATURES
-from flowwarden.sources.captures import read_captures
+from flowwarden.schema import BASE_FEATURES, LABEL
+from flowwarden.sources import captures
 from flowwarden.sources.parts import PartTable
 
 
@@ -34,9 +34,11 @@ def prepare(spark: SparkSession, raw: str | Sequence[str], output: str, force: b
     if table.exists() and not force:
         status, stored = "cached", table.read()
     else:
-        records = read_captures(spark, raw)
-        validation.require_columns(records.columns)
-        validation.require_known_labels(records)
+        layouts = captures.group_by_layout(captures.find_files(spark, raw))
+        columns = captures.columns_of(layouts)
+        validation.require_columns(columns)
+        validation.require_known_labels(captures.read_columns(spark, layouts, [LABEL]))
+        records = captures.read_columns(spark, layouts, columns)
         status, stored = "success", table.replace(cleaning.clean_columns(records))
     counts = validation.class_balance(stored).first()
     return Prepared(status, counts["total_records"], len(stored.columns), counts["attacks"], counts["benign"])

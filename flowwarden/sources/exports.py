@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from flowwarden.functions.clock import utc_now
 from flowwarden.functions.jsontext import members
-from flowwarden.functions.names import distinct_ignoring_case
+from flowwarden.functions.names import distinct_ignoring_case, quoted
 from flowwarden.operators.dashboard import METRIC_PREFIX
 from flowwarden.session import side_by_side
 from flowwarden.sources import files
@@ -75,9 +75,13 @@ def _metric_keys(parsed: DataFrame) -> list[str]:
     return [row["key"] for row in by_importance.take(MAX_METRIC_COLUMNS + 1)]
 
 
+def _metric_columns(keys: Sequence[str]) -> dict[str, str]:
+    """The CSV column of each metric key."""
+    return {key: METRIC_PREFIX + name for key, name in zip(keys, distinct_ignoring_case(keys, KNOWN_METRICS))}
+
+
 def _flattened(parsed: DataFrame, keys: Sequence[str], keep_json: bool) -> DataFrame:
-    header = distinct_ignoring_case(keys, KNOWN_METRICS)
-    metrics = [F.col("metrics")[key].alias(METRIC_PREFIX + name) for key, name in zip(keys, header)]
+    metrics = [F.col("metrics")[key].alias(name) for key, name in _metric_columns(keys).items()]
     whole = [F.col("flow_metrics").alias("all_flow_metrics")] if keep_json else []
     return parsed.select(*_EVENT_COLUMNS, *metrics, *whole).orderBy("event_id")
 
@@ -153,11 +157,11 @@ def read_exports(spark: SparkSession, exports: Sequence[Export], keys: Sequence[
         if export.folder:
             layouts.setdefault(tuple(export.metric_keys), []).append(files.literal_path(export.folder))
 
-    wanted = [f"`{METRIC_PREFIX}{key.lower()}` double" for key in keys]
+    wanted = [f"{quoted(METRIC_PREFIX + key.lower())} double" for key in keys]
     tables = [literal_table(spark, [], ", ".join([_EVENT_SCHEMA, *wanted]))]
     for written, folders in layouts.items():
-        schema = ", ".join([_EVENT_SCHEMA, *[f"_{at} double" for at in range(len(written))]])
+        columns = {key: quoted(name) for key, name in _metric_columns(written).items()}
+        schema = ", ".join([_EVENT_SCHEMA, *[f"{name} double" for name in columns.values()]])
         rows = spark.read.schema(schema).options(**_DIALECT).csv(folders)
-        metrics = [f"_{written.index(key)}" if key in written else "double(NULL)" for key in keys]
-        tables.append(rows.selectExpr(*_EVENT_COLUMNS, *metrics))
+        tables.append(rows.selectExpr(*_EVENT_COLUMNS, *[columns.get(key, "double(NULL)") for key in keys]))
     return reduce(DataFrame.union, tables)

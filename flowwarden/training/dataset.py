@@ -7,6 +7,7 @@ import threading
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from flowwarden.operators.scaling import Scaler
 from flowwarden.sources.workspace import pin, stage
 
 # Every tree level and solver step is a Spark job, so a task should have enough rows to be worth starting,
@@ -26,7 +27,8 @@ class TrainingSet:
         counts = self.rows.groupBy("split_name", "is_attack").count().collect()
         self._counts = {(split, is_attack): count for split, is_attack, count in counts}
         self._laid_out: dict[tuple[str, ...], DataFrame] = {}
-        self._laying_out = threading.Lock()
+        self._scalers: dict[tuple[str, ...], Scaler] = {}
+        self._preparing = threading.RLock()
         if not self.size("train"):
             log.error("there are no clean flows to train on")
 
@@ -45,10 +47,17 @@ class TrainingSet:
         MLlib samples rows by their position, so this is what makes a seeded fit repeatable, also when an
         executor is lost half-way.
         """
-        with self._laying_out:
+        with self._preparing:
             if splits not in self._laid_out:
                 size, cores = self.size(*splits), self.spark.sparkContext.defaultParallelism
                 tasks = max(1, min(cores, size // _MIN_ROWS_PER_TASK), math.ceil(size / _MAX_ROWS_PER_TASK))
                 rows = self.part(*splits).select("record_id", "features", "is_attack")
                 self._laid_out[splits] = pin(rows.repartition(tasks, "record_id").sortWithinPartitions("record_id"))
             return self._laid_out[splits]
+
+    def scaler(self, method: str, *splits: str) -> Scaler:
+        """The scaler fitted on these splits, which all trials of a search share."""
+        with self._preparing:
+            if (method, *splits) not in self._scalers:
+                self._scalers[method, *splits] = Scaler.fit(method, self.for_fitting(*splits))
+            return self._scalers[method, *splits]

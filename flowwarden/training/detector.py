@@ -46,7 +46,7 @@ class Detector:
         if not size:
             raise ValueError(f"there are no {' or '.join(splits)} rows to fit {config.name} on")
         rows = data.for_fitting(*splits)
-        scaler = None if config.scaling == "none" else Scaler.fit(config.scaling, rows)
+        scaler = None if config.scaling == "none" else data.scaler(config.scaling, *splits)
         attack_weight = float(config.parameters.get("attack_weight", 1))
         examples = _with_vector(rows, scaler).select(
             VECTOR,

@@ -19,6 +19,11 @@ def test_a_job_needs_its_data_folder():
         cli.build_parser().parse_args(["soc_summary"])
 
 
+def test_bad_input_ends_with_a_plain_message(spark, tmp_path, out):
+    with pytest.raises(SystemExit, match="absent does not exist"):
+        cli.main(["prepare", "--raw", str(tmp_path / "absent"), "--output", out], spark)
+
+
 def test_options_reach_the_job_and_its_result_is_saved(spark, tiny_dir, out):
     cli.main(["--save", out, "soc_summary", "--data-dir", tiny_dir, "--events", "7"], spark)
     assert spark.read.parquet(out).first()["total_requests"] == 7
