@@ -13,7 +13,7 @@ from flowwarden.schema import BASE_FEATURES
 from flowwarden.session import concurrently
 from flowwarden.sources import files
 from flowwarden.sources.tables import literal_table, read_table
-from flowwarden.sources.workspace import output_folder, stage
+from flowwarden.sources.workspace import output_folder, spread, stage
 
 
 def _in_periods(flows: DataFrame, boundary: str) -> DataFrame:
@@ -21,7 +21,7 @@ def _in_periods(flows: DataFrame, boundary: str) -> DataFrame:
 
 
 def _raw_flows(spark: SparkSession, data_dir: str, boundary: str) -> DataFrame:
-    return _in_periods(features.packed(read_table(spark, data_dir, "flows"), "flow_start"), boundary)
+    return spread(_in_periods(features.packed(read_table(spark, data_dir, "flows"), "flow_start"), boundary))
 
 
 def ks_feature_drift(spark: SparkSession, data_dir: str, boundary: str = NEW_TRAFFIC_FROM) -> DataFrame:

@@ -48,6 +48,18 @@ def pin(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def spread(scan: DataFrame) -> DataFrame:
+    """Share out a small scan of few files among all cores, ahead of several heavy passes over it.
+
+    Parquet cannot be split within a row group, so such a scan may keep a single core busy. A scan with more
+    splits than there are cores is returned as it is.
+    """
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    if scan.rdd.getNumPartitions() > cores or 2 * len(scan.inputFiles()) > cores:
+        return scan
+    return pin(scan.repartition(cores))
+
+
 def _written(rows: DataFrame, folder: str) -> DataFrame:
     rows.write.parquet(f"{folder}/rows")
     return rows.sparkSession.read.schema(rows.schema).parquet(files.literal_path(f"{folder}/rows"))

@@ -1,6 +1,7 @@
 """The command line."""
 
 import json
+from pathlib import Path
 
 import pytest
 
@@ -9,9 +10,9 @@ from flowwarden.sources.event_log import EventLog
 from tests.support import event, table
 
 
-def test_help_lists_every_job_with_its_purpose():
-    text = cli.build_parser().format_help()
-    assert all(name in text for name in cli.jobs())
+def test_help_and_documentation_list_every_job():
+    for text in (cli.build_parser().format_help(), (Path(__file__).parent.parent / "JOBS.md").read_text()):
+        assert [name for name in cli.jobs() if name not in text] == []
 
 
 def test_a_job_needs_its_data_folder():

@@ -48,6 +48,20 @@ def test_estimated_areas_hold_where_scores_crowd_near_one(spark, attack_share):
     assert metrics.approximate_ranking_metrics(rows, ["version_id"]).first() == pytest.approx(exact, abs=1e-3)
 
 
+@pytest.mark.parametrize(
+    ("estimating", "estimate", "measuring", "exact", "allowed"),
+    [
+        (evaluation_jobs.approx_ranking_metrics, "roc_auc_estimate", evaluation_jobs.roc_auc, "roc_auc", 0.002),
+        (evaluation_jobs.approx_ranking_metrics, "pr_auc_estimate", evaluation_jobs.average_precision, "pr_auc", 0.005),
+        (drift_jobs.approx_ks_drift, "ks_estimate", drift_jobs.ks_feature_drift, "ks_statistic", 0.01),
+    ],
+)
+def test_estimating_jobs_stay_close_to_the_exact_ones(spark, data_dir, estimating, estimate, measuring, exact, allowed):
+    estimated, measured = estimating(spark, data_dir), measuring(spark, data_dir)
+    paired = records(estimated.join(measured, [name for name in estimated.columns if name in measured.columns], "full"))
+    assert max(abs(row[estimate] - row[exact]) for row in paired) <= allowed
+
+
 def test_latency_estimates_stay_within_their_rank_error(spark, data_dir):
     timed = records(read_table(spark, data_dir, "model_scores").where("abs(latency_ms) < double('inf')"))
     estimates = records(evaluation_jobs.approx_latency_percentiles(spark, data_dir))

@@ -159,6 +159,15 @@ def test_held_out_families_and_only_they_form_test(spark):
     assert Counter(row["split_name"] for row in rows) == {"test": 11, "val": 19, "train": 72}
 
 
+def test_the_split_and_sample_jobs_draw_from_exactly_the_clean_flows(spark, tiny_dir):
+    def ids(job):
+        return sorted(row["record_id"] for row in records(job(spark, tiny_dir)))
+
+    clean, sampled = ids(preparation.clean_flows), ids(preparation.sample_flows)
+    assert ids(preparation.stratified_split) == ids(preparation.holdout_family_split) == clean
+    assert len(set(sampled) & set(clean)) == len(sampled) == len(clean) // 20
+
+
 def test_sample_is_exact_and_unbiased(spark):
     rows = records(splitting.exact_sample(labelled(spark, 40_019), 0.05))
     assert len(rows) == 2000

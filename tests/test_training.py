@@ -78,6 +78,39 @@ def test_baselines_detect_attacks_they_were_not_fitted_on(spark, data_dir, out,
     assert ("roc_auc" in description["metrics"]) == (job is not training.train_linear_svm)
 
 
+@pytest.mark.parametrize(
+    ("job", "trials", "least_recall"), [(training.tune_decision_tree, 10, 0.75), (training.tune_random_forest, 5, 0.7)]
+)
+def test_bundled_searches_find_good_parameters(spark, data_dir, job, trials, least_recall):
+    rows = records(job(spark, data_dir))
+    assert [(row["trial_no"], row["status"]) for row in rows] == [(number, "SUCCESS") for number in range(trials)]
+    (best,) = [row for row in rows if row["best"]]
+    assert best is max(rows, key=lambda row: row["val_recall"])
+    assert best["val_recall"] >= least_recall
+
+
+def test_each_linear_model_gets_its_own_best_trial(spark, tiny_dir, out, config_dir):
+    space = {"c": {"type": "float", "low": 0.01, "high": 10, "log": True}}
+    for name in ("logistic_regression", "linear_svm"):
+        write_configs(config_dir, {
+            f"models/{name}": {"algorithm": name, "scaling": "standard", "parameters": {"max_iter": 8}},
+            f"searches/{name}": {"model": name, "metric": "recall", "trials": 2, "space": space},
+        })
+    best = records(training.tune_linear_models(spark, tiny_dir, out, config_dir).where("best"))
+    assert [row["algorithm_name"] for row in best] == ["logistic_regression", "linear_svm"]
+    for row in best:
+        assert Project(spark, out, config_dir).best_known_config(row["algorithm_name"]).parameters["c"] == row["c"]
+
+
+def test_the_fast_retrain_uses_what_the_search_found(spark, data_dir, out, config_dir):
+    space = {"max_depth": {"type": "int", "low": 5, "high": 6}, "attack_weight": {"type": "float", "low": 1, "high": 2}}
+    write_configs(config_dir, {"searches/boosted_trees": {"model": "boosted_trees", "trials": 2, "space": space}})
+    training.tune_boosted_trees(spark, data_dir, out, config_dir)
+    scored = training.refit_tuned_model(spark, data_dir, out, config_dir)
+    assert f1_of(records(scored.where("split_name = 'test'"))) >= 0.75
+    assert len(list(Path(out).glob("models/boosted_trees_tuned-*"))) == 2
+
+
 def test_logistic_weights_minimise_the_penalised_loss(spark, data_dir):
     weights = dict(training.train_logistic_regression(spark, data_dir).collect())
     truths = preparation.clean_flows(spark, data_dir).select("record_id", "is_attack")
