@@ -11,6 +11,9 @@ from flowwarden.plans import events_sql, preparation_sql, serving_sql, streams,
 from flowwarden.sources import exports
 from flowwarden.sources.event_log import EventLog
 from flowwarden.sources.parts import PartTable
+from flowwarden.sources.tables import read_table
+from flowwarden.streaming import feeds
+from flowwarden.streaming.dashboard import LiveCard
 from tests.support import NAN, START, assert_matches_sql, event, flow, packet, packet_count_model, request, write_rows
 
 
@@ -24,7 +27,9 @@ class Arrivals:
 
     def deliver(self, **tables):
         for name, rows in tables.items():
-            write_rows(f"{self.data_dir}/{name}.parquet/{next(self._numbers)}.parquet", name, rows)
+            unfinished = Path(self.data_dir, f"{name}.parquet", "_unfinished")
+            write_rows(unfinished, name, rows)
+            unfinished.rename(unfinished.with_name(f"{next(self._numbers)}.parquet"))
 
 
 @pytest.fixture
@@ -137,3 +142,28 @@ def test_each_attack_is_exported_once(spark, arrivals, out, monkeypatch):
     before = sorted(Path(out, "exports").rglob("*"))
     streams.stream_attack_export(spark, arrivals.data_dir, out)
     assert sorted(Path(out, "exports").rglob("*")) == before
+
+
+def test_a_polling_stream_picks_up_new_files_while_it_runs(spark, arrivals, out):
+    arrivals.deliver(security_events=[event(1)])
+    card = LiveCard(spark, out)
+    events = feeds.table_stream(spark, arrivals.data_dir, "security_events", out)
+    query = feeds.start(feeds.each_batch(events, card.absorb), out, every="100 milliseconds")
+    try:
+        for expected in (1, 2):
+            # The first call may be answered by a poll that began before the delivery.
+            query.processAllAvailable()
+            query.processAllAvailable()
+            assert card.read().first()["total_requests"] == expected
+            arrivals.deliver(security_events=[event(expected + 1)])
+    finally:
+        query.stop()
+
+
+def test_a_single_file_is_streamed_in_several_batches_and_only_once(spark, tiny_dir, out):
+    sizes = []
+    for _ in range(2):
+        stream = feeds.table_stream(spark, tiny_dir, "packets", f"{out}/feeds")
+        feeds.start(feeds.each_batch(stream, lambda batch, _: sizes.append(batch.count())), out).awaitTermination()
+    assert len(sizes) == feeds.BATCHES
+    assert sum(sizes) == read_table(spark, tiny_dir, "packets").count()
