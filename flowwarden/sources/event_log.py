@@ -66,6 +66,10 @@ class EventLog:
             self._events.upsert(self._unsynced(fresh).union(self._unsynced(revised)), name)
         self._events.compact()
 
+    def identity(self) -> str:
+        """A token that tells this log from any other, even from an earlier one at the same path."""
+        return next((part.token for part in self._events.parts()), "")
+
     def last_export_run(self) -> int:
         return max((int(part.name) for part in self._exported.parts() if part.name), default=0)
 

@@ -7,7 +7,6 @@ lets a run that is repeated after a stop, even on a later day, see what it has d
 """
 
 import uuid
-import zlib
 from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass
 from functools import reduce
@@ -22,7 +21,7 @@ from flowwarden.operators.dashboard import METRIC_PREFIX
 from flowwarden.session import side_by_side
 from flowwarden.sources import files
 from flowwarden.sources.event_log import EventLog
-from flowwarden.sources.parts import PartTable
+from flowwarden.sources.parts import MARK_SUCCESS, PartTable
 from flowwarden.sources.tables import literal_table
 from flowwarden.sources.workspace import staged
 
@@ -121,7 +120,7 @@ def write_events(
         if export is None:
             export = Export(count, f"{root}/{utc_now():%Y/%m/%d}/{run}-{uuid.uuid4().hex[:8]}", keys)
             files.write_json(spark, record, asdict(export))
-            table.write.options(**_DIALECT).csv(export.folder)
+            table.write.options(**_DIALECT, **MARK_SUCCESS).csv(export.folder)
         latest_copy(spark, root).replace(table, run)
         if afterwards:
             afterwards(parsed)
@@ -138,7 +137,7 @@ def export_due(
     """
 
     def name_of(run: int) -> str:
-        return f"log{zlib.crc32(log.path.encode()):08x}-run{run:06d}"
+        return f"log{log.identity()}-run{run:06d}"
 
     def export(events: DataFrame, run: int) -> Export:
         return write_events(events, root, name_of(run), lambda written: log.mark_synced(written, run))

@@ -18,7 +18,10 @@ from pyspark.sql.types import StructType
 from flowwarden.sources import files
 from flowwarden.sources.tables import literal_table
 
-_FINISHED = re.compile(r"(.*/(\d+)-(append|upsert|replace)-([\w.-]*)-[0-9a-f]{8})/_SUCCESS")
+# Some clusters switch the marker off, so writers that rely on it ask for it themselves.
+MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+
+_FINISHED = re.compile(r"(.*/(\d+)-(append|upsert|replace)-([\w.-]*)-([0-9a-f]{8}))/_SUCCESS")
 
 
 class Part(NamedTuple):
@@ -26,6 +29,7 @@ class Part(NamedTuple):
     number: int
     kind: str
     name: str
+    token: str
 
 
 @dataclass(frozen=True)
@@ -42,7 +46,7 @@ class PartTable:
     def parts(self) -> list[Part]:
         """The finished writes, oldest first."""
         found = map(_FINISHED.fullmatch, files.matching(self.spark, self.path, "*/_SUCCESS"))
-        return [Part(match[1], int(match[2]), match[3], match[4]) for match in found if match]
+        return [Part(match[1], int(match[2]), *match.group(3, 4, 5)) for match in found if match]
 
     def exists(self) -> bool:
         return bool(self.parts())
@@ -118,6 +122,6 @@ class PartTable:
         if path is None:
             number = parts[-1].number + 1 if parts else 1
             path = f"{self.path}/{number:09d}-{kind}-{name}-{uuid.uuid4().hex[:8]}"
-            writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+            writer = rows.write.options(**MARK_SUCCESS)
             writer.save(path, self.format, compression="snappy" if self.format == "parquet" else "none", **self.options)
         return self._scan([path], rows.schema)

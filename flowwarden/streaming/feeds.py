@@ -16,6 +16,9 @@ from flowwarden.sources.workspace import pin
 BATCHES = 3
 MAX_FILES_PER_BATCH = 20_000
 
+# By default Spark ignores a new file whose modification time lies a week behind the newest it has seen.
+_ANY_AGE = "36500d"
+
 
 def table_stream(spark: SparkSession, data_dir: str, name: str, folder: str, batches: int = BATCHES) -> DataFrame:
     """Read a table as a stream with its declared schema, taking its present files in ``batches`` or more.
@@ -30,7 +33,8 @@ def table_stream(spark: SparkSession, data_dir: str, name: str, folder: str, bat
         finished = ",".join(part.path.rpartition("/")[2] for part in waves.parts())
         rows, path = waves.read(), f"{files.literal_path(waves.path)}/{{{finished}}}"
     per_batch = min(max(1, math.ceil(len(rows.inputFiles()) / batches)), MAX_FILES_PER_BATCH)
-    return spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", per_batch).parquet(path)
+    reader = spark.readStream.schema(SCHEMAS[name]).options(maxFilesPerTrigger=per_batch, maxFileAge=_ANY_AGE)
+    return reader.parquet(path)
 
 
 def _cut_into_waves(rows: DataFrame, waves: PartTable, count: int) -> None:

@@ -112,6 +112,14 @@ def test_a_stop_before_marking_loses_and_repeats_nothing(spark, log_of, out, mon
     assert sorted(row["event_id"] for row in records(everything)) == [1, 2]
 
 
+def test_a_new_log_at_an_old_path_does_not_take_old_exports_for_its_own(log_of, out):
+    old = log_of(event(1, user_agent="old"))
+    exports.export_due(old, out)
+    Path(old.path).rename(f"{old.path}-archived")
+    export = exports.export_due(log_of(event(1, user_agent="new")), out)
+    assert [row["user_agent"] for row in csv_rows(export.folder)] == ["new"]
+
+
 def test_successive_runs_keep_their_own_exports(spark, tmp_path, out):
     logged = [event(5), event(2, event_ts=None), event(8, synced=True)]
     marked = events.mark_events_synced(spark, write_tables(tmp_path, security_events=logged), out)

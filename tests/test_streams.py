@@ -1,6 +1,7 @@
 """Streams fed file by file across restarts, with late and repeated rows and stops in mid-batch."""
 
 import itertools
+import os
 from datetime import timedelta
 from pathlib import Path
 
@@ -144,6 +145,14 @@ def test_each_attack_is_exported_once(spark, arrivals, out, monkeypatch):
     assert sorted(Path(out, "exports").rglob("*")) == before
 
 
+def test_a_file_delivered_with_an_old_date_still_counts(spark, arrivals, out):
+    arrivals.deliver(security_events=[event(2)])
+    streams.stream_soc_summary(spark, arrivals.data_dir, out)
+    arrivals.deliver(security_events=[event(1)])
+    os.utime(max(Path(arrivals.data_dir, "security_events.parquet").iterdir()), (86_400, 86_400))
+    assert streams.stream_soc_summary(spark, arrivals.data_dir, out).first()["total_requests"] == 2
+
+
 def test_a_polling_stream_picks_up_new_files_while_it_runs(spark, arrivals, out):
     arrivals.deliver(security_events=[event(1)])
     card = LiveCard(spark, out)
