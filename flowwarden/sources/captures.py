@@ -6,13 +6,10 @@ therefore grouped by header, each group is read as text by position, and the gro
 
 import csv
 import io
-import re
 from collections.abc import Sequence
 from functools import reduce
-from urllib.parse import quote
 
 import pandas as pd
-import pyarrow.fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -86,9 +83,7 @@ def line_counts(spark: SparkSession, folders: Sequence[str]) -> DataFrame:
 
 def _header_fields(path: str) -> list[str]:
     """Runs in a task. Spark's readers cannot stop after one line, so the file is opened directly."""
-    scheme, authority, inner = re.fullmatch(r"(\w+):(?://([^/]*))?(/.*)", path, re.DOTALL).groups("")
-    uri = f"{'s3' if scheme == 's3a' else scheme}://{authority}{quote(inner)}"
-    system, location = pyarrow.fs.FileSystem.from_uri(uri)
+    system, location = files.in_task(path)
     with system.open_input_stream(location) as stream:
         line = io.BufferedReader(stream).readline()
     text = line.decode("utf-8-sig", errors="replace").removesuffix("\n").removesuffix("\r")

@@ -6,7 +6,9 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from typing import Any
+from urllib.parse import quote
 
+import pyarrow.fs
 from pyspark.sql import SparkSession
 
 
@@ -20,6 +22,12 @@ def literal_path(path: str) -> str:
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
 
 
+def in_task(path: str) -> tuple[pyarrow.fs.FileSystem, str]:
+    """The file system and location by which a Python worker reaches a path that Spark has listed."""
+    scheme, authority, inner = re.fullmatch(r"(\w+):(?://([^/]*))?(/.*)", path, re.DOTALL).groups("")
+    return pyarrow.fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}://{authority}{quote(inner)}")
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     system, location = _resolve(spark, path)
     return system.exists(location)
@@ -47,6 +55,15 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"could not move {source} to {target}")
 
 
+def make_new_folder(spark: SparkSession, path: str) -> str:
+    """Create a folder that holds nothing yet, and return its path with scheme and authority."""
+    system, location = _resolve(spark, path)
+    if system.exists(location) and system.listStatusIterator(location).hasNext():
+        raise FileExistsError(f"{path} is not empty")
+    system.mkdirs(location)
+    return system.makeQualified(location).toString()
+
+
 def make_scratch_folder(spark: SparkSession, parent: str) -> str:
     """Create a uniquely named folder that is removed again when the application ends."""
     path = f"{parent}/scratch-{uuid.uuid4().hex}"
