@@ -1,5 +1,6 @@
 """Strict reading of JSON objects whose keys are not known beforehand."""
 
+import secrets
 from collections.abc import Callable
 
 from pyspark.sql import Column
@@ -9,6 +10,7 @@ from flowwarden.functions.numeric import parse_number
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "corrupt"}
 _STRING_TOKEN = r'"([^"\\]*+(?:\\.[^"\\]*+)*+)"'
+_OPENING, _CLOSING = secrets.token_hex(8), secrets.token_hex(8)
 
 
 def _with_value(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -20,39 +22,83 @@ def parse_object(text: Column, schema: str) -> Column:
     """Parse text that is exactly one JSON object into a struct or map; anything else gives null.
 
     ``from_json`` alone ignores whatever follows the first value, unwraps one-element arrays and keeps the
-    sound part of a value that does not fit the schema. Reading the text as the sole element of an array, next
-    to a column for corrupt records, rules out all three.
+    sound part of a value that does not fit the schema. So the text is read as the sole element of an array,
+    next to a column for corrupt records. That array and the one behind it have keys that no caller can know:
+    text that closes its wrapper early loses the second key, and text that adds members has one too many.
     """
     ends_as_object = F.btrim(text, F.lit(" \t\r\n")).endswith("}")
-    wrapped = F.when(ends_as_object, F.concat(F.lit('{"found": ['), text, F.lit("]}")))
-    parsed = F.from_json(wrapped, f"found array<{schema}>, corrupt string", _STRICT)
+    wrapped = F.concat(F.lit(f'{{"wrapper": {{"{_OPENING}": ['), text, F.lit(f'], "{_CLOSING}": []}}}}'))
+    layout = f"wrapper map<string, array<{schema}>>, corrupt string"
 
     def sole_value(result: Column) -> Column:
-        return F.when(result["corrupt"].isNull() & (F.size(result["found"]) == 1), F.get(result["found"], 0))
+        found = result["wrapper"][_OPENING]
+        is_intact = F.map_keys(result["wrapper"]) == F.lit([_OPENING, _CLOSING])
+        return F.when(result["corrupt"].isNull() & is_intact & (F.size(found) == 1), F.get(found, 0))
 
-    return _with_value(parsed, sole_value)
+    return _with_value(F.from_json(F.when(ends_as_object, wrapped), layout, _STRICT), sole_value)
+
+
+def _last_per_key(entries: Column) -> Column:
+    return F.reverse(first_per_key(F.reverse(entries)))
+
+
+def raw_members(text: Column) -> Column:
+    """The top-level members of a JSON object as ``array<struct<key, value>>``, the last of a repeated key.
+
+    A value is JSON text, except that a string is its content behind an ``s``. Spark's string map forgets whether
+    a value was quoted, so all strings, nested ones included, get that mark before parsing.
+    """
+    marked = F.regexp_replace(text, _STRING_TOKEN, '"s$1"')
+    return _entries(parse_object(marked, "map<string,string>"), F.lit(""))
+
+
+def _entries(marked: Column, prefix: Column) -> Column:
+    def named(entry: Column) -> Column:
+        return F.struct(F.concat(prefix, F.substr(entry["key"], F.lit(2))).alias("key"), entry["value"].alias("value"))
+
+    return F.transform(_last_per_key(F.map_entries(marked)), named)
+
+
+def is_nested(entry: Column) -> Column:
+    """Whether one of ``raw_members`` is an object with members of its own."""
+    return F.coalesce(entry["value"].rlike(r'^\{\s*"'), F.lit(False))
+
+
+def opened(entries: Column) -> Column:
+    """``raw_members`` with each nested object replaced by its members, whose keys are joined to its own by a dot."""
+
+    def inner(entry: Column) -> Column:
+        own = _entries(F.from_json(entry["value"], "map<string,string>"), F.concat(entry["key"], F.lit(".")))
+        return F.when(is_nested(entry), own).otherwise(F.array(entry))
+
+    return _last_per_key(F.flatten(F.transform(entries, inner)))
+
+
+def as_cell(value: Column) -> Column:
+    """A value of ``raw_members`` as plain text. Only a string that would pass for a number keeps its quotes."""
+    content = F.substr(value, F.lit(2))
+    string = F.when(parse_number(content).isNull(), content).otherwise(F.concat(F.lit('"'), content, F.lit('"')))
+    unmarked = F.regexp_replace(value, f'"s{_STRING_TOKEN[1:]}', '"$1"')
+    return F.when(value.startswith("s"), string).otherwise(F.coalesce(parse_number(value).cast("string"), unmarked))
 
 
 def members(text: Column) -> Column:
     """The top-level members of a JSON object as ``array<struct<key, text, number, filled>>``, else null.
 
     ``text`` is set for JSON strings, ``number`` for JSON numbers, and ``filled`` is false for JSON null. Of a
-    repeated key only the last is returned. Spark's string map forgets whether a value was quoted, so every
-    string is marked with a leading ``s`` before parsing.
+    repeated key only the last is returned.
     """
-    marked = F.regexp_replace(text, _STRING_TOKEN, '"s$1"')
 
     def typed(entry: Column) -> Column:
         value = entry["value"]
         return F.struct(
-            F.substr(entry["key"], F.lit(2)).alias("key"),
+            entry["key"].alias("key"),
             F.when(value.startswith("s"), F.substr(value, F.lit(2))).alias("text"),
             F.when(~value.startswith("s"), parse_number(value)).alias("number"),
             value.isNotNull().alias("filled"),
         )
 
-    newest_first = F.reverse(F.map_entries(parse_object(marked, "map<string,string>")))
-    return F.transform(F.reverse(first_per_key(newest_first)), typed)
+    return F.transform(raw_members(text), typed)
 
 
 def first_per_key(entries: Column) -> Column:
