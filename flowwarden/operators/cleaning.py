@@ -14,6 +14,8 @@ from flowwarden.functions.names import quoted
 from flowwarden.functions.numeric import computed_once
 from flowwarden.schema import BASE_COLUMNS, CONSTANT_COLUMNS, COPY_COLUMNS, LABEL, METADATA_COLUMNS
 
+USELESS_COLUMNS = {*METADATA_COLUMNS, *CONSTANT_COLUMNS, *COPY_COLUMNS}
+
 # Searching an array gives null, not false, if it holds a null. NaN is a value like any other.
 _NO_NULL_OR_INFINITY = "NOT array_contains(features, double('inf')) AND NOT array_contains(features, double('-inf'))"
 _SOUND = f"label IS NOT NULL AND {_NO_NULL_OR_INFINITY} AND {element_sql('Flow_Duration')} >= 0D"
@@ -70,8 +72,7 @@ def not_yet_in(cleaned: DataFrame, stored: DataFrame) -> DataFrame:
 
 def clean_columns(records: DataFrame) -> DataFrame:
     """Clean records that keep a flow file's own columns, whichever those are."""
-    useless = {*METADATA_COLUMNS, *CONSTANT_COLUMNS, *COPY_COLUMNS}
-    fields = [field for field in records.schema if field.name not in useless]
+    fields = [field for field in records.schema if field.name not in USELESS_COLUMNS]
     names = [quoted(field.name) for field in fields]
     measures = [quoted(field.name) for field in fields if isinstance(field.dataType, (DoubleType, FloatType))]
     others = [name for name in names if name not in measures]

@@ -4,8 +4,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flowwarden.functions.features import array_of, derived_sql, element_sql, inputs_of
+from flowwarden.functions.names import quoted
 from flowwarden.functions.numeric import computed_once, is_finite
-from flowwarden.schema import BASE_COLUMNS, DERIVED_FEATURES, FEATURE_INDEX, MODEL_FEATURES, TCP
+from flowwarden.schema import BASE_COLUMNS, DERIVED_FEATURES, FEATURE_INDEX, LABEL, MODEL_FEATURES, TCP
 from flowwarden.sources.workspace import pin
 
 # Stands in for an infinity in training data, which MLlib rejects.
@@ -42,6 +43,24 @@ def for_training(flows: DataFrame) -> DataFrame:
     return with_finite_floats(flows, "features", extended)
 
 
+def from_own_columns(prepared: DataFrame) -> tuple[DataFrame, list[str]]:
+    """The feature matrix of a prepared data set, whichever columns it has, and the names of its features.
+
+    They are all its measures and the derived features that can be computed from them; nothing is padded. A
+    row's ``record_id`` is a hash of its values.
+    """
+    given = [name for name in prepared.columns if name not in (LABEL, "is_attack")]
+    derived = {name: derived_sql(name, quoted) for name in DERIVED_FEATURES if set(inputs_of(name)) <= set(given)}
+    values = {name: f"float({quoted(name)})" for name in given} | derived
+    packed_rows = prepared.select(
+        F.xxhash64(*map(quoted, prepared.columns)).alias("record_id"),
+        array_of(values.values()).alias("features"),
+        F.col(LABEL).alias("label"),
+        "is_attack",
+    )
+    return with_finite_floats(packed_rows, "features", F.col("features")), list(values)
+
+
 def completed(partial: DataFrame) -> DataFrame:
     """Fill the gaps of a 71-value ``features`` array in which null means "not given".
 

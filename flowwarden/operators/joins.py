@@ -11,16 +11,17 @@ from flowwarden.session import task_count
 
 # Tables of a few numbers per row stay within tens of megabytes at this size.
 BROADCAST_ROWS = 200_000
+BROADCAST_BYTES = 64 << 20
 MIN_ROWS_PER_SALT = 20_000
 
 _SLOTS_PER_TASK = 16
 
 
 def broadcast_if_small(table: DataFrame, max_rows: int | None = None) -> DataFrame | None:
-    """The table, computed once and marked for broadcast; ``None`` if it has too many rows."""
+    """The table, computed once and marked for broadcast; ``None`` if it has too many rows or bytes."""
     max_rows = BROADCAST_ROWS if max_rows is None else max_rows
     fetched = table.limit(max_rows + 1).toArrow()
-    if fetched.num_rows > max_rows:
+    if fetched.num_rows > max_rows or fetched.nbytes > BROADCAST_BYTES:
         return None
     return F.broadcast(table.sparkSession.createDataFrame(fetched, table.schema))
 

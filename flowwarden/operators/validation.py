@@ -11,16 +11,21 @@ from flowwarden.functions.names import quoted
 from flowwarden.functions.numeric import constant_array, ratio
 from flowwarden.operators.quantiles import order_statistics
 from flowwarden.schema import LABEL, MANDATORY_COLUMNS
+from flowwarden.sources.workspace import pin
 
 _LABELS_PER_MESSAGE = 50
 
 
 class ValidationError(ValueError):
-    """Flow data that must not be used. ``status`` is a short code for the reason."""
+    """Flow data that must not be used. ``status`` is a short code for the reason.
 
-    def __init__(self, status: str, message: str):
+    ``offenders`` has all unknown labels, of which the message names only the first.
+    """
+
+    def __init__(self, status: str, message: str, offenders: DataFrame | None = None):
         super().__init__(message)
         self.status = status
+        self.offenders = offenders
 
 
 def require_columns(columns: Collection[str]) -> None:
@@ -45,11 +50,9 @@ def with_column_check(headers: DataFrame) -> DataFrame:
 
 def require_known_labels(flows: DataFrame) -> None:
     """Fail, naming the offenders, if any non-null label is not an approved family."""
-    unknown = flows.select("label").distinct().where(~is_approved(F.col("label")))
-    named = [row[0] for row in unknown.orderBy("label").take(_LABELS_PER_MESSAGE + 1)]
-    if named:
-        more = " and more" if len(named) > _LABELS_PER_MESSAGE else ""
-        raise ValidationError("unknown_label", f"unknown labels: {named[:_LABELS_PER_MESSAGE]}{more}")
+    unknown = pin(flows.select("label").distinct().where(~is_approved(F.col("label"))))
+    if named := [row[0] for row in unknown.orderBy("label").take(_LABELS_PER_MESSAGE)]:
+        raise ValidationError("unknown_label", f"{unknown.count()} unknown labels, first {named}", unknown)
 
 
 def label_domain(flows: DataFrame) -> DataFrame:

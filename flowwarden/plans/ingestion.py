@@ -1,7 +1,8 @@
-"""Jobs on the flow meters' CSV files, which are first restored from the ``capture_lines`` archive."""
+"""Jobs on the flow meters' CSV files. Those that read more than headers restore them from ``capture_lines``."""
 
 import logging
 from dataclasses import asdict
+from urllib.parse import quote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,35 +12,56 @@ from flowwarden.operators.validation import ValidationError, with_column_check
 from flowwarden.schema import BASE_FEATURES, CONSTANT_COLUMNS, COPY_COLUMNS, LABEL, TEXT_COLUMNS
 from flowwarden.session import concurrently
 from flowwarden.sources import archive, captures, datasets
-from flowwarden.sources.tables import literal_table, read_table
+from flowwarden.sources.tables import fetch, literal_table, read_table
 from flowwarden.sources.workspace import output_folder, pin, scratch_folder
 
+MAX_DROP_FOLDERS = 10_000
+
 log = logging.getLogger(__name__)
 
 
-def _drop_folders(spark: SparkSession, data_dir: str) -> list[str]:
-    return archive.restore_files(read_table(spark, data_dir, "capture_lines"), scratch_folder(spark))
+class DropFolders:
+    """The archive's files, restored to a scratch folder."""
+
+    def __init__(self, spark: SparkSession, data_dir: str):
+        self.spark = spark
+        self.root = f"{scratch_folder(spark)}/files"
+        listing = archive.restore_files(read_table(spark, data_dir, "capture_lines"), self.root)
+        self.flow_files = captures.choose_files(listing)
+        self._folders = listing.select("folder").distinct()
+
+    def names(self) -> list[str]:
+        return sorted(row["folder"] for row in fetch(self._folders, MAX_DROP_FOLDERS, "drop folders"))
+
+    def prepare(self, name: str, output: str, force: bool) -> dict:
+        """Prepare one folder; return its status and counts, or else log why it failed."""
+        own_files = self.flow_files.where(F.col("folder") == name)
+        try:
+            return asdict(datasets.prepare_found(self.spark, lambda: own_files, output, force))
+        except (FileNotFoundError, ValidationError) as problem:
+            log.error("folder %s was not prepared: %s", name, problem)
+            return {"status": problem.status if isinstance(problem, ValidationError) else "no_files"}
 
 
-def _flow_files(spark: SparkSession, folders: list[str]) -> DataFrame:
-    return archive.with_archived_names(captures.choose_files(captures.list_files(spark, folders)))
+def folder_for(out_dir: str, drop_folder: str) -> str:
+    """Where the results of a drop folder go, whatever its name."""
+    return f"{out_dir}/from-{quote(drop_folder, safe='')}"
 
 
 def _headers(spark: SparkSession, data_dir: str) -> DataFrame:
-    pieces = _flow_files(spark, _drop_folders(spark, data_dir))
-    return captures.with_headers(pieces.where(archive.is_first_piece(F.col("path"))))
+    headers = pin(archive.headers(read_table(spark, data_dir, "capture_lines")))
+    return captures.with_column_names(captures.choose_files(headers), "header")
 
 
 def discover_capture_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """List each drop folder's flow files, by the capture suffix or else any CSV, with their line counts."""
-    folders = _drop_folders(spark, data_dir)
-    chosen = _flow_files(spark, folders)
+    folders = DropFolders(spark, data_dir)
+    chosen = folders.flow_files.select("folder", "file_name", "fallback").distinct()
     served = {row["folder"] for row in chosen.select("folder").distinct().collect()}
-    for folder in sorted(set(map(archive.archived_name, folders)) - served):
+    for folder in sorted(set(folders.names()) - served):
         log.error("no CSV files in folder %s", folder)
-    pieces = chosen.join(captures.line_counts(spark, folders), "path")
-    whole = pieces.groupBy("folder", "file_name", "fallback").agg(F.expr("sum(line_count - 1) + 1 AS line_count"))
-    numbered = row_numbers(pin(whole), ["folder"], ["file_name"], "file_no")
+    counted = chosen.join(archive.line_counts(spark, folders.root), ["folder", "file_name"])
+    numbered = row_numbers(pin(counted), ["folder"], ["file_name"], "file_no")
     return numbered.select("folder", "file_name", "fallback", F.col("file_no").cast("int"), "line_count")
 
 
@@ -58,9 +80,9 @@ def check_required_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_capture_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read all flow files, whatever their columns and dirt, into one typed table."""
-    layouts = captures.group_by_layout(_flow_files(spark, _drop_folders(spark, data_dir)))
+    found = captures.FlowFiles(DropFolders(spark, data_dir).flow_files)
     numbers = ["Source_Port", *BASE_FEATURES, *CONSTANT_COLUMNS, *COPY_COLUMNS, "Vlan_Tag"]
-    records = captures.with_location(captures.read_packed(spark, layouts, TEXT_COLUMNS, numbers))
+    records = found.read_packed(TEXT_COLUMNS, numbers, "folder", "file_name")
 
     def text(name: str) -> Column:
         return F.col("texts")[TEXT_COLUMNS.index(name)]
@@ -68,7 +90,7 @@ def ingest_capture_files(spark: SparkSession, data_dir: str) -> DataFrame:
     def run_of(*names: str) -> Column:
         return F.slice("numbers", numbers.index(names[0]) + 1, len(names))
 
-    return archive.with_archived_names(records).select(
+    return records.select(
         "folder",
         "file_name",
         text("Flow_ID").alias("flow_id"),
@@ -88,19 +110,13 @@ def prepare_flow_dataset(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, force: bool = False
 ) -> DataFrame:
     """Build a validated, clean Parquet data set per drop folder and report its counts or why it failed."""
-    out_dir = output_folder(spark, "prepared", out_dir)
+    out_dir, folders = output_folder(spark, "prepared", out_dir), DropFolders(spark, data_dir)
 
-    def prepare(folder: str) -> dict:
-        name = archive.archived_name(folder)
-        try:
-            outcome = asdict(datasets.prepare(spark, folder, f"{out_dir}/{folder.rpartition('/')[2]}", force))
-        except (FileNotFoundError, ValidationError) as problem:
-            log.error("folder %s was not prepared: %s", name, problem)
-            outcome = {"status": problem.status if isinstance(problem, ValidationError) else "no_files"}
-        return {"folder": name, **outcome}
+    def prepare(name: str) -> dict:
+        return {"folder": name, **folders.prepare(name, folder_for(out_dir, name), force)}
 
     return literal_table(
         spark,
-        concurrently(spark, prepare, _drop_folders(spark, data_dir)),
+        concurrently(spark, prepare, folders.names()),
         "folder string, status string, total_records bigint, total_columns int, attacks bigint, benign bigint",
     )

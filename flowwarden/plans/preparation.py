@@ -55,8 +55,8 @@ def merge_new_flows(
     """Store the clean flows from before ``boundary``, then merge in those later flows that are new."""
     flows = read_table(spark, data_dir, "flows")
     table = PartTable(spark, output_folder(spark, "clean-flows", out_dir))
-    datasets.merge_load(table, flows.where(before("flow_start", boundary)), 1)
-    datasets.merge_load(table, flows.where(~before("flow_start", boundary)), 2)
+    datasets.merge_load(table, flows.where(before("flow_start", boundary)), load_no=1)
+    datasets.merge_load(table, flows.where(~before("flow_start", boundary)), load_no=2)
     return table.read().select("record_id", "load_no", "label", "is_attack")
 
 

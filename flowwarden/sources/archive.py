@@ -4,44 +4,35 @@ A file is one sequential stream, which only one task can write. A very long file
 a meter would rotate it: as several pieces that each begin with the header.
 """
 
-import re
-from urllib.parse import unquote, unquote_plus
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowwarden.operators.joins import lookup
-from flowwarden.session import concurrently
+from flowwarden.session import task_count
 from flowwarden.sources import files
-from flowwarden.sources.workspace import scratch_folder
+from flowwarden.sources.listing import list_files
 
 LINES_PER_PIECE = 250_000
 
-# Restored names are percent-escaped, so that none can leave its folder. Those that would be empty, or look
-# hidden to Spark, also get a leading percent sign. Later pieces of a file are prefixed with "~<number>~".
-_NEEDS_GUARD = "(?=[._]|$)"
-_PREFIXES = rf"^(~\d+~)?(%{_NEEDS_GUARD})?"
-
 
 def _safe_name(name: str) -> Column:
-    return F.regexp_replace(F.url_encode(name), f"^{_NEEDS_GUARD}", "%")
-
-
-def archived_name(path: str) -> str:
-    """The archive's name for a restored file or folder."""
-    return unquote_plus(re.sub(_PREFIXES, "", path.rpartition("/")[2]))
+    """Percent-escaped, so that no name can leave its folder, and behind a tilde, so that none is empty."""
+    return F.concat(F.lit("~"), F.url_encode(name))
 
 
-def with_archived_names(rows: DataFrame) -> DataFrame:
-    """Turn the ``folder`` and ``file_name`` of restored files back into the names that the archive holds."""
-    return rows.withColumns({
-        name: F.url_decode(F.regexp_replace(F.substring_index(name, "/", -1), _PREFIXES, ""))
-        for name in ("folder", "file_name")
-    })
+def _archived_names(path: Column | str) -> dict[str, Column]:
+    """Spark escapes the names of the folders it writes once more, so they are decoded twice."""
+    level = "folder=~([^/]*)/name=[0-9]*~([^/]*)/[^/]*$"
+    return {
+        name: F.url_decode(F.url_decode(F.regexp_extract(path, level, group)))
+        for group, name in enumerate(["folder", "file_name"], 1)
+    }
 
 
-def is_first_piece(path: Column) -> Column:
-    return ~F.substring_index(path, "/", -1).startswith("~")
+def headers(lines: DataFrame) -> DataFrame:
+    """Each archived file's first line as ``header``, without restoring anything."""
+    firsts = lines.groupBy("folder", "file_name").agg(F.min("line_no").alias("line_no"))
+    return lookup(lines, firsts, firsts.columns, "left_semi").selectExpr("folder", "file_name", "content AS header")
 
 
 def _in_pieces(lines: DataFrame) -> DataFrame:
@@ -56,30 +47,33 @@ def _in_pieces(lines: DataFrame) -> DataFrame:
     own_piece = "floor((double(line_no) - header_no) / (double(last_no) - header_no + 1) * pieces)"
     piece = F.expr(f"explode(IF(line_no = header_no, sequence(0, pieces - 1), array(least({own_piece}, pieces - 1))))")
     placed = lookup(lines, sizes.where("pieces > 1"), ["folder", "name"], "left").withColumn("piece", piece)
-    return placed.withColumn("name", F.expr("IF(piece > 0, '~' || piece || '~' || name, name)")).select(lines.columns)
+    return placed.withColumn("name", F.expr("IF(piece > 0, string(piece) || name, name)")).select(lines.columns)
 
 
-def restore_files(lines: DataFrame, target: str) -> list[str]:
-    """Write every archived file to ``target/<folder>/<file_name>`` and return the folders.
+def restore_files(lines: DataFrame, target: str) -> DataFrame:
+    """Write each archived file into ``target/folder=~<folder>/name=<piece>~<file_name>/`` and list the pieces.
 
-    Spark chooses the names of what it writes; each file is renamed once the whole write has succeeded.
+    The listing has ``path``, ``file_bytes``, and the ``folder`` and ``file_name`` that the archive holds.
     """
     spark = lines.sparkSession
-    unnamed = f"{scratch_folder(spark)}/files"
     named = lines.withColumns({"folder": _safe_name("folder"), "name": _safe_name("file_name")}).drop("file_name")
     (
         _in_pieces(named)
-        .repartition("folder", "name")
+        .repartition(task_count(spark), "folder", "name")
         .sortWithinPartitions("folder", "name", "line_no")
         .select("folder", "name", F.col("content").cast("string"))
         .write.partitionBy("folder", "name")
-        .option("maxRecordsPerFile", 0)
-        .text(unnamed, compression="none", lineSep="\n")
+        # With the committer's second algorithm, tasks move their own files into place.
+        .options(maxRecordsPerFile=0, **{"mapreduce.fileoutputcommitter.algorithm.version": 2})
+        .text(target, compression="none", lineSep="\n")
     )
+    written = list_files(spark, files.matching(spark, target, "folder=*"), recursive=True)
+    return written.where(F.col("path").rlike("/part-[^/]*$")).withColumns(_archived_names("path"))
 
-    def name_file(written: str) -> str:
-        folder, name = (unquote(level.partition("=")[2]) for level in written.split("/")[-3:-1])
-        files.move(spark, written, f"{target}/{folder}/{name}")
-        return f"{target}/{folder}"
 
-    return sorted(set(concurrently(spark, name_file, files.matching(spark, unnamed, "folder=*/name=*/part-*"))))
+def line_counts(spark: SparkSession, target: str) -> DataFrame:
+    """``folder``, ``file_name`` and ``line_count`` of the restored files, header and empty lines included."""
+    lines = spark.read.text(files.literal_path(target), lineSep="\n", recursiveFileLookup=True)
+    pieces = lines.groupBy(F.col("_metadata.file_path").alias("uri")).count()
+    named = pieces.withColumns(_archived_names(F.expr("url_decode(replace(uri, '+', '%2B'))")))
+    return named.groupBy("folder", "file_name").agg(F.expr("sum(count - 1) + 1 AS line_count"))

@@ -1,24 +1,24 @@
 """Flow meters' CSV files: finding them, naming their columns and reading them into one typed table.
 
-Meters disagree on columns and their order, pad their headers and write words where numbers belong. Files are
-therefore grouped by header, each group is read as text by position, and the groups are united by name.
+Meters disagree on columns and their order, pad their headers and write words where numbers belong. Every line
+is therefore cut into text fields, and its file's header says at which position each wanted column stands.
 """
 
 import csv
-import io
 from collections.abc import Sequence
-from functools import reduce
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowwarden.functions.features import array_of
 from flowwarden.functions.names import distinct_ignoring_case, quoted
-from flowwarden.functions.numeric import parse_number
+from flowwarden.functions.numeric import computed_once, constant_array, parse_number
 from flowwarden.operators.joins import lookup
 from flowwarden.schema import BASE_FEATURES, CONSTANT_COLUMNS, COPY_COLUMNS, METADATA_COLUMNS, TEXT_COLUMNS
 from flowwarden.sources import files
+from flowwarden.sources.listing import data_lines, list_files, opened
+from flowwarden.sources.tables import fetch
+from flowwarden.sources.workspace import pin
 
 CAPTURE_SUFFIX = ".pcap_ISCX.csv"
 FALLBACK_SUFFIX = ".csv"
@@ -26,31 +26,11 @@ FALLBACK_SUFFIX = ".csv"
 # What meters write for a missing value.
 NULL_WORDS = ("", "NA", "null", "NaN", "Infinity", "-Infinity", "inf", "-inf")
 
-_KNOWN_COLUMNS = {*BASE_FEATURES, *CONSTANT_COLUMNS, *COPY_COLUMNS, *METADATA_COLUMNS, *TEXT_COLUMNS}
-
-Layouts = dict[tuple[str, ...], list[str]]
-
-
-def source_path() -> Column:
-    """The file that a scanned row came from, spelled as in ``list_files``."""
-    return F.expr("url_decode(replace(_metadata.file_path, '+', '%2B'))")
-
-
-def with_location(rows: DataFrame) -> DataFrame:
-    """Add the ``folder`` and the ``file_name`` of the column ``path``."""
-    return rows.withColumns({
-        "folder": F.regexp_replace("path", "/[^/]*$", ""),
-        "file_name": F.substring_index("path", "/", -1),
-    })
+# The bound on the distinct headers that are brought together to plan a read.
+MAX_LAYOUTS = 10_000
 
-
-def list_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """``path``, ``folder`` and ``file_name`` of the given files and of those directly in the given folders."""
-    for path in paths:
-        if not files.exists(spark, path):
-            raise FileNotFoundError(f"{path} does not exist")
-    listing = spark.read.format("binaryFile").load([files.literal_path(path) for path in paths])
-    return with_location(listing.select("path"))
+_KNOWN_COLUMNS = {*BASE_FEATURES, *CONSTANT_COLUMNS, *COPY_COLUMNS, *METADATA_COLUMNS, *TEXT_COLUMNS}
+_HEADERS_PER_TASK = 500
 
 
 def choose_files(listing: DataFrame, suffix: str = CAPTURE_SUFFIX) -> DataFrame:
@@ -63,29 +43,18 @@ def choose_files(listing: DataFrame, suffix: str = CAPTURE_SUFFIX) -> DataFrame:
 
 def find_files(spark: SparkSession, source: str | Sequence[str], suffix: str = CAPTURE_SUFFIX) -> DataFrame:
     """The flow files of a source: one file, a list of files, or a folder to choose from."""
-    if not isinstance(source, str):
-        found = list_files(spark, source)
-    elif files.is_folder(spark, source):
-        found = choose_files(list_files(spark, [source]), suffix)
-    else:
-        found = list_files(spark, [source])
+    found = list_files(spark, [source] if isinstance(source, str) else source).withColumns({
+        "folder": F.regexp_replace("path", "/[^/]*$", ""),
+        "file_name": F.substring_index("path", "/", -1),
+    })
+    if isinstance(source, str) and files.is_folder(spark, source):
+        found = choose_files(found, suffix)
     if found.isEmpty():
         raise FileNotFoundError(f"no CSV files in {source}")
     return found
 
 
-def line_counts(spark: SparkSession, folders: Sequence[str]) -> DataFrame:
-    """``path`` and ``line_count`` of the folders' CSV files, header and empty lines included."""
-    paths = [files.literal_path(folder) for folder in folders]
-    lines = spark.read.text(paths, lineSep="\n", pathGlobFilter=f"*{FALLBACK_SUFFIX}")
-    return lines.groupBy(source_path().alias("path")).agg(F.count("*").alias("line_count"))
-
-
-def _header_fields(path: str) -> list[str]:
-    """Runs in a task. Spark's readers cannot stop after one line, so the file is opened directly."""
-    system, location = files.in_task(path)
-    with system.open_input_stream(location) as stream:
-        line = io.BufferedReader(stream).readline()
+def _header_fields(line: bytes) -> list[str]:
     text = line.decode("utf-8-sig", errors="replace").removesuffix("\n").removesuffix("\r")
     try:
         return next(csv.reader([text])) or [""]
@@ -93,86 +62,95 @@ def _header_fields(path: str) -> list[str]:
         return text.split(",")
 
 
-def _headers(paths: pd.Series) -> pd.Series:
-    return paths.map(_header_fields)
+def _first_line(path: str) -> bytes:
+    with opened(path) as stream:
+        return stream.readline()
+
 
+def _fields_of_lines(lines: pd.Series) -> pd.Series:
+    return lines.map(_header_fields)
 
-def with_column_names(headers: DataFrame) -> DataFrame:
-    """Add ``column_names`` for ``raw_names``: trimmed, with underscores, and repeats numbered."""
+
+def _first_lines(paths: pd.Series) -> pd.Series:
+    return paths.map(_first_line)
+
+
+def with_column_names(rows: DataFrame, header: Column | str) -> DataFrame:
+    """Add a header line's ``raw_names``, and ``column_names``: trimmed, with underscores, and repeats numbered."""
     tidy = r"translate(regexp_replace(name, r'(?U)^\s+|\s+$', ''), ' /', '__')"
     earlier = "size(filter(slice(_tidy, 1, at), other -> other = name))"
     unique = f"IF({earlier} = 0, name, concat(name, '_duplicated_', {earlier} - 1))"
     return (
-        headers.withColumn("_tidy", F.expr(f"transform(raw_names, name -> {tidy})"))
+        rows.withColumn("raw_names", F.pandas_udf(_fields_of_lines, "array<string>")(header))
+        .withColumn("_tidy", F.expr(f"transform(raw_names, name -> {tidy})"))
         .withColumn("column_names", F.expr(f"transform(_tidy, (name, at) -> {unique})"))
         .drop("_tidy")
     )
 
 
-def with_headers(listing: DataFrame) -> DataFrame:
-    """Add each listed file's ``raw_names`` and ``column_names``, reading only its first line."""
-    return with_column_names(listing.withColumn("raw_names", F.pandas_udf(_headers, "array<string>")("path")))
-
-
-def group_by_layout(listing: DataFrame) -> Layouts:
-    """The listed paths by their column names. Spark needs the paths at hand to plan any scan."""
-    layouts: Layouts = {}
-    for path, header in with_headers(listing).select("path", F.array_join("column_names", " ")).collect():
-        layouts.setdefault(tuple(header.split(" ")), []).append(path)
-    return dict(sorted(layouts.items(), key=lambda layout: min(layout[1])))
-
-
-def _read_fields(spark: SparkSession, header: Sequence[str], paths: Sequence[str], *groups: Sequence[str]) -> DataFrame:
-    """Files with one header as untyped fields: an array for each group of columns, then the file's path.
-
-    Headers may repeat a name, so fields are read by position. Spark's warning about that is harmless.
-    """
-    schema = ", ".join(f"_{at} string" for at in range(len(header)))
-    reader = spark.read.schema(schema).options(header=any(header), escape='"', lineSep="\n")
-    arrays = [
-        array_of(f"_{header.index(name)}" if name in header else "NULL" for name in columns).cast("array<string>")
-        for columns in groups
-    ]
-    return reader.csv([files.literal_path(path) for path in paths]).select(*arrays, source_path())
-
-
 def _as_text(field: Column) -> Column:
-    text = F.regexp_replace(field, r"\r\z", "")
-    return F.when(~text.isin(*NULL_WORDS), text)
-
-
-def read_packed(spark: SparkSession, layouts: Layouts, texts: Sequence[str], numbers: Sequence[str]) -> DataFrame:
-    """One row per non-blank data line: the named columns as the arrays ``texts`` and ``numbers``, and ``path``.
-
-    A column that a file lacks, a missing field, a null word and a value that is no finite number are null;
-    surplus fields are ignored.
-    """
-    groups = layouts.items() or [(TEXT_COLUMNS, [])]
-    scans = [_read_fields(spark, header, paths, texts, numbers) for header, paths in groups]
-    fields = reduce(DataFrame.union, scans).toDF("texts", "numbers", "path")
-    # The generator keeps later steps above the union, so they are compiled once and not once per layout.
-    typed = F.struct(F.transform("texts", _as_text), F.transform("numbers", parse_number))
-    return fields.select(F.inline(F.array(typed)).alias("texts", "numbers"), "path")
-
-
-def columns_of(layouts: Layouts) -> list[str]:
-    """All columns of these files, in order of first appearance."""
-    return list(dict.fromkeys(name for header in layouts for name in header))
-
-
-def read_columns(spark: SparkSession, layouts: Layouts, columns: Sequence[str]) -> DataFrame:
-    """Like ``read_packed``, with a table column for each of ``columns``; no other field is parsed."""
-    groups = {
-        "texts": [name for name in columns if name in TEXT_COLUMNS],
-        "numbers": [name for name in columns if name not in TEXT_COLUMNS],
-    }
-    place = {name: f"get({group}, {at})" for group, names in groups.items() for at, name in enumerate(names)}
-    spelled = zip(columns, distinct_ignoring_case(columns, _KNOWN_COLUMNS))
-    unpacked = [f"{place[column]} AS {quoted(name)}" for column, name in spelled]
-    return read_packed(spark, layouts, **groups).selectExpr(*unpacked)
+    return F.when(~field.isin(*NULL_WORDS), field)
+
+
+class FlowFiles:
+    """Listed flow files whose first lines have been read. Only their distinct headers leave the executors."""
+
+    def __init__(self, listing: DataFrame):
+        dealt = listing.repartition(listing.count() // _HEADERS_PER_TASK + 1)
+        headed = with_column_names(dealt, F.pandas_udf(_first_lines, "binary")("path"))
+        self._files = pin(headed.drop("raw_names").withColumn("layout", F.xxhash64("column_names")))
+        layouts = self._files.groupBy("layout", "column_names").agg(
+            F.min("path").alias("first_path"), F.sum("file_bytes").alias("bytes")
+        )
+        self._layouts = sorted(fetch(layouts, MAX_LAYOUTS, "different headers"), key=lambda row: row["first_path"])
+
+    @property
+    def columns(self) -> list[str]:
+        """All columns of these files, in order of first appearance; none if there is no file."""
+        return list(dict.fromkeys(name for layout in self._layouts for name in layout["column_names"]))
+
+    def _fields(self) -> Column:
+        """A line's fields. Only the rare lines with a quote need the CSV parser."""
+        names = [f"_{at}" for at in range(max((len(layout["column_names"]) for layout in self._layouts), default=1))]
+        schema = ", ".join(f"{name} string" for name in names)
+        parsed = rf"""from_csv(line, '{schema}', map('escape', '"', 'lineSep', '\n'))"""
+        listed = f"transform(array({parsed}), row -> array({', '.join(f'row.{name}' for name in names)}))[0]"
+        return F.expr(f"""IF(contains(line, '"'), {listed}, split(line, ','))""")
+
+    def _picked(self, columns: Sequence[str]) -> Column:
+        """The fields that hold these columns in the line's layout."""
+        places = [{name: at for at, name in enumerate(layout["column_names"])} for layout in self._layouts]
+        positions = constant_array([[place.get(name) for name in columns] for place in places], "array<int>")
+        return F.transform(F.get(positions, "layout_no"), lambda at: F.get("fields", at))
+
+    def read_packed(self, texts: Sequence[str], numbers: Sequence[str], *keep: str) -> DataFrame:
+        """Per non-empty data line: the listing's columns in ``keep``, and the arrays ``texts`` and ``numbers``.
+
+        A column that a file lacks, a missing field, a null word and a value that is no finite number are null;
+        surplus fields are ignored.
+        """
+        known = constant_array([layout["layout"] for layout in self._layouts], "bigint")
+        numbered = self._files.withColumn("layout_no", F.array_position(known, F.col("layout")).cast("int") - 1)
+        lines = data_lines(numbered, sum(layout["bytes"] for layout in self._layouts), "layout_no", *keep)
+        return lines.withColumn("fields", computed_once(self._fields())).select(
+            *keep,
+            F.transform(self._picked(texts), _as_text).alias("texts"),
+            F.transform(self._picked(numbers), parse_number).alias("numbers"),
+        )
+
+    def read(self, columns: Sequence[str]) -> DataFrame:
+        """Like ``read_packed``, with a table column for each of ``columns``; no other field is converted."""
+        groups = {
+            "texts": [name for name in columns if name in TEXT_COLUMNS],
+            "numbers": [name for name in columns if name not in TEXT_COLUMNS],
+        }
+        place = {name: f"get({group}, {at})" for group, names in groups.items() for at, name in enumerate(names)}
+        spelled = zip(columns, distinct_ignoring_case(columns, _KNOWN_COLUMNS))
+        unpacked = [f"{place[column]} AS {quoted(name)}" for column, name in spelled]
+        return self.read_packed(**groups).selectExpr(*unpacked)
 
 
 def read_captures(spark: SparkSession, source: str | Sequence[str], suffix: str = CAPTURE_SUFFIX) -> DataFrame:
     """Read a flow file, a list of them or a folder of them into one typed table with all their columns."""
-    layouts = group_by_layout(find_files(spark, source, suffix))
-    return read_columns(spark, layouts, columns_of(layouts))
+    found = FlowFiles(find_files(spark, source, suffix))
+    return found.read(found.columns)

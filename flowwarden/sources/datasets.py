@@ -1,6 +1,6 @@
 """Stored clean data sets: prepared from raw flow files, or grown load by load."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 
 from flowwarden.functions.names import quoted
 from flowwarden.operators import cleaning, features, validation
-from flowwarden.schema import BASE_FEATURES, LABEL
-from flowwarden.sources import captures
+from flowwarden.schema import BASE_FEATURES
+from flowwarden.sources import captures, files
 from flowwarden.sources.parts import PartTable
+from flowwarden.sources.workspace import staged
 
 
 @dataclass(frozen=True)
@@ -30,32 +31,46 @@ def prepare(spark: SparkSession, raw: str | Sequence[str], output: str, force: b
     A forced run leaves the earlier data set in force until the new one is complete. Raises
     ``FileNotFoundError`` without flow files and ``ValidationError`` for bad columns or labels.
     """
+    return prepare_found(spark, lambda: captures.find_files(spark, raw), output, force)
+
+
+def prepare_found(spark: SparkSession, find: Callable[[], DataFrame], output: str, force: bool = False) -> Prepared:
+    """Like ``prepare``, for the files that ``find`` lists. They are parsed once, for validation and cleaning."""
     table = PartTable(spark, output)
     if table.exists() and not force:
         status, stored = "cached", table.read()
     else:
-        layouts = captures.group_by_layout(captures.find_files(spark, raw))
-        columns = captures.columns_of(layouts)
-        validation.require_columns(columns)
-        validation.require_known_labels(captures.read_columns(spark, layouts, [LABEL]))
-        records = captures.read_columns(spark, layouts, columns)
-        status, stored = "success", table.replace(cleaning.clean_columns(records))
+        found = captures.FlowFiles(find())
+        if not found.columns:
+            raise FileNotFoundError("no CSV files")
+        validation.require_columns(found.columns)
+        with staged(found.read([name for name in found.columns if name not in cleaning.USELESS_COLUMNS])) as records:
+            validation.require_known_labels(records)
+            status, stored = "success", table.replace(cleaning.clean_columns(records))
     counts = validation.class_balance(stored).first()
     return Prepared(status, counts["total_records"], len(stored.columns), counts["attacks"], counts["benign"])
 
 
-def merge_load(table: PartTable, flows: DataFrame, load_no: int) -> None:
-    """Clean a load of typed flow records and append those that the table does not hold yet."""
-    fresh = cleaning.clean(flows).withColumn("load_no", F.lit(load_no))
+def merge_load(table: PartTable, flows: DataFrame, **marks: int) -> None:
+    """Clean a load of typed flow records and append those that the table does not hold yet, with any ``marks``."""
+    fresh = cleaning.clean(flows).withColumns({name: F.lit(mark) for name, mark in marks.items()})
     table.append(cleaning.not_yet_in(fresh, table.read()) if table.exists() else fresh)
 
 
-def prepared_flows(spark: SparkSession, output: str) -> DataFrame:
-    """A data set made by ``prepare``, in the shape of clean flow records and so ready for training.
+def identified(rows: DataFrame) -> DataFrame:
+    """Distinct rows with a ``record_id``: their own, or else a hash of their values."""
+    return rows if "record_id" in rows.columns else rows.withColumn("record_id", F.xxhash64(*map(quoted, rows.columns)))
+
+
+def read_clean(spark: SparkSession, path: str) -> DataFrame:
+    """Any stored clean data set in the shape of clean flow records, and so ready for training.
 
-    Base features that the files lack get their defaults, and a row's id is a hash of its values.
+    It may have been merged load by load, grown by a stream, or made by ``prepare``; base features that the
+    prepared files lack get their defaults.
     """
-    prepared = PartTable(spark, output).read()
-    identified = prepared.withColumn("record_id", F.xxhash64(*map(quoted, prepared.columns)))
-    padded = features.aligned(identified, "record_id", "label", "is_attack")
-    return padded.withColumn("features", F.slice("features", 1, len(BASE_FEATURES)))
+    table = PartTable(spark, path)
+    stored = identified(table.read() if table.exists() else spark.read.parquet(files.literal_path(path)))
+    if dict(stored.dtypes).get("features") != "array<double>":
+        padded = features.aligned(stored, "record_id", "label", "is_attack")
+        stored = padded.withColumn("features", F.slice("features", 1, len(BASE_FEATURES)))
+    return stored.select("record_id", "features", "label", "is_attack")

@@ -41,27 +41,26 @@ def is_folder(spark: SparkSession, path: str) -> bool:
 def matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The sorted paths below ``folder`` that match a wildcard pattern."""
     system, location = _resolve(spark, f"{literal_path(folder)}/{pattern}")
-    found = system.globStatus(location) or []
-    return sorted(found[index].getPath().toString() for index in range(len(found)))
+    if not (found := system.globStatus(location)):
+        return []
+    # Joined in the JVM, because a call per path would take longer than the listing.
+    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(found)
+    return sorted(spark._jvm.scala.Predef.genericWrapArray(paths).mkString("\0").split("\0"))
 
 
-def move(spark: SparkSession, source: str, target: str) -> None:
-    """Move a file to a name that is still free."""
-    system, destination = _resolve(spark, target)
-    if system.exists(destination):
-        raise FileExistsError(target)
-    system.mkdirs(destination.getParent())
-    if not system.rename(_resolve(spark, source)[1], destination):
-        raise OSError(f"could not move {source} to {target}")
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path with the scheme and authority of its file system."""
+    system, location = _resolve(spark, path)
+    return system.makeQualified(location).toString()
 
 
 def make_new_folder(spark: SparkSession, path: str) -> str:
-    """Create a folder that holds nothing yet, and return its path with scheme and authority."""
+    """Create a folder that holds nothing yet, and return its ``qualified`` path."""
     system, location = _resolve(spark, path)
     if system.exists(location) and system.listStatusIterator(location).hasNext():
         raise FileExistsError(f"{path} is not empty")
     system.mkdirs(location)
-    return system.makeQualified(location).toString()
+    return qualified(spark, path)
 
 
 def make_scratch_folder(spark: SparkSession, parent: str) -> str:

@@ -3,15 +3,18 @@
 Only folders that Spark finished, and so marked with ``_SUCCESS``, are read. A write that stops half-way is
 therefore invisible, a named write can be repeated without effect, and nothing is ever rewritten or deleted,
 which also suits object stores. A table takes one writer at a time.
+
+Each write first notes its folder in ``_last``, and a named one also below ``_names``. Writing therefore costs the
+same however many writes came before; only reading the whole table lists them.
 """
 
 import re
 import uuid
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from typing import Any, NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -21,7 +24,7 @@ from flowwarden.sources.tables import literal_table
 # Some clusters switch the marker off, so writers that rely on it ask for it themselves.
 MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
-_FINISHED = re.compile(r"(.*/(\d+)-(append|upsert|replace)-([\w.-]*)-([0-9a-f]{8}))/_SUCCESS")
+_PART = re.compile(r"(.*/(\d+)-(append|upsert|replace)-([\w.-]*)-([0-9a-f]{8}))(?:/_SUCCESS)?")
 
 
 class Part(NamedTuple):
@@ -31,6 +34,11 @@ class Part(NamedTuple):
     name: str
     token: str
 
+    @classmethod
+    def at(cls, path: str) -> "Part | None":
+        match = _PART.fullmatch(path)
+        return match and cls(match[1], int(match[2]), *match.group(3, 4, 5))
+
 
 @dataclass(frozen=True)
 class PartTable:
@@ -45,23 +53,22 @@ class PartTable:
 
     def parts(self) -> list[Part]:
         """The finished writes, oldest first."""
-        found = map(_FINISHED.fullmatch, files.matching(self.spark, self.path, "*/_SUCCESS"))
-        return [Part(match[1], int(match[2]), *match.group(3, 4, 5)) for match in found if match]
+        return [part for path in files.matching(self.spark, self.path, "*/_SUCCESS") if (part := Part.at(path))]
+
+    def newest(self) -> Part | None:
+        """The last finished write."""
+        return self._finished("_last") or next(reversed(self.parts()), None)
 
     def exists(self) -> bool:
-        return bool(self.parts())
+        return self.newest() is not None
 
     def holds(self, name: str) -> bool:
         """Whether the write of that name has finished."""
-        return any(part.name == name for part in self.parts())
-
-    def written_by(self, wanted: Callable[[str], bool]) -> DataFrame:
-        """The rows of those writes whose name is ``wanted``."""
-        return self._scan([part.path for part in self.parts() if wanted(part.name)])
+        return bool(name and self._finished(f"_names/_{name}"))
 
     def written_as(self, name: str) -> DataFrame:
-        """The rows of the write with that name."""
-        return self.written_by(lambda other: other == name)
+        """The rows of the finished write with that name."""
+        return self._scan([self._finished(f"_names/_{name}").path])
 
     def append(self, rows: DataFrame, name: str = "") -> DataFrame:
         """Add rows and return them as stored."""
@@ -75,16 +82,10 @@ class PartTable:
         """Make these rows the table's whole content, and return them as stored."""
         return self._write(rows, "replace", name)
 
-    def read(self, where: Column | None = None) -> DataFrame:
-        """The current rows.
-
-        ``where`` is pushed into the scan, ahead of the choice among a key's revisions. Once it holds for a
-        revision, it must therefore hold for all later revisions of that key.
-        """
+    def read(self) -> DataFrame:
+        """The current rows."""
         parts = self._live_parts()
         rows = self._scan([part.path for part in parts])
-        if where is not None:
-            rows = rows.where(where)
         if all(part.kind != "upsert" for part in parts[1:]):
             return rows
         written = F.regexp_extract("_metadata.file_path", r"/(\d+)-[^/]*/[^/]*$", 1).cast("int")
@@ -97,11 +98,25 @@ class PartTable:
         return self._scan([part.path for part in self._live_parts()])
 
     def compact(self, beyond_parts: int = 64) -> None:
-        """Fold the table into one write once reading it takes more than that many."""
-        if len(self._live_parts()) > beyond_parts:
+        """Fold the table into one write whenever the number of its writes, beyond that many, has doubled.
+
+        Over a table's life, this rewrites about twice as many rows as it ends up with.
+        """
+        writes = self.newest().number
+        if writes > beyond_parts and writes.bit_count() == 1:
             self.replace(self.read())
 
+    def _noted(self, note: str) -> Part | None:
+        path = f"{self.path}/{note}"
+        return Part.at(f"{self.path}/{files.read_text(self.spark, path)}") if files.exists(self.spark, path) else None
+
+    def _finished(self, note: str) -> Part | None:
+        part = self._noted(note)
+        return part if part and files.exists(self.spark, f"{part.path}/_SUCCESS") else None
+
     def _live_parts(self) -> list[Part]:
+        if (last := self._finished("_last")) and last.kind == "replace":
+            return [last]
         parts = self.parts()
         return parts[max((at for at, part in enumerate(parts) if part.kind == "replace"), default=0) :]
 
@@ -117,11 +132,12 @@ class PartTable:
     def _write(self, rows: DataFrame, kind: str, name: str) -> DataFrame:
         if not re.fullmatch(r"[\w.-]*", name):
             raise ValueError(f"a write is named with letters, digits, dots and dashes, not {name!r}")
-        parts = self.parts()
-        path = next((part.path for part in parts if name and part.name == name), None)
-        if path is None:
-            number = parts[-1].number + 1 if parts else 1
-            path = f"{self.path}/{number:09d}-{kind}-{name}-{uuid.uuid4().hex[:8]}"
-            writer = rows.write.options(**MARK_SUCCESS)
-            writer.save(path, self.format, compression="snappy" if self.format == "parquet" else "none", **self.options)
-        return self._scan([path], rows.schema)
+        if part := name and self._finished(f"_names/_{name}"):
+            return self._scan([part.path], rows.schema)
+        last = self._noted("_last") or self.newest()
+        folder = f"{last.number + 1 if last else 1:09d}-{kind}-{name}-{uuid.uuid4().hex[:8]}"
+        for note in ["_last", f"_names/_{name}"] if name else ["_last"]:
+            files.write_text(self.spark, f"{self.path}/{note}", folder)
+        writer = rows.write.options(**MARK_SUCCESS, compression="snappy" if self.format == "parquet" else "none")
+        writer.save(f"{self.path}/{folder}", self.format, **self.options)
+        return self._scan([f"{self.path}/{folder}"], rows.schema)

@@ -69,6 +69,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
+def fingerprint(spark: SparkSession, path: str) -> str:
+    """A token that changes whenever a data file at or below ``path`` is added, removed or rewritten."""
+    listing = spark.read.load(files.literal_path(path), "binaryFile", recursiveFileLookup=True)
+    return listing.selectExpr("hex(zeroifnull(bit_xor(xxhash64(path, length, modificationTime))))").first()[0]
+
+
 def literal_table(spark: SparkSession, rows: Iterable[Mapping], schema: str | StructType) -> DataFrame:
     """A few rows as a local relation, whose size the optimiser knows and which needs no Python worker."""
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema

@@ -8,7 +8,7 @@ import pytest
 from flowwarden import cli
 from flowwarden.operators.validation import ValidationError
 from flowwarden.plans import ingestion, ingestion_sql
-from flowwarden.sources import archive, captures, datasets
+from flowwarden.sources import archive, captures, datasets, listing
 from flowwarden.sources.parts import PartTable
 from tests.support import assert_matches_sql, records, table, write_tables
 
@@ -72,6 +72,28 @@ def test_bad_lines_and_values_become_nulls(spark, tmp_path):
     ]
 
 
+@pytest.mark.parametrize("split_bytes", [1, 7, 1 << 20])
+def test_only_the_header_and_empty_lines_give_no_row(spark, tmp_path, monkeypatch, split_bytes):
+    monkeypatch.setattr(listing, "SPLIT_BYTES", split_bytes)
+    (tmp_path / "a.csv").write_bytes(b"Label,n\n   \n\n\t\r\n\r\nLabel,n\n#x,1\nlast,2")
+    assert sorted(captures.read_captures(spark, str(tmp_path)).collect()) == [
+        ("\t", None), ("   ", None), ("#x", 1), ("Label", None), ("last", 2),
+    ]
+
+
+def test_names_that_look_hidden_are_read_too(spark, tmp_path):
+    for number, name in enumerate(["a.csv", "_b.csv", ".c.csv"]):
+        write(tmp_path, name, b"n", b"%d" % number)
+    assert sorted(captures.read_captures(spark, str(tmp_path)).collect()) == [(0,), (1,), (2,)]
+
+
+def test_all_unknown_labels_are_reported(spark, tmp_path, out):
+    path = write(tmp_path, "a.csv", *LINES, *[b"z,1,1,1,1,1,1,1,0,1,Worm-%d" % number for number in range(70)])
+    with pytest.raises(ValidationError, match="70 unknown labels") as raised:
+        datasets.prepare(spark, path, out)
+    assert raised.value.offenders.count() == 70
+
+
 def test_files_are_united_by_name(spark, tmp_path):
     paths = [write(tmp_path, "a.csv", b"x,y", b"1,2"), write(tmp_path, "b.txt", b"z,x", b"3,4")]
     united = sorted(records(captures.read_captures(spark, paths)), key=lambda row: row["x"])
@@ -87,7 +109,7 @@ def test_prepare_cleans_caches_and_can_be_forced(spark, tmp_path, out):
     write(raw, "tuesday.pcap_ISCX.csv", HEADER, LINES[1], b"g,70,7,7,7,7,7,7,0,7,Bot")
     assert datasets.prepare(spark, raw, out) == datasets.Prepared("cached", 3, 9, 2, 1)
     assert datasets.prepare(spark, raw, out, force=True) == datasets.Prepared("success", 4, 9, 3, 1)
-    bot = datasets.prepared_flows(spark, out).where("label = 'Bot'").first()
+    bot = datasets.read_clean(spark, out).where("label = 'Bot'").first()
     assert (len(bot["features"]), bot["features"][:4], bot["is_attack"]) == (64, [0, 6, 70, 7], 1)
 
 
@@ -122,8 +144,23 @@ def archived(folder, file_name, lines):
 
 def test_restored_files_have_the_archived_bytes(spark, out):
     lines = [b"\xef\xbb\xbfa,b\r", b"", b"\x96\xff"]
-    archive.restore_files(table(spark, "capture_lines", archived("site", "a.csv", lines)), out)
-    assert Path(out, "site", "a.csv").read_bytes() == b"\n".join(lines) + b"\n"
+    (restored,) = archive.restore_files(table(spark, "capture_lines", archived("site", "a.csv", lines)), out).collect()
+    assert (restored["folder"], restored["file_name"]) == ("site", "a.csv")
+    assert Path(restored["path"].removeprefix("file:")).read_bytes() == b"\n".join(lines) + b"\n"
+
+
+def test_headers_are_checked_without_restoring_a_file(spark, tmp_path, monkeypatch):
+    monkeypatch.delattr(archive, "restore_files")
+    headers = {"a.csv": HEADER, "b.csv": b"Label,Flow Duration,Flow Bytes/s", "c.csv": HEADER[:-7], "d.txt": b""}
+    lines = [row for name, header in headers.items() for row in archived("site", name, [header, HEADER])]
+    checked = ingestion.check_required_columns(spark, write_tables(tmp_path, capture_lines=lines)).drop("folder")
+    absent = (
+        "Total_Fwd_Packets,Total_Backward_Packets,Total_Length_of_Fwd_Packets,Total_Length_of_Bwd_Packets,"
+        "Flow_Packets_s"
+    )
+    assert sorted(checked.collect()) == [
+        ("a.csv", 11, "", "ok"), ("b.csv", 3, absent, "missing_columns"), ("c.csv", 10, "Label", "missing_label"),
+    ]
 
 
 def test_awkward_archived_names_survive(spark, tmp_path):
