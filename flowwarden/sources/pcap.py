@@ -1,24 +1,26 @@
 """Classic pcap files of Ethernet frames, decoded to one row per packet.
 
-A record's length tells where the next one starts, so a small Python helper walks each file and hands over
-every frame's protocol headers. Decoding those is plain Spark SQL. Damage never raises: a cut-off record is
-dropped and a file that is no pcap gives no packets.
+A record's length tells where the next one starts, so only that walk is serial. The protocol headers are then
+decoded for many frames at once with NumPy. Damage never raises: a cut-off record is dropped and a file that is
+no pcap gives no packets.
 """
 
+import math
 import struct
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from itertools import islice
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from flowwarden.functions.clock import from_micros
+from flowwarden.functions.numeric import constant_array
 from flowwarden.operators import packets
 from flowwarden.schema import TCP, UDP
-from flowwarden.sources import files
-from flowwarden.sources.tables import literal_table
+from flowwarden.sources.listing import list_files, opened
 
 # The file's magic number tells its byte order.
 _BYTE_ORDERS = {b"\xa1\xb2\xc3\xd4": ">", b"\xd4\xc3\xb2\xa1": "<"}
@@ -35,86 +37,133 @@ _UDP = 8
 # TCP's flag bits from lowest to highest: FIN, SYN, RST, PSH, ACK, URG, ECE, CWR.
 _FLAG_LETTERS = "FSRPAUEC"
 
-_RECORDS_PER_BATCH = 20_000
-_FRAMES_PER_BLOCK = 1_000_000
-_RECORD = pa.schema([
-    ("file_id", pa.int64()),
-    ("status", pa.string()),
-    ("frame_no", pa.int64()),
-    ("ts_us", pa.int64()),
-    ("frame_bytes", pa.int32()),
-    ("head", pa.binary()),
-])
+_STATUSES = ["ok", "empty", "unreadable"]
+_RECORDS_PER_BATCH = 50_000
+_FRAMES_PER_BLOCK = 100_000
+_BYTES_PER_TASK = 128 << 20
+_FRAME = pa.schema({
+    "file_id": pa.int64(),
+    "status": pa.int8(),
+    "frame_no": pa.int64(),
+    "ts_us": pa.int64(),
+    "frame_bytes": pa.int32(),
+    "ip_protocol": pa.int32(),
+    "src_ip": pa.int64(),
+    "dst_ip": pa.int64(),
+    "src_port": pa.int32(),
+    "dst_port": pa.int32(),
+    "tcp_flags": pa.int32(),
+})
+
+
+def _contents(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for path in (path for batch in batches for path in batch["path"].to_pylist()):
+        with opened(path) as stream:
+            yield pa.record_batch({"file_name": [path], "content": [stream.read()]})
 
 
 def read_folder(spark: SparkSession, folder: str) -> DataFrame:
     """All files below a folder in the shape of the ``pcap_files`` table; the id is a hash of the path."""
-    found = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(files.literal_path(folder))
-    # Spark lists files of no bytes but gives them no row, and they too must be reported.
-    listed = literal_table(spark, [{"uri": uri} for uri in found.inputFiles()], "uri string")
-    paths = listed.selectExpr("regexp_replace(url_decode(replace(uri, '+', '%2B')), ':///', ':/') AS path")
-    hollow = paths.join(found.select("path"), "path", "left_anti").withColumn("content", F.lit(b""))
-    everything = found.select("path", "content").union(hollow)
-    return everything.select(F.xxhash64("path").alias("file_id"), F.col("path").alias("file_name"), "content")
-
-
-def _walk(file_id: int, content: bytes) -> Iterator[tuple]:
-    """The file's complete records or, if there is none, one row that only carries its status."""
-    byte_order = _BYTE_ORDERS.get(content[:4]) if len(content) >= _FILE_HEADER else None
-    frame_no, start = 0, _FILE_HEADER + _RECORD_HEADER
-    while byte_order and start <= len(content):
-        seconds, micros, length = struct.unpack_from(f"{byte_order}III", content, start - _RECORD_HEADER)
-        if start + length > len(content):
-            break
-        frame_no += 1
-        head = content[start : start + min(length, _ETHERNET + _MAX_IP + _TCP)]
-        yield file_id, "ok", frame_no, seconds * 1_000_000 + micros, length, head
-        start += length + _RECORD_HEADER
-    if not frame_no:
-        yield file_id, "empty" if byte_order else "unreadable", None, None, None, None
-
-
-def _records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    captures = (capture for batch in batches for capture in zip(*batch.columns))
-    records = (record for file_id, content in captures for record in _walk(file_id.as_py(), content.as_py()))
-    while chunk := list(islice(records, _RECORDS_PER_BATCH)):
-        yield pa.record_batch(list(zip(*chunk)), schema=_RECORD)
-
-
-def _unsigned(offset: int | str, size: int = 1) -> str:
-    return f"int(conv(hex(substring(head, {offset} + 1, {size})), 16, 10))"
-
-
-def _address(offset: int) -> str:
-    octets = ", ".join(f"string({_unsigned(offset + at)})" for at in range(4))
-    return f"concat_ws('.', {octets})"
+    listing = list_files(spark, [folder], recursive=True)
+    total_bytes = listing.agg(F.sum("file_bytes")).first()[0] or 0
+    dealt = listing.repartition(max(math.ceil(total_bytes / _BYTES_PER_TASK), spark.sparkContext.defaultParallelism))
+    found = dealt.mapInArrow(_contents, "file_name string, content binary")
+    return found.select(F.xxhash64("file_name").alias("file_id"), "*")
+
+
+def _walk(content: memoryview, start: int, end: int, byte_order: str) -> Iterator[int]:
+    """Where the frames of a file's complete records start."""
+    length_before = struct.Struct(f"{byte_order}8xI").unpack_from
+    start += _FILE_HEADER + _RECORD_HEADER
+    while start <= end and (stop := start + length_before(content, start - _RECORD_HEADER)[0]) <= end:
+        yield start
+        start = stop + _RECORD_HEADER
+
+
+def _runs(content: memoryview, file_ids: list[int], bounds: list[int]) -> Iterator[tuple]:
+    """Runs of frames: file, status, first frame number, whether it is little-endian, and the frames' starts.
+
+    A file without a frame gives a run of one row that only carries its status.
+    """
+    for file_id, start, end in zip(file_ids, bounds, bounds[1:]):
+        byte_order = _BYTE_ORDERS.get(bytes(content[start : start + 4])) if end - start >= _FILE_HEADER else None
+        frames, frame_no = _walk(content, start, end, byte_order) if byte_order else iter(()), 1
+        while starts := list(islice(frames, _RECORDS_PER_BATCH)):
+            yield file_id, _STATUSES.index("ok"), frame_no, byte_order == "<", starts
+            frame_no += len(starts)
+        if frame_no == 1:
+            yield file_id, _STATUSES.index("empty" if byte_order else "unreadable"), 1, False, [0]
+
+
+def _decoded(content: memoryview, runs: list[tuple]) -> pa.RecordBatch:
+    *per_run, starts = zip(*runs)
+    sizes = np.array([len(run) for run in starts])
+    file_id, status, first_no, little_endian = (np.repeat(values, sizes) for values in per_run)
+    frame, octets = np.concatenate(starts), np.frombuffer(content or b"\0", np.uint8)
+
+    def unsigned(at: np.ndarray, size: int = 1) -> np.ndarray:
+        value = np.zeros(len(at), np.int64)
+        for step in range(size):
+            value = value << 8 | octets.take(at + step, mode="clip")
+        return value
+
+    def record_field(number: int) -> np.ndarray:
+        value = unsigned(frame - _RECORD_HEADER + 4 * number, 4)
+        return np.where(little_endian, value.astype(np.uint32).byteswap(), value)
+
+    is_frame, length, ip = status == _STATUSES.index("ok"), record_field(2), frame + _ETHERNET
+    # The first IP byte holds the version, 4, and the header's length in words of four bytes.
+    ip_bytes = 4 * (unsigned(ip) - (4 << 4))
+    room, protocol, transport = length - _ETHERNET - ip_bytes, unsigned(ip + 9), ip + ip_bytes
+    has_ip = is_frame & (unsigned(ip - 2, 2) == 0x0800) & (ip_bytes >= _MIN_IP) & (ip_bytes <= _MAX_IP) & (room >= 0)
+    is_first_fragment = has_ip & (unsigned(ip + 6, 2) & 0x1FFF == 0)
+    has_tcp = is_first_fragment & (protocol == TCP) & (room >= _TCP)
+    has_ports = has_tcp | is_first_fragment & (protocol == UDP) & (room >= _UDP)
+    fields = [
+        (first_no + np.arange(len(frame)) - np.repeat(np.cumsum(sizes) - sizes, sizes), is_frame),
+        (record_field(0) * 1_000_000 + record_field(1), is_frame),
+        (length, is_frame),
+        (protocol, has_ip),
+        (unsigned(ip + 12, 4), has_ip),
+        (unsigned(ip + 16, 4), has_ip),
+        (unsigned(transport, 2), has_ports),
+        (unsigned(transport + 2, 2), has_ports),
+        (unsigned(transport + 13), has_tcp),
+    ]
+    columns = [file_id, status, *[pa.array(values, mask=~known) for values, known in fields]]
+    return pa.record_batch(columns, _FRAME.names).cast(_FRAME)
+
+
+def _records(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in filter(len, batches):
+        captures = batch["content"].cast(pa.large_binary())
+        _, offsets, data = captures.buffers()
+        bounds = np.frombuffer(offsets, np.int64)[captures.offset :][: len(batch) + 1].tolist()
+        content, pending, frames = memoryview(data or b""), [], 0
+        for run in _runs(content, batch["file_id"].to_pylist(), bounds):
+            pending.append(run)
+            frames += len(run[-1])
+            if frames >= _RECORDS_PER_BATCH:
+                yield _decoded(content, pending)
+                pending, frames = [], 0
+        if pending:
+            yield _decoded(content, pending)
+
+
+def _dotted(address: str) -> Column:
+    digits = constant_array(map(str, range(256)), "string")
+    octets = [F.get(digits, F.expr(f"int(shiftright({address}, {shift}) & 255)")) for shift in (24, 16, 8, 0)]
+    return F.when(F.col(address).isNotNull(), F.concat_ws(".", *octets))
 
 
 def _frames(captures: DataFrame) -> DataFrame:
-    records = captures.select("file_id", "content").mapInArrow(_records, from_arrow_schema(_RECORD))
-    # The first IP byte holds the version, 4, and the header's length in words of four bytes.
-    sized = records.withColumn("ip_bytes", F.expr(f"4 * ({_unsigned(_ETHERNET)} - {4 << 4})"))
-    has_ip = (
-        f"substring(head, {_ETHERNET - 1}, 2) = X'0800' AND ip_bytes BETWEEN {_MIN_IP} AND {_MAX_IP} "
-        f"AND frame_bytes >= {_ETHERNET} + ip_bytes"
-    )
-    network = sized.selectExpr(
-        "*",
-        f"IF({has_ip}, {_unsigned(_ETHERNET + 9)}, NULL) AS ip_protocol",
-        f"IF({has_ip}, {_address(_ETHERNET + 12)}, NULL) AS src_ip",
-        f"IF({has_ip}, {_address(_ETHERNET + 16)}, NULL) AS dst_ip",
-        f"IF({_unsigned(_ETHERNET + 6, 2)} & {0x1FFF} = 0, {_ETHERNET} + ip_bytes, NULL) AS transport",
-    )
-    has_tcp = f"ip_protocol = {TCP} AND frame_bytes >= transport + {_TCP}"
-    has_ports = f"{has_tcp} OR ip_protocol = {UDP} AND frame_bytes >= transport + {_UDP}"
-    transport = network.selectExpr(
-        "*",
-        f"IF({has_ports}, {_unsigned('transport', 2)}, NULL) AS src_port",
-        f"IF({has_ports}, {_unsigned('transport + 2', 2)}, NULL) AS dst_port",
-        f"IF({has_tcp}, {_unsigned('transport + 13')}, NULL) AS flag_bits",
-    )
-    letters = [f"repeat('{letter}', getbit(flag_bits, {bit}))" for bit, letter in enumerate(_FLAG_LETTERS)]
-    return transport.withColumn("tcp_flags", F.expr(" || ".join(letters)))
+    spelled = ["".join(letter for bit, letter in enumerate(_FLAG_LETTERS) if bits >> bit & 1) for bits in range(256)]
+    return captures.select("file_id", "content").mapInArrow(_records, from_arrow_schema(_FRAME)).withColumns({
+        "status": F.get(constant_array(_STATUSES, "string"), F.col("status").cast("int")),
+        "src_ip": _dotted("src_ip"),
+        "dst_ip": _dotted("dst_ip"),
+        "tcp_flags": F.get(constant_array(spelled, "string"), "tcp_flags"),
+    })
 
 
 def decode(captures: DataFrame) -> DataFrame:
