@@ -66,12 +66,12 @@ def type_breakdown(events: DataFrame, count: int = CARD_EVENTS) -> DataFrame:
     return counts.withColumn("place", F.row_number().over(Window.orderBy(F.desc("event_count"), "event_type")))
 
 
-def request_log(events: DataFrame, event_types: Sequence[str], count: int = FEED_EVENTS) -> DataFrame:
-    """Those of the latest events that have one of the types, without their bulky details."""
+def request_log(events: DataFrame, event_types: Sequence[str] | None = None, count: int = FEED_EVENTS) -> DataFrame:
+    """Those of the latest events that have one of the types, by default all, without their bulky details."""
     shown = events.select(
         "event_id", "event_ts", "client_ip", "event_type", "status_code", "threat_probability", "is_attack", "synced"
     )
-    return latest(shown, count).where(F.col("event_type").isin(*event_types))
+    return latest(shown, count).where(F.lit(True) if event_types is None else F.col("event_type").isin(*event_types))
 
 
 def details(events: DataFrame, event_id: int | None) -> DataFrame:

@@ -24,6 +24,7 @@ FORCED_PROBABILITY = 0.999
 UNKNOWN_CLIENT = "127.0.0.1"
 UNKNOWN_AGENT = "unknown"
 
+GATEWAY_INPUTS = ["request_id", "received_at", "client_ip", "headers", "capture_id"]
 REQUEST_KEY = ["producer", "request_id"]
 VERDICT_COLUMNS = ["event_type", "status_code", "threat_probability", "is_attack"]
 
@@ -68,7 +69,7 @@ def _apply_header_rules(scored: DataFrame) -> DataFrame:
 
 
 def gateway_events(gateway_requests: DataFrame, flows: DataFrame, model: ServedModel | None) -> DataFrame:
-    """Pass or block each distinct request whose capture is among ``flows``; no rows without a model.
+    """Pass or block each of these distinct requests whose capture is among ``flows``; none without a model.
 
     A flow is scored once, before the join, however many requests share its capture.
     """
@@ -81,8 +82,8 @@ def gateway_events(gateway_requests: DataFrame, flows: DataFrame, model: ServedM
     scored = scoring.score(flows.where(F.lit(model is not None)), model).select(
         "capture_id", "threshold", "probability", "prediction", flow_metrics.alias("flow_metrics")
     )
-    asked = gateway_requests.select("request_id", "received_at", "client_ip", "headers", "capture_id")
-    matched = salted_lookup(requests.once(asked), scored, ["capture_id"], spread_by=["request_id"])
+    asked = gateway_requests.select(GATEWAY_INPUTS)
+    matched = salted_lookup(asked, scored, ["capture_id"], spread_by=["request_id"])
     return _as_events(_apply_header_rules(matched), "gateway")
 
 

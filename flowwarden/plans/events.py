@@ -1,6 +1,11 @@
-"""Jobs on the security event log: the dashboard's views and the CSV exports."""
+"""Jobs on the security event log: the dashboard's views and the CSV exports.
+
+The views read the ``security_events`` table or, if ``event_log`` names one, a log that the serving jobs write and
+the exports mark.
+"""
 
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,42 +21,56 @@ from flowwarden.sources.workspace import output_folder
 log = logging.getLogger(__name__)
 
 
-def _events(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "security_events")
+def _events(spark: SparkSession, data_dir: str, event_log: str | None = None, latest: int | None = None) -> DataFrame:
+    if event_log is None:
+        return read_table(spark, data_dir, "security_events")
+    return EventLog(spark, event_log).read() if latest is None else EventLog(spark, event_log).latest(latest)
 
 
-def soc_summary(spark: SparkSession, data_dir: str, events: int = dashboard.CARD_EVENTS) -> DataFrame:
+def soc_summary(
+    spark: SparkSession, data_dir: str, events: int = dashboard.CARD_EVENTS, event_log: str | None = None
+) -> DataFrame:
     """The dashboard's summary card over the latest events."""
-    return dashboard.latest_card(_events(spark, data_dir), events)
+    return dashboard.latest_card(_events(spark, data_dir, event_log, events), events)
 
 
-def soc_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def soc_daily_summary(spark: SparkSession, data_dir: str, event_log: str | None = None) -> DataFrame:
     """The summary card for every day of the log, with the attacks that still wait for export."""
-    dated = _events(spark, data_dir).withColumn("event_date", F.col("event_ts").cast("date"))
+    dated = _events(spark, data_dir, event_log).withColumn("event_date", F.col("event_ts").cast("date"))
     return dashboard.summary_cards(dated, "event_date")
 
 
-def soc_type_breakdown(spark: SparkSession, data_dir: str, events: int = dashboard.CARD_EVENTS) -> DataFrame:
+def soc_type_breakdown(
+    spark: SparkSession, data_dir: str, events: int = dashboard.CARD_EVENTS, event_log: str | None = None
+) -> DataFrame:
     """The latest events counted by type, most frequent first."""
-    return dashboard.type_breakdown(_events(spark, data_dir), events)
+    return dashboard.type_breakdown(_events(spark, data_dir, event_log, events), events)
 
 
-def soc_threat_feed(spark: SparkSession, data_dir: str, events: int = dashboard.FEED_EVENTS) -> DataFrame:
-    """The gateway's attack verdicts among the latest events."""
-    return dashboard.request_log(_events(spark, data_dir), GATEWAY_ATTACKS, events)
+def soc_threat_feed(
+    spark: SparkSession,
+    data_dir: str,
+    events: int = dashboard.FEED_EVENTS,
+    event_types: Sequence[str] = GATEWAY_ATTACKS,
+    event_log: str | None = None,
+) -> DataFrame:
+    """Those of the latest events that have one of the types, by default the gateway's attack verdicts."""
+    return dashboard.request_log(_events(spark, data_dir, event_log, events), event_types, events)
 
 
-def inspect_event(spark: SparkSession, data_dir: str, event_id: int | None = None) -> DataFrame:
+def inspect_event(
+    spark: SparkSession, data_dir: str, event_id: int | None = None, event_log: str | None = None
+) -> DataFrame:
     """The headers and flow metrics of one event, by default the latest attack."""
-    events = _events(spark, data_dir)
+    events = _events(spark, data_dir, event_log)
     if event_id is None:
         event_id = events.where("is_attack = 1").agg(F.max("event_id")).first()[0]
     return dashboard.details(events, event_id)
 
 
-def flatten_flow_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+def flatten_flow_metrics(spark: SparkSession, data_dir: str, event_log: str | None = None) -> DataFrame:
     """Open every event's flow metrics into one named number per row."""
-    return dashboard.flow_metric_rows(_events(spark, data_dir))
+    return dashboard.flow_metric_rows(_events(spark, data_dir, event_log))
 
 
 def export_attack_events(
@@ -61,7 +80,10 @@ def export_attack_events(
     include_synced: bool = False,
     include_benign: bool = False,
 ) -> DataFrame:
-    """Export the attacks not yet synced to dated CSV, mark them in a copy of the log, and read them back."""
+    """Export the attacks not yet synced to dated CSV, mark them in a copy of the log, and read them back.
+
+    Run again with the same ``out_dir``, it exports exactly the attacks that the table has gained since.
+    """
     out_dir = output_folder(spark, "export", out_dir)
     event_log = EventLog(spark, f"{out_dir}/event_log").adopt(_events(spark, data_dir))
     export = exports.export_due(event_log, f"{out_dir}/exports", include_synced, include_benign)
@@ -84,7 +106,7 @@ def mark_events_synced(
     out_dir = output_folder(spark, "export", out_dir)
     events, early = _events(spark, data_dir), before("event_ts", boundary)
     event_log, export_dir = EventLog(spark, f"{out_dir}/event_log"), f"{out_dir}/exports"
-    exports.export_due(event_log.adopt(events.where(early), "early"), export_dir)
-    exports.export_due(event_log.adopt(events.where(~early), "late"), export_dir, first_run=2)
+    exports.export_due(event_log.adopt(events.where(early)), export_dir)
+    exports.export_due(event_log.adopt(events.where(~early)), export_dir, first_run=2)
     log.info("%d events were left to export", exports.export_due(event_log, export_dir).event_count)
     return event_log.read().select("event_id", "synced", "export_run")

@@ -5,20 +5,23 @@ project, so a detector is served as soon as retraining has promoted it.
 """
 
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowwarden.functions.features import element, from_base_columns
-from flowwarden.operators import requests, scoring, verdicts
+from flowwarden.operators import dashboard, requests, scoring, verdicts
 from flowwarden.operators.aliases import CHALLENGER
+from flowwarden.operators.scoring import ServedModel
+from flowwarden.plans.periods import NEW_TRAFFIC_FROM, before
 from flowwarden.plans.traffic import capture_flow_features
 from flowwarden.session import side_by_side
-from flowwarden.sources import pcap
+from flowwarden.sources import exports, pcap
 from flowwarden.sources.event_log import EventLog
 from flowwarden.sources.models import SERVED_MODEL
 from flowwarden.sources.parts import PartTable
-from flowwarden.sources.tables import has_table, read_table
+from flowwarden.sources.tables import has_table, literal_table, read_table
 from flowwarden.sources.workspace import output_folder, stage
 from flowwarden.training.serving import open_models
 
@@ -33,6 +36,24 @@ def _requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return requests.once(read_table(spark, data_dir, "predict_requests"))
 
 
+def _gateway_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The distinct requests, staged because deciding and accounting for them takes several passes."""
+    return stage(requests.once(read_table(spark, data_dir, "gateway_requests").select(verdicts.GATEWAY_INPUTS)))
+
+
+def _event_log(spark: SparkSession, data_dir: str, out_dir: str) -> EventLog:
+    """The working copy of the event table, brought up to date with it."""
+    event_log = EventLog(spark, f"{out_dir}/event_log")
+    if has_table(spark, data_dir, "security_events"):
+        event_log.adopt(read_table(spark, data_dir, "security_events"))
+    return event_log
+
+
+def _all_verdicts(spark: SparkSession, data_dir: str, model: ServedModel | None) -> DataFrame:
+    decided = verdicts.gateway_events(_gateway_requests(spark, data_dir), capture_flow_features(spark, data_dir), model)
+    return decided.union(verdicts.service_events(verdicts.score_requests(_requests(spark, data_dir), model)))
+
+
 def align_request_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bring each valid scoring request, whichever features it names, to the 71 in canonical order."""
     return requests.parse(_requests(spark, data_dir)).where("valid").select("request_id", "features")
@@ -104,16 +125,16 @@ def gateway_verdicts(
     """
     out_dir = output_folder(spark, "gateway", out_dir)
     event_log = EventLog(spark, f"{out_dir}/event_log")
-    champion, flows = side_by_side(
+    champion, asked, flows = side_by_side(
         spark,
         lambda: open_models(spark, data_dir, project_dir).served(model_name),
+        lambda: _gateway_requests(spark, data_dir),
         lambda: capture_flow_features(spark, data_dir),
     )
-    event_log.append(verdicts.gateway_events(read_table(spark, data_dir, "gateway_requests"), flows, champion))
+    event_log.append(verdicts.gateway_events(asked, flows, champion))
     logged = event_log.read().where("producer = 'gateway'")
 
-    asked = requests.once(read_table(spark, data_dir, "gateway_requests").select("request_id", "capture_id"))
-    unmatched = asked.join(logged, "request_id", "left_anti")
+    unmatched = asked.select("request_id", "capture_id").join(logged, "request_id", "left_anti")
     if missed := PartTable(spark, f"{out_dir}/unmatched_requests").replace(unmatched).count():
         log.warning("%d requests got no verdict; see %s/unmatched_requests", missed, out_dir)
     return logged.select(GATEWAY_COLUMNS)
@@ -143,12 +164,8 @@ def log_security_events(
 ) -> DataFrame:
     """Append both producers' verdicts to a copy of the event table, and return them as stored."""
     champion = open_models(spark, data_dir, project_dir).served(model_name)
-    scored = verdicts.score_requests(_requests(spark, data_dir), champion)
-    event_log = EventLog(spark, f"{output_folder(spark, 'events', out_dir)}/event_log")
-    if has_table(spark, data_dir, "security_events"):
-        event_log.adopt(read_table(spark, data_dir, "security_events"))
-    asked, flows = read_table(spark, data_dir, "gateway_requests"), capture_flow_features(spark, data_dir)
-    event_log.append(verdicts.gateway_events(asked, flows, champion).union(verdicts.service_events(scored)))
+    event_log = _event_log(spark, data_dir, output_folder(spark, "events", out_dir))
+    event_log.append(_all_verdicts(spark, data_dir, champion))
     return event_log.read().where("producer IS NOT NULL").select(
         *verdicts.REQUEST_KEY,
         "event_id",
@@ -159,3 +176,49 @@ def log_security_events(
         "flow_metrics",
         "synced",
     )
+
+
+def serve_export_dashboard(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    model_name: str = SERVED_MODEL,
+    project_dir: str | None = None,
+    boundary: str = NEW_TRAFFIC_FROM,
+    events: int = dashboard.CARD_EVENTS,
+    event_types: Sequence[str] = (verdicts.MALICIOUS, verdicts.REST_ATTACK),
+) -> DataFrame:
+    """The serving loop on one event log: log both producers' verdicts, export the attacks, read the dashboard.
+
+    The loop runs for the requests before ``boundary`` and then for the others, and one row describes the stored
+    log after each logging and each export. A later run with the same ``out_dir`` handles only what is new.
+    """
+    out_dir = output_folder(spark, "serving", out_dir)
+    event_log, export_dir = _event_log(spark, data_dir, out_dir), f"{out_dir}/exports"
+    decided = stage(_all_verdicts(spark, data_dir, open_models(spark, data_dir, project_dir).served(model_name)))
+
+    def figures() -> dict:
+        latest = event_log.latest(events)
+        whole, card, feed_events, exported_events = side_by_side(
+            spark,
+            dashboard.summary_cards(event_log.read()).first,
+            dashboard.latest_card(latest, events).first,
+            dashboard.request_log(latest, event_types, events).count,
+            exports.read_exports(spark, exports.finished_exports(spark, export_dir)).count,
+        )
+        totals = {"log_events": whole["total_requests"], "pending_attacks": whole["pending_attacks"]}
+        return {**totals, **card.asDict(), "feed_events": feed_events, "exported_events": exported_events}
+
+    states = []
+    for round_no, period in enumerate([before("event_ts", boundary), ~before("event_ts", boundary)], 1):
+        event_log.append(decided.where(period))
+        states.append({"round_no": round_no, "stage": "logged", **figures()})
+        exports.export_due(event_log, export_dir)
+        states.append({"round_no": round_no, "stage": "exported", **figures()})
+    return literal_table(
+        spark,
+        states,
+        "round_no int, stage string, log_events bigint, pending_attacks bigint, exported_events bigint, "
+        "total_requests bigint, attacks bigint, benign bigint, attack_rate_pct double, "
+        "mean_threat_probability double, synced_count bigint, feed_events bigint",
+    )

@@ -1,21 +1,24 @@
 """The stored log of security events, and the record of which of them have been exported.
 
 Marking events as synced never rewrites the log. Each export appends the ids it wrote to a ledger, and reading
-the log applies that ledger.
+the log applies that ledger. Ids are reserved in a small record before they are written, so issuing them takes
+no scan; a write that stops leaves a gap.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowwarden.functions.clock import to_micros
-from flowwarden.operators.joins import lookup
+from flowwarden.operators import dashboard
 from flowwarden.operators.ordering import row_numbers
 from flowwarden.operators.verdicts import REQUEST_KEY
+from flowwarden.sources import files
 from flowwarden.sources.parts import PartTable
 from flowwarden.sources.tables import SCHEMAS
 from flowwarden.sources.workspace import pin, staged
 
-_STORED = f"{SCHEMAS['security_events']}, producer string, request_id bigint"
+# An event either answers a producer's request, or was adopted from another table, where it has ``source_id``.
+_STORED = f"{SCHEMAS['security_events']}, producer string, request_id bigint, source_id bigint"
 _COLUMNS = [field.split()[0] for field in _STORED.split(", ")]
 
 
@@ -27,64 +30,96 @@ class EventLog:
         self.path = path
         self._events = PartTable(spark, f"{path}/events", _STORED, key=["event_id"])
         self._exported = PartTable(spark, f"{path}/exported", "event_id bigint, export_run int")
+        self._last_id_record = f"{path}/_last_id.json"
 
     def read(self) -> DataFrame:
         """All events; those exported from this log have ``synced`` set and their first ``export_run``."""
-        events = self._events.read()
-        if not self._exported.exists():
-            return events.withColumn("export_run", F.lit(None).cast("int"))
-        ledger = self._exported.read().groupBy("event_id").agg(F.min("export_run").alias("export_run"))
-        marked = events.join(ledger, "event_id", "left")
-        return marked.withColumn("synced", F.col("synced") | F.col("export_run").isNotNull())
+        return self._marked(self._events.read())
+
+    def latest(self, count: int) -> DataFrame:
+        """Like ``read``, for the events with the highest ids; only their part of the ledger is joined."""
+        events = pin(dashboard.latest(self._events.read(), count))
+        return self._marked(events, events.agg(F.min("event_id")).first()[0])
 
-    def adopt(self, events: DataFrame, name: str = "adopted") -> "EventLog":
-        """Copy in events that already have their ids. A repeat under the same name changes nothing."""
-        self._events.append(events, name)
+    def adopt(self, events: DataFrame) -> "EventLog":
+        """Copy in those events of another table that the log does not hold yet.
+
+        They keep their ids, unless this log has meanwhile given an id to a verdict; such an event gets a new one.
+        """
+        offered = events.selectExpr(
+            "*", "string(NULL) AS producer", "bigint(NULL) AS request_id", "event_id AS source_id"
+        )
+        if not self._events.exists():
+            self._reserve_up_to(events.agg(F.max("event_id")).first()[0] or 0)
+            self._events.append(offered.select(_COLUMNS))
+            return self
+
+        stored = self._events.revisions()
+        taken = stored.selectExpr("event_id", "true AS taken").distinct()
+        missing = offered.join(stored.select("source_id").dropna(), "source_id", "left_anti")
+        with staged(missing.join(taken, "event_id", "left")) as new:
+            if (highest := new.agg(F.max("event_id")).first()[0]) is not None:
+                self._reserve_up_to(highest)
+                renumbered = self._with_fresh_ids(new.where("taken"), "source_id").select(_COLUMNS)
+                self._events.append(new.where("taken IS NULL").select(_COLUMNS).union(renumbered))
         return self
 
     def append(self, verdicts: DataFrame, name: str = "", known_new: bool = False) -> None:
-        """Log the verdicts on those requests that have no event yet, with serial ids in time order.
+        """Log the verdicts on those requests that have no event yet, with ids by time, producer and request.
 
         ``known_new`` skips that look-up, for a stream that recognises repeated requests itself.
         """
-        if name and self._events.holds(name):
+        if self._events.holds(name):
             return
         if not known_new:
-            verdicts = verdicts.join(self._ids(), REQUEST_KEY, "left_anti")
+            verdicts = verdicts.join(self._events.revisions().select(REQUEST_KEY).dropna(), REQUEST_KEY, "left_anti")
         with staged(verdicts) as fresh:
-            self._events.append(self._unsynced(self._with_fresh_ids(fresh)), name)
+            self._events.append(self._unsynced(self._numbered(fresh)), name)
 
-    def upsert(self, verdicts: DataFrame, name: str = "") -> None:
-        """Log verdicts; one on a request that has an event already replaces that event and keeps its id."""
-        if name and self._events.holds(name):
-            return
+    def upsert(self, verdicts: DataFrame, name: str) -> DataFrame:
+        """Log verdicts and return them as stored. One with an ``event_id`` replaces that event; the others get one."""
+        if self._events.holds(name):
+            return self._events.written_as(name)
         with staged(verdicts) as given:
-            known = lookup(self._ids(), given.select(REQUEST_KEY), REQUEST_KEY, "left_semi")
-            matched = given.join(pin(known.distinct()), REQUEST_KEY, "left")
-            fresh = self._with_fresh_ids(matched.where("event_id IS NULL").drop("event_id"))
-            revised = matched.where("event_id IS NOT NULL")
-            self._events.upsert(self._unsynced(fresh).union(self._unsynced(revised)), name)
+            fresh, revised = self._numbered(given.where("event_id IS NULL")), given.where("event_id IS NOT NULL")
+            stored = self._events.upsert(self._unsynced(fresh).union(self._unsynced(revised)), name)
         self._events.compact()
+        return stored
 
     def identity(self) -> str:
         """A token that tells this log from any other, even from an earlier one at the same path."""
         return next((part.token for part in self._events.parts()), "")
 
     def last_export_run(self) -> int:
-        return max((int(part.name) for part in self._exported.parts() if part.name), default=0)
+        return int(last.name) if (last := self._exported.newest()) else 0
 
     def mark_synced(self, events: DataFrame, export_run: int) -> None:
         self._exported.append(events.select("event_id", F.lit(export_run).alias("export_run")), str(export_run))
 
-    def _ids(self) -> DataFrame:
-        return self._events.revisions().where("request_id IS NOT NULL").select(*REQUEST_KEY, "event_id")
+    def _marked(self, events: DataFrame, lowest_id: int | None = None) -> DataFrame:
+        if not self._exported.exists():
+            return events.withColumn("export_run", F.lit(None).cast("int"))
+        ledger = self._exported.read().where(F.lit(True) if lowest_id is None else F.col("event_id") >= lowest_id)
+        first_runs = ledger.groupBy("event_id").agg(F.min("export_run").alias("export_run"))
+        marked = events.join(first_runs, "event_id", "left")
+        return marked.withColumn("synced", F.col("synced") | F.col("export_run").isNotNull())
+
+    def _last_id(self) -> int:
+        if files.exists(self.spark, self._last_id_record):
+            return files.read_json(self.spark, self._last_id_record)
+        return self._events.revisions().agg(F.max("event_id")).first()[0] or 0 if self._events.exists() else 0
+
+    def _reserve_up_to(self, event_id: int) -> None:
+        files.write_json(self.spark, self._last_id_record, max(event_id, self._last_id()))
+
+    def _with_fresh_ids(self, events: DataFrame, *order: str) -> DataFrame:
+        last_id = self._last_id()
+        self._reserve_up_to(last_id + events.count())
+        return row_numbers(events, [], order, "serial").withColumn("event_id", F.col("serial") + last_id)
 
-    def _with_fresh_ids(self, verdicts: DataFrame) -> DataFrame:
-        last_id = self._events.revisions().agg(F.max("event_id")).first()[0] or 0
-        timed = verdicts.withColumn("event_us", to_micros("event_ts"))
-        numbered = row_numbers(timed, [], ["event_us", "request_id"], "serial", tie_breakers=["producer"])
-        return numbered.withColumn("event_id", F.col("serial") + last_id)
+    def _numbered(self, verdicts: DataFrame) -> DataFrame:
+        return self._with_fresh_ids(verdicts.withColumn("event_us", to_micros("event_ts")), "event_us", *REQUEST_KEY)
 
     @staticmethod
     def _unsynced(events: DataFrame) -> DataFrame:
-        return events.withColumn("synced", F.lit(False)).select(_COLUMNS)
+        return events.withColumns({"synced": F.lit(False), "source_id": F.lit(None).cast("bigint")}).select(_COLUMNS)

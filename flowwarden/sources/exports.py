@@ -14,25 +14,23 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flowwarden.functions import jsontext
 from flowwarden.functions.clock import utc_now
-from flowwarden.functions.jsontext import members
 from flowwarden.functions.names import distinct_ignoring_case, quoted
+from flowwarden.functions.numeric import computed_once, constant_array, parse_number
 from flowwarden.operators.dashboard import METRIC_PREFIX
 from flowwarden.session import side_by_side
 from flowwarden.sources import files
 from flowwarden.sources.event_log import EventLog
 from flowwarden.sources.parts import MARK_SUCCESS, PartTable
 from flowwarden.sources.tables import literal_table
-from flowwarden.sources.workspace import staged
+from flowwarden.sources.workspace import pin
 
 # The flow metrics that the gateway and the scoring service write.
 KNOWN_METRICS = (
     "Destination_Port", "Flow_Duration_us", "Total_Packets", "Flow_Bytes_s", "Flow_Duration", "Total_Fwd_Packets",
 )
 
-# With more keys than this, the rarer ones get no column and the whole JSON is exported beside the columns.
-MAX_METRIC_COLUMNS = 2000
-
 _EVENT_SCHEMA = (
     "event_id bigint, event_ts timestamp_ntz, client_ip string, event_type string, status_code int, "
     "threat_probability double, is_attack int, user_agent string, headers string"
@@ -67,11 +65,22 @@ def due(events: DataFrame, include_synced: bool = False, include_benign: bool =
     return events if include_benign else events.where("is_attack = 1")
 
 
-def _metric_keys(parsed: DataFrame) -> list[str]:
-    """The keys met, known and frequent ones first, up to one more than get a column."""
-    usage = parsed.select(F.explode(F.map_keys("metrics")).alias("key")).groupBy("key").count()
-    by_importance = usage.orderBy(F.col("key").isin(*KNOWN_METRICS).desc(), F.desc("count"), "key")
-    return [row["key"] for row in by_importance.take(MAX_METRIC_COLUMNS + 1)]
+def _dialect(metric_keys: Sequence[str]) -> dict:
+    """The parser must be told beforehand how many columns a line may have."""
+    return {**_DIALECT, "maxColumns": len(_EVENT_COLUMNS) + len(metric_keys) + 1}
+
+
+def _in_order(events: DataFrame) -> tuple[DataFrame, int, list[str]]:
+    """The events, sorted once and with their flat ``metrics``; their number; and all metric keys met."""
+    ordered = events.select(*_EVENT_COLUMNS, "flow_metrics").orderBy("event_id")
+    parsed = pin(ordered.select(*_EVENT_COLUMNS, jsontext.raw_members(F.col("flow_metrics")).alias("metrics")))
+    while True:
+        entries = parsed.select(F.explode("metrics").alias("entry"))
+        keys = entries.groupBy("entry.key").agg(F.bool_or(jsontext.is_nested(F.col("entry"))))
+        count, met = side_by_side(events.sparkSession, parsed.count, keys.collect)
+        if not any(nested for _, nested in met):
+            return parsed, count, sorted(key for key, _ in met)
+        parsed = pin(parsed.withColumn("metrics", jsontext.opened(F.col("metrics"))))
 
 
 def _metric_columns(keys: Sequence[str]) -> dict[str, str]:
@@ -79,10 +88,12 @@ def _metric_columns(keys: Sequence[str]) -> dict[str, str]:
     return {key: METRIC_PREFIX + name for key, name in zip(keys, distinct_ignoring_case(keys, KNOWN_METRICS))}
 
 
-def _flattened(parsed: DataFrame, keys: Sequence[str], keep_json: bool) -> DataFrame:
-    metrics = [F.col("metrics")[key].alias(name) for key, name in _metric_columns(keys).items()]
-    whole = [F.col("flow_metrics").alias("all_flow_metrics")] if keep_json else []
-    return parsed.select(*_EVENT_COLUMNS, *metrics, *whole).orderBy("event_id")
+def _flattened(parsed: DataFrame, keys: Sequence[str]) -> DataFrame:
+    values = F.transform(constant_array(keys, "string"), lambda key: F.col("cells")[key])
+    cells = F.transform_values(F.map_from_entries("metrics"), lambda _, value: jsontext.as_cell(value))
+    lined_up = parsed.withColumn("cells", computed_once(cells)).withColumn("cells", computed_once(values))
+    columns = [f"get(cells, {at}) AS {quoted(name)}" for at, name in enumerate(_metric_columns(keys).values())]
+    return lined_up.selectExpr(*_EVENT_COLUMNS, *columns)
 
 
 def _finished(spark: SparkSession, record: str) -> Export | None:
@@ -105,25 +116,23 @@ def write_events(
 ) -> Export:
     """Export events with a column per flow metric, then pass exactly those events to ``afterwards``.
 
-    Repeating a run with the same events writes only what its first attempt did not finish.
+    Every key gets a column, the keys of nested objects joined by dots. Text, booleans and lists are kept beside
+    numbers. Repeating a run with the same events writes only what its first attempt did not finish.
     """
     spark, record = events.sparkSession, f"{root}/_runs/{run}.json"
-    numbers = F.transform(members(F.col("flow_metrics")), lambda entry: entry.dropFields("text", "filled"))
-    with staged(events.select(*_EVENT_COLUMNS, "flow_metrics", F.map_from_entries(numbers).alias("metrics"))) as parsed:
-        count, met = side_by_side(spark, parsed.count, lambda: _metric_keys(parsed))
-        if not count:
-            return Export()
-        keys = sorted(met[:MAX_METRIC_COLUMNS])
-        table = _flattened(parsed, keys, keep_json=len(met) > len(keys))
-
-        export = _finished(spark, record)
-        if export is None:
-            export = Export(count, f"{root}/{utc_now():%Y/%m/%d}/{run}-{uuid.uuid4().hex[:8]}", keys)
-            files.write_json(spark, record, asdict(export))
-            table.write.options(**_DIALECT, **MARK_SUCCESS).csv(export.folder)
-        latest_copy(spark, root).replace(table, run)
-        if afterwards:
-            afterwards(parsed)
+    parsed, count, keys = _in_order(events)
+    if not count:
+        return Export()
+    table = _flattened(parsed, keys)
+
+    export = _finished(spark, record)
+    if export is None:
+        export = Export(count, f"{root}/{utc_now():%Y/%m/%d}/{run}-{uuid.uuid4().hex[:8]}", keys)
+        files.write_json(spark, record, asdict(export))
+        table.write.options(**_dialect(keys), **MARK_SUCCESS).csv(export.folder)
+    latest_copy(spark, root).replace(table, run)
+    if afterwards:
+        afterwards(parsed)
     return export
 
 
@@ -160,7 +169,8 @@ def read_exports(spark: SparkSession, exports: Sequence[Export], keys: Sequence[
     tables = [literal_table(spark, [], ", ".join([_EVENT_SCHEMA, *wanted]))]
     for written, folders in layouts.items():
         columns = {key: quoted(name) for key, name in _metric_columns(written).items()}
-        schema = ", ".join([_EVENT_SCHEMA, *[f"{name} double" for name in columns.values()]])
-        rows = spark.read.schema(schema).options(**_DIALECT).csv(folders)
-        tables.append(rows.selectExpr(*_EVENT_COLUMNS, *[columns.get(key, "double(NULL)") for key in keys]))
+        schema = ", ".join([_EVENT_SCHEMA, *[f"{name} string" for name in columns.values()]])
+        rows = spark.read.schema(schema).options(**_dialect(written)).csv(folders)
+        numbers = [parse_number(F.expr(columns.get(key, "string(NULL)"))) for key in keys]
+        tables.append(rows.select(*_EVENT_COLUMNS, *numbers))
     return reduce(DataFrame.union, tables)

@@ -12,13 +12,14 @@ from pyspark.sql import functions as F
 
 from flowwarden.functions.numeric import is_finite
 from flowwarden.operators import aliases
-from flowwarden.operators.scoring import ServedModel
+from flowwarden.operators.scoring import Leaf, ServedModel
+from flowwarden.session import concurrently
 from flowwarden.sources.registry import MAX_ALIAS_CHANGES
 from flowwarden.sources.tables import fetch, read_table
 
 SERVED_MODEL = "edge"
 
-# The bound on what is broadcast for scoring: about two thousand full trees of depth 8.
+# The bound on what is broadcast per version: about two thousand full trees of depth 8.
 MAX_LEAVES = 500_000
 
 log = logging.getLogger(__name__)
@@ -63,10 +64,13 @@ class LeafStore(ModelStore):
     def open(cls, spark: SparkSession, data_dir: str) -> "LeafStore":
         return cls(*[read_table(spark, data_dir, name) for name in ("model_versions", "alias_log", "model_leaves")])
 
+    def _leaves_of(self, version_id: int) -> list[Leaf]:
+        wanted = self.leaves.where((F.col("version_id") == version_id) & is_finite(F.col("leaf_value")))
+        return [
+            (tuple(tuple(condition) for condition in leaf["conditions"] if condition is not None), leaf["leaf_value"])
+            for leaf in sorted(fetch(wanted, MAX_LEAVES, "leaves in a version"), key=itemgetter("tree_no", "leaf_no"))
+        ]
+
     def load(self, thresholds: Mapping[int, float]) -> dict[int, ServedModel]:
-        wanted = self.leaves.where(F.col("version_id").isin(*thresholds) & is_finite(F.col("leaf_value")))
-        leaves = {version_id: [] for version_id in thresholds}
-        for leaf in sorted(fetch(wanted, MAX_LEAVES, "leaves"), key=itemgetter("tree_no", "leaf_no")):
-            conditions = tuple(tuple(condition) for condition in leaf["conditions"] if condition is not None)
-            leaves[leaf["version_id"]].append((conditions, leaf["leaf_value"]))
-        return {version: ServedModel(version, thresholds[version], leaves[version]) for version in thresholds}
+        leaves = concurrently(self.leaves.sparkSession, self._leaves_of, thresholds)
+        return {version: ServedModel(version, thresholds[version], own) for version, own in zip(thresholds, leaves)}

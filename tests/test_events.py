@@ -1,6 +1,7 @@
 """JSON details, the dashboard and the CSV export. The hostile-looking text is made up."""
 
 import csv
+import json
 from pathlib import Path
 
 import pytest
@@ -36,6 +37,7 @@ def log_of(spark, tmp_path):
 
 def test_only_json_objects_are_flattened(spark):
     documents = [None, "", "null", "[]", '"x"', '[{"a": 1}]', '{"a": 1} x', '{"a": NaN}', "{}"]
+    documents += ['{"a":1}]} junk }', '{"a":1}]}} junk }', '{"a":1}],"x":[{}', '{}]},"wrapper":{"x":[{"a":1}']
     documents.append('{"a": 1, "a": 2e0, "A": "3", "b": null, "c": {"x": 1, "x": 2}, "d": true, "q\\"\\u00e9": -4}')
     rows = table(spark, "security_events", [event(at, flow_metrics=text) for at, text in enumerate(documents)])
     assert sorted(dashboard.flow_metric_rows(rows).drop("event_id").collect()) == [
@@ -87,11 +89,29 @@ def test_export_is_dated_ordered_and_has_a_column_per_key(spark, log_of, out):
     assert dict(log.read().select("event_id", "synced").collect()) == {3: True, 5: None, 6: False, 7: True}
 
 
-def test_keys_beyond_the_column_limit_are_kept_as_json(log_of, out, monkeypatch):
-    monkeypatch.setattr(exports, "MAX_METRIC_COLUMNS", 1)
-    metrics = '{"rare": 1, "Total_Packets": 2}'
+def test_every_key_gets_a_column_however_many_there_are(spark, log_of, out):
+    metrics = json.dumps({"Total_Packets": 7, **{f"key{number}": number for number in range(2099)}})
     export = exports.export_due(log_of(event(1, flow_metrics=metrics)), out)
-    assert list(csv_rows(export.folder)[0].values())[-2:] == ["2.0", metrics]
+    (row,) = csv_rows(export.folder)
+    assert (sum(name.startswith("flow_") for name in row), row["flow_key2098"]) == (2100, "2098.0")
+    assert exports.read_exports(spark, [export]).first()["flow_total_packets"] == 7
+
+
+def test_text_booleans_lists_and_nested_values_survive(spark, log_of, out):
+    nested = {"tls": {"cipher": {"name": "s", "bits": 128}, "seen": True}, "none": {}, "gap": None}
+    metrics = json.dumps({"note": "abc", "hops": ["s", 1, {"k": 'a"'}], "Total_Packets": "3", **nested})
+    export = exports.export_due(log_of(event(1, flow_metrics=metrics)), out)
+    assert {name[5:]: cell for name, cell in csv_rows(export.folder)[0].items() if name.startswith("flow_")} == {
+        "note": "abc", "hops": '["s",1,{"k":"a\\""}]', "Total_Packets": '"3"', "tls.cipher.name": "s",
+        "tls.cipher.bits": "128.0", "tls.seen": "true", "none": "{}", "gap": "",
+    }
+    assert exports.read_exports(spark, [export]).first()["flow_total_packets"] is None
+
+
+def test_a_repeated_export_takes_exactly_what_the_table_gained(spark, tmp_path, out):
+    for logged, expected in [([5], [5]), ([5], []), ([2, 5, 9], [2, 9])]:
+        data_dir = write_tables(tmp_path, security_events=list(map(event, logged)))
+        assert sorted(row["event_id"] for row in records(events.export_attack_events(spark, data_dir, out))) == expected
 
 
 def test_nothing_pending_writes_nothing_and_keeps_the_latest_copy(log_of, out):
@@ -107,7 +127,7 @@ def test_a_stop_before_marking_loses_and_repeats_nothing(spark, log_of, out, mon
     with monkeypatch.context() as stopping, pytest.raises(ZeroDivisionError):
         stopping.setattr(log, "mark_synced", lambda *_: 1 / 0)
         exports.export_due(log, out)
-    exports.export_due(log.adopt(table(spark, "security_events", [event(2)]), "later"), out)
+    exports.export_due(log.adopt(table(spark, "security_events", [event(2)])), out)
     everything = exports.read_exports(spark, exports.finished_exports(spark, out))
     assert sorted(row["event_id"] for row in records(everything)) == [1, 2]
 
