@@ -21,8 +21,8 @@ def _feed(spark: SparkSession, data_dir: str, table: str, out_dir: str) -> DataF
     return feeds.table_stream(spark, data_dir, table, f"{out_dir}/feeds")
 
 
-def _run(writer: DataStreamWriter, out_dir: str, every: str | None) -> None:
-    feeds.start(writer, out_dir, every).awaitTermination()
+def _run(spark: SparkSession, writer: DataStreamWriter, out_dir: str, every: str | None) -> None:
+    feeds.start(spark, writer, out_dir, every).awaitTermination()
 
 
 def stream_clean_flows(
@@ -30,7 +30,7 @@ def stream_clean_flows(
 ) -> DataFrame:
     """Clean flow records as they arrive into a training table that never holds a duplicate."""
     out_dir = output_folder(spark, "clean-stream", out_dir)
-    _run(flows.clean_into(_feed(spark, data_dir, "flows", out_dir), f"{out_dir}/clean"), out_dir, every)
+    _run(spark, flows.clean_into(_feed(spark, data_dir, "flows", out_dir), f"{out_dir}/clean"), out_dir, every)
     return spark.read.schema(flows.CLEAN_SCHEMA).parquet(f"{out_dir}/clean")
 
 
@@ -40,7 +40,7 @@ def stream_session_flows(
     """Keep a table with the 64 base features of every session in the packet stream."""
     out_dir = output_folder(spark, "session-stream", out_dir)
     table = sessions.SessionTable(spark, out_dir)
-    _run(feeds.each_batch(_feed(spark, data_dir, "packets", out_dir), table.absorb), out_dir, every)
+    _run(spark, feeds.each_batch(_feed(spark, data_dir, "packets", out_dir), table.absorb), out_dir, every)
     return table.read()
 
 
@@ -59,7 +59,7 @@ def stream_session_verdicts(
     def detect(batch: DataFrame, name: str) -> None:
         alerts.absorb(batch, name, open_models(spark, data_dir, project_dir).served(model_name))
 
-    _run(feeds.each_batch(_feed(spark, data_dir, "packets", out_dir), detect), out_dir, every)
+    _run(spark, feeds.each_batch(_feed(spark, data_dir, "packets", out_dir), detect), out_dir, every)
     return alerts.read()
 
 
@@ -79,7 +79,7 @@ def stream_gateway_verdicts(
         keeper.absorb(batch, name, open_models(spark, data_dir, project_dir).served(model_name))
 
     arrivals = gateway.interleave(*[_feed(spark, data_dir, name, out_dir) for name in ("gateway_requests", "packets")])
-    _run(feeds.each_batch(arrivals, decide), out_dir, every)
+    _run(spark, feeds.each_batch(arrivals, decide), out_dir, every)
     return keeper.event_log.read().select(GATEWAY_COLUMNS)
 
 
@@ -100,7 +100,7 @@ def stream_predict_scoring(
         event_log.append(verdicts.service_events(scored), name, known_new=True)
 
     first_deliveries = requests.once(_feed(spark, data_dir, "predict_requests", out_dir))
-    _run(feeds.each_batch(first_deliveries, answer, stateful=True), out_dir, every)
+    _run(spark, feeds.each_batch(first_deliveries, answer, stateful=True), out_dir, every)
     return event_log.read().select("request_id", "event_ts", "client_ip", *verdicts.VERDICT_COLUMNS, "synced")
 
 
@@ -111,7 +111,8 @@ def stream_attack_export(
     out_dir = output_folder(spark, "export-stream", out_dir)
     root = f"{out_dir}/exports"
     attacks = exports.due(_feed(spark, data_dir, "security_events", out_dir))
-    _run(feeds.each_batch(attacks, lambda batch, name: exports.write_events(batch, root, name)), out_dir, every)
+    writer = feeds.each_batch(attacks, lambda batch, name: exports.write_events(batch, root, name))
+    _run(spark, writer, out_dir, every)
     return exports.read_exports(spark, exports.finished_exports(spark, root))
 
 
@@ -121,7 +122,7 @@ def stream_soc_counters(
     """Keep live counts of events and attacks per hour and event type."""
     out_dir = output_folder(spark, "counter-stream", out_dir)
     counters = dashboard.HourlyCounters(spark, out_dir)
-    _run(counters.follow(_feed(spark, data_dir, "security_events", out_dir)), out_dir, every)
+    _run(spark, counters.follow(_feed(spark, data_dir, "security_events", out_dir)), out_dir, every)
     return counters.read()
 
 
@@ -131,5 +132,5 @@ def stream_soc_summary(
     """Keep the summary card of the latest 200 events current as events arrive."""
     out_dir = output_folder(spark, "card-stream", out_dir)
     card = dashboard.LiveCard(spark, out_dir)
-    _run(feeds.each_batch(_feed(spark, data_dir, "security_events", out_dir), card.absorb), out_dir, every)
+    _run(spark, feeds.each_batch(_feed(spark, data_dir, "security_events", out_dir), card.absorb), out_dir, every)
     return card.read()

@@ -12,12 +12,15 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # Flow rows are wide, and the JVM never compiles a generated method of more than 8,000 bytes.
     "spark.sql.codegen.hugeMethodLimit": "8000",
-    # Stream deduplication remembers every key it has seen, which must not live on the heap.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+}
+
+# Stream deduplication remembers every key it has seen, which must not live on the heap.
+STATE_STORE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 

@@ -2,12 +2,14 @@
 
 import math
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from flowwarden.functions.clock import to_micros
+from flowwarden.session import STATE_STORE_SETTINGS
 from flowwarden.sources import files
 from flowwarden.sources.parts import PartTable
 from flowwarden.sources.tables import SCHEMAS, read_table, table_path
@@ -23,18 +25,32 @@ _ANY_AGE = "36500d"
 def table_stream(spark: SparkSession, data_dir: str, name: str, folder: str, batches: int = BATCHES) -> DataFrame:
     """Read a table as a stream with its declared schema, taking its present files in ``batches`` or more.
 
-    A table that is a folder is watched in place, so files added later are picked up. A table that is a single
-    file is first cut into waves, in order of arrival, below ``folder``.
+    A table that is a folder is watched in place, so files added later are picked up. If the table has too few
+    files when the stream first starts, those are cut into waves, in order of arrival, below ``folder``.
     """
     rows, path = read_table(spark, data_dir, name), table_path(data_dir, name)
-    if not files.is_folder(spark, path):
-        waves = PartTable(spark, f"{folder}/{name}", SCHEMAS[name])
-        _cut_into_waves(rows, waves, batches)
+    waves, record = PartTable(spark, f"{folder}/{name}", SCHEMAS[name]), f"{folder}/{name}/_files.json"
+    present = rows.inputFiles()
+    if not files.exists(spark, record):
+        too_few = present if len(present) < batches else []
+        files.write_json(spark, record, [uri.rpartition("/")[2] for uri in too_few])
+    cut_files = files.read_json(spark, record)
+    is_cut = F.col("_metadata.file_name").isin(cut_files)
+
+    def watch(location: str, per_batch: int) -> DataFrame:
+        limit = min(max(per_batch, 1), MAX_FILES_PER_BATCH)
+        reader = spark.readStream.schema(SCHEMAS[name]).options(maxFilesPerTrigger=limit, maxFileAge=_ANY_AGE)
+        return reader.parquet(location)
+
+    streams = []
+    if cut_files:
+        _cut_into_waves(rows.where(is_cut), waves, batches)
         finished = ",".join(part.path.rpartition("/")[2] for part in waves.parts())
-        rows, path = waves.read(), f"{files.literal_path(waves.path)}/{{{finished}}}"
-    per_batch = min(max(1, math.ceil(len(rows.inputFiles()) / batches)), MAX_FILES_PER_BATCH)
-    reader = spark.readStream.schema(SCHEMAS[name]).options(maxFilesPerTrigger=per_batch, maxFileAge=_ANY_AGE)
-    return reader.parquet(path)
+        per_wave = math.ceil(len(waves.read().inputFiles()) / batches)
+        streams.append(watch(f"{files.literal_path(waves.path)}/{{{finished}}}", per_wave))
+    if files.is_folder(spark, path):
+        streams.append(watch(path, math.ceil(len(present) / batches)).where(~is_cut).select(rows.columns))
+    return reduce(DataFrame.union, streams)
 
 
 def _cut_into_waves(rows: DataFrame, waves: PartTable, count: int) -> None:
@@ -44,17 +60,28 @@ def _cut_into_waves(rows: DataFrame, waves: PartTable, count: int) -> None:
     if not files.exists(spark, record):
         shares = [wave / count for wave in range(1, count + 1)]
         found = rows.agg(F.percentile_approx(arrival, shares, 100)).first()[0]
-        files.write_json(spark, record, (found or [])[:-1])
+        files.write_json(spark, record, sorted(set(found or []))[:-1])
     cuts = files.read_json(spark, record)
     wave_no = sum(((arrival > cut).cast("int") for cut in cuts), F.lit(0))
     for wave in range(len(cuts) + 1):
         waves.append(rows.where(wave_no == wave), f"wave{wave}")
 
 
-def start(writer: DataStreamWriter, folder: str, every: str | None = None) -> StreamingQuery:
-    """Start from the checkpoint in ``folder``; stop at the end of the input, or poll ``every`` so often."""
+def start(spark: SparkSession, writer: DataStreamWriter, folder: str, every: str | None = None) -> StreamingQuery:
+    """Start from the checkpoint in ``folder``; stop at the end of the input, or poll ``every`` so often.
+
+    Unless the session has chosen a state store, the stream keeps its state in RocksDB. A query copies the
+    session's settings as it starts, so the session itself is left as it was.
+    """
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    return writer.option("checkpointLocation", f"{folder}/checkpoint").trigger(**trigger).start()
+    unset = [key for key in STATE_STORE_SETTINGS if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, STATE_STORE_SETTINGS[key])
+    try:
+        return writer.option("checkpointLocation", f"{folder}/checkpoint").trigger(**trigger).start()
+    finally:
+        for key in unset:
+            spark.conf.unset(key)
 
 
 def each_batch(

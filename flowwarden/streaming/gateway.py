@@ -6,15 +6,20 @@ soon as its capture has a packet, and a new one, under the same event id, whenev
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from flowwarden.operators import packets, verdicts
-from flowwarden.operators.joins import lookup
+from flowwarden.operators import packets, requests, verdicts
+from flowwarden.operators.joins import broadcast_if_small
 from flowwarden.operators.packets import CAPTURE
 from flowwarden.operators.scoring import ServedModel
 from flowwarden.sources.event_log import EventLog
-from flowwarden.sources.parts import PartTable
-from flowwarden.sources.tables import SCHEMAS
+from flowwarden.sources.workspace import pin
 from flowwarden.streaming.minutes import MinuteSummaries
+from flowwarden.streaming.slots import SlottedTable, slots_at
+
+CAPTURES_PER_SLOT = 1 << 16
+
+_ISSUED = "capture_id bigint, request_id bigint, event_id bigint"
 
 
 def interleave(gateway_requests: DataFrame, arriving_packets: DataFrame) -> DataFrame:
@@ -25,20 +30,36 @@ def interleave(gateway_requests: DataFrame, arriving_packets: DataFrame) -> Data
 
 
 class Gateway:
-    """Keeps one event per request in ``event_log``, under one folder with what it needs to revise them."""
+    """Keeps one event per request in ``event_log``, under one folder with what it needs to revise them.
+
+    That state is partitioned by ranges of capture ids. Sensors number captures as they begin, so a batch opens
+    the newest ranges and those of its stragglers, however long the history is.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
+        self._range = F.expr(f"capture_id DIV {CAPTURES_PER_SLOT}")
         self.event_log = EventLog(spark, f"{folder}/event_log")
-        self._requests = PartTable(spark, f"{folder}/requests", SCHEMAS["gateway_requests"])
-        self._minutes = MinuteSummaries(spark, folder, CAPTURE)
+        self._requests = SlottedTable(spark, f"{folder}/requests", ["request_id"], self._range)
+        self._issued = SlottedTable(spark, f"{folder}/event_ids", ["request_id"], self._range)
+        self._minutes = MinuteSummaries(spark, folder, CAPTURE, self._range)
 
     def absorb(self, batch: DataFrame, name: str, model: ServedModel | None) -> None:
         """Decide all requests on the captures that a batch of ``interleave`` brings a request or packet for."""
-        asking = self._requests.append(batch.where("request IS NOT NULL").select("request.*"), name)
+        asking = batch.where("request.capture_id IS NOT NULL").select("request.*").select(verdicts.GATEWAY_INPUTS)
         grown = self._minutes.absorb(batch.where("packet IS NOT NULL").select("packet.*"), name)
-        captures = asking.select(CAPTURE).union(grown.select(CAPTURE)).distinct()
+        captures = pin(asking.select(CAPTURE).union(grown.select(CAPTURE)).distinct())
+        ranges, small = slots_at(captures, self._range), broadcast_if_small(captures)
+        self._requests.upsert(asking, name, ranges)
 
-        minutes = lookup(self._minutes.summaries.read(), captures, CAPTURE, "left_semi")
+        def touched(table: SlottedTable, schema: StructType | str) -> DataFrame:
+            return table.revisions(schema, ranges).join(captures if small is None else small, CAPTURE, "left_semi")
+
+        minutes = self._minutes.summaries.current(touched(self._minutes.summaries, grown.schema))
         flows = packets.with_features(packets.merge_summaries(minutes, CAPTURE, ["minute_us"]))
-        affected = lookup(self._requests.read(), captures, CAPTURE, "left_semi")
-        self.event_log.upsert(verdicts.gateway_events(affected, flows, model), name)
+        affected = pin(requests.once(touched(self._requests, asking.schema)))
+        known = requests.once(touched(self._issued, _ISSUED).select("request_id", "event_id"))
+        decided = verdicts.gateway_events(affected, flows, model).join(known, "request_id", "left")
+
+        first_verdicts = self.event_log.upsert(decided, name).join(known, "request_id", "left_anti")
+        issued = affected.join(first_verdicts, "request_id").select("capture_id", "request_id", "event_id")
+        self._issued.upsert(issued, name, ranges)

@@ -7,35 +7,41 @@ are kept in a table, and a batch summarises again only those minutes of a flow t
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowwarden.operators import packets
 from flowwarden.operators.joins import lookup
-from flowwarden.sources.parts import PartTable
+from flowwarden.sources.workspace import pin
+from flowwarden.streaming.slots import SlottedTable, slots_at
 
 MINUTE_US = 60_000_000
 
 
+def hour_of(micros: str) -> Column:
+    return F.expr(f"({micros} - pmod({micros}, {60 * MINUTE_US})) DIV {60 * MINUTE_US}")
+
+
 class MinuteSummaries:
-    """The table ``summaries``, with one packet summary per ``keys`` and ``minute_us``, the minute's start."""
+    """The table ``summaries``, with one packet summary per ``keys`` and ``minute_us``, the minute's start.
+
+    It is partitioned by ``position``, which is whatever its reader looks summaries up by.
+    """
 
-    def __init__(self, spark: SparkSession, folder: str, keys: Sequence[str]):
+    def __init__(self, spark: SparkSession, folder: str, keys: Sequence[str], position: Column):
         self._slice = [*keys, "minute_us"]
-        self._packets = PartTable(spark, f"{folder}/packets")
-        self.summaries = PartTable(spark, f"{folder}/minutes", key=self._slice)
+        self._packets = SlottedTable(spark, f"{folder}/packets", ["capture_id", "frame_no"], hour_of("minute_us"))
+        self.summaries = SlottedTable(spark, f"{folder}/minutes", self._slice, position)
 
     def absorb(self, batch: DataFrame, name: str) -> DataFrame:
-        """Take in a batch of packets and return the summaries that it changed."""
+        """Take in a batch of packets and return the summaries that it changed. Only its own hours are read."""
         timed = packets.usable(batch).withColumn("minute_us", F.expr(f"ts_us - pmod(ts_us, {MINUTE_US})"))
         # Joining on a hash treats nulls as equal. A collision merely summarises one more minute again.
-        hashed = timed.withColumn("slice_hash", F.xxhash64(*self._slice)).drop("ts", "arrived_at", "protocol")
-        earliest, latest = (minute or 0 for minute in timed.agg(F.min("minute_us"), F.max("minute_us")).first())
-        # A write's name ends in its latest minute, so writes that are too old are not even opened.
-        arrived = self._packets.append(hashed, f"{name}.{latest}")
-        recent = self._packets.written_by(lambda earlier: int(earlier.rpartition(".")[2]) >= earliest)
-        in_reach = recent.where(F.col("minute_us").between(earliest, latest))
-        affected = lookup(in_reach, arrived.select("slice_hash").distinct(), ["slice_hash"], "left_semi")
-        changed = self.summaries.upsert(packets.summarize(affected, self._slice), name)
-        self.summaries.compact()
+        arrived = timed.withColumn("slice_hash", F.xxhash64(*self._slice)).drop("ts", "arrived_at", "protocol")
+        hours = slots_at(arrived, self._packets.position)
+        self._packets.upsert(arrived, name, hours)
+        stored = self._packets.revisions(arrived.schema, hours)
+        affected = lookup(stored, arrived.select("slice_hash").distinct(), ["slice_hash"], "left_semi")
+        changed = pin(packets.summarize(affected, self._slice))
+        self.summaries.upsert(changed, name)
         return changed

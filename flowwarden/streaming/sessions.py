@@ -15,7 +15,8 @@ from flowwarden.operators.packets import CONNECTION, SESSION_COLUMNS
 from flowwarden.operators.scoring import ServedModel
 from flowwarden.sources.parts import PartTable
 from flowwarden.sources.workspace import pin
-from flowwarden.streaming.minutes import MINUTE_US, MinuteSummaries
+from flowwarden.streaming.minutes import MinuteSummaries, hour_of
+from flowwarden.streaming.slots import SlottedTable, slots_at
 
 # No shorter than a minute, so that the packets of one minute's summary always belong to one session.
 _IDLE_US = packets.IDLE_SECONDS * 1_000_000
@@ -45,35 +46,36 @@ class SessionTable:
     """The sessions of a packet stream, stored under one folder."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self._minutes = MinuteSummaries(spark, folder, CONNECTION)
-        self._sessions = PartTable(spark, f"{folder}/sessions", _STORED_SESSION, _SESSION_KEY)
+        self._minutes = MinuteSummaries(spark, folder, CONNECTION, hour_of("minute_us"))
+        self._sessions = SlottedTable(spark, f"{folder}/sessions", _SESSION_KEY, hour_of("end_us"))
 
     def read(self) -> DataFrame:
         """The sessions as they stand, open ones included."""
-        return packets.with_session_times(self._sessions.read()).where("NOT withdrawn").select(
-            *SESSION_COLUMNS, "features"
-        )
+        sessions = self._sessions.current(self._sessions.revisions(_STORED_SESSION))
+        return packets.with_session_times(sessions).where("NOT withdrawn").select(*SESSION_COLUMNS, "features")
 
     def absorb(self, batch: DataFrame, name: str) -> DataFrame:
         """Take in a batch of packets and return the sessions that it added, revised or withdrew.
 
-        Only sessions within reach of the batch are rebuilt, from minute summaries, and both stored tables
-        are scanned from the earliest affected time on.
+        Only sessions within reach of the batch are rebuilt, from the minute summaries of the hours they cover.
+        A session is stored under the hour of its end, which no revision moves back, so sessions that ended
+        before the batch's first packet are never read.
         """
         extent = [*_SESSION_KEY, "end_us"]
-        touched = self._minutes.absorb(batch, name).select(extent)
-        if self._sessions.holds(name):
-            return self._sessions.written_as(name)
+        summaries = self._minutes.absorb(batch, name)
+        touched = summaries.select(extent)
 
-        earliest = F.lit(touched.agg(F.min("start_us") - _IDLE_US).first()[0])
-        standing = self._sessions.read(where=F.col("end_us") >= earliest).where("NOT withdrawn")
+        not_over = self._sessions.slots_from(slots_at(touched, hour_of(f"(start_us - {_IDLE_US})")))
+        earlier = self._sessions.revisions(_REVISION, not_over).where(F.col("batch") < name)
         within_reach = f"end_us >= from_us - {_IDLE_US} AND start_us <= to_us + {_IDLE_US}"
-        stale = pin(_matched(standing, _spans(touched), CONNECTION).where(within_reach).select(extent))
-
-        affected = touched.union(stale)
-        earliest = F.lit(affected.agg(F.min("start_us") - MINUTE_US).first()[0])
-        minutes = self._minutes.summaries.read(where=F.col("minute_us") > earliest)
-        minutes = _matched(minutes, _spans(affected), CONNECTION).where("start_us BETWEEN from_us AND to_us")
+        reached = _matched(earlier, _spans(touched), CONNECTION).where(within_reach)
+        stale = pin(self._sessions.current(reached).where("NOT withdrawn").select(extent))
+
+        affected, table = touched.union(stale), self._minutes.summaries
+        hours = affected.select(F.explode(F.sequence(hour_of("start_us"), hour_of("end_us"))).alias("hour"))
+        stored = table.revisions(summaries.schema, slots_at(hours, F.col("hour")))
+        spanned = _matched(stored, _spans(affected), CONNECTION).where("start_us BETWEEN from_us AND to_us")
+        minutes = table.current(spanned)
         rebuilt = packets.with_features(packets.merge_summaries(minutes, CONNECTION, ["minute_us"], _IDLE_US))
 
         both = rebuilt.select(*extent, "features").unionByName(stale, allowMissingColumns=True)
@@ -83,8 +85,8 @@ class SessionTable:
             F.expr("count(features) = 0 AS withdrawn"),
             F.expr("count(features) < count(*) AS published_before"),
         )
-        changed = self._sessions.upsert(changes, name)
-        self._sessions.compact()
+        changed = pin(changes)
+        self._sessions.upsert(changed, name)
         return changed
 
 

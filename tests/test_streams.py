@@ -2,20 +2,37 @@
 
 import itertools
 import os
+import shutil
 from datetime import timedelta
 from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from flowwarden.plans import events_sql, preparation_sql, serving_sql, streams, traffic_sql
 from flowwarden.sources import exports
 from flowwarden.sources.event_log import EventLog
+from flowwarden.sources.models import LeafStore
 from flowwarden.sources.parts import PartTable
 from flowwarden.sources.tables import read_table
 from flowwarden.streaming import feeds
 from flowwarden.streaming.dashboard import LiveCard
-from tests.support import NAN, START, assert_matches_sql, event, flow, packet, packet_count_model, request, write_rows
+from flowwarden.streaming.gateway import Gateway, interleave
+from flowwarden.streaming.sessions import SessionTable
+from flowwarden.streaming.slots import SlottedTable, slots_at
+from tests.support import (
+    NAN,
+    START,
+    assert_matches_sql,
+    event,
+    flow,
+    packet,
+    packet_count_model,
+    request,
+    table,
+    write_rows,
+)
 
 
 class Arrivals:
@@ -43,21 +60,25 @@ def resumed(spark, arrivals, out, monkeypatch):
     """Run a job to its end, after stopping it right behind each of its writes in turn."""
 
     def run(job):
-        finish_write, stopped_at = PartTable._write, set()
+        stopped_at = set()
+
+        def stopping_behind(finish_write, name_at):
+            def write_and_stop(table, *arguments):
+                stored = finish_write(table, *arguments)
+                if (table.path, arguments[name_at]) not in stopped_at:
+                    stopped_at.add((table.path, arguments[name_at]))
+                    raise InterruptedError("stopped by the test")
+                return stored
 
-        def write_and_stop(table, rows, kind, name):
-            stored = finish_write(table, rows, kind, name)
-            if (table.path, name) not in stopped_at:
-                stopped_at.add((table.path, name))
-                raise InterruptedError("stopped by the test")
-            return stored
+            return write_and_stop
 
         with monkeypatch.context() as stopping:
-            stopping.setattr(PartTable, "_write", write_and_stop)
+            stopping.setattr(PartTable, "_write", stopping_behind(PartTable._write, 2))
+            stopping.setattr(SlottedTable, "upsert", stopping_behind(SlottedTable.upsert, 1))
             while True:
                 try:
                     return job(spark, arrivals.data_dir, out)
-                except StreamingQueryException as problem:
+                except (InterruptedError, StreamingQueryException) as problem:
                     assert "stopped by the test" in str(problem)
 
     return run
@@ -157,7 +178,7 @@ def test_a_polling_stream_picks_up_new_files_while_it_runs(spark, arrivals, out)
     arrivals.deliver(security_events=[event(1)])
     card = LiveCard(spark, out)
     events = feeds.table_stream(spark, arrivals.data_dir, "security_events", out)
-    query = feeds.start(feeds.each_batch(events, card.absorb), out, every="100 milliseconds")
+    query = feeds.start(spark, feeds.each_batch(events, card.absorb), out, every="100 milliseconds")
     try:
         for expected in (1, 2):
             # The first call may be answered by a poll that began before the delivery.
@@ -169,10 +190,54 @@ def test_a_polling_stream_picks_up_new_files_while_it_runs(spark, arrivals, out)
         query.stop()
 
 
-def test_a_single_file_is_streamed_in_several_batches_and_only_once(spark, tiny_dir, out):
+@pytest.mark.parametrize("path", ["packets.parquet", "packets.parquet/only.parquet"])
+def test_a_single_file_is_streamed_in_several_batches_and_only_once(spark, tiny_dir, tmp_path, out, path):
+    (tmp_path / path).parent.mkdir(exist_ok=True)
+    shutil.copy(f"{tiny_dir}/packets.parquet", tmp_path / path)
     sizes = []
     for _ in range(2):
-        stream = feeds.table_stream(spark, tiny_dir, "packets", f"{out}/feeds")
-        feeds.start(feeds.each_batch(stream, lambda batch, _: sizes.append(batch.count())), out).awaitTermination()
+        stream = feeds.table_stream(spark, str(tmp_path), "packets", f"{out}/feeds")
+        writer = feeds.each_batch(stream, lambda batch, _: sizes.append(batch.count()))
+        feeds.start(spark, writer, out).awaitTermination()
     assert len(sizes) == feeds.BATCHES
     assert sum(sizes) == read_table(spark, tiny_dir, "packets").count()
+
+
+def test_deduplication_state_is_kept_in_rocksdb_without_changing_the_session(spark, arrivals, out):
+    arrivals.deliver(flows=[flow(1)])
+    streams.stream_clean_flows(spark, arrivals.data_dir, out)
+    assert "RocksDBStateStoreProvider" in Path(out, "checkpoint", "offsets", "0").read_text()
+    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
+
+
+def test_wide_and_narrow_slots_are_read_together(spark, out):
+    stored = SlottedTable(spark, out, ["id"], F.col("id"))
+    stored.upsert(spark.range(-2000, 2000).withColumn("state", F.lit("old")), "batch1")
+    probe = spark.range(-1, 2).withColumn("state", F.lit("new"))
+    stored.upsert(probe, "batch2")
+    near = stored.current(stored.revisions(probe.schema, slots_at(probe, F.col("id"))))
+    assert sorted(near.where("abs(id) < 3").collect()) == [(-2, "old"), (-1, "new"), (0, "new"), (1, "new"), (2, "old")]
+    assert near.count() == 512
+    onwards = stored.revisions(probe.schema, stored.slots_from(slots_at(probe, F.lit(300))))
+    assert onwards.selectExpr("min(id)", "max(id)").first() == (256, 1999)
+
+
+def test_a_small_batch_reads_no_unrelated_history(spark, arrivals, out, monkeypatch):
+    gateway, sessions = Gateway(spark, f"{out}/gateway"), SessionTable(spark, f"{out}/sessions")
+    model, read, opened = LeafStore.open(spark, arrivals.data_dir).served(), SlottedTable.revisions, []
+
+    def counting(*arguments):
+        rows = read(*arguments)
+        opened[-1] += len(rows.inputFiles())
+        return rows
+
+    for day in range(3):
+        if day == 1:
+            monkeypatch.setattr(SlottedTable, "revisions", counting)
+            monkeypatch.delattr(PartTable, "parts")
+        opened.append(0)
+        arriving = table(spark, "packets", [packet(day << 20, 1, day * 86_400)])
+        asking = table(spark, "gateway_requests", [request(day, capture_id=day << 20)])
+        gateway.absorb(interleave(asking, arriving), f"batch{day}", model)
+        sessions.absorb(arriving, f"batch{day}")
+    assert opened[1] == opened[2] == 5
