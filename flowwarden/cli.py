@@ -1,6 +1,6 @@
 """The command line: ``python -m flowwarden <job> [options]``.
 
-Every job in ``flowwarden.plans`` is a command, and its parameters are the options. Two more commands work on
+Every job in ``flowwarden.plans`` is a command, and its parameters are the options. A few more commands work on
 paths instead of a folder of tables.
 """
 
@@ -9,12 +9,15 @@ import inspect
 import json
 import logging
 import typing
-from collections.abc import Callable, Sequence
-from dataclasses import asdict
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from dataclasses import asdict, is_dataclass
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
-from flowwarden.config import ConfigError
+from flowwarden.config import BUNDLED_CONFIGS, ConfigError
+from flowwarden.operators import aliases
+from flowwarden.operators import dashboard as views
 from flowwarden.operators.validation import ValidationError
 from flowwarden.plans import (
     drift,
@@ -31,9 +34,15 @@ from flowwarden.plans import (
 from flowwarden.session import build_session
 from flowwarden.sources import datasets, exports
 from flowwarden.sources.event_log import EventLog
+from flowwarden.sources.models import SERVED_MODEL
+from flowwarden.sources.registry import RegistryError
+from flowwarden.training import bootstrap
+from flowwarden.training.project import Project
 
 _JOB_MODULES = (ingestion, preparation, traffic, serving, events, evaluation, registry, drift, streams, training)
 
+log = logging.getLogger(__name__)
+
 
 def prepare(spark: SparkSession, raw: str, output: str, force: bool = False) -> datasets.Prepared:
     """Validate and clean a folder of raw flow files, or one file, into a Parquet data set."""
@@ -47,10 +56,49 @@ def export(
     return exports.export_due(EventLog(spark, event_log), to, include_synced, include_benign)
 
 
-def jobs() -> dict[str, Callable]:
+def dashboard(
+    spark: SparkSession, event_log: str, events: int = views.CARD_EVENTS, event_types: Sequence[str] = ()
+) -> dict:
+    """Show the summary card, the type breakdown and the feed of a stored event log; by default all types."""
+    latest = EventLog(spark, event_log).latest(events)
+    panels = {
+        "card": views.latest_card(latest, events),
+        "types": views.type_breakdown(latest, events),
+        "feed": views.request_log(latest, event_types or None, events),
+    }
+    return {name: [row.asDict() for row in panel.collect()] for name, panel in panels.items()}
+
+
+def release(spark: SparkSession, raw: str, output: str, force: bool = False, config_dir: str = BUNDLED_CONFIGS) -> dict:
+    """Prepare a folder of raw flow files, train on the columns they have, and release the winner if it qualifies."""
+    project = Project(spark, output, config_dir)
+    datasets.prepare(spark, raw, project.prepared_dir, force)
+    return bootstrap.release_prepared(project)
+
+
+def rollback(spark: SparkSession, project_dir: str, model_name: str = SERVED_MODEL) -> DataFrame:
+    """Return the champion alias of a training project to the previous champion."""
+    return Project(spark, project_dir).registry.roll_back(model_name)
+
+
+def set_alias(
+    spark: SparkSession, project_dir: str, alias: str, version_id: int, model_name: str = SERVED_MODEL
+) -> DataFrame:
+    """Point an alias of a training project at one of its registered versions, and show all aliases."""
+    stored = Project(spark, project_dir).registry
+    stored.point(model_name, alias, version_id)
+    return aliases.current(stored.alias_log.read())
+
+
+def remove_alias(spark: SparkSession, project_dir: str, alias: str, model_name: str = SERVED_MODEL) -> DataFrame:
+    """Remove an alias of a training project, and show those that remain."""
+    return set_alias(spark, project_dir, alias, None, model_name)
+
+
+def jobs(modules: Iterable[ModuleType] = _JOB_MODULES) -> dict[str, Callable]:
     """The public functions of the job modules that need nothing but a session and a folder of tables."""
     found = {}
-    for module in _JOB_MODULES:
+    for module in modules:
         for name, function in vars(module).items():
             if inspect.isfunction(function) and function.__module__ == module.__name__ and name[0] != "_":
                 parameters = inspect.signature(function).parameters.values()
@@ -59,43 +107,56 @@ def jobs() -> dict[str, Callable]:
     return found
 
 
+def commands() -> dict[str, Callable]:
+    on_paths = (prepare, release, export, dashboard, rollback, set_alias, remove_alias)
+    return {**{command.__name__: command for command in on_paths}, **jobs()}
+
+
 def _add_option(parser: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
     flag = f"--{parameter.name.replace('_', '-')}"
     kind = (typing.get_args(parameter.annotation) or [parameter.annotation])[0]
     if kind is bool:
         parser.add_argument(flag, action="store_true")
+    elif typing.get_origin(parameter.annotation) is Sequence:
+        parser.add_argument(flag, type=kind, nargs="+", default=parameter.default, help="default: %(default)s")
     elif parameter.default is parameter.empty:
         parser.add_argument(flag, type=kind, required=True)
     else:
         parser.add_argument(flag, type=kind, default=parameter.default, help="default: %(default)s")
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(offered: Mapping[str, Callable] | None = None) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="flowwarden", description="Network intrusion detection on Spark.")
     parser.add_argument("--master", help="Spark master; by default the one that spark-submit was given")
     parser.add_argument("--save", metavar="PATH", help="write the job's result to this new Parquet folder")
     parser.add_argument("--show", metavar="N", type=int, default=20, help="rows to print if nothing is saved")
-    commands = parser.add_subparsers(required=True, metavar="job")
-    for name, function in {"prepare": prepare, "export": export, **jobs()}.items():
+    choices = parser.add_subparsers(required=True, metavar="job")
+    for name, function in (offered or commands()).items():
         text = inspect.getdoc(function)
-        command = commands.add_parser(name, help=text.splitlines()[0], description=text)
+        command = choices.add_parser(name, help=text.splitlines()[0], description=text)
         command.set_defaults(job=function)
         for parameter in list(inspect.signature(function).parameters.values())[1:]:
             _add_option(command, parameter)
     return parser
 
 
-def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
-    options = vars(build_parser().parse_args(arguments))
+def main(
+    arguments: Sequence[str] | None = None,
+    spark: SparkSession | None = None,
+    offered: Mapping[str, Callable] | None = None,
+) -> None:
+    options = vars(build_parser(offered).parse_args(arguments))
     job, master, save, show = (options.pop(name) for name in ("job", "master", "save", "show"))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("flowwarden").setLevel(logging.INFO)
+    if options.get("out_dir", "") is None:
+        log.warning("without --out-dir, stored results go to the shared folder, which on one machine is temporary")
     try:
         result = job(spark or build_session(master), **options)
-    except (ConfigError, FileNotFoundError, ValidationError) as problem:
+    except (ConfigError, FileNotFoundError, RegistryError, ValidationError) as problem:
         raise SystemExit(f"flowwarden: {problem}") from problem
     if not isinstance(result, DataFrame):
-        print(json.dumps(asdict(result)))
+        print(json.dumps(asdict(result) if is_dataclass(result) else result, default=str))
     elif save:
         result.write.parquet(save)
     else:

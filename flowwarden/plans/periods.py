@@ -8,6 +8,9 @@ from flowwarden.functions.clock import moment
 # Models are fitted on the fortnight before this day; what follows is new traffic.
 NEW_TRAFFIC_FROM = "2025-03-17"
 
+# When refreshes of the training data are replayed, the first one sees the flows before this day.
+FIRST_REFRESH_FROM = "2025-03-10"
+
 # When successive exports are replayed, events from this day on arrive after the first one.
 SECOND_EXPORT_FROM = "2025-03-26"
 

@@ -1,4 +1,8 @@
-"""Jobs on the model registry and the log of training runs. Those that change the registry work on a copy."""
+"""Jobs on the model registry and the log of training runs.
+
+Those that change the data folder's registry work on a copy of it in ``out_dir``. With ``project_dir``, a job acts
+on the registry of that training project instead.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,9 +12,13 @@ from flowwarden.operators import aliases, promotion, runs
 from flowwarden.sources.registry import Registry
 from flowwarden.sources.tables import read_table
 from flowwarden.sources.workspace import output_folder
+from flowwarden.training.project import Project
 
 
-def _logs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+def _logs(spark: SparkSession, data_dir: str, project_dir: str | None = None) -> tuple[DataFrame, DataFrame]:
+    if project_dir:
+        registry = Project(spark, project_dir).registry
+        return registry.versions.read(), registry.alias_log.read()
     return read_table(spark, data_dir, "model_versions"), read_table(spark, data_dir, "alias_log")
 
 
@@ -18,14 +26,14 @@ def _working_copy(spark: SparkSession, data_dir: str, out_dir: str | None) -> Re
     return Registry(spark, output_folder(spark, "registry", out_dir)).adopt(*_logs(spark, data_dir))
 
 
-def alias_state(spark: SparkSession, data_dir: str) -> DataFrame:
+def alias_state(spark: SparkSession, data_dir: str, project_dir: str | None = None) -> DataFrame:
     """The version that each alias points to now."""
-    return aliases.current(read_table(spark, data_dir, "alias_log"))
+    return aliases.current(_logs(spark, data_dir, project_dir)[1])
 
 
-def resolve_alias_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
+def resolve_alias_threshold(spark: SparkSession, data_dir: str, project_dir: str | None = None) -> DataFrame:
     """Each model's champion and challenger with its decision threshold, or why it cannot be served."""
-    return aliases.resolve(*_logs(spark, data_dir))
+    return aliases.resolve(*_logs(spark, data_dir, project_dir))
 
 
 def rank_tournament_runs(spark: SparkSession, data_dir: str, top: int = 3) -> DataFrame:
@@ -57,10 +65,18 @@ def register_tournament_winners(spark: SparkSession, data_dir: str, out_dir: str
 
 
 def rollback_champion(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, model_name: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    model_name: str | None = None,
+    project_dir: str | None = None,
 ) -> DataFrame:
-    """Move the champion alias of every model, or of one, back to the previous champion and its threshold."""
-    return _working_copy(spark, data_dir, out_dir).roll_back(model_name)
+    """Move the champion alias of every model, or of one, back to the previous champion and its threshold.
+
+    A second rollback undoes the first, since the rejected champion is then the previous one.
+    """
+    registry = Project(spark, project_dir).registry if project_dir else _working_copy(spark, data_dir, out_dir)
+    return registry.roll_back(model_name)
 
 
 def compare_champion_challenger(spark: SparkSession, data_dir: str, config_dir: str = BUNDLED_CONFIGS) -> DataFrame:

@@ -1,13 +1,16 @@
 """Jobs that train, tune and release detectors on the clean flows.
 
 ``out_dir`` is the training project's folder. Jobs that share one also share its clean data set, tournament
-report, tuned configurations and registry. If cleaning leaves no flow at all, a job logs that, fits and
-registers nothing, and returns its usual columns.
+report, tuned configurations and registry. The clean data set is rebuilt when the files it came from have changed,
+or with ``force``. ``clean_dir`` names another stored clean table to train on instead, such as one grown by
+``merge_new_flows`` or ``stream_clean_flows``.
+
+If cleaning leaves no flow at all, a job logs that, fits and registers nothing, and returns its usual columns.
 """
 
 from collections.abc import Callable, Sequence
 from dataclasses import replace
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,17 +18,22 @@ from pyspark.sql import functions as F
 from flowwarden.config import BUNDLED_CONFIGS, evaluation_policy
 from flowwarden.functions.metrics import COUNTS
 from flowwarden.operators import cleaning, drift, features, metrics, splitting, thresholds
+from flowwarden.operators.aliases import CHALLENGER, CHAMPION
 from flowwarden.plans.drift import assess_periods
-from flowwarden.plans.periods import NEW_TRAFFIC_FROM, before
+from flowwarden.plans.ingestion import DropFolders, folder_for
+from flowwarden.plans.periods import FIRST_REFRESH_FROM, NEW_TRAFFIC_FROM, before
 from flowwarden.schema import MODEL_COLUMNS
+from flowwarden.session import concurrently
 from flowwarden.sources import datasets, files
-from flowwarden.sources.tables import literal_table, read_table
+from flowwarden.sources.parts import PartTable
+from flowwarden.sources.tables import fingerprint, literal_table, read_table, table_path
 from flowwarden.sources.workspace import output_folder
-from flowwarden.training import retraining, search, tournament
+from flowwarden.training import bootstrap, retraining, search, tournament
 from flowwarden.training.configs import SearchConfig
 from flowwarden.training.dataset import TrainingSet
 from flowwarden.training.detector import Detector
 from flowwarden.training.project import Project, split_for_training
+from flowwarden.training.serving import detectors_of
 
 _FLOW = "record_id bigint, is_attack int, split_name string"
 _SCORE = "probability double, prediction int"
@@ -37,14 +45,20 @@ def _project(spark: SparkSession, out_dir: str | None, config_dir: str) -> Proje
     return Project(spark, output_folder(spark, "training", out_dir), config_dir)
 
 
-def _clean_flows(project: Project, data_dir: str, raw_dir: str | None = None) -> DataFrame:
+def _clean_flows(
+    project: Project, data_dir: str, clean_dir: str | None, force: bool, raw_dir: str | None = None
+) -> DataFrame:
+    spark, prepared = project.spark, project.prepared_dir
+
     def make() -> DataFrame:
         if raw_dir is None:
-            return cleaning.clean(read_table(project.spark, data_dir, "flows"))
-        datasets.prepare(project.spark, raw_dir, f"{project.home}/prepared")
-        return datasets.prepared_flows(project.spark, f"{project.home}/prepared")
+            return cleaning.clean(read_table(spark, data_dir, "flows"))
+        datasets.prepare(spark, raw_dir, prepared, force=True)
+        return datasets.read_clean(spark, prepared)
 
-    return project.clean_flows(make)
+    if clean_dir is not None:
+        return datasets.read_clean(spark, clean_dir)
+    return project.clean_flows(make, fingerprint(spark, raw_dir or table_path(data_dir, "flows")), force)
 
 
 def _train(project: Project, name: str, data: TrainingSet) -> Detector:
@@ -60,37 +74,65 @@ def _per_flow(data: TrainingSet, schema: str, score: Callable[[], DataFrame]) ->
     return score().select(shape.columns) if data.size("train") else shape
 
 
-def _train_and_score(project: Project, data_dir: str, name: str, score_schema: str = _SCORE) -> DataFrame:
-    data = split_for_training(_clean_flows(project, data_dir))
+def _train_and_score(project: Project, flows: DataFrame, name: str, score_schema: str = _SCORE) -> DataFrame:
+    data = split_for_training(flows)
     return _per_flow(data, f"{_FLOW}, {score_schema}", lambda: _train(project, name, data).score(data.rows))
 
 
 def train_decision_tree(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, config_dir: str = BUNDLED_CONFIGS
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    config_dir: str = BUNDLED_CONFIGS,
+    clean_dir: str | None = None,
+    force: bool = False,
 ) -> DataFrame:
     """Train and store the decision tree baseline, and score all clean flows with it."""
-    return _train_and_score(_project(spark, out_dir, config_dir), data_dir, "decision_tree")
+    project = _project(spark, out_dir, config_dir)
+    flows = _clean_flows(project, data_dir, clean_dir, force)
+    return _train_and_score(project, flows, "decision_tree")
 
 
 def train_boosted_trees(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, config_dir: str = BUNDLED_CONFIGS
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    config_dir: str = BUNDLED_CONFIGS,
+    clean_dir: str | None = None,
+    force: bool = False,
 ) -> DataFrame:
     """Train and store the gradient-boosted trees, the usual champion, and score all clean flows with them."""
-    return _train_and_score(_project(spark, out_dir, config_dir), data_dir, "boosted_trees")
+    project = _project(spark, out_dir, config_dir)
+    flows = _clean_flows(project, data_dir, clean_dir, force)
+    return _train_and_score(project, flows, "boosted_trees")
 
 
 def train_random_forest(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, config_dir: str = BUNDLED_CONFIGS
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    config_dir: str = BUNDLED_CONFIGS,
+    clean_dir: str | None = None,
+    force: bool = False,
 ) -> DataFrame:
     """Train and store the random forest baseline, and score all clean flows with it."""
-    return _train_and_score(_project(spark, out_dir, config_dir), data_dir, "random_forest")
+    project = _project(spark, out_dir, config_dir)
+    flows = _clean_flows(project, data_dir, clean_dir, force)
+    return _train_and_score(project, flows, "random_forest")
 
 
 def train_linear_svm(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, config_dir: str = BUNDLED_CONFIGS
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    config_dir: str = BUNDLED_CONFIGS,
+    clean_dir: str | None = None,
+    force: bool = False,
 ) -> DataFrame:
     """Train and store the linear support vector baseline, which gives margins instead of probabilities."""
-    return _train_and_score(_project(spark, out_dir, config_dir), data_dir, "linear_svm", f"margin double, {_SCORE}")
+    project = _project(spark, out_dir, config_dir)
+    flows = _clean_flows(project, data_dir, clean_dir, force)
+    return _train_and_score(project, flows, "linear_svm", f"margin double, {_SCORE}")
 
 
 def train_logistic_regression(
@@ -118,13 +160,15 @@ def refit_tuned_model(
     out_dir: str | None = None,
     config_dir: str = BUNDLED_CONFIGS,
     model: str = "boosted_trees",
+    clean_dir: str | None = None,
+    force: bool = False,
 ) -> DataFrame:
     """The fast retrain: refit a model's tuned configuration on train plus val, and score all clean flows.
 
     The project's own tuned configuration comes first, then one in ``config_dir/tuned``, then the base one.
     """
     project = _project(spark, out_dir, config_dir)
-    data = split_for_training(_clean_flows(project, data_dir))
+    data = split_for_training(_clean_flows(project, data_dir, clean_dir, force))
     config = project.best_known_config(model, f"{config_dir}/tuned")
     return _per_flow(data, f"{_FLOW}, {_SCORE}", lambda: search.refit(project, data, config).detector.score(data.rows))
 
@@ -135,10 +179,13 @@ def unseen_family_detection(
     out_dir: str | None = None,
     config_dir: str = BUNDLED_CONFIGS,
     model: str = "random_forest",
+    clean_dir: str | None = None,
+    force: bool = False,
 ) -> DataFrame:
     """Train without three attack families, score all clean flows, and report the recall on each family."""
     project = _project(spark, out_dir, config_dir)
-    data = TrainingSet(features.for_training(splitting.hold_out_families(_clean_flows(project, data_dir))))
+    flows = _clean_flows(project, data_dir, clean_dir, force)
+    data = TrainingSet(features.for_training(splitting.hold_out_families(flows)))
 
     def score() -> DataFrame:
         scored = _train(project, model, data).score(data.rows).withColumn("model", F.lit(model))
@@ -160,13 +207,15 @@ def baseline_tournament(
     metric: str = "recall",
     sample_fraction: float | None = None,
     raw_dir: str | None = None,
+    clean_dir: str | None = None,
+    force: bool = False,
 ) -> DataFrame:
     """Train every baseline on the same split, rank them on validation and store models and report.
 
     With ``raw_dir``, the flows come from that folder of CSV files instead of the ``flows`` table.
     """
     project = _project(spark, out_dir, config_dir)
-    data = split_for_training(_clean_flows(project, data_dir, raw_dir), sample_fraction)
+    data = split_for_training(_clean_flows(project, data_dir, clean_dir, force, raw_dir), sample_fraction)
     report = tournament.hold(project, data, metric)
     return literal_table(
         spark,
@@ -197,39 +246,67 @@ def _trial_schema(searches: Sequence[SearchConfig]) -> str:
     return f"algorithm_name string, trial_no int, {parameters}, {_TRIAL_OUTCOME}"
 
 
-def _tune(project: Project, data_dir: str, *names: str) -> DataFrame:
+def _tune(project: Project, flows: DataFrame, *names: str) -> DataFrame:
     searches = [project.search(name) for name in names]
-    data = split_for_training(_clean_flows(project, data_dir))
+    data = split_for_training(flows)
     rows = [row for each in searches for row in _trial_rows(data, search.tune(project, data, each))]
     return literal_table(project.spark, rows, _trial_schema(searches))
 
 
 def tune_decision_tree(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, config_dir: str = BUNDLED_CONFIGS
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    config_dir: str = BUNDLED_CONFIGS,
+    clean_dir: str | None = None,
+    force: bool = False,
 ) -> DataFrame:
     """Search the decision tree's parameters for validation recall; store and refit the best, list the trials."""
-    return _tune(_project(spark, out_dir, config_dir), data_dir, "decision_tree").drop("algorithm_name")
+    project = _project(spark, out_dir, config_dir)
+    flows = _clean_flows(project, data_dir, clean_dir, force)
+    return _tune(project, flows, "decision_tree").drop("algorithm_name")
 
 
 def tune_boosted_trees(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, config_dir: str = BUNDLED_CONFIGS
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    config_dir: str = BUNDLED_CONFIGS,
+    clean_dir: str | None = None,
+    force: bool = False,
 ) -> DataFrame:
     """Search the boosted trees' parameters and class weight; store and refit the best, list the trials."""
-    return _tune(_project(spark, out_dir, config_dir), data_dir, "boosted_trees").drop("algorithm_name")
+    project = _project(spark, out_dir, config_dir)
+    flows = _clean_flows(project, data_dir, clean_dir, force)
+    return _tune(project, flows, "boosted_trees").drop("algorithm_name")
 
 
 def tune_random_forest(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, config_dir: str = BUNDLED_CONFIGS
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    config_dir: str = BUNDLED_CONFIGS,
+    clean_dir: str | None = None,
+    force: bool = False,
 ) -> DataFrame:
     """Search the random forest's parameters for validation recall; store and refit the best, list the trials."""
-    return _tune(_project(spark, out_dir, config_dir), data_dir, "random_forest").drop("algorithm_name")
+    project = _project(spark, out_dir, config_dir)
+    flows = _clean_flows(project, data_dir, clean_dir, force)
+    return _tune(project, flows, "random_forest").drop("algorithm_name")
 
 
 def tune_linear_models(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, config_dir: str = BUNDLED_CONFIGS
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    config_dir: str = BUNDLED_CONFIGS,
+    clean_dir: str | None = None,
+    force: bool = False,
 ) -> DataFrame:
     """Search the penalty of both linear baselines; store and refit the best of each, list the trials."""
-    return _tune(_project(spark, out_dir, config_dir), data_dir, "logistic_regression", "linear_svm")
+    project = _project(spark, out_dir, config_dir)
+    flows = _clean_flows(project, data_dir, clean_dir, force)
+    return _tune(project, flows, "logistic_regression", "linear_svm")
 
 
 def adaptive_parameter_search(
@@ -239,12 +316,13 @@ def adaptive_parameter_search(
     config_dir: str = BUNDLED_CONFIGS,
     trials: int = 15,
     budget_seconds: float = 1200.0,
-    early_stopping: float = 0.01,
+    clean_dir: str | None = None,
+    force: bool = False,
 ) -> DataFrame:
     """A Bayesian search across all boosted-tree search spaces; store and refit the best, list the trials.
 
-    The first wave tries each space once, and later waves are proposed from the results so far. To fit more
-    trials into the budget, each stops adding trees once they no longer help.
+    The first wave tries each space once, and later waves are proposed from the results so far. Every trial
+    fits all of its trees; none starts after ``budget_seconds``.
     """
     project = _project(spark, out_dir, config_dir)
     variants = project.searches("boosted_trees*")
@@ -255,8 +333,8 @@ def adaptive_parameter_search(
         at_once=len(variants),
         budget_seconds=budget_seconds,
     )
-    data = split_for_training(_clean_flows(project, data_dir))
-    outcome = search.tune(project, data, settings, variants, {"early_stopping": early_stopping})
+    data = split_for_training(_clean_flows(project, data_dir, clean_dir, force))
+    outcome = search.tune(project, data, settings, variants)
     return literal_table(spark, _trial_rows(data, outcome), _trial_schema(variants))
 
 
@@ -270,12 +348,14 @@ def drift_triggered_tuning(
     drift_share: float = drift.DRIFTED_SHARE,
     force_tuning: bool = False,
     skip_tuning: bool = False,
+    clean_dir: str | None = None,
+    force: bool = False,
 ) -> DataFrame:
     """Retune a model if the traffic since ``boundary`` has drifted, else only refit it; count its test errors."""
     project = _project(spark, out_dir, config_dir)
     report = assess_periods(spark, data_dir, project.report_path("drift.json"), boundary, drift_share)
     rule = retraining.TuningRule(drift_share, force_tuning, skip_tuning)
-    data = split_for_training(_clean_flows(project, data_dir))
+    data = split_for_training(_clean_flows(project, data_dir, clean_dir, force))
     refit = retraining.refresh(project, data, model, rule.calls_for_tuning(report), rule)
     outcome = {
         "drifted_share": report.drifted_share,
@@ -305,6 +385,8 @@ def retrain_and_promote(
     force_tuning: bool = False,
     keep_val_unseen: bool = False,
     raw_dir: str | None = None,
+    clean_dir: str | None = None,
+    force: bool = False,
 ) -> DataFrame:
     """Tune or refit the tournament's leaders, audit the winner, register it and promote it if it qualifies.
 
@@ -313,7 +395,7 @@ def retrain_and_promote(
     refits on train alone, so that winner and threshold are chosen on rows that no model has seen.
     """
     project = _project(spark, out_dir, config_dir)
-    data = split_for_training(_clean_flows(project, data_dir, raw_dir))
+    data = split_for_training(_clean_flows(project, data_dir, clean_dir, force, raw_dir))
 
     def score() -> DataFrame:
         if out_dir is None and model is None:
@@ -350,7 +432,7 @@ def scheduled_retraining(
     cycles = []
     for cycle_no, seen in enumerate([flows.where(before("flow_start", boundary)), flows], 1):
         cycle = f"cycle-{cycle_no}"
-        data = split_for_training(project.clean_flows(partial(cleaning.clean, seen), cycle))
+        data = split_for_training(PartTable(spark, f"{project.home}/cycles").replace(cleaning.clean(seen), cycle))
         decision = retraining.run_cycle(project, cycle, data)
         champion = project.registry.version(decision["champion_after"])
         cycles.append({
@@ -368,3 +450,104 @@ def scheduled_retraining(
         "precision double, f1 double, latency_p95_ms double, champion_pr_auc double, promoted boolean, "
         "champion_after int",
     )
+
+
+def refresh_and_retrain(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    config_dir: str = BUNDLED_CONFIGS,
+    model: str = "decision_tree",
+    first_boundary: str = FIRST_REFRESH_FROM,
+    second_boundary: str = NEW_TRAFFIC_FROM,
+) -> DataFrame:
+    """Keep one stored clean data set current in three runs, and train a fresh model on exactly what it holds.
+
+    Run 1 builds the set from the flows before ``first_boundary``, run 2 forces a rebuild from those before
+    ``second_boundary``, and run 3 merges in the rest. Each run splits anew and scores all flows then stored.
+    """
+    project, flows = _project(spark, out_dir, config_dir), read_table(spark, data_dir, "flows")
+    source = fingerprint(spark, table_path(data_dir, "flows"))
+
+    def build(day: str, force: bool) -> None:
+        edition = f"{source}-before-{''.join(filter(str.isdigit, day))}"
+        project.clean_flows(partial(cleaning.clean, flows.where(before("flow_start", day))), edition, force)
+
+    updates = [
+        partial(build, first_boundary, force=False),
+        partial(build, second_boundary, force=True),
+        partial(datasets.merge_load, project.clean_table, flows.where(~before("flow_start", second_boundary))),
+    ]
+    runs = []
+    for run_no, update in enumerate(updates, 1):
+        update()
+        runs.append(_train_and_score(project, project.clean_table.read(), model).selectExpr(f"{run_no} AS run_no", "*"))
+    return reduce(DataFrame.union, runs)
+
+
+def release_and_rollback(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    config_dir: str = BUNDLED_CONFIGS,
+    first_model: str = "decision_tree",
+    second_model: str = "boosted_trees",
+    clean_dir: str | None = None,
+    force: bool = False,
+) -> DataFrame:
+    """A rollback drill: release one model, replace it by a second, and roll back, all without gates.
+
+    After each of the three stages, whatever the champion alias then resolves to scores all clean flows with its
+    own threshold. The rollback fits nothing, so stages 1 and 3 must agree.
+    """
+    project = _project(spark, out_dir, config_dir)
+    data, registry = split_for_training(_clean_flows(project, data_dir, clean_dir, force)), project.registry
+
+    def champion_scores(stage_no: int) -> DataFrame:
+        champion = detectors_of(project).served(project.model_name)
+        return champion.detector(data.rows, "features").withColumns({
+            "stage_no": F.lit(stage_no),
+            "version_no": F.lit(registry.version(champion.version_id)["version_no"]),
+            "threshold": F.lit(champion.threshold),
+            "prediction": thresholds.decide(F.col("probability"), champion.threshold),
+        })
+
+    def score() -> DataFrame:
+        stages = []
+        for model, steps in ((first_model, [CHAMPION]), (second_model, [CHALLENGER, CHAMPION])):
+            version = retraining.register_baseline(project, data, model)
+            for alias in steps:
+                registry.point(project.model_name, alias, version["version_id"])
+            stages.append(champion_scores(len(stages) + 1))
+        registry.roll_back(project.model_name)
+        return reduce(DataFrame.union, [*stages, champion_scores(3)])
+
+    return _per_flow(data, f"stage_no int, {_FLOW}, version_no int, threshold double, {_SCORE}", score)
+
+
+def capture_files_to_champion(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    config_dir: str = BUNDLED_CONFIGS,
+    force: bool = False,
+) -> DataFrame:
+    """From each drop folder's raw CSV files to a released model, built on the columns that those files have.
+
+    Every folder is a project with a registry of its own. One that cannot be prepared, or lacks attacks or
+    harmless flows, reports why and stops no other.
+    """
+    out_dir, folders = output_folder(spark, "sites", out_dir), DropFolders(spark, data_dir)
+
+    def release(name: str) -> dict:
+        project = Project(spark, folder_for(out_dir, name), config_dir)
+        outcome = folders.prepare(name, project.prepared_dir, force)
+        return {"folder": name, **(bootstrap.release_prepared(project) if "total_records" in outcome else outcome)}
+
+    return literal_table(
+        spark,
+        concurrently(spark, release, folders.names()),
+        "folder string, status string, feature_count int, train_rows bigint, val_rows bigint, test_rows bigint, "
+        "algorithm_name string, threshold double, tn bigint, fp bigint, fn bigint, tp bigint, roc_auc double, "
+        "pr_auc double, promoted boolean",
+    )

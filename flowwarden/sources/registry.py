@@ -1,5 +1,7 @@
 """The model registry as append-only tables: immutable versions, alias changes and promotion decisions."""
 
+from collections import Counter
+
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +16,12 @@ from flowwarden.sources.workspace import pin
 
 MAX_ALIAS_CHANGES = 100_000
 
+_ADOPTED = "adopted"
+
+
+class RegistryError(ValueError):
+    """A change that would leave the registry inconsistent."""
+
 
 class Registry:
     """The registry stored under one folder. It takes one writer at a time."""
@@ -25,9 +33,31 @@ class Registry:
         self.decisions = PartTable(spark, f"{path}/decisions")
 
     def adopt(self, versions: DataFrame, alias_log: DataFrame) -> "Registry":
-        """Start from a copy of existing logs. Adopting again changes nothing."""
-        self.versions.append(versions, "adopted")
-        self.alias_log.append(alias_log, "adopted")
+        """Keep this registry a working copy of two logs: add the versions and alias changes that it lacks.
+
+        Fails, and changes nothing, if the registry began with a history of its own, or has given the id of a new
+        version to another one. New alias changes follow those that the copy has made.
+        """
+        first = next(iter(self.versions.parts()), None)
+        if first and first.name != _ADOPTED:
+            raise RegistryError(f"{self.versions.path} has a history of its own and cannot adopt another")
+        if not self.alias_log.holds(_ADOPTED):
+            self.versions.append(versions, _ADOPTED)
+            self.alias_log.append(alias_log, _ADOPTED)
+            return self
+
+        missing = pin(versions.subtract(self.versions.read()))
+        if clash := missing.join(self.versions.read(), "version_id", "left_semi").first():
+            raise RegistryError(f"version {clash['version_id']} is another one in {self.versions.path}")
+        if not missing.isEmpty():
+            self.versions.append(missing)
+
+        history = self._history()
+        held, news = Counter(change[1:] for change in history), []
+        for change in sorted(fetch(alias_log, MAX_ALIAS_CHANGES, "alias changes")):
+            held[change[1:]] -= 1
+            news += [change.asDict()] if held[change[1:]] < 0 else []
+        self._log_changes(news, history)
         return self
 
     def register(self, runs: DataFrame) -> DataFrame:
@@ -66,16 +96,32 @@ class Registry:
 
         Aliases that are as wanted already are left out, so repeating a call logs nothing.
         """
-        history = sorted(fetch(self.alias_log.read(), MAX_ALIAS_CHANGES, "alias changes"))
+        history, now = self._history(), utc_now()
         state = {(change["model_name"], change["alias_name"]): change["version_id"] for change in history}
-        wanted = [(alias, version) for alias, version in targets.items() if state.get(alias) != version]
-        first_id, now = (history[-1]["change_id"] + 1 if history else 1), utc_now()
         changes = [
-            {"change_id": at, "changed_at": now, "model_name": model, "alias_name": alias, "version_id": version}
-            for at, ((model, alias), version) in enumerate(wanted, first_id)
+            {"changed_at": now, "model_name": model, "alias_name": alias, "version_id": version}
+            for (model, alias), version in targets.items()
+            if state.get((model, alias)) != version
         ]
-        if changes:
-            self.alias_log.append(literal_table(self.spark, changes, SCHEMAS["alias_log"]).coalesce(1))
+        self._log_changes(changes, history)
+
+    def point(self, model_name: str, alias: str, version_id: int | None) -> None:
+        """Point an alias at a registered version of the model, or remove it. A new champion is no challenger."""
+        version = self.version(version_id)
+        if version_id is not None and (version is None or version["model_name"] != model_name):
+            raise RegistryError(f"model {model_name} has no version with the id {version_id}")
+        targets = {(model_name, alias): version_id}
+        if alias == aliases.CHAMPION and version_id == self.holder(model_name, aliases.CHALLENGER):
+            targets[model_name, aliases.CHALLENGER] = None
+        self.set_aliases(targets)
+
+    def _history(self) -> list[Row]:
+        return sorted(fetch(self.alias_log.read(), MAX_ALIAS_CHANGES, "alias changes"))
+
+    def _log_changes(self, changes: list[dict], history: list[Row]) -> None:
+        first_id = history[-1]["change_id"] + 1 if history else 1
+        if numbered := [{**change, "change_id": change_id} for change_id, change in enumerate(changes, first_id)]:
+            self.alias_log.append(literal_table(self.spark, numbered, SCHEMAS["alias_log"]).coalesce(1))
 
     def holder(self, model_name: str, alias: str = aliases.CHAMPION) -> int | None:
         """The id of the version that holds the alias, if any."""

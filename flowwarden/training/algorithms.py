@@ -11,7 +11,6 @@ from pyspark.ml import classification as mllib
 VECTOR = "_vector"
 TARGET = "_target"
 WEIGHT = "_weight"
-WATCHED = "_watched"
 RAW = "_raw"
 CLASS_PROBABILITIES = "_class_probabilities"
 
@@ -44,8 +43,6 @@ class Algorithm:
         }
         if "c" in self.parameters:
             settings["standardization"] = False
-        if "early_stopping" in parameters:
-            settings["validationIndicatorCol"] = WATCHED
         estimator = self.estimator(featuresCol=VECTOR, labelCol=TARGET, weightCol=WEIGHT, **settings)
         estimator.setPredictionCol("_predicted").setRawPredictionCol(RAW)
         return estimator.setProbabilityCol(CLASS_PROBABILITIES) if self.has_probabilities else estimator
@@ -64,8 +61,6 @@ _BOOSTING = {
     "learning_rate": "stepSize",
     "row_share": "subsamplingRate",
     "feature_share": "featureSubsetStrategy",
-    # Stop once a tree lowers the loss on a watched tenth of the training rows by less than this share.
-    "early_stopping": "validationTol",
 }
 _LINEAR = {"c": "regParam", "max_iter": "maxIter", "tolerance": "tol"}
 

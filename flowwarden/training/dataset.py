@@ -3,26 +3,36 @@
 import logging
 import math
 import threading
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flowwarden.operators.scaling import Scaler
+from flowwarden.schema import MODEL_FEATURES
 from flowwarden.sources.workspace import pin, stage
 
-# Every tree level and solver step is a Spark job, so a task should have enough rows to be worth starting,
-# and few enough for its binned copy to stay in memory.
-_MIN_ROWS_PER_TASK = 10_000
+_FIRST_TASK_ROWS = 2_500
 _MAX_ROWS_PER_TASK = 1_000_000
 
 log = logging.getLogger(__name__)
 
 
+def partitions_for(rows: int) -> int:
+    """Over how many tasks a fit is spread. MLlib samples per partition, so the cluster's size must play no part.
+
+    Every tree level and solver step is a Spark job. Tasks and their sizes therefore grow together, until a task
+    has as many rows as can stay in memory once they are binned.
+    """
+    return max(math.isqrt(rows // _FIRST_TASK_ROWS), math.ceil(rows / _MAX_ROWS_PER_TASK), 1)
+
+
 class TrainingSet:
     """Rows with ``record_id``, ``features``, ``label``, ``is_attack`` and ``split_name``."""
 
-    def __init__(self, split_matrix: DataFrame):
+    def __init__(self, split_matrix: DataFrame, feature_names: Sequence[str] = MODEL_FEATURES):
         self.spark = split_matrix.sparkSession
+        self.feature_names = list(feature_names)
         self.rows = stage(split_matrix)
         counts = self.rows.groupBy("split_name", "is_attack").count().collect()
         self._counts = {(split, is_attack): count for split, is_attack, count in counts}
@@ -49,8 +59,7 @@ class TrainingSet:
         """
         with self._preparing:
             if splits not in self._laid_out:
-                size, cores = self.size(*splits), self.spark.sparkContext.defaultParallelism
-                tasks = max(1, min(cores, size // _MIN_ROWS_PER_TASK), math.ceil(size / _MAX_ROWS_PER_TASK))
+                tasks = partitions_for(self.size(*splits))
                 rows = self.part(*splits).select("record_id", "features", "is_attack")
                 self._laid_out[splits] = pin(rows.repartition(tasks, "record_id").sortWithinPartitions("record_id"))
             return self._laid_out[splits]

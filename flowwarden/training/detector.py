@@ -14,12 +14,13 @@ from flowwarden.operators.scaling import Scaler
 from flowwarden.session import side_by_side
 from flowwarden.sources import files
 from flowwarden.sources.workspace import pin
-from flowwarden.training.algorithms import ALGORITHMS, CLASS_PROBABILITIES, RAW, TARGET, VECTOR, WATCHED, WEIGHT
+from flowwarden.training.algorithms import ALGORITHMS, CLASS_PROBABILITIES, RAW, TARGET, VECTOR, WEIGHT
 from flowwarden.training.configs import ModelConfig
-from flowwarden.training.dataset import TrainingSet
+from flowwarden.training.dataset import TrainingSet, partitions_for
 
 # Tells MLlib that there are two classes, even if the training rows show only one.
 _BINARY = {"ml_attr": {"type": "nominal", "num_vals": 2}}
+_FIT_FACTS = ("feature_names", "train_rows", "partitions", "fit_seconds")
 
 
 def _with_vector(rows: DataFrame, scaler: Scaler | None, features: str = "features") -> DataFrame:
@@ -36,7 +37,9 @@ class Detector:
     config: ModelConfig
     scaler: Scaler | None
     model: Model
+    feature_names: Sequence[str]
     train_rows: int
+    partitions: int
     fit_seconds: float
 
     @classmethod
@@ -52,11 +55,10 @@ class Detector:
             VECTOR,
             F.col("is_attack").cast("double").alias(TARGET, metadata=_BINARY),
             F.when(F.col("is_attack") == 1, attack_weight).otherwise(1.0).alias(WEIGHT),
-            F.expr("pmod(xxhash64('watched', record_id), 10) = 0").alias(WATCHED),
         )
         total_weight = size + (attack_weight - 1) * data.attacks(*splits)
         model = ALGORITHMS[config.algorithm].build(config.parameters, total_weight).fit(examples)
-        return cls(config, scaler, model, size, time.perf_counter() - started)
+        return cls(config, scaler, model, data.feature_names, size, partitions_for(size), time.perf_counter() - started)
 
     @property
     def has_probabilities(self) -> bool:
@@ -100,9 +102,8 @@ class Detector:
         self.model.save(f"{path}/model")
         description = {
             "config": asdict(self.config),
-            "train_rows": self.train_rows,
+            **{name: getattr(self, name) for name in _FIT_FACTS},
             "feature_count": self.model.numFeatures,
-            "fit_seconds": self.fit_seconds,
             "metrics": measured,
             "scaler": self.scaler and asdict(self.scaler),
         }
@@ -114,4 +115,4 @@ class Detector:
         config = ModelConfig(**description["config"])
         scaler = description["scaler"] and Scaler(**description["scaler"])
         model = ALGORITHMS[config.algorithm].model.load(f"{path}/model")
-        return cls(config, scaler, model, description["train_rows"], description["fit_seconds"])
+        return cls(config, scaler, model, **{name: description[name] for name in _FIT_FACTS})

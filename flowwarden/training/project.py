@@ -1,6 +1,8 @@
 """The folder in which training keeps everything that outlives a run.
 
-    clean_flows/    the clean data set
+    prepared/       raw flow files, validated and cleaned, with their own columns
+    clean_flows/    the clean data set, named after the state of the files it was built from
+    cycles/         the clean flows of each scheduled cycle, as they were when it began
     models/         one folder per fitted detector
     tuned/          configurations found by searches; the base configurations are never changed
     training_runs/  the log of runs, in the shape of the ``training_runs`` table
@@ -65,7 +67,9 @@ class Project:
         self.home = home
         self.config_dir = config_dir
         self.model_name = model_name
+        self.prepared_dir = f"{home}/prepared"
         self.tuned_dir = f"{home}/tuned"
+        self.clean_table = PartTable(spark, f"{home}/clean_flows")
         self.registry = Registry(spark, f"{home}/registry")
         self.runs = PartTable(spark, f"{home}/training_runs", SCHEMAS["training_runs"])
         self._logging_runs = threading.Lock()
@@ -73,10 +77,12 @@ class Project:
     def report_path(self, name: str) -> str:
         return f"{self.home}/reports/{name}"
 
-    def clean_flows(self, make: Callable[[], DataFrame], edition: str = "current") -> DataFrame:
-        """The stored edition of the clean data set, which ``make`` supplies if there is none yet."""
-        table = PartTable(self.spark, f"{self.home}/clean_flows")
-        return table.written_as(edition) if table.holds(edition) else table.replace(make(), edition)
+    def clean_flows(self, make: Callable[[], DataFrame], edition: str, force: bool = False) -> DataFrame:
+        """The stored clean data set, rebuilt by ``make`` if forced or if it is not exactly that ``edition``."""
+        stored = self.clean_table.newest()
+        if force or stored is None or stored.name.rpartition(".")[0] != edition:
+            self.clean_table.replace(make(), f"{edition}.{uuid.uuid4().hex[:8]}")
+        return self.clean_table.read()
 
     def baseline_names(self) -> list[str]:
         """The model configurations that enter a tournament, which tuned ones do not."""

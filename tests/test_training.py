@@ -8,19 +8,22 @@ from pathlib import Path
 import numpy as np
 import pytest
 import yaml
+from pyspark import SparkContext
 
+from flowwarden import cli
 from flowwarden.config import BUNDLED_CONFIGS
 from flowwarden.operators import aliases, runs
-from flowwarden.plans import preparation, serving, training
+from flowwarden.plans import preparation, registry, serving, streams, training
 from flowwarden.schema import MODEL_COLUMNS
 from flowwarden.sources.workspace import stage
-from flowwarden.training import retraining, search, tournament
+from flowwarden.training import dataset, retraining, search, tournament
 from flowwarden.training.configs import Dimension, ModelConfig, SearchConfig
 from flowwarden.training.dataset import TrainingSet
 from flowwarden.training.detector import Detector
 from flowwarden.training.project import Project, split_for_training
 from flowwarden.training.serving import detectors_of
 from tests.support import f1_of, flow, records, roc_auc_of, write_tables
+from tests.test_captures import HEADER, archived
 
 QUICK_CONFIGS = {
     "models/decision_tree": {"algorithm": "decision_tree", "parameters": {"max_depth": 4, "min_samples_leaf": 5}},
@@ -145,6 +148,27 @@ def test_only_training_rows_shape_a_detector(data):
     assert scores[0] == scores[1]
 
 
+def test_a_model_does_not_depend_on_the_number_of_cores(data, monkeypatch):
+    monkeypatch.setattr(dataset, "_FIRST_TASK_ROWS", 20)
+    config, scores = ModelConfig("quick", "random_forest", parameters={"n_estimators": 3, "seed": 1}), []
+    for cores in (1, 4):
+        monkeypatch.setattr(SparkContext, "defaultParallelism", cores)
+        detector = Detector.fit(config, TrainingSet(data.rows))
+        assert detector.partitions == 3
+        scores.append(sorted(detector.score(data.rows).collect()))
+    assert scores[0] == scores[1]
+
+
+def test_the_bundled_tournament(spark, data_dir):
+    ranking = records(training.baseline_tournament(spark, data_dir).orderBy("place"))
+    assert [row["status"] for row in ranking] == ["SUCCESS"] * 5
+    assert ranking[0]["recall"] >= 0.75
+    least = {"decision_tree": (0.75, 0), "boosted_trees": (0.8, 0.9), "random_forest": (0.75, 0.9)}
+    for row in ranking:
+        least_f1, least_auc = least.get(row["algorithm_name"], (0.65, 0))
+        assert row["f1"] >= least_f1 and (row["roc_auc"] or 0) >= least_auc, row
+
+
 def test_tournament_isolates_a_broken_candidate(spark, tiny_dir, out, config_dir, project):
     write_configs(config_dir, {"models/broken": {"algorithm": "decision_tree", "parameters": {"max_depth": -1}}})
     ranking = records(training.baseline_tournament(spark, tiny_dir, out, config_dir, sample_fraction=0.5))
@@ -187,6 +211,18 @@ def test_no_trial_starts_after_the_budget(project, data):
     }
 
 
+def test_adaptive_search_fits_every_tree_in_every_trial_and_the_refit(spark, tiny_dir, config_dir, monkeypatch):
+    space = {"n_estimators": {"type": "int", "low": 8, "high": 12}}
+    write_configs(config_dir, {
+        "models/boosted_trees": {"algorithm": "boosted_trees", "parameters": {"max_depth": 1, "learning_rate": 1e-6}},
+        "searches/boosted_trees": {"model": "boosted_trees", "metric": "recall", "space": space},
+    })
+    fit, fitted = Detector.fit, []
+    monkeypatch.setattr(Detector, "fit", lambda *arguments: fitted.append(fit(*arguments)) or fitted[-1])
+    training.adaptive_parameter_search(spark, tiny_dir, config_dir=config_dir, trials=2)
+    assert [each.model.getNumTrees - each.config.parameters["n_estimators"] for each in fitted] == [0, 0, 0]
+
+
 def test_adaptive_search_tries_every_variant_first(spark, tiny_dir, config_dir):
     settings = {"model": "boosted_trees", "metric": "recall"}
     write_configs(config_dir, {
@@ -279,6 +315,9 @@ def test_cycles_retry_resume_and_register_each_version_once(spark, tiny_dir, out
         (training.tune_decision_tree, 3),
         (training.drift_triggered_tuning, 1),
         (training.scheduled_retraining, 2),
+        (training.refresh_and_retrain, 0),
+        (training.release_and_rollback, 0),
+        (training.capture_files_to_champion, 0),
     ],
 )
 def test_without_clean_flows_nothing_is_fitted(spark, tmp_path, out, config_dir, job, rows):
@@ -289,3 +328,65 @@ def test_without_clean_flows_nothing_is_fitted(spark, tmp_path, out, config_dir,
 def test_a_single_harmless_flow_can_be_trained_on(spark, tmp_path, config_dir):
     scored = training.retrain_and_promote(spark, write_tables(tmp_path, flows=[flow(1)]), config_dir=config_dir)
     assert scored.select("split_name", "prediction", "promoted").collect() == [("train", 0, False)]
+
+
+def test_a_second_run_rebuilds_the_clean_set_only_if_the_source_changed(spark, tmp_path, out, config_dir, project):
+    def trained_on(**options):
+        scored = training.train_decision_tree(spark, str(tmp_path), out, config_dir, **options)
+        return scored.count(), len(project.clean_table.parts())
+
+    write_tables(tmp_path, flows=[flow(1)])
+    assert [trained_on(), trained_on()] == [(1, 1), (1, 1)]
+    write_tables(tmp_path, flows=[flow(1), flow(2, "Bot")])
+    assert [trained_on(), trained_on(force=True)] == [(2, 2), (2, 3)]
+
+
+def test_merged_and_streamed_clean_tables_can_be_trained_on(spark, tmp_path, config_dir):
+    data_dir = write_tables(tmp_path, flows=[flow(1), flow(2), flow(3, "Bot", flow_start=None)])
+    preparation.merge_new_flows(spark, data_dir, f"{tmp_path}/merged")
+    streams.stream_clean_flows(spark, data_dir, f"{tmp_path}/streamed")
+    for clean_dir in (f"{tmp_path}/merged", f"{tmp_path}/streamed/clean"):
+        scored = training.train_decision_tree(spark, "unused", config_dir=config_dir, clean_dir=clean_dir)
+        assert sorted(row["is_attack"] for row in records(scored)) == [0, 1]
+
+
+def test_each_refresh_trains_on_exactly_what_is_stored(spark, tiny_dir, out, config_dir):
+    scored = records(training.refresh_and_retrain(spark, tiny_dir, out, config_dir))
+    first, second, third = ({row["record_id"] for row in scored if row["run_no"] == run_no} for run_no in (1, 2, 3))
+    merged = records(preparation.merge_new_flows(spark, tiny_dir))
+    assert set() < first < second == {row["record_id"] for row in merged if row["load_no"] == 1}
+    assert third == {row["record_id"] for row in merged}
+    assert len(list(Path(out).glob("models/*/detector.json"))) == 3
+
+
+def test_a_rollback_serves_the_first_model_with_its_own_threshold(spark, tiny_dir, out, config_dir, project):
+    scored = training.release_and_rollback(spark, tiny_dir, out, config_dir).orderBy("record_id").collect()
+    first, second, third = ([row[1:] for row in scored if row["stage_no"] == stage_no] for stage_no in (1, 2, 3))
+    assert first == third != second
+    assert sorted({(row["stage_no"], row["version_no"]) for row in scored}) == [(1, 1), (2, 2), (3, 1)]
+    assert all(row["prediction"] == (row["probability"] >= row["threshold"]) for row in scored)
+
+    def aliases_after(*command):
+        cli.main([*command, "--project-dir", out], spark)
+        return dict(registry.alias_state(spark, tiny_dir, out).select("alias_name", "version_id").collect())
+
+    assert aliases_after("set_alias", "--alias", "challenger", "--version-id", "2") == {"champion": 1, "challenger": 2}
+    assert aliases_after("remove_alias", "--alias", "challenger") == {"champion": 1}
+    assert aliases_after("rollback") == {"champion": 2}
+    with pytest.raises(SystemExit, match="no version with the id 3"):
+        aliases_after("set_alias", "--alias", "champion", "--version-id", "3")
+    with pytest.raises(ValueError, match="history of its own"):
+        registry.rollback_champion(spark, tiny_dir, f"{out}/registry")
+
+
+def test_each_folder_is_released_on_the_columns_it_has(spark, tmp_path, out, config_dir):
+    lines = [b"%d,f,%d,1,1,1,1,1,1,0,1,%s" % (at % 3, at, b"Bot" if at < 40 else b"BENIGN") for at in range(100)]
+    folders = {"both": lines, "calm": lines[40:], "strange": [*lines, lines[0] + b"nik"]}
+    rows = [row for name, own in folders.items() for row in archived(name, "a.csv", [b"Vlan Tag," + HEADER, *own])]
+    data_dir = write_tables(tmp_path, capture_lines=rows, flows=[flow(1), flow(2, flow_duration=99.0)])
+    both, calm, strange = sorted(training.capture_files_to_champion(spark, data_dir, out, config_dir).collect())
+    assert (calm[1:], strange[1:]) == (("missing_class", *[None] * 13), ("unknown_label", *[None] * 13))
+    assert both[1:6] == ("success", 8 + 5, 70, 15, 15)
+    assert (both["tn"] + both["fp"], both["fn"] + both["tp"], both["promoted"]) == (9, 6, True)
+    served = serving.score_flows(spark, data_dir, project_dir=f"{out}/from-both")
+    assert sorted(served.select("record_id", "prediction").collect()) == [(1, 1), (2, 0)]
