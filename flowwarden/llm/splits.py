@@ -25,11 +25,10 @@ class Splits:
         self.tasks = max(math.ceil((total or 0) / _BYTES_PER_TASK), 2 * spark.sparkContext.defaultParallelism)
 
     def ranges(self) -> DataFrame:
-        """``file``, ``file_bytes``, ``start`` and ``stop``, dealt out over enough tasks for the bytes."""
+        """``file``, ``file_bytes``, ``start`` and ``stop`` of every split."""
         starts = self.files.withColumn("start", F.explode(F.expr(f"sequence(0, file_bytes - 1, {self.split_bytes})")))
-        return self.to_split_end(starts)
+        return self.dealt(starts.withColumn("stop", F.least(F.col("start") + self.split_bytes, "file_bytes")))
 
-    def to_split_end(self, starts: DataFrame) -> DataFrame:
-        """Like ``ranges``, but from the given offsets to the end of the split that each is in."""
-        stop = F.expr(f"least((start DIV {self.split_bytes} + 1) * {self.split_bytes}, file_bytes)")
-        return starts.withColumn("stop", stop).repartition(self.tasks, "file", "start")
+    def dealt(self, splits: DataFrame) -> DataFrame:
+        """Rows that each stand for a split, over as many tasks as the bytes behind them call for."""
+        return splits.repartition(self.tasks, "file", "start")

@@ -6,11 +6,9 @@ chain of successors from the start of the file reaches are read.
 """
 
 import base64
-import io
 import math
 import uuid
 from collections.abc import Iterable, Iterator
-from contextlib import contextmanager
 from datetime import UTC, datetime
 from functools import partial
 from itertools import chain
@@ -28,6 +26,7 @@ from flowwarden.llm.bloom import BloomFilter
 from flowwarden.llm.splits import SPLIT_BYTES, Splits
 from flowwarden.operators.joins import salted_lookup
 from flowwarden.sources import files
+from flowwarden.sources.listing import opened
 from flowwarden.sources.workspace import stage
 
 MIN_REVISIT_BYTES = 1000
@@ -38,7 +37,13 @@ REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-dig
 _BASE32 = "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
 _RADIX32 = "0123456789ABCDEFGHIJKLMNOPQRSTUV"
 _BATCH_BYTES = 4 << 20
-_NODE = ["file", "start"]
+_NODE = ["file", "offset"]
+_SPLIT = ["file", "start"]
+_CANDIDATES = pa.schema({
+    "file": pa.string(),
+    **dict.fromkeys(["file_bytes", "start", "stop"], pa.int64()),
+    **dict.fromkeys(["offsets", "successors", "exits"], pa.list_(pa.int64())),
+})
 _RECORD = pa.schema({
     "file": pa.string(),
     "offset": pa.int64(),
@@ -129,13 +134,6 @@ def write_archives(
     return stage(records.mapInArrow(write, "file string, records long"))
 
 
-@contextmanager
-def _opened(path: str) -> Iterator[BinaryIO]:
-    system, location = files.in_task(path)
-    with io.BufferedReader(system.open_input_file(location), 1 << 20) as stream:
-        yield stream
-
-
 def _magic_offsets(stream: BinaryIO, start: int, stop: int) -> Iterator[int]:
     stream.seek(0)
     gzipped = stream.read(len(warc_format.GZIP_MAGIC)) == warc_format.GZIP_MAGIC
@@ -146,64 +144,67 @@ def _magic_offsets(stream: BinaryIO, start: int, stop: int) -> Iterator[int]:
         yield start + at
 
 
-def _exits(offsets: np.ndarray, successors: np.ndarray) -> np.ndarray:
-    """Where each candidate's chain leaves the given candidates, by pointer jumping."""
-    own = np.arange(len(offsets))
+def _follow(offsets: np.ndarray, successors: np.ndarray, entry: int = -1) -> tuple[np.ndarray, np.ndarray]:
+    """Pointer jumping among one split's candidates: where each one's chain leaves them, and which ``entry`` reaches."""
     following = np.minimum(np.searchsorted(offsets, successors), len(offsets) - 1)
-    jump = np.where(offsets[following] == successors, following, own)
-    while (jump != (further := jump[jump])).any():
-        jump = further
-    return successors[jump]
+    jump, reached = np.where(offsets[following] == successors, following, np.arange(len(offsets))), offsets == entry
+    for _ in range(len(offsets).bit_length()):
+        reached[jump[reached]] = True
+        jump = jump[jump]
+    return successors[jump], reached
 
 
 def _find_candidates(splits: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Whatever in a split is shaped like a record and leads out of the split, with the offset it leads to."""
+    """Per split, the offsets of whatever is shaped like a record, of its successor, and of its chain's exit."""
     for split in (split for batch in splits for split in batch.to_pylist()):
-        with _opened(split["file"]) as stream:
+        with opened(split["file"]) as stream:
             links = [
                 (offset, record.successor)
                 for offset in _magic_offsets(stream, split["start"], split["stop"])
                 if (record := warc_format.read_record(stream, offset, split["file_bytes"], with_block=False))
             ]
         offsets, successors = np.array(links, np.int64).reshape(-1, 2).T
-        jump = _exits(offsets, successors)
-        found = pa.record_batch({"file": pa.repeat(split["file"], len(jump)), "start": offsets, "jump": jump})
-        yield found.filter((jump >= split["stop"]) & (jump < split["file_bytes"]))
+        found = {"offsets": offsets, "successors": successors, "exits": _follow(offsets, successors)[0]}
+        yield pa.RecordBatch.from_pylist([split | found], _CANDIDATES)
 
 
-def _verified_entries(splits: Splits) -> DataFrame:
-    """For every split in which a real record starts, the offset of the first one.
+def _verified_entries(candidates: DataFrame, most_splits: int) -> DataFrame:
+    """For every split in which a real record starts, the ``offset`` of the first one.
 
-    After k passes, a pointer skips 2^k splits and the chain's first 2^k entries are known. The last split of a
-    file leads nowhere, so it is not searched.
+    Only the start of a file and the offsets at which some chain enters a split take part. After k passes, a
+    pointer skips 2^k splits and the true chain's first 2^k entries are known.
     """
-    reached = splits.files.select("file", F.lit(0).cast("long").alias("start"))
-    passes = math.ceil(math.log2(splits.most_per_file))
-    if passes:
-        inner = splits.ranges().where("stop < file_bytes")
-        candidates = stage(inner.mapInArrow(_find_candidates, "file string, start long, jump long"))
-        pointers = stage(candidates.join(reached.union(candidates.select("file", "jump")).distinct(), _NODE, "semi"))
-    for remaining in reversed(range(passes)):
+    reached = candidates.where("start = 0").selectExpr("file", "start AS offset")
+    chains = candidates.selectExpr("file", "stop", "inline(arrays_zip(offsets, exits)) AS (offset, jump)")
+    leaving = chains.where("jump >= stop").drop("stop")
+    pointers = leaving.join(reached.union(leaving.select("file", "jump")).distinct(), _NODE, "left_semi")
+    for _ in range(math.ceil(math.log2(most_splits))):
+        pointers = stage(pointers)
         reached = stage(reached.union(pointers.join(reached, _NODE).select("file", "jump")))
-        if remaining:
-            onward = pointers.selectExpr("file", "start AS jump", "jump AS further")
-            pointers = stage(pointers.join(onward, ["file", "jump"]).selectExpr("file", "start", "further AS jump"))
-    return reached.join(splits.files, "file")
+        onward = pointers.selectExpr("file", "offset AS jump", "jump AS further")
+        pointers = pointers.join(onward, ["file", "jump"]).selectExpr("file", "offset", "further AS jump")
+    return reached
 
 
-def _read(entries: Iterable[pa.RecordBatch], strict: bool) -> Iterator[pa.RecordBatch]:
-    for entry in (entry for batch in entries for entry in batch.to_pylist()):
-        rows, held, offset = [], 0, entry["start"]
-        with _opened(entry["file"]) as stream:
-            while offset < entry["stop"] and (record := warc_format.read_record(stream, offset, entry["file_bytes"])):
+def _reachable_offsets(split: dict, strict: bool) -> list[int]:
+    offsets, successors = np.array(split["offsets"], np.int64), np.array(split["successors"], np.int64)
+    exits, reached = _follow(offsets, successors, split["offset"])
+    if strict and (end := exits[reached].max(initial=split["offset"])) < split["stop"]:
+        raise ValueError(f"{split['file']} has no well-formed WARC record at offset {end}")
+    return offsets[reached].tolist()
+
+
+def _read(splits: Iterable[pa.RecordBatch], strict: bool) -> Iterator[pa.RecordBatch]:
+    for split in (split for batch in splits for split in batch.to_pylist()):
+        rows, held = [], 0
+        with opened(split["file"]) as stream:
+            for offset in _reachable_offsets(split, strict):
+                record = warc_format.read_record(stream, offset, split["file_bytes"])
                 named = record.fields.get("warc-type"), record.fields.get("warc-target-uri")
-                rows.append((entry["file"], offset, *named, record.fields, *warc_format.split_http(record)))
-                held, offset = held + len(record.block), record.successor
-                if held >= _BATCH_BYTES:
+                rows.append((split["file"], offset, *named, record.fields, *warc_format.split_http(record)))
+                if (held := held + len(record.block)) >= _BATCH_BYTES:
                     yield pa.record_batch(list(zip(*rows)), _RECORD)
                     rows, held = [], 0
-        if strict and offset < entry["stop"]:
-            raise ValueError(f"{entry['file']} has no well-formed WARC record at offset {offset}")
         if rows:
             yield pa.record_batch(list(zip(*rows)), _RECORD)
 
@@ -225,8 +226,10 @@ def read_archives(
     records before that place are returned. Empty files and folders give no rows.
     """
     splits = Splits(spark, folder, pattern, split_bytes)
-    entries = splits.to_split_end(_verified_entries(splits))
-    return entries.mapInArrow(partial(_read, strict=strict), from_arrow_schema(_RECORD))
+    candidates = stage(splits.ranges().mapInArrow(_find_candidates, from_arrow_schema(_CANDIDATES)))
+    entries = _verified_entries(candidates, splits.most_per_file)
+    entered = candidates.join(entries.withColumn("start", F.expr(f"offset - offset % {split_bytes}")), _SPLIT)
+    return splits.dealt(entered.drop("exits")).mapInArrow(partial(_read, strict=strict), from_arrow_schema(_RECORD))
 
 
 def stated_sha1(fields: str) -> Column:

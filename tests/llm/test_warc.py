@@ -92,7 +92,8 @@ def test_the_job_equals_its_sql(spark, data_dir, tmp_path):
     assert_matches_sql(jobs.archive_pages(spark, data_dir), jobs_sql.PAGE_RECORDS, data_dir)
     archived = jobs.archive_pages(spark, str(tmp_path), str(tmp_path / "crawl"))
     assert_matches_sql(archived, jobs_sql.PAGE_RECORDS, tmp_path)
-    assert archived.where("page_id = 3").first() == (3, 1000, hashlib.sha1(texts[3].encode()).hexdigest(), "revisit", 91)
+    digest = hashlib.sha1(texts[3].encode()).hexdigest()
+    assert archived.where("page_id = 3").first() == (3, 1000, digest, "revisit", 91)
     content = b"".join(gzip.decompress(path.read_bytes()) for path in (tmp_path / "crawl").glob("*.warc.gz"))
     assert content.count(b"WARC/1.1\r\n") == 120
     assert content.count(texts[4].encode()) == 1
