@@ -85,14 +85,15 @@ def replicate(
     therefore the same for any partitioning, and after any retry. Texts are carried along untouched.
 
     Adds ``target_weight``, ``rate``, ``copy_no`` (from 0) and ``shuffle_key``, replacing columns of these names.
-    Rows that share an id, or have none, share their draw: each of them is repeated, and their order among
-    each other is open. A source without a rate gives no rows, and so does an empty table.
+    A row without an id draws by its content. Rows that share an id share their draw: each of them is repeated,
+    and their order among each other is open. A source without a rate gives no rows, and so does an empty table.
     """
-    kept = [quoted(name) for name in documents.columns if name.lower() not in _ADDED]
+    document = F.struct(*[quoted(name) for name in documents.columns if name.lower() not in _ADDED])
+    content_if_nameless = F.when(F.col(id_column).isNull(), F.to_json(document))
     rows = documents.select(
-        F.struct(*kept).alias("document"),
+        document.alias("document"),
         F.array(F.col(source_column).cast("string")).alias("source"),
-        F.xxhash64(F.lit(seed), id_column).alias("draw"),
+        F.xxhash64(F.lit(seed), id_column, content_if_nameless).alias("draw"),
     )
     poisson = F.pandas_udf(_poisson_tables, "least long, cumulative array<double>")("rate")
     # Wrapped in an array, a null source joins like any other.
