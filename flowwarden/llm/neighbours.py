@@ -11,7 +11,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from flowwarden.llm.batches import slabs
@@ -68,6 +68,10 @@ class _Strip:
         self.norms, self.quantised = np.linalg.norm(self.vectors, axis=1), quantise(self.vectors)
 
 
+def _strips(rows: pa.Table, size: int) -> list[_Strip]:
+    return [_Strip(rows.slice(at, size)) for at in range(0, len(rows), size)]
+
+
 def _push_survivors(queries: _Strip, candidates: _Strip, heaps: list[list], k: int) -> None:
     """Merge a strip of candidates into each query's heap of its k best ``(cosine, ~id)``."""
     lower, upper = cosine_bounds(queries.quantised, candidates.quantised)
@@ -84,20 +88,17 @@ def _push_survivors(queries: _Strip, candidates: _Strip, heaps: list[list], k: i
         cosine[slab] = (queries.vectors[query[slab]] * candidates.vectors[candidate[slab]]).sum(axis=1)
     cosine /= queries.norms[query] * candidates.norms[candidate]
 
-    preference = ~candidates.ids[candidate]
-    rank = np.arange(len(query)) - np.searchsorted(query, query)
-    best = np.lexsort((~preference, -cosine, query))[rank < k]
-    for at, *entry in zip(query[best].tolist(), cosine[best].tolist(), preference[best].tolist()):
+    ids, rank = candidates.ids[candidate], np.arange(len(query)) - np.searchsorted(query, query)
+    best = np.lexsort((ids, -cosine, query))[rank < k]
+    for at, *entry in zip(query[best].tolist(), cosine[best].tolist(), (~ids[best]).tolist()):
         (heapq.heappush if len(heaps[at]) < k else heapq.heappushpop)(heaps[at], entry)
 
 
 def _search_tile(queries: pa.Table, candidates: pa.Table, k: int) -> pa.Table:
-    strips = [_Strip(candidates.slice(at, _CANDIDATES_AT_ONCE)) for at in range(0, len(candidates), _CANDIDATES_AT_ONCE)]
-    found = []
-    for at in range(0, len(queries), _QUERIES_AT_ONCE):
-        asking = _Strip(queries.slice(at, _QUERIES_AT_ONCE))
+    offered, found = _strips(candidates, _CANDIDATES_AT_ONCE), []
+    for asking in _strips(queries, _QUERIES_AT_ONCE):
         heaps = [[] for _ in asking.ids]
-        for strip in strips:
+        for strip in offered:
             _push_survivors(asking, strip, heaps, k)
         found += [(query, ~other, cosine) for query, heap in zip(asking.ids.tolist(), heaps) for cosine, other in heap]
     columns = pa.struct({"query_id": pa.int64(), "id": pa.int64(), "score": pa.float64()})
@@ -114,10 +115,11 @@ def _usable(vectors: DataFrame, id_column: str, vector_column: str) -> DataFrame
     )
 
 
-def _in_tiles(vectors: DataFrame, block: str, blocks: int, other_block: str, other_blocks: int, tasks: int):
+def _in_tiles(vectors: DataFrame, block: str, blocks: int, other: str, others: int, tasks: int) -> GroupedData:
+    """Each vector in its own ``block``, once for each of the ``other`` side's blocks."""
     return (
         vectors.withColumn(block, F.pmod(F.xxhash64("id"), blocks).cast("int"))
-        .withColumn(other_block, F.explode(F.sequence(F.lit(0), F.lit(other_blocks - 1))))
+        .withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(others - 1))))
         .repartition(tasks, "query_block", "candidate_block", "length")
         .groupBy("query_block", "candidate_block", "length")
     )
