@@ -37,10 +37,13 @@ from flowwarden.sources.workspace import stage
 SHINGLE_WORDS = 5
 THRESHOLD = 0.8
 TOLERANCE = 1e-7
-BLOCK_TEXTS = 384
+# The bounds on a block. Buckets that would fit a few blocks are cut finer, to share them among more tasks.
+BLOCK_TEXTS = 1024
 BLOCK_SHINGLES = 500_000
 
+_TEXTS_UNCUT = 48
 _TILE = ["bucket", "low", "high"]
+_SURVIVOR = "bucket long, low int, high int, id long, copies long, partners array<long>"
 _PAIRS_AT_ONCE = 50_000
 _BITSET_WORDS_AT_ONCE = 1 << 20
 
@@ -64,15 +67,16 @@ def _tiles(texts: DataFrame, scheme: minhash.Scheme, block_texts: int) -> DataFr
     ]
     bands = texts.where("size > 0").selectExpr("id", "size", f"posexplode(array({', '.join(keys)})) AS (band, bucket)")
     room = F.least(F.greatest("size", F.lit(BLOCK_SHINGLES // block_texts)), F.lit(BLOCK_SHINGLES))
+    blocks = F.ceil(F.greatest(F.sum(room) / BLOCK_SHINGLES, F.sqrt(F.count("*") / _TEXTS_UNCUT)))
     shared = stage(
         bands.groupBy("bucket")
-        .agg(F.count("*").alias("texts"), F.ceil(F.sum(room) / BLOCK_SHINGLES).cast("int").alias("blocks"))
+        .agg(F.count("*").alias("texts"), blocks.cast("int").alias("blocks"))
         .where("texts > 1")
         .drop("texts")
     )
     met = salted_lookup(BloomFilter(shared, "bucket").possible(bands.drop("size"), "bucket"), shared, ["bucket"])
     return (
-        met.join(texts.select("id", "size", "signature"), "id")
+        met.join(texts.drop("digest"), "id")
         .withColumn("block", F.pmod(F.xxhash64("id"), "blocks").cast("int"))
         .withColumn("other", F.explode(F.expr("sequence(0, blocks - 1)")))
         .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
@@ -101,7 +105,7 @@ def _prune(batches: Iterable[pa.RecordBatch], scheme: minhash.Scheme) -> Iterato
             is_partner[right] = True
             counts = np.bincount(left - slab.start, minlength=slab.stop - slab.start)
             partners = pa.ListArray.from_arrays(bounds_of(counts), rows["id"].take(right))
-            listed = rows[slab].select([*_TILE, "id"]).append_column("partners", partners)
+            listed = rows[slab].select([*_TILE, "id", "copies"]).append_column("partners", partners)
             yield listed.filter(is_partner[slab] | (counts > 0))
 
 
@@ -139,8 +143,8 @@ def _verify(batches: Iterable[pa.RecordBatch], width: int, threshold: float) ->
     """Per tile and linked text: the documents it is linked to, and the smallest id it is connected with."""
     for batch in whole_groups(batches, _TILE):
         tiles = group_bounds(batch, _TILE)
-        tile_bytes = np.diff(bounds_of(pc.binary_length(batch["text"]).to_numpy())[tiles])
-        for slab in slabs(tile_bytes, TEXT_BYTES_AT_ONCE):
+        load = pc.binary_length(batch["text"]).to_numpy() + batch["partners"].value_lengths().to_numpy()
+        for slab in slabs(np.diff(bounds_of(load)[tiles]), TEXT_BYTES_AT_ONCE):
             rows = batch[int(tiles[slab.start]) : int(tiles[slab.stop])]
             left, right = _linked_rows(rows, width, threshold)
             copies, links = rows["copies"].to_numpy(), np.zeros(len(rows), np.int64)
@@ -192,12 +196,11 @@ def jaccard_classes(
         _tiles(texts, scheme, block_texts)
         .repartition(tasks, *_TILE)
         .sortWithinPartitions(*_TILE, "block")
-        .mapInArrow(partial(_prune, scheme=scheme), "bucket long, low int, high int, id long, partners array<long>")
+        .mapInArrow(partial(_prune, scheme=scheme), _SURVIVOR)
     )
-    needed = BloomFilter(survivors.select("id").distinct(), "id").possible(rows, "id").distinct()
-    needed_texts = needed.join(texts.select("id", "digest", "copies"), "id").where(digest == F.col("digest"))
+    needed = BloomFilter(survivors.select("id").distinct(), "id").possible(rows, "id")
     links = stage(
-        survivors.join(needed_texts.drop("digest"), "id")
+        survivors.join(needed.groupBy("id").agg(F.min_by("text", digest).alias("text")), "id")
         .repartition(tasks, *_TILE)
         .sortWithinPartitions(*_TILE, "id")
         .mapInArrow(partial(_verify, width=shingle_words, threshold=threshold), "id long, root long, links long")
