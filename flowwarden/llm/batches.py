@@ -6,10 +6,23 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
 
 # The arrays derived from this much text stay in a core's cache.
 TEXT_BYTES_AT_ONCE = 256 << 10
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Have the session send 4 MB to Python at a time, unless it has chosen a size itself.
+
+    By default a batch holds 10,000 whole documents. Both sides keep several buffers of that size outside the
+    JVM's heap, in memory that the executor is seldom granted.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, "4m")
+
 
 def slabs(sizes: np.ndarray, budget: int) -> Iterator[slice]:
     """Consecutive slices whose sizes add up to less than ``budget`` plus their last size."""

@@ -17,7 +17,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flowwarden.llm.batches import ranges, slabs, text_slices
+from flowwarden.llm.batches import prefer_small_batches, ranges, slabs, text_slices
 from flowwarden.llm.simhash import BitCounts, HammingIndex
 from flowwarden.llm.words import Sequences, fold, hashed_words, scramble, shingles
 from flowwarden.operators.joins import lookup
@@ -205,6 +205,7 @@ def benchmark_matches(
     def texts_of(table: DataFrame, key: str, name: str) -> DataFrame:
         return table.select(F.col(key).cast("long").alias(name), F.make_valid_utf8(text_column).alias("text"))
 
+    prefer_small_batches(documents.sparkSession)
     found = []
     for shard in _shards(_weighted_items(texts_of(benchmark, item_column, "item"), shingle_words), shard_words):
         items = documents.sparkSession.sparkContext.broadcast(shard.select("item", "words", "common").toArrow())

@@ -22,6 +22,7 @@ from flowwarden.llm.batches import (
     TEXT_BYTES_AT_ONCE,
     bounds_of,
     group_bounds,
+    prefer_small_batches,
     ranges,
     slabs,
     text_slices,
@@ -177,6 +178,7 @@ def jaccard_classes(
     share an id are one document; if their texts differ, that with the smallest SHA-1 stands for it. Other
     columns are ignored, and an empty table gives an empty result.
     """
+    prefer_small_batches(documents.sparkSession)
     scheme, tasks = minhash.Scheme(threshold, tolerance), task_count(documents.sparkSession)
     digest = F.unhex(F.sha1("text"))
     rows = documents.select(

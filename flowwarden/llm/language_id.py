@@ -9,7 +9,7 @@ import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from flowwarden.llm.batches import text_slices
+from flowwarden.llm.batches import prefer_small_batches, text_slices
 from flowwarden.llm.words import fold
 from flowwarden.sources.tables import fetch, literal_table
 
@@ -102,6 +102,7 @@ def identify_language(
     A text that is null or has no letter is ``und``, with score 0, and rejected; so is every text if there are
     no dictionaries. The verdict depends on the text alone, so repeated rows get the same one.
     """
+    prefer_small_batches(spark)
     shared = spark.sparkContext.broadcast(dict(dictionaries))
 
     def verdicts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from flowwarden.llm.batches import text_slices
+from flowwarden.llm.batches import prefer_small_batches, text_slices
 from flowwarden.llm.license_automata import Automaton
 from flowwarden.llm.words import hashed_words
 
@@ -74,6 +74,7 @@ def scan_licenses(
     the same place are all reported. Every row gets its result, repeated or without an id. Other columns are
     ignored, and an empty table gives no rows.
     """
+    prefer_small_batches(documents.sparkSession)
     chosen = bundled_templates() if templates is None else templates
     automata = [(template.name, template.label, Automaton(template.wording)) for template in chosen]
     rows = documents.select(F.col(id_column).alias("id"), F.col(text_column).cast("binary").alias("text"))
