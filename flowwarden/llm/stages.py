@@ -14,6 +14,9 @@ from flowwarden.llm.jobs import language_verdict
 from flowwarden.llm.tables import read_table
 from flowwarden.sources.workspace import stage
 
+# About 60 MB as a hash table.
+BROADCAST_IDS = 1_000_000
+
 
 def _keyed(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``text`` and the whole row as ``document``. A missing id is made from the text, above 2^62."""
@@ -23,7 +26,9 @@ def _keyed(docs: DataFrame) -> DataFrame:
 
 
 def _without(keyed: DataFrame, ids: DataFrame) -> DataFrame:
-    """An anti-join in which only the rows that a Bloom filter of the ids cannot clear are shuffled."""
+    """An anti-join that broadcasts few ids; of many, it shuffles only the rows that a Bloom filter cannot clear."""
+    if ids.count() <= BROADCAST_IDS:
+        return keyed.join(F.broadcast(ids), "doc_id", "left_anti").select("document.*")
     marked = BloomFilter(ids, "doc_id").mark(keyed.drop("text"), "doc_id", "suspect")
     cleared = marked.where("suspect").join(ids, "doc_id", "left_anti")
     return marked.where("NOT suspect").unionByName(cleared).select("document.*")

@@ -46,7 +46,9 @@ def test_the_duplicate_stage_on_odd_rows(spark, folder):
     assert survivors(stages.drop_near_duplicates, spark, rows, folder) == [None, 1, 2, 3, 5, 7]
 
 
-def test_the_decontamination_stage_on_odd_rows(spark, folder):
+@pytest.mark.parametrize("broadcast_ids", [0, 10])
+def test_the_decontamination_stage_on_odd_rows(spark, folder, monkeypatch, broadcast_ids):
+    monkeypatch.setattr(stages, "BROADCAST_IDS", broadcast_ids)
     rows = [(1, None), (2, ""), (3, f"{prose(1, 100_000)} {ITEM}"), (4, "a"), (4, "a"), (None, ITEM), (None, "clean")]
     assert survivors(stages.drop_benchmark_leaks, spark, rows, folder) == [None, 1, 2, 4, 4]
 
