@@ -26,7 +26,8 @@ def _without_dot_segments(segments: Column) -> Column:
         above = F.slice(kept, 1, F.greatest(F.size(kept) - 1, F.lit(0)))
         return F.when(segment == "..", above).when(segment == ".", kept).otherwise(F.array_append(kept, segment))
 
-    return F.aggregate(segments, F.array().cast("array<string>"), step)
+    resolved = F.aggregate(segments, F.array().cast("array<string>"), step)
+    return F.when(F.arrays_overlap(segments, F.lit([".", ".."])), resolved).otherwise(segments)
 
 
 def with_canonical_url(rows: DataFrame) -> DataFrame:

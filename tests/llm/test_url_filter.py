@@ -39,6 +39,7 @@ def test_the_longest_rule_wins_and_overrides_the_list(spark):
         ("https://www.bad.example/page/", "www.bad.example", "/page/", None, "block", True),
         (f"http://{long}/{long}", long, f"/{long}", None, "block", True),
         (f"http://{long}/{long}y", long, f"/{long}y", None, "allow", False),
+        ("http://deep" + "/a" * 500_000, "deep", "/a" * 500_000, None, "allow", False),
         ("example.net/", "", "", None, "allow", False),
         ("", "", "", None, "allow", False),
         (None, "", "", None, "allow", False),
