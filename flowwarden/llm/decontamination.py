@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flowwarden.llm.batches import prefer_small_batches, ranges, slabs, text_slices
-from flowwarden.llm.simhash import BitCounts, HammingIndex
+from flowwarden.llm.simhash import BitCounts, HammingIndex, fingerprint
 from flowwarden.llm.words import Sequences, fold, hashed_words, scramble, shingles
 from flowwarden.operators.joins import lookup
 from flowwarden.sources.workspace import stage
@@ -32,6 +32,7 @@ SHARD_WORDS = 1_000_000
 # An item's index entries take as much room as this many words.
 _ITEM_OVERHEAD = 50
 _FEATURE_WORDS = 2
+_WINDOWS_AT_ONCE = 1 << 16
 _SHINGLES_AT_ONCE = 1 << 19
 _MATCH = "id long, item long, first_word long, n_words long, similarity double"
 
@@ -94,8 +95,8 @@ class _Shard:
         features, windows = shingles(words, _FEATURE_WORDS), defaultdict(list)
         for item, (start, count) in enumerate(zip(features.bounds.tolist(), features.lengths().tolist())):
             size = window_size(count)
-            prints = BitCounts(features.hashes[start : start + count], size).fingerprints(size)
-            windows[size] += [(prints[offset], item, offset) for offset in {0, count - size}]
+            for offset in {0, count - size}:
+                windows[size].append((fingerprint(features.hashes[start + offset :][:size]), item, offset))
         self.indexes = {}
         for size, entries in windows.items():
             prints, item, offset = map(np.array, zip(*entries))
@@ -111,27 +112,31 @@ class _Shard:
         self.weights[np.searchsorted(self.keys, common_keys)] = weight
         self.squared_norms = np.bincount(held.owners()[first], (self.counts * self.weights) ** 2)
 
-    def candidates(self, words: Sequences) -> np.ndarray:
-        """Distinct columns of text, item and first word, where a window's fingerprint is near the item's."""
-        features = shingles(words, _FEATURE_WORDS)
-        counts, lengths = BitCounts(features.hashes, max(self.indexes)), features.lengths()
-        found = []
-        for size, (index, item, offset) in self.indexes.items():
-            position, entry = index.search(counts.fingerprints(size))
-            text = features.owner_at(position)
-            start = position - features.bounds[text]
-            found.append(np.stack([text, item[entry], start - offset[entry]])[:, start + size <= lengths[text]])
-
-        # A text that is shorter than a window is a window itself.
+    def _near_windows(self, features: Sequences) -> Iterator[np.ndarray]:
+        longest = max(self.indexes)
+        for first in range(0, len(features.hashes), _WINDOWS_AT_ONCE):
+            counts = BitCounts(features.hashes[first : first + _WINDOWS_AT_ONCE + longest], longest)
+            for size, (index, item, offset) in self.indexes.items():
+                window, entry = index.search(counts.fingerprints(size)[:_WINDOWS_AT_ONCE])
+                text = features.owner_at(first + window)
+                start = first + window - features.bounds[text]
+                within_text = start + size <= features.lengths()[text]
+                yield np.stack([text, item[entry], start - offset[entry]])[:, within_text]
+
+    def _near_short_texts(self, features: Sequences) -> Iterator[np.ndarray]:
+        """A text that is shorter than a window is a window itself."""
+        lengths = features.lengths()
         short = np.flatnonzero((lengths > 0) & (lengths < max(self.indexes)))
-        spans = zip(lengths[short].tolist(), features.bounds[short].tolist())
-        whole = np.array([counts.fingerprints(size, start, start + size)[0] for size, start in spans], "<u8")
+        whole = np.array([fingerprint(features.hashes[features.bounds[at] :][: lengths[at]]) for at in short], "<u8")
         for size, (index, item, _) in self.indexes.items():
-            if (fits := lengths[short] < size).any():
-                probe, entry = index.search(whole[fits])
-                found.append(np.stack([short[fits][probe], item[entry], np.zeros_like(probe)]))
+            fits = lengths[short] < size
+            probe, entry = index.search(whole[fits])
+            yield np.stack([short[fits][probe], item[entry], np.zeros_like(probe)])
 
-        text, item, start = np.concatenate(found, axis=1)
+    def candidates(self, words: Sequences) -> np.ndarray:
+        """Distinct columns of text, item and first word, where a window's fingerprint is near the item's."""
+        features = shingles(words, _FEATURE_WORDS)
+        text, item, start = np.concatenate([*self._near_windows(features), *self._near_short_texts(features)], axis=1)
         start = np.maximum(np.minimum(start, words.lengths()[text] - self.lengths[item]), 0)
         return np.unique(np.stack([text, item, start]), axis=1)
 

@@ -13,6 +13,12 @@ _BLOCK_VALUES = 1 << 16
 _CANDIDATES_AT_ONCE = 1 << 18
 
 
+def fingerprint(features: np.ndarray) -> np.uint64:
+    """The bits that most of the features have."""
+    votes = np.unpackbits(features.view(np.uint8)).reshape(-1, 64).sum(axis=0)
+    return np.packbits(votes > len(features) // 2).view(np.uint64)[0]
+
+
 class BitCounts:
     """Running counts of each of the features' 64 bits, from which any window's fingerprint is one subtraction.
 
@@ -27,12 +33,11 @@ class BitCounts:
         for bit, totals in enumerate(self.totals):
             np.cumsum((features >> bit) & self.ones, out=totals[1:])
 
-    def fingerprints(self, size: int, start: int = 0, stop: int | None = None) -> np.ndarray:
-        """For every window of ``size`` features between two positions, the bits that most of its features have."""
-        totals, top = self.totals[:, start : None if stop is None else stop + 1], self.counter_bits - 1
-        prints = np.zeros(max(totals.shape[1] - size, 0), "<u8")
-        counts = np.empty_like(prints)
-        for bit, running in enumerate(totals):
+    def fingerprints(self, size: int) -> np.ndarray:
+        """The ``fingerprint`` of every window of ``size`` features."""
+        prints = np.zeros(max(self.totals.shape[1] - size, 0), "<u8")
+        counts, top = np.empty_like(prints), self.counter_bits - 1
+        for bit, running in enumerate(self.totals):
             np.subtract(running[size:], running[: len(prints)], out=counts)
             # The offset carries a counter into its top bit exactly if it is above half of the window.
             counts += ((1 << top) - 1 - size // 2) * self.ones

@@ -49,6 +49,7 @@ def test_sliding_fingerprints_equal_a_vote_per_bit(size):
     votes = np.lib.stride_tricks.sliding_window_view(bits, size, axis=0).sum(axis=2) > size // 2
     expected = np.packbits(votes, axis=1, bitorder="little").view(np.uint64).ravel()
     assert (simhash.BitCounts(features, size).fingerprints(size) == expected).all()
+    assert simhash.fingerprint(features[:size]) == expected[0]
 
 
 @pytest.mark.parametrize("radius", [0, 3, 7, 11])

@@ -5,7 +5,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from flowwarden.llm import jobs
+from flowwarden.llm import decontamination, jobs
 from flowwarden.llm.decontamination import benchmark_matches, window_size
 from flowwarden.llm.tables import read_table
 from tests.llm.support import edited, prose, shingles_of, table, words_of
@@ -24,7 +24,10 @@ def brute_force(documents, items, threshold=0.8):
             return sum(count * other[shingle] * weight.get(shingle, 1) ** 2 for shingle, count in one.items())
 
         for key, held in documents:
-            for start in range(max(len(held) - wanted.total(), 0) + 1) if wanted.keys() & held else []:
+            reachable = Counter({shingle: wanted[shingle] for shingle in wanted.keys() & held})
+            if dot(reachable, reachable) < (threshold - 1e-9) ** 2 * dot(wanted, wanted):
+                continue
+            for start in range(max(len(held) - wanted.total(), 0) + 1):
                 window = Counter(held[start : start + wanted.total()])
                 cosine = round(dot(wanted, window) / math.sqrt(dot(wanted, wanted) * dot(window, window)), 12)
                 if cosine >= threshold and cosine > best.get((key, item), (0, 0))[1]:
@@ -79,6 +82,14 @@ def test_odd_rows(spark):
     }
 
 
+def test_an_item_is_found_wherever_a_long_text_is_cut_for_scanning(spark, monkeypatch):
+    monkeypatch.setattr(decontamination, "_WINDOWS_AT_ONCE", 16)
+    item = prose(1, 25)
+    rows = [(before, f"{prose(2, before)} {item}") for before in range(40)]
+    matches = benchmark_matches(table(spark, rows), table(spark, [(1, item)], ITEMS), radius=0)
+    assert found(matches) == {(before, 1): (before, 1) for before in range(40)}
+
+
 def test_empty_tables(spark):
     some = [(1, prose(1, 30))]
     assert benchmark_matches(table(spark, []), table(spark, some, ITEMS)).collect() == []
