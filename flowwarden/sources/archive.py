@@ -31,8 +31,7 @@ def _archived_names(path: Column | str) -> dict[str, Column]:
 
 def headers(lines: DataFrame) -> DataFrame:
     """Each archived file's first line as ``header``, without restoring anything."""
-    firsts = lines.groupBy("folder", "file_name").agg(F.min("line_no").alias("line_no"))
-    return lookup(lines, firsts, firsts.columns, "left_semi").selectExpr("folder", "file_name", "content AS header")
+    return lines.groupBy("folder", "file_name").agg(F.min_by("content", "line_no").alias("header"))
 
 
 def _in_pieces(lines: DataFrame) -> DataFrame:
