@@ -50,9 +50,9 @@ def with_column_check(headers: DataFrame) -> DataFrame:
 
 def require_known_labels(flows: DataFrame) -> None:
     """Fail, naming the offenders, if any non-null label is not an approved family."""
-    unknown = pin(flows.select("label").distinct().where(~is_approved(F.col("label"))))
+    unknown = flows.select("label").distinct().where(~is_approved(F.col("label")))
     if named := [row[0] for row in unknown.orderBy("label").take(_LABELS_PER_MESSAGE)]:
-        raise ValidationError("unknown_label", f"{unknown.count()} unknown labels, first {named}", unknown)
+        raise ValidationError("unknown_label", f"{unknown.count()} unknown labels, first {named}", pin(unknown))
 
 
 def label_domain(flows: DataFrame) -> DataFrame:

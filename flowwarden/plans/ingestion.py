@@ -21,13 +21,13 @@ log = logging.getLogger(__name__)
 
 
 class DropFolders:
-    """The archive's files, restored to a scratch folder."""
+    """The archive's files, restored to a scratch folder. ``flow_files`` lists the chosen ones with headers."""
 
     def __init__(self, spark: SparkSession, data_dir: str):
         self.spark = spark
         self.root = f"{scratch_folder(spark)}/files"
         listing = archive.restore_files(read_table(spark, data_dir, "capture_lines"), self.root)
-        self.flow_files = captures.choose_files(listing)
+        self.flow_files = captures.with_headers(captures.choose_files(listing))
         self._folders = listing.select("folder").distinct()
 
     def names(self) -> list[str]:

@@ -7,7 +7,7 @@ is therefore cut into text fields, and its file's header says at which position
 import csv
 from collections.abc import Sequence
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -67,12 +67,12 @@ def _first_line(path: str) -> bytes:
         return stream.readline()
 
 
-def _fields_of_lines(lines: pd.Series) -> pd.Series:
-    return lines.map(_header_fields)
+def _fields_of_lines(lines: pa.Array) -> pa.Array:
+    return pa.array(map(_header_fields, lines.to_pylist()), pa.list_(pa.string()))
 
 
-def _first_lines(paths: pd.Series) -> pd.Series:
-    return paths.map(_first_line)
+def _first_lines(paths: pa.Array) -> pa.Array:
+    return pa.array(map(_first_line, paths.to_pylist()), pa.binary())
 
 
 def with_column_names(rows: DataFrame, header: Column | str) -> DataFrame:
@@ -81,24 +81,28 @@ def with_column_names(rows: DataFrame, header: Column | str) -> DataFrame:
     earlier = "size(filter(slice(_tidy, 1, at), other -> other = name))"
     unique = f"IF({earlier} = 0, name, concat(name, '_duplicated_', {earlier} - 1))"
     return (
-        rows.withColumn("raw_names", F.pandas_udf(_fields_of_lines, "array<string>")(header))
+        rows.withColumn("raw_names", F.arrow_udf(_fields_of_lines, "array<string>")(header))
         .withColumn("_tidy", F.expr(f"transform(raw_names, name -> {tidy})"))
         .withColumn("column_names", F.expr(f"transform(_tidy, (name, at) -> {unique})"))
         .drop("_tidy")
     )
 
 
+def with_headers(listing: DataFrame) -> DataFrame:
+    """Add each listed file's ``column_names``, reading only its first line, and only once."""
+    dealt = listing.repartition(listing.count() // _HEADERS_PER_TASK + 1)
+    return pin(with_column_names(dealt, F.arrow_udf(_first_lines, "binary")("path")).drop("raw_names"))
+
+
 def _as_text(field: Column) -> Column:
     return F.when(~field.isin(*NULL_WORDS), field)
 
 
 class FlowFiles:
-    """Listed flow files whose first lines have been read. Only their distinct headers leave the executors."""
+    """Reads the flow files of a listing ``with_headers``. Only their distinct headers leave the executors."""
 
-    def __init__(self, listing: DataFrame):
-        dealt = listing.repartition(listing.count() // _HEADERS_PER_TASK + 1)
-        headed = with_column_names(dealt, F.pandas_udf(_first_lines, "binary")("path"))
-        self._files = pin(headed.drop("raw_names").withColumn("layout", F.xxhash64("column_names")))
+    def __init__(self, headed: DataFrame):
+        self._files = headed.withColumn("layout", F.xxhash64("column_names"))
         layouts = self._files.groupBy("layout", "column_names").agg(
             F.min("path").alias("first_path"), F.sum("file_bytes").alias("bytes")
         )
@@ -152,5 +156,5 @@ class FlowFiles:
 
 def read_captures(spark: SparkSession, source: str | Sequence[str], suffix: str = CAPTURE_SUFFIX) -> DataFrame:
     """Read a flow file, a list of them or a folder of them into one typed table with all their columns."""
-    found = FlowFiles(find_files(spark, source, suffix))
+    found = FlowFiles(with_headers(find_files(spark, source, suffix)))
     return found.read(found.columns)

@@ -31,11 +31,11 @@ def prepare(spark: SparkSession, raw: str | Sequence[str], output: str, force: b
     A forced run leaves the earlier data set in force until the new one is complete. Raises
     ``FileNotFoundError`` without flow files and ``ValidationError`` for bad columns or labels.
     """
-    return prepare_found(spark, lambda: captures.find_files(spark, raw), output, force)
+    return prepare_found(spark, lambda: captures.with_headers(captures.find_files(spark, raw)), output, force)
 
 
 def prepare_found(spark: SparkSession, find: Callable[[], DataFrame], output: str, force: bool = False) -> Prepared:
-    """Like ``prepare``, for the files that ``find`` lists. They are parsed once, for validation and cleaning."""
+    """Like ``prepare``, for the files that ``find`` lists with their headers. They are parsed only once."""
     table = PartTable(spark, output)
     if table.exists() and not force:
         status, stored = "cached", table.read()
