@@ -351,12 +351,15 @@ def drift_triggered_tuning(
     clean_dir: str | None = None,
     force: bool = False,
 ) -> DataFrame:
-    """Retune a model if the traffic since ``boundary`` has drifted, else only refit it; count its test errors."""
+    """Retune a model if the traffic since ``boundary`` has drifted, else refit its base configuration; test it."""
     project = _project(spark, out_dir, config_dir)
     report = assess_periods(spark, data_dir, project.report_path("drift.json"), boundary, drift_share)
     rule = retraining.TuningRule(drift_share, force_tuning, skip_tuning)
     data = split_for_training(_clean_flows(project, data_dir, clean_dir, force))
-    refit = retraining.refresh(project, data, model, rule.calls_for_tuning(report), rule)
+    if rule.calls_for_tuning(report):
+        refit = retraining.refresh(project, data, model, True, rule)
+    else:
+        refit = search.refit(project, data, project.base_config(model))
     outcome = {
         "drifted_share": report.drifted_share,
         "action": "tune" if refit.trials else "refit",
