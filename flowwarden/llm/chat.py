@@ -10,6 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from flowwarden.operators.joins import BROADCAST_ROWS, salted_lookup
 from flowwarden.sources.workspace import stage
 
 TURNS_PER_PART = 4096
@@ -29,6 +30,28 @@ class ChatTemplate:
     trained_role: str = "assistant"
 
 
+def _in_parts(turns: DataFrame, turns_per_part: int) -> DataFrame:
+    """Add ``part``, which sorts as the turns do. It is the same throughout a conversation, unless that is long.
+
+    A long conversation is cut into ranges of turn numbers. If so many of its rows share numbers that a range
+    would be twice too full, it is cut further, by number and by the leading digits of the digest.
+    """
+    span = F.expr(f"greatest(turn, 0) DIV {turns_per_part}")
+    spans = turns.groupBy("conversation", span).count()
+    long = stage(
+        spans.groupBy("conversation")
+        .agg(F.sum("count").alias("turns"), F.expr(f"greatest(max(count) DIV {turns_per_part}, 1) AS slices"))
+        .where(F.col("turns") > turns_per_part)
+    )
+    if long.count() <= BROADCAST_ROWS:
+        sized = turns.join(F.broadcast(long), "conversation", "left")
+    else:
+        sized = salted_lookup(turns, long, ["conversation"], "left", spread_by=["turn", "digest"])
+    own_slice = F.expr("shiftright(bigint(conv(left(digest, 7), 16, 10)) * slices, 28)")
+    part = F.array(F.when(F.col("slices") > 0, span), F.when(F.col("slices") > 1, F.col("turn")), own_slice)
+    return sized.select(*turns.columns, part.alias("part"))
+
+
 def _running(turns: DataFrame, names: list[str], total: Callable[[str], Column], merge: Callable) -> DataFrame:
     """Add ``<name>_before``: the total of a column over the conversation's earlier turns.
 
@@ -67,7 +90,8 @@ def _maximal_parts(turns: DataFrame) -> DataFrame:
         .agg(F.min("conversation").alias("conversation"), F.count("*").alias("n_copies"))
         .join(prefixes, _HASH, "left_anti")
     )
-    return hashed.select(*_PART).distinct().join(maximal.drop(*_HASH), "conversation")
+    parts = hashed.select(*_PART).distinct().join(maximal.drop(*_HASH), "conversation")
+    return parts.withColumn("part_no", F.row_number().over(Window.partitionBy("conversation").orderBy("part")) - 1)
 
 
 def _render(template: ChatTemplate) -> list[Column]:
@@ -100,11 +124,11 @@ def render_maximal_conversations(
     """Render the conversations whose turns are not the first turns of a longer one; of equal ones the smallest id.
 
     ``turns`` has an id, an integer ``turn``, ``role`` and ``text``. Turn numbers only give the order; role and
-    text are compared exactly and whole. Returns the id, ``part``, ``n_turns``, ``n_copies`` (equal conversations),
-    ``text``, and ``trained_spans``: the character ranges, from 0 and without their end, that the model is to learn.
+    text are compared exactly and whole. Returns the id, ``part_no``, ``n_turns``, ``n_copies`` (equal
+    conversations), ``text``, and ``trained_spans``: the character ranges, from 0 and without their end, to learn.
 
-    A conversation is one row, ``part`` 0, unless its turn numbers reach ``turns_per_part``. It then continues in
-    further rows, whose texts follow each other, so that no row has to hold an endless log.
+    A conversation is one row, ``part_no`` 0, unless it has more than ``turns_per_part`` rows. It then continues
+    in further rows, whose texts follow each other, so that no row or task has to hold an endless log.
 
     A null text is empty, a null role is ``unknown``, and a turn without a number comes first. Rows without an id
     are left out. Repeated rows count once; different rows with one number all stay, ordered by their MD5. Other
@@ -114,16 +138,15 @@ def render_maximal_conversations(
         turns.where(F.col(id_column).isNotNull())
         .select(
             F.col(id_column).alias("conversation"),
-            F.expr(f"greatest(turn, 0) DIV {turns_per_part}").alias("part"),
             "turn",
             F.coalesce("role", F.lit(UNKNOWN_ROLE)).alias("role"),
             F.coalesce("text", F.lit("")).alias("text"),
         )
         .withColumn("digest", F.expr("md5(concat_ws(':', string(length(role)), role, text))"))
+        .transform(_in_parts, turns_per_part)
     )
     parts = tidy.groupBy(*_PART).agg(
         F.sort_array(F.collect_set(F.struct("turn", "digest", "role", "text"))).alias("turns")
     )
-    return parts.join(_maximal_parts(tidy), _PART).select(
-        F.col("conversation").alias(id_column), "part", F.size("turns").alias("n_turns"), "n_copies", *_render(template)
-    )
+    kept = parts.join(_maximal_parts(tidy), _PART).withColumn("n_turns", F.size("turns"))
+    return kept.select(F.col("conversation").alias(id_column), "part_no", "n_turns", "n_copies", *_render(template))

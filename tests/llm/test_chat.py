@@ -6,7 +6,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from flowwarden.llm import jobs, jobs_sql
+from flowwarden.llm import chat, jobs, jobs_sql
 from flowwarden.llm.chat import ChatTemplate, render_maximal_conversations
 from tests.llm.support import plan_of, table
 from tests.support import assert_matches_sql
@@ -59,6 +59,16 @@ def test_odd_rows(spark):
     assert rendered == {1: "[unknown];[user]a;", 4: f"[user]{long}a;", 5: f"[user]{long}b;", 6: "[a:b]c;", 7: "[a]b:c;"}
 
 
+@pytest.mark.parametrize("broadcast_rows", [0, 10])
+def test_a_huge_conversation_with_few_turn_numbers_is_cut_into_bounded_parts(spark, monkeypatch, broadcast_rows):
+    monkeypatch.setattr(chat, "BROADCAST_ROWS", broadcast_rows)
+    turns = table(spark, [(1, at % 3 or None, "user", str(at)) for at in range(3000)], TURNS)
+    parts = sorted(render_maximal_conversations(turns, SHORT, turns_per_part=100).collect())
+    assert [row.part_no for row in parts] == list(range(len(parts)))
+    assert max(row.n_turns for row in parts) <= 100
+    assert "".join(row.text for row in parts) == render_maximal_conversations(turns, SHORT).first().text
+
+
 def test_an_empty_table(spark):
     assert render_maximal_conversations(table(spark, [], TURNS)).collect() == []
 
