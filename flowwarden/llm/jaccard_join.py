@@ -4,12 +4,15 @@
 2. Texts that agree in a band of their MinHash signatures share a bucket. A crowded bucket is cut into blocks,
    and each pair of blocks is a tile of bounded size.
 3. In a tile, signatures are compared step by step, and pairs that are all but certain to fail are dropped.
-4. Only the texts of surviving pairs are read again, and their shingle sets are intersected exactly. A tile
-   reports each text's number of links and a spanning forest, never the links themselves.
+4. Only the texts that are in a surviving pair are read again and sent to their tile. It finds those pairs anew,
+   intersects their shingle sets exactly, and reports each text's number of links and a spanning forest.
+
+No pair ever leaves the task that examines it.
 """
 
 from collections.abc import Iterable, Iterator
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -44,7 +47,6 @@ BLOCK_SHINGLES = 500_000
 
 _TEXTS_UNCUT = 48
 _TILE = ["bucket", "low", "high"]
-_SURVIVOR = "bucket long, low int, high int, id long, copies long, partners array<long>"
 _PAIRS_AT_ONCE = 50_000
 _BITSET_WORDS_AT_ONCE = 1 << 20
 
@@ -85,29 +87,35 @@ def _tiles(texts: DataFrame, scheme: minhash.Scheme, block_texts: int) -> DataFr
     )
 
 
+def _by_tile(rows: DataFrame) -> DataFrame:
+    return rows.repartition(task_count(rows.sparkSession), *_TILE).sortWithinPartitions(*_TILE, "block")
+
+
 def _run_ends(rows: pa.RecordBatch, keys: list[str]) -> np.ndarray:
     bounds = group_bounds(rows, keys)
     return np.repeat(bounds[1:], np.diff(bounds))
 
 
+def _surviving_pairs(rows: pa.RecordBatch, scheme: minhash.Scheme) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The pairs of rows that pruning leaves, in order and a few at a time, of whole tiles sorted by block."""
+    size, band, low, high = (rows[name].to_numpy() for name in ("size", "band", "low", "high"))
+    values = np.frombuffer(b"".join(rows["signature"].to_pylist()), "<u2").reshape(len(rows), -1)
+    row = np.arange(len(rows))
+    first_partner = np.where(low == high, row + 1, _run_ends(rows, [*_TILE, "block"]))
+    candidates = _run_ends(rows, _TILE) - first_partner
+    for slab in slabs(candidates, _PAIRS_AT_ONCE):
+        left, right = np.repeat(row[slab], candidates[slab]), ranges(first_partner[slab], candidates[slab])
+        sizes_fit = np.minimum(size[left], size[right]) / np.maximum(size[left], size[right]) >= scheme.threshold
+        yield minhash.surviving_pairs(values, band, left[sizes_fit], right[sizes_fit], scheme)
+
+
 def _prune(batches: Iterable[pa.RecordBatch], scheme: minhash.Scheme) -> Iterator[pa.RecordBatch]:
-    """Of each tile, the texts in a surviving pair; the pair's first text lists the second in ``partners``."""
+    """Of each tile, the texts that are in a surviving pair."""
     for rows in whole_groups(batches, _TILE):
-        size, band, low, high = (rows[name].to_numpy() for name in ("size", "band", "low", "high"))
-        values = np.frombuffer(b"".join(rows["signature"].to_pylist()), "<u2").reshape(len(rows), -1)
-        row = np.arange(len(rows))
-        first_partner = np.where(low == high, row + 1, _run_ends(rows, [*_TILE, "block"]))
-        candidates = _run_ends(rows, _TILE) - first_partner
-        is_partner = np.zeros(len(rows), bool)
-        for slab in slabs(candidates, _PAIRS_AT_ONCE):
-            left, right = np.repeat(row[slab], candidates[slab]), ranges(first_partner[slab], candidates[slab])
-            sizes_fit = np.minimum(size[left], size[right]) / np.maximum(size[left], size[right]) >= scheme.threshold
-            left, right = minhash.surviving_pairs(values, band, left[sizes_fit], right[sizes_fit], scheme)
-            is_partner[right] = True
-            counts = np.bincount(left - slab.start, minlength=slab.stop - slab.start)
-            partners = pa.ListArray.from_arrays(bounds_of(counts), rows["id"].take(right))
-            listed = rows[slab].select([*_TILE, "id", "copies"]).append_column("partners", partners)
-            yield listed.filter(is_partner[slab] | (counts > 0))
+        needed = np.zeros(len(rows), bool)
+        for left, right in _surviving_pairs(rows, scheme):
+            needed[left] = needed[right] = True
+        yield rows.filter(needed)
 
 
 def _shared_counts(sets: Sequences, left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -123,31 +131,27 @@ def _shared_counts(sets: Sequences, left: np.ndarray, right: np.ndarray) -> np.n
     return counts
 
 
-def _linked_rows(rows: pa.RecordBatch, width: int, threshold: float) -> tuple[np.ndarray, np.ndarray]:
-    """The listed pairs that reach the threshold, for whole tiles whose rows are sorted by id."""
-    sets, ids = _shingle_sets(rows["text"], width), rows["id"].to_numpy()
-    partner_counts, partner_ids = rows["partners"].value_lengths().to_numpy(), rows["partners"].flatten().to_numpy()
-    left = np.repeat(np.arange(len(rows)), partner_counts)
-    right, shared = np.empty_like(left), np.empty_like(left)
-    tile_bounds, pair_bounds = group_bounds(rows, _TILE).tolist(), bounds_of(partner_counts)
-    for start, stop in zip(tile_bounds, tile_bounds[1:]):
-        pairs, bounds = slice(pair_bounds[start], pair_bounds[stop]), sets.bounds[start : stop + 1]
-        right[pairs] = start + np.searchsorted(ids[start:stop], partner_ids[pairs])
+def _linked_rows(rows: pa.RecordBatch, width: int, scheme: minhash.Scheme) -> tuple[np.ndarray, np.ndarray]:
+    """The surviving pairs of whole tiles that reach the threshold."""
+    left, right = map(np.concatenate, zip(*_surviving_pairs(rows, scheme)))
+    sets, shared = _shingle_sets(rows["text"], width), np.empty_like(left)
+    for start, stop in pairwise(group_bounds(rows, _TILE).tolist()):
+        pairs, bounds = slice(*np.searchsorted(left, [start, stop])), sets.bounds[start : stop + 1]
         tile = Sequences(sets.hashes[bounds[0] : bounds[-1]], bounds - bounds[0])
         shared[pairs] = _shared_counts(tile, left[pairs] - start, right[pairs] - start)
     size = sets.lengths()
-    linked = shared / (size[left] + size[right] - shared) >= threshold
+    linked = shared / (size[left] + size[right] - shared) >= scheme.threshold
     return left[linked], right[linked]
 
 
-def _verify(batches: Iterable[pa.RecordBatch], width: int, threshold: float) -> Iterator[pa.RecordBatch]:
+def _verify(batches: Iterable[pa.RecordBatch], width: int, scheme: minhash.Scheme) -> Iterator[pa.RecordBatch]:
     """Per tile and linked text: the documents it is linked to, and the smallest id it is connected with."""
     for batch in whole_groups(batches, _TILE):
         tiles = group_bounds(batch, _TILE)
-        load = pc.binary_length(batch["text"]).to_numpy() + batch["partners"].value_lengths().to_numpy()
-        for slab in slabs(np.diff(bounds_of(load)[tiles]), TEXT_BYTES_AT_ONCE):
+        tile_bytes = np.diff(bounds_of(pc.binary_length(batch["text"]).to_numpy())[tiles])
+        for slab in slabs(tile_bytes + np.diff(tiles) ** 2, TEXT_BYTES_AT_ONCE):
             rows = batch[int(tiles[slab.start]) : int(tiles[slab.stop])]
-            left, right = _linked_rows(rows, width, threshold)
+            left, right = _linked_rows(rows, width, scheme)
             copies, links = rows["copies"].to_numpy(), np.zeros(len(rows), np.int64)
             np.add.at(links, left, copies[right])
             np.add.at(links, right, copies[left])
@@ -179,8 +183,7 @@ def jaccard_classes(
     columns are ignored, and an empty table gives an empty result.
     """
     prefer_small_batches(documents.sparkSession)
-    scheme, tasks = minhash.Scheme(threshold, tolerance), task_count(documents.sparkSession)
-    digest = F.unhex(F.sha1("text"))
+    scheme, digest = minhash.Scheme(threshold, tolerance), F.unhex(F.sha1("text"))
     rows = documents.select(
         F.col(id_column).cast("long").alias("id"), F.make_valid_utf8(text_column).alias("text")
     ).where("id IS NOT NULL")
@@ -194,19 +197,12 @@ def jaccard_classes(
     distinct = sketches.groupBy("digest").agg(F.first("size").alias("size"), F.first("signature").alias("signature"))
     texts = stage(copies.join(distinct, "digest"))
 
-    survivors = stage(
-        _tiles(texts, scheme, block_texts)
-        .repartition(tasks, *_TILE)
-        .sortWithinPartitions(*_TILE, "block")
-        .mapInArrow(partial(_prune, scheme=scheme), _SURVIVOR)
-    )
+    tiles = _by_tile(_tiles(texts, scheme, block_texts))
+    survivors = stage(tiles.mapInArrow(partial(_prune, scheme=scheme), tiles.schema))
     needed = BloomFilter(survivors.select("id").distinct(), "id").possible(rows, "id")
-    links = stage(
-        survivors.join(needed.groupBy("id").agg(F.min_by("text", digest).alias("text")), "id")
-        .repartition(tasks, *_TILE)
-        .sortWithinPartitions(*_TILE, "id")
-        .mapInArrow(partial(_verify, width=shingle_words, threshold=threshold), "id long, root long, links long")
-    )
+    with_texts = _by_tile(survivors.join(needed.groupBy("id").agg(F.min_by("text", digest).alias("text")), "id"))
+    verify = partial(_verify, width=shingle_words, scheme=scheme)
+    links = stage(with_texts.mapInArrow(verify, "id long, root long, links long"))
 
     per_text = (
         texts.select("id", "digest", "copies")
