@@ -42,7 +42,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     edges = stage(ordered.where("node != parent").distinct())
     while not _are_stars(edges):
         lifted = _with_lowest_parent_of(edges, "parent").selectExpr("node", "coalesce(lowest, parent) AS parent")
-        merged = _with_lowest_parent_of(stage(lifted), "node").selectExpr(
+        merged = _with_lowest_parent_of(stage(lifted.distinct()), "node").selectExpr(
             "IF(parent = lowest, node, parent) AS node", "lowest AS parent"
         )
         edges = stage(merged.distinct())

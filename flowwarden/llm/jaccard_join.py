@@ -155,7 +155,9 @@ def _verify(batches: Iterable[pa.RecordBatch], width: int, scheme: minhash.Schem
             copies, links = rows["copies"].to_numpy(), np.zeros(len(rows), np.int64)
             np.add.at(links, left, copies[right])
             np.add.at(links, right, copies[left])
-            root = rows["id"].take(local_roots(len(rows), left, right))
+            by_id = np.argsort(rows["id"].to_numpy())
+            place = np.argsort(by_id)
+            root = rows["id"].take(by_id[local_roots(len(rows), place[left], place[right])[place]])
             yield pa.record_batch({"id": rows["id"], "root": root, "links": links}).filter(links > 0)
 
 
