@@ -100,11 +100,13 @@ def _surviving_pairs(rows: pa.RecordBatch, scheme: minhash.Scheme) -> Iterator[t
     """The pairs of rows that pruning leaves, in order and a few at a time, of whole tiles sorted by block."""
     size, band, low, high = (rows[name].to_numpy() for name in ("size", "band", "low", "high"))
     values = np.frombuffer(b"".join(rows["signature"].to_pylist()), "<u2").reshape(len(rows), -1)
-    row = np.arange(len(rows))
+    row, tile_end = np.arange(len(rows)), _run_ends(rows, _TILE)
     first_partner = np.where(low == high, row + 1, _run_ends(rows, [*_TILE, "block"]))
-    candidates = _run_ends(rows, _TILE) - first_partner
+    candidates, earlier = tile_end - first_partner, minhash.earlier_agreement(values, band, tile_end - 1, scheme)
     for slab in slabs(candidates, _PAIRS_AT_ONCE):
         left, right = np.repeat(row[slab], candidates[slab]), ranges(first_partner[slab], candidates[slab])
+        unmet = np.flatnonzero(earlier[left] & earlier[right] == 0)
+        left, right = left[unmet], right[unmet]
         sizes_fit = np.minimum(size[left], size[right]) / np.maximum(size[left], size[right]) >= scheme.threshold
         yield minhash.surviving_pairs(values, band, left[sizes_fit], right[sizes_fit], scheme)
 

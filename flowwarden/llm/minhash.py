@@ -81,6 +81,17 @@ def signatures(sets: Sequences, scheme: Scheme) -> np.ndarray:
     return scramble(least).T.astype("<u2", order="C")
 
 
+def earlier_agreement(values: np.ndarray, band: np.ndarray, anchor: np.ndarray, scheme: Scheme) -> np.ndarray:
+    """Per row, a bit for each of up to 63 bands before its own in which it agrees with the row ``anchor``.
+
+    Two rows with one anchor and a common bit have met before. In a tight group, that settles nearly all pairs.
+    """
+    starts, equal = np.array(scheme.band_starts()[:63]), values == values[anchor]
+    agrees = np.logical_and.reduce([equal[:, starts + offset] for offset in range(scheme.band_width)])
+    numbers = np.arange(len(starts))
+    return (agrees & (numbers < band[:, None])) @ (1 << numbers)
+
+
 def surviving_pairs(
     values: np.ndarray, band: np.ndarray, left: np.ndarray, right: np.ndarray, scheme: Scheme
 ) -> tuple[np.ndarray, np.ndarray]:
@@ -92,6 +103,8 @@ def surviving_pairs(
     band_bits = np.cumsum([0, *(1 << start for start in scheme.band_starts()[: scheme.bands_per_step])])
     matches = np.zeros(len(left), np.int32)
     for step, needed in enumerate(scheme.matches_needed()):
+        if not len(left):
+            break
         columns = np.ascontiguousarray(values[:, step * STEP : (step + 1) * STEP])
         equal = np.packbits(columns.take(left, 0) == columns.take(right, 0), bitorder="little").view("<u4")
         matches += np.bitwise_count(equal)
