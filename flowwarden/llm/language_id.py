@@ -1,7 +1,6 @@
 """Language identification by compression: a text is in the language whose dictionary encodes it shortest."""
 
 from collections.abc import Iterator, Mapping
-from itertools import groupby
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -15,8 +14,9 @@ from flowwarden.sources.tables import fetch, literal_table
 
 UNDETERMINED = "und"
 MIN_MARGIN = 0.01
-PASSAGES_PER_LANGUAGE = 512
+PASSAGES_PER_LANGUAGE = 2048
 PASSAGE_CHARACTERS = 384
+DICTIONARY_BYTES = 128 << 10
 MAX_LANGUAGES = 256
 
 # Further into a long text the compressor would draw on the text itself instead of the dictionary.
@@ -28,9 +28,30 @@ _VERDICT = pa.struct({"lang_pred": pa.string(), "score": pa.float64(), "rejected
 
 
 def _letters(texts: pa.Array) -> list[bytes]:
-    """The texts in lower case, without ASCII digits and punctuation, which all languages share."""
+    """The texts in lower case and between spaces, without ASCII digits and punctuation, which all languages share."""
     folded = fold(texts.fill_null("")).cast(pa.large_binary())
-    return [text.translate(_TO_SPACE, _NOT_LETTERS) for text in folded.to_pylist()]
+    return [b" %b " % text.translate(_TO_SPACE, _NOT_LETTERS) for text in folded.to_pylist()]
+
+
+def _distinct_words(texts: pa.Array) -> pa.Array:
+    return pa.array([list(set(text.split())) for text in _letters(texts)], pa.list_(pa.binary()))
+
+
+def _passages(rows: DataFrame, passages: int, characters: int, max_languages: int) -> DataFrame:
+    """One passage from each of at most ``passages`` distinct texts per language, both drawn by the text's hash."""
+    rows = rows.withColumn("draw", F.shiftrightunsigned(F.xxhash64("text"), 1))
+    counts = fetch(rows.groupBy("language").agg(F.approx_count_distinct("draw")), max_languages, "languages")
+    # Only about twice the wanted number of texts reach the shuffle, however large a language is.
+    limits = [{"language": language, "limit": 2.0**63 * 2 * passages / count} for language, count in counts]
+    start = F.pmod("draw", F.greatest(F.length("text") - characters + 1, F.lit(1))).cast("int") + 1
+    return (
+        rows.join(F.broadcast(literal_table(rows.sparkSession, limits, "language string, limit double")), "language")
+        .where(F.col("draw") <= F.col("limit"))
+        .select("language", "draw", F.substring("text", start, characters).alias("text"))
+        .distinct()
+        .withColumn("rank", F.row_number().over(Window.partitionBy("language").orderBy("draw", "text")))
+        .where(F.col("rank") <= passages)
+    )
 
 
 def learn_dictionaries(
@@ -39,35 +60,32 @@ def learn_dictionaries(
     language_column: str = "lang",
     passages: int = PASSAGES_PER_LANGUAGE,
     passage_characters: int = PASSAGE_CHARACTERS,
+    dictionary_bytes: int = DICTIONARY_BYTES,
     max_languages: int = MAX_LANGUAGES,
 ) -> dict[str, bytes]:
-    """A raw-content dictionary per language: one passage from each of at most ``passages`` distinct texts.
+    """A raw-content dictionary per language: the words that most of its passages have, up to ``dictionary_bytes``.
+
+    The commonest words stand last, where a reference to them is shortest. Running text would do worse: a passage
+    that one language's documents happen to quote would draw every text that holds it to that language.
 
-    Texts, and the place of the passage in them, are drawn by the text's hash, so neither the order of the rows
-    nor copies matter. The three bounds limit the model's size; more than ``max_languages`` is an error. Rows
-    without a language or without a letter teach nothing, and an empty table gives no dictionaries.
+    The sample is one passage of ``passage_characters`` from each of at most ``passages`` distinct texts per
+    language, drawn by hash, so neither the order of the rows nor copies matter. More than ``max_languages`` is
+    an error. Rows without a language or without a letter teach nothing, and an empty table gives no dictionaries.
     """
-    rows = (
-        labelled.select(F.col(language_column).alias("language"), F.make_valid_utf8(text_column).alias("text"))
-        .where(F.col("language").isNotNull() & F.col("text").rlike(r"\p{L}"))
-        .withColumn("draw", F.shiftrightunsigned(F.xxhash64("text"), 1))
-    )
-    counts = fetch(rows.groupBy("language").agg(F.approx_count_distinct("draw")), max_languages, "languages")
-    # Only about twice the wanted number of texts reach the shuffle, however large a language is.
-    limits = [{"language": language, "limit": 2.0**63 * 2 * passages / count} for language, count in counts]
-    start = F.pmod("draw", F.greatest(F.length("text") - passage_characters + 1, F.lit(1))).cast("int") + 1
-    sample = (
-        rows.join(F.broadcast(literal_table(rows.sparkSession, limits, "language string, limit double")), "language")
-        .where(F.col("draw") <= F.col("limit"))
-        .select("language", "draw", F.substring("text", start, passage_characters).alias("text"))
-        .distinct()
-        .withColumn("rank", F.row_number().over(Window.partitionBy("language").orderBy("draw", "text")))
-        .where(F.col("rank") <= passages)
-        .toArrow()
-        .sort_by([("language", "ascending"), ("rank", "ascending")])
+    rows = labelled.select(F.col(language_column).alias("language"), F.make_valid_utf8(text_column).alias("text"))
+    readable = rows.where(F.col("language").isNotNull() & F.col("text").rlike(r"\p{L}"))
+    commonest_first = Window.partitionBy("language").orderBy(F.desc("count"), F.xxhash64("word"), "word")
+    vocabulary = (
+        _passages(readable, passages, passage_characters, max_languages)
+        .select("language", F.explode(F.arrow_udf(_distinct_words, "array<binary>")("text")).alias("word"))
+        .groupBy("language", "word")
+        .count()
+        .select("language", "word", F.sum(F.length("word") + 1).over(commonest_first).alias("from_end"))
+        .where(F.col("from_end") <= dictionary_bytes)
     )
-    taught = zip(sample["language"].to_pylist(), _letters(sample["text"].combine_chunks()))
-    return {language: b" ".join(text for _, text in group) for language, group in groupby(taught, lambda row: row[0])}
+    in_order = F.sort_array(F.collect_list(F.struct("from_end", F.col("word").cast("string").alias("word"))), False)
+    joined = vocabulary.groupBy("language").agg(F.concat(F.array_join(in_order["word"], " "), F.lit(" ")))
+    return {language: content.encode() for language, content in sorted(joined.collect())}
 
 
 def _compressor(dictionary: bytes) -> zstandard.ZstdCompressor:

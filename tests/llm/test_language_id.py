@@ -39,11 +39,25 @@ def test_dictionaries_are_bounded_and_independent_of_order_and_copies(spark, les
         for rows in (lessons, list(dict.fromkeys(reversed(lessons))))
     ]
     assert learned[0] == learned[1]
-    assert {language: len(content.decode()) for language, content in learned[0].items()} == {"north": 509, "south": 509}
+    assert learned[0].keys() == {"north", "south"}
+    assert all(250 < len(content.decode()) <= 10 * (50 + 1) for content in learned[0].values())
     with pytest.raises(ValueError, match="at most 1 languages"):
         learn_dictionaries(table(spark, lessons, LABELLED), max_languages=1)
 
 
+def test_a_dictionary_ends_with_the_words_that_most_texts_have(spark):
+    rows = table(spark, [("Été, two; rare rare rare rare", "x"), ("two été", "x"), ("ÉTÉ 1", "x")], LABELLED)
+    assert learn_dictionaries(rows) == {"x": "rare two été ".encode()}
+    assert learn_dictionaries(rows, dictionary_bytes=14) == {"x": "two été ".encode()}
+
+
+def test_a_passage_that_another_language_quotes_keeps_its_own(spark, lessons):
+    quoted = speak("north", 500, 40)
+    misled = learn_dictionaries(table(spark, [*lessons, (quoted, "south")], LABELLED))
+    [(language, _, rejected)] = judge(spark, [f"{quoted} {speak('north', 501, 15)}"], misled)
+    assert (language, rejected) == ("north", False)
+
+
 def test_whole_texts_decide_whatever_their_case(spark, dictionaries):
     mostly_south = f"{speak('north', 100, 20_000)} {speak('south', 101, 200_000)}"
     texts = [speak("north", 102, 30), speak("south", 103, 30).upper().replace(" ", "!! "), mostly_south]
