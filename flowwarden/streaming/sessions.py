@@ -51,7 +51,7 @@ class SessionTable:
 
     def read(self) -> DataFrame:
         """The sessions as they stand, open ones included."""
-        sessions = self._sessions.current(self._sessions.revisions(_STORED_SESSION))
+        sessions = self._sessions.read(_STORED_SESSION)
         return packets.with_session_times(sessions).where("NOT withdrawn").select(*SESSION_COLUMNS, "features")
 
     def absorb(self, batch: DataFrame, name: str) -> DataFrame:

@@ -37,7 +37,8 @@ class SlottedTable:
 
     A slot is a prefix of the position's digits. A live batch writes one folder per position; a backfill that
     spans many writes fewer, wider ones. Every row is stamped with its batch, and the latest stamp of a key counts.
-    A batch that is repeated after a stop writes equal rows, so nothing is ever rewritten or removed.
+    A batch that is repeated after a stop writes equal rows, so no row is ever rewritten or removed. Batch names
+    must sort in the order of the batches; one small record names the last that was stored in full.
     """
 
     spark: SparkSession
@@ -45,11 +46,20 @@ class SlottedTable:
     key: Sequence[str]
     position: Column
 
+    @property
+    def _record(self) -> str:
+        return f"{self.path}/_last_batch"
+
+    def last_batch(self) -> str:
+        """The name of the last batch that was stored in full; empty before the first."""
+        return files.read_text(self.spark, self._record) if files.exists(self.spark, self._record) else ""
+
     def upsert(self, rows: DataFrame, batch: str, slots: Collection[str] | None = None) -> None:
         """Store a batch's rows. ``slots``, if the caller knows them, are those that cover the rows."""
-        done = f"{self.path}/_batches/{batch}"
-        if files.exists(self.spark, done):
+        if batch == (last := self.last_batch()):
             return
+        if batch < last:
+            raise ValueError(f"{self.path} already holds {last}, which would hide the rows of {batch}")
         slots = slots_at(rows, self.position) if slots is None else slots
         if slots:
             width = min(map(len, slots))
@@ -57,7 +67,7 @@ class SlottedTable:
                 width -= 1
             stamps = {"batch": F.lit(batch), "slot": F.left(_digits(self.position), F.lit(width))}
             rows.withColumns(stamps).hint("rebalance", "slot").write.partitionBy("slot").parquet(self.path, "append")
-        files.write_text(self.spark, done, "")
+        files.write_text(self.spark, self._record, batch)
 
     def slots_from(self, slots: Collection[str]) -> set[str]:
         """The stored slots that reach the lowest of the given ones or lie beyond it."""
@@ -74,6 +84,11 @@ class SlottedTable:
             return stamped
         return self.spark.read.schema(stamped.schema).parquet(*map(files.literal_path, folders))
 
+    def read(self, schema: StructType | str) -> DataFrame:
+        """The whole table as its last finished batch left it, even while the next one is being written."""
+        finished = F.col("batch") <= self.last_batch()
+        return self.current(self.revisions(schema).where(finished))
+
     def current(self, revisions: DataFrame) -> DataFrame:
         """Of some ``revisions``, the latest of each key."""
         age = F.row_number().over(Window.partitionBy(*self.key).orderBy(F.desc("batch")))

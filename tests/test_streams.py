@@ -11,7 +11,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from flowwarden.plans import events_sql, preparation_sql, serving_sql, streams, traffic_sql
-from flowwarden.sources import exports
+from flowwarden.sources import exports, files
 from flowwarden.sources.event_log import EventLog
 from flowwarden.sources.models import LeafStore
 from flowwarden.sources.parts import PartTable
@@ -222,6 +222,21 @@ def test_wide_and_narrow_slots_are_read_together(spark, out):
     assert onwards.selectExpr("min(id)", "max(id)").first() == (256, 1999)
 
 
+def test_a_reader_sees_no_part_of_an_unfinished_batch(spark, out, monkeypatch):
+    stored, schema = SlottedTable(spark, out, ["id"], F.col("id")), "id long, state string"
+    old, new = (spark.range(size).withColumn("state", F.lit(state)) for size, state in [(1, "old"), (2, "new")])
+    assert stored.read(schema).collect() == []
+    stored.upsert(old, "batch1")
+    with monkeypatch.context() as stopping:
+        stopping.setattr(files, "write_text", lambda *_: None)
+        stored.upsert(new, "batch2")
+    assert stored.read(schema).collect() == [(0, "old")]
+    stored.upsert(new, "batch2")
+    assert sorted(stored.read(schema).collect()) == [(0, "new"), (1, "new")]
+    with pytest.raises(ValueError, match="already holds batch2"):
+        stored.upsert(old, "batch1")
+
+
 def test_a_small_batch_reads_no_unrelated_history(spark, arrivals, out, monkeypatch):
     gateway, sessions = Gateway(spark, f"{out}/gateway"), SessionTable(spark, f"{out}/sessions")
     model, read, opened = LeafStore.open(spark, arrivals.data_dir).served(), SlottedTable.revisions, []
