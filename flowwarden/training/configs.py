@@ -99,8 +99,9 @@ class Dimension:
 class SearchConfig:
     """A search over the parameters of the model configuration named ``model``.
 
-    No trial starts after ``budget_seconds``. An ``adaptive`` search proposes each wave of ``at_once`` trials
-    from the results so far; otherwise all trials are drawn at random. Both are repeatable by ``seed``.
+    No trial starts after ``budget_seconds``. Up to ``at_once`` trials run together, fewer if they would crowd the
+    cluster. An ``adaptive`` search proposes each wave of ``at_once`` trials from the results so far; otherwise all
+    trials are drawn at random. Both are repeatable by ``seed``.
     """
 
     name: str

@@ -12,6 +12,9 @@ from flowwarden.operators.scaling import Scaler
 from flowwarden.schema import MODEL_FEATURES
 from flowwarden.sources.workspace import pin, stage
 
+MAX_FITS_AT_ONCE = 8
+
+_TASKS_PER_CORE = 3
 _FIRST_TASK_ROWS = 2_500
 _MAX_ROWS_PER_TASK = 1_000_000
 
@@ -51,6 +54,15 @@ class TrainingSet:
     def part(self, *splits: str) -> DataFrame:
         return self.rows.where(F.col("split_name").isin(*splits))
 
+    def fits_at_once(self, most: int = MAX_FITS_AT_ONCE) -> int:
+        """How many fits should share the cluster. This changes when a model is fitted, never the model.
+
+        Every fit caches a copy of the rows. Small fits leave cores idle between their many short jobs, so several
+        run together; one that keeps all cores busy by itself runs alone.
+        """
+        room = _TASKS_PER_CORE * self.spark.sparkContext.defaultParallelism
+        return min(max(room // partitions_for(self.size("train")), 1), most)
+
     def for_fitting(self, *splits: str) -> DataFrame:
         """These splits in a fixed order and partitioning, behind a reliable checkpoint.
 

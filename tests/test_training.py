@@ -4,6 +4,7 @@ import json
 import shutil
 from dataclasses import replace
 from pathlib import Path
+from types import SimpleNamespace
 
 import numpy as np
 import pytest
@@ -211,6 +212,19 @@ def test_no_trial_starts_after_the_budget(project, data):
     }
 
 
+def test_trials_that_fill_the_cluster_run_alone_so_the_budget_can_stop_them(project, data, monkeypatch):
+    assert data.fits_at_once(3) == 3
+    data.for_fitting("train")
+    monkeypatch.setattr(dataset, "partitions_for", lambda rows: 10_000)
+    fit, fitted = Detector.fit, []
+    monkeypatch.setattr(Detector, "fit", lambda *arguments: fitted.append(fit(*arguments)) or fitted[-1])
+    monkeypatch.setattr(search, "time", SimpleNamespace(monotonic=lambda: 60 * len(fitted)))
+    trials = search.run_trials(
+        data, project.base_config("decision_tree"), replace(project.search("decision_tree"), budget_seconds=90)
+    )
+    assert [trial.status for trial in trials] == ["SUCCESS", "SUCCESS", "SKIPPED"]
+
+
 def test_adaptive_search_fits_every_tree_in_every_trial_and_the_refit(spark, tiny_dir, config_dir, monkeypatch):
     space = {"n_estimators": {"type": "int", "low": 8, "high": 12}}
     write_configs(config_dir, {
