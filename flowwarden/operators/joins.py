@@ -8,15 +8,25 @@ from pyspark.sql import functions as F
 
 from flowwarden.functions.numeric import constant_array
 from flowwarden.session import task_count
+from flowwarden.sources.workspace import pin
 
 # Tables of a few numbers per row stay within tens of megabytes at this size.
 BROADCAST_ROWS = 200_000
 BROADCAST_BYTES = 64 << 20
 MIN_ROWS_PER_SALT = 20_000
+# Reading this much input again takes about as long as storing a result.
+REREAD_BYTES = 64 << 20
 
 _SLOTS_PER_TASK = 16
 
 
+def reusable(table: DataFrame) -> DataFrame:
+    """The table, fit to be read several times: it is stored, unless it derives from little input."""
+    inputs = table._jdf.queryExecution().analyzed().collectLeaves()
+    input_bytes = sum(inputs.apply(at).stats().sizeInBytes() for at in range(inputs.size()))
+    return table if input_bytes <= REREAD_BYTES else pin(table)
+
+
 def broadcast_if_small(table: DataFrame, max_rows: int | None = None) -> DataFrame | None:
     """The table, computed once and marked for broadcast; ``None`` if it has too many rows or bytes."""
     max_rows = BROADCAST_ROWS if max_rows is None else max_rows
@@ -54,5 +64,6 @@ def lookup(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner", max_rows: int | None = None
 ) -> DataFrame:
     """Join rows to a usually small table with one row per key: broadcast if it is small, salted if not."""
+    table = reusable(table)
     small = broadcast_if_small(table, max_rows)
     return salted_lookup(rows, table, keys, how) if small is None else rows.join(small, list(keys), how)

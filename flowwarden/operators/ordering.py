@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flowwarden.functions.numeric import constant_array
-from flowwarden.operators.joins import broadcast_if_small
+from flowwarden.operators.joins import broadcast_if_small, reusable
 from flowwarden.session import task_count
 
 BLOCK = "_block"
@@ -137,7 +137,7 @@ def running_counts(
     cut = cut_into_blocks(rows, keys, [value], fine=narrow is not None)
     blocked, totals = cut.rows, block_totals(cut.rows, keys, counts, descending)
     if narrow and cut.blocks > 1:
-        totals = narrow(totals)
+        totals = reusable(narrow(totals))
         if (small := broadcast_if_small(totals)) is not None:
             blocked, totals = blocked.join(small, part, "left_semi"), small
     values = blocked.groupBy(*part, value).agg(*[count.alias(name) for name, count in counts.items()])

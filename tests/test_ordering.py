@@ -93,6 +93,20 @@ def test_lookup_equals_a_plain_join(spark, frame, how, either_join):
     )
 
 
+def test_a_table_with_a_large_input_is_computed_once_for_a_lookup(spark, either_join, monkeypatch):
+    monkeypatch.setattr(joins, "REREAD_BYTES", 100)
+    computed = spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            computed.add(len(batch))
+            yield batch
+
+    table = spark.range(500).mapInArrow(counting, "id long")
+    assert joins.lookup(spark.range(800), table, ["id"]).count() == 500
+    assert computed.value == 500
+
+
 def test_a_hot_key_is_spread_over_tasks(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
