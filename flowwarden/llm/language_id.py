@@ -21,6 +21,9 @@ MAX_LANGUAGES = 256
 
 # Further into a long text the compressor would draw on the text itself instead of the dictionary.
 _PIECE_BYTES = 4096
+# zstandard stores a block as it is unless it saves several bytes, so a few words would tie in all languages. This
+# run, which no text or dictionary holds, always saves enough, and the same with each of them.
+_FILLER = bytes(32)
 _LEVEL = 6
 _TO_SPACE = bytes.maketrans(b"\t\n\r", b"   ")
 _NOT_LETTERS = bytes(byte for byte in range(128) if not chr(byte).isalpha() and chr(byte) not in " \t\n\r")
@@ -97,7 +100,8 @@ def _compressor(dictionary: bytes) -> zstandard.ZstdCompressor:
 
 
 def _encoded_size(text: bytes, compressor: zstandard.ZstdCompressor) -> int:
-    return sum(len(compressor.compress(text[at : at + _PIECE_BYTES])) for at in range(0, len(text), _PIECE_BYTES))
+    pieces = (text[at : at + _PIECE_BYTES] for at in range(0, len(text), _PIECE_BYTES))
+    return sum(len(compressor.compress(piece + _FILLER)) for piece in pieces)
 
 
 def _verdict(text: bytes, compressors: Mapping[str, zstandard.ZstdCompressor], min_margin: float) -> tuple:

@@ -66,6 +66,13 @@ def test_whole_texts_decide_whatever_their_case(spark, dictionaries):
     assert all(0.1 < score < 1 and not rejected for _, score, rejected in verdicts)
 
 
+@pytest.mark.parametrize("language", VOCABULARY)
+def test_a_few_short_words_are_enough(spark, dictionaries, language):
+    short_words = [word for word in VOCABULARY[language] if len(word.encode()) == 3]
+    texts = [" ".join(random.Random(seed).sample(short_words, 2)) for seed in range(20)]
+    assert {(found, rejected) for found, _, rejected in judge(spark, texts, dictionaries)} == {(language, False)}
+
+
 def test_texts_without_letters_are_undetermined(spark, dictionaries):
     assert judge(spark, [None, "", " 123 …!", "٣"], dictionaries) == [("und", 0, True)] * 4
 
@@ -87,6 +94,6 @@ def test_held_out_accuracy(spark, data_dir):
     accuracy, rejected, count = judged.where("held_out").selectExpr(
         "avg(int(lang_pred = lang))", "avg(int(rejected))", "count(*)"
     ).first()
-    assert accuracy > 0.97
-    assert rejected < 0.03
+    assert accuracy > 0.99
+    assert rejected < 0.01
     assert 200 < count < 300
