@@ -1,9 +1,11 @@
-"""Finding benchmark items in documents: SimHash windows propose places, weighted shingles verify them.
+"""Finding benchmark items in documents: shared shingles propose places, and their weighted cosine verifies them.
 
-A window slides over every word of every document, at the size of the items. Fingerprints are taken over pairs
-of words, which an edit disturbs less than longer shingles. To keep the number of passes logarithmic in the
-longest item, window sizes are item lengths rounded down by less than a fifth, and an item is indexed by its
-first and its last window. Verification always takes as many words as the item has.
+A window has as many words as its item. Its cosine is at most the part of the item's norm that their shared
+shingles hold, so every match has one of the item's rarer shingles, and only those are indexed (prefix filtering).
+Running sums bound the cosine of all windows around a hit, and those that may reach the threshold are verified.
+
+On request, SimHash fingerprints of word pairs propose the places instead. Their window sizes are item lengths
+rounded down by less than a fifth, and an item is indexed by its first and its last window.
 """
 
 import math
@@ -17,7 +19,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flowwarden.llm.batches import prefer_small_batches, ranges, slabs, text_slices
+from flowwarden.llm.batches import bounds_of, prefer_small_batches, ranges, slabs, text_slices
 from flowwarden.llm.simhash import BitCounts, HammingIndex, fingerprint
 from flowwarden.llm.words import Sequences, fold, hashed_words, scramble, shingles
 from flowwarden.operators.joins import lookup
@@ -25,7 +27,6 @@ from flowwarden.sources.workspace import stage
 
 SHINGLE_WORDS = 5
 THRESHOLD = 0.8
-RADIUS = 11
 # With its index, a shard takes about 100 MB in a worker at most.
 SHARD_WORDS = 1_000_000
 
@@ -34,6 +35,10 @@ _ITEM_OVERHEAD = 50
 _FEATURE_WORDS = 2
 _WINDOWS_AT_ONCE = 1 << 16
 _SHINGLES_AT_ONCE = 1 << 19
+# Bounds are held against a threshold that is this much lower, so that rounding never rules out a match.
+_SLACK = 1e-6
+# Running sums count in whole parts of this many to one, so that they gather no error.
+_PARTS = 1 << 20
 _MATCH = "id long, item long, first_word long, n_words long, similarity double"
 
 
@@ -84,23 +89,30 @@ def _shards(items: DataFrame, shard_words: int) -> list[DataFrame]:
         count += math.ceil(count / 4)
 
 
+class _Postings:
+    """The items that are listed under each hash."""
+
+    def __init__(self, hashes: np.ndarray, items: np.ndarray):
+        order = np.argsort(hashes)
+        self.hashes, self.items = hashes[order], items[order]
+
+    def search(self, probes: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The position of the probe and the item for every hit, in slabs."""
+        first = np.searchsorted(self.hashes, probes)
+        hit = np.flatnonzero(self.hashes.take(first, mode="clip") == probes)
+        counts = np.searchsorted(self.hashes, probes[hit], side="right") - first[hit]
+        for slab in slabs(counts, _WINDOWS_AT_ONCE):
+            yield np.repeat(hit[slab], counts[slab]), self.items[ranges(first[hit[slab]], counts[slab])]
+
+
 class _Shard:
-    """A part of the benchmark in a worker: a Hamming index per window size, and the items' weighted shingles."""
+    """A part of the benchmark in a worker: the items' weighted shingles, and an index that proposes windows."""
 
-    def __init__(self, items: pa.Table, width: int, radius: int):
+    def __init__(self, items: pa.Table, width: int, radius: int | None, threshold: float):
         lists, common = items["words"].combine_chunks(), items["common"].combine_chunks()
         words = Sequences(lists.values.to_numpy().view(np.uint64), lists.offsets.to_numpy().astype(np.int64))
         self.ids, self.lengths, self.width = items["item"].combine_chunks(), words.lengths(), width
-
-        features, windows = shingles(words, _FEATURE_WORDS), defaultdict(list)
-        for item, (start, count) in enumerate(zip(features.bounds.tolist(), features.lengths().tolist())):
-            size = window_size(count)
-            for offset in {0, count - size}:
-                windows[size].append((fingerprint(features.hashes[start + offset :][:size]), item, offset))
-        self.indexes = {}
-        for size, entries in windows.items():
-            prints, item, offset = map(np.array, zip(*entries))
-            self.indexes[size] = HammingIndex(prints, radius), item, offset
+        self.radius, self.threshold = radius, threshold
 
         held = shingles(words, width)
         self.keys, first, self.counts = np.unique(
@@ -111,6 +123,66 @@ class _Shard:
         common_keys = _keyed(shingle.view(np.uint64), common.value_parent_indices().to_numpy())
         self.weights[np.searchsorted(self.keys, common_keys)] = weight
         self.squared_norms = np.bincount(held.owners()[first], (self.counts * self.weights) ** 2)
+        if radius is None:
+            self._index_rarer_shingles(held.hashes[first], held.owners()[first])
+        else:
+            self._index_fingerprints(words)
+
+    def _index_rarer_shingles(self, hashes: np.ndarray, item: np.ndarray) -> None:
+        """Leave out each item's commonest shingles for as long as they cannot reach the threshold together."""
+        order = np.lexsort((self.weights, item))
+        hashes, item = hashes[order], item[order]
+        share = (self.counts * self.weights)[order] ** 2 / self.squared_norms[item]
+        running = np.concatenate([[0], np.cumsum(share)])
+        needed = np.sqrt(running[1:] - running[np.searchsorted(item, item)]) >= min(self.threshold, 1) - _SLACK
+        self.rarer = _Postings(hashes[needed], item[needed])
+
+    def _index_fingerprints(self, words: Sequences) -> None:
+        features, windows = shingles(words, _FEATURE_WORDS), defaultdict(list)
+        for item, (start, count) in enumerate(zip(features.bounds.tolist(), features.lengths().tolist())):
+            size = window_size(count)
+            for offset in {0, count - size}:
+                windows[size].append((fingerprint(features.hashes[start + offset :][:size]), item, offset))
+        self.indexes = {}
+        for size, entries in windows.items():
+            prints, item, offset = map(np.array, zip(*entries))
+            self.indexes[size] = HammingIndex(prints, self.radius), item, offset
+
+    def _in_items(self, hashes: np.ndarray, items: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """How often each item has its shingle, and the shingle's weight."""
+        keys = _keyed(hashes, items)
+        at = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
+        in_item = self.keys[at] == keys
+        return in_item * self.counts[at], np.where(in_item, self.weights[at], 1.0)
+
+    def _stretches(self, held: Sequences) -> Iterator[np.ndarray]:
+        """Runs of windows with a rarer shingle of an item: text, item, first shingle, number and size of windows."""
+        lengths = held.lengths()
+        for at, item in self.rarer.search(held.hashes):
+            order = np.lexsort((at, item))
+            at, item = at[order], item[order]
+            text = held.owner_at(at)
+            size = np.minimum(self.lengths[item] - self.width + 1, lengths[text])
+            first, last = np.maximum(at - size + 1, held.bounds[text]), np.minimum(at, held.bounds[text + 1] - size)
+            apart = (np.diff(item) != 0) | (np.diff(text) != 0) | (first[1:] > last[:-1])
+            opens, closes = np.append(True, apart), np.append(apart, True)
+            count = last[closes] - first[opens] + 1
+            stretches = np.stack([text[opens], item[opens], first[opens], count, size[opens]])
+            for slab in slabs(count + size[opens], _SHINGLES_AT_ONCE):
+                yield stretches[:, slab]
+
+    def _possible_windows(self, held: Sequences) -> Iterator[np.ndarray]:
+        """All windows that may match. Taking a window's shingles as distinct can only understate its norm."""
+        for text, item, first, count, size in self._stretches(held):
+            spans = count + size - 1
+            in_item, weight = self._in_items(held.hashes[ranges(first, spans)], np.repeat(item, spans))
+            products = bounds_of(np.ceil(in_item * weight**2 * _PARTS))
+            squares = bounds_of(np.floor(weight**2 * _PARTS))
+            text, item, size = np.repeat([text, item, size], count, axis=1)
+            at = ranges(bounds_of(spans)[:-1], count)
+            product, square = ((running[at + size] - running[at]) / _PARTS for running in (products, squares))
+            possible = product >= (self.threshold - _SLACK) * np.sqrt(square * self.squared_norms[item])
+            yield np.stack([text, item, ranges(first, count) - held.bounds[text]])[:, possible]
 
     def _near_windows(self, features: Sequences) -> Iterator[np.ndarray]:
         longest = max(self.indexes)
@@ -133,10 +205,14 @@ class _Shard:
             probe, entry = index.search(whole[fits])
             yield np.stack([short[fits][probe], item[entry], np.zeros_like(probe)])
 
-    def candidates(self, words: Sequences) -> np.ndarray:
-        """Distinct columns of text, item and first word, where a window's fingerprint is near the item's."""
-        features = shingles(words, _FEATURE_WORDS)
-        text, item, start = np.concatenate([*self._near_windows(features), *self._near_short_texts(features)], axis=1)
+    def candidates(self, words: Sequences, held: Sequences) -> np.ndarray:
+        """Distinct columns of text, item and first word: the windows to verify."""
+        if self.radius is None:
+            proposed = [np.zeros((3, 0), np.int64), *self._possible_windows(held)]
+        else:
+            features = shingles(words, _FEATURE_WORDS)
+            proposed = [*self._near_windows(features), *self._near_short_texts(features)]
+        text, item, start = np.concatenate(proposed, axis=1)
         start = np.maximum(np.minimum(start, words.lengths()[text] - self.lengths[item]), 0)
         return np.unique(np.stack([text, item, start]), axis=1)
 
@@ -145,26 +221,24 @@ class _Shard:
         window, hashes = np.repeat(np.arange(len(items)), sizes), held[ranges(starts, sizes)]
         _, first, counts = np.unique(_keyed(hashes, window), return_index=True, return_counts=True)
         window = window[first]
-        keys = _keyed(hashes[first], items[window])
-        at = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
-        in_item = self.keys[at] == keys
-        weight = np.where(in_item, self.weights[at], 1.0)
-        product = np.bincount(window, in_item * counts * self.counts[at] * weight**2)
+        in_item, weight = self._in_items(hashes[first], items[window])
+        product = np.bincount(window, in_item * counts * weight**2)
         squared_norms = np.bincount(window, (counts * weight) ** 2)
         # Rounding removes the trace that the order of summation leaves in the last digits.
         return np.round(product / np.sqrt(squared_norms * self.squared_norms[items]), 12)
 
-    def matches(self, rows: pa.RecordBatch, threshold: float) -> pa.RecordBatch:
+    def matches(self, rows: pa.RecordBatch) -> pa.RecordBatch:
         """The best verified window of each text for each item."""
         words = hashed_words(fold(rows["text"]))
-        text, item, start = self.candidates(words)
-        held, n_words = shingles(words, self.width), np.minimum(self.lengths[item], words.lengths()[text])
+        held = shingles(words, self.width)
+        text, item, start = self.candidates(words, held)
+        n_words = np.minimum(self.lengths[item], words.lengths()[text])
         starts, sizes = held.bounds[text] + start, np.maximum(n_words - self.width + 1, 1)
         similarity = np.zeros(len(text))
         for slab in slabs(sizes, _SHINGLES_AT_ONCE):
             similarity[slab] = self.similarities(held.hashes, starts[slab], sizes[slab], item[slab])
         order = np.lexsort((start, -similarity))
-        order = order[similarity[order] >= threshold]
+        order = order[similarity[order] >= self.threshold]
         best = order[np.unique(text[order] * len(self.ids) + item[order], return_index=True)[1]]
         return pa.record_batch({
             "id": rows["id"].take(text[best]),
@@ -176,10 +250,10 @@ class _Shard:
 
 
 def _scan(
-    batches: Iterable[pa.RecordBatch], items: Broadcast, width: int, radius: int, threshold: float
+    batches: Iterable[pa.RecordBatch], items: Broadcast, width: int, radius: int | None, threshold: float
 ) -> Iterator[pa.RecordBatch]:
-    shard = _Shard(items.value, width, radius) if len(items.value) else None
-    return (shard.matches(rows, threshold) for rows in text_slices(batches) if shard)
+    shard = _Shard(items.value, width, radius, threshold) if len(items.value) else None
+    return (shard.matches(rows) for rows in text_slices(batches) if shard)
 
 
 def benchmark_matches(
@@ -190,15 +264,16 @@ def benchmark_matches(
     text_column: str = "text",
     shingle_words: int = SHINGLE_WORDS,
     threshold: float = THRESHOLD,
-    radius: int = RADIUS,
+    radius: int | None = None,
     shard_words: int = SHARD_WORDS,
 ) -> DataFrame:
     """One row for each document and benchmark item that it contains, verbatim or nearly; clean ones have none.
 
     Returns both integer ids, and ``first_word`` (from 0), ``n_words`` and ``similarity`` of the best window, the
-    earliest of equal ones. Every window within ``radius`` bits of an item's fingerprint is verified, so a
-    verbatim copy is always found, whatever its case and punctuation. Similarity is the cosine of shingle counts,
-    where a shingle of the item that k differently worded items have weighs 1 / (1 + ln k) and any other 1.
+    earliest of equal ones. Every window that reaches a positive ``threshold`` is found, whatever its case and
+    punctuation. Similarity is the cosine of shingle counts, where a shingle of the item that k differently worded
+    items have weighs 1 / (1 + ln k) and any other 1. If a ``radius`` is given, only windows within so many bits of
+    an item's SimHash are verified, which finds all verbatim copies but can miss edited ones.
 
     Documents of any length are scanned whole and never shuffled. The benchmark is broadcast in shards of at most
     ``shard_words`` words, with one scan per shard.

@@ -63,6 +63,30 @@ def test_verbatim_copies_are_all_found_and_edited_ones_nearly_all(spark):
     assert all(0.8 <= similarity <= expected[pair][1] + 1e-9 for pair, (_, similarity) in result.items())
 
 
+@pytest.mark.parametrize("threshold", [0.5, 0.8])
+def test_cut_off_and_reworded_items_equal_brute_force(spark, threshold):
+    # The items and their damaged copies are made up for the test.
+    draw = random.Random(1)
+    texts = [prose(item, 15 + 2 * item) for item in range(23)]
+    texts += [f"{prose(100, 25)} {prose(101 + item, 3 * item)}" for item in range(8)]
+    texts += [" ".join(draw.choices(["on", "off"], k=20 + 10 * item)) for item in range(3)]
+    copies = []
+    for seed, text in enumerate(texts):
+        words = text.split()
+        for share in (0.7, 0.75, 0.8, 0.85):
+            kept = round(share * len(words))
+            head, tail = " ".join(words[:kept]), " ".join(words[-kept:])
+            copies += [head, tail, f"{prose(200 + seed, 30)} {head}", f"{tail} {prose(300 + seed, 30)}"]
+        for clause in (4, 5):
+            at = draw.randrange(len(words) - clause)
+            copies.append(f"{prose(400 + seed, 9)} {edited(text, *range(at, at + clause))} {prose(500 + seed, 9)}")
+    rows, items = list(enumerate(copies)), list(enumerate(texts))
+    expected = brute_force(shingled(rows), items, threshold)
+    result = found(benchmark_matches(table(spark, rows), table(spark, items, ITEMS), threshold=threshold))
+    assert len(result) == len(expected) > 200
+    assert result == {pair: (start, pytest.approx(cosine)) for pair, (start, cosine) in expected.items()}
+
+
 def test_odd_rows(spark):
     item, long_item = prose(1, 33), prose(2, 3000)
     head, tail = " ".join(item.split()[:16]), " ".join(item.split()[16:])
