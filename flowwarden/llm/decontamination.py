@@ -3,6 +3,7 @@
 A window has as many words as its item. Its cosine is at most the part of the item's norm that their shared
 shingles hold, so every match has one of the item's rarer shingles, and only those are indexed (prefix filtering).
 Running sums bound the cosine of all windows around a hit, and those that may reach the threshold are verified.
+An item that is shorter than a shingle is looked up whole, among all runs of as many words.
 
 On request, SimHash fingerprints of word pairs propose the places instead. Their window sizes are item lengths
 rounded down by less than a fifth, and an item is indexed by its first and its last window.
@@ -39,6 +40,7 @@ _SHINGLES_AT_ONCE = 1 << 19
 _SLACK = 1e-6
 # Running sums count in whole parts of this many to one, so that they gather no error.
 _PARTS = 1 << 20
+_NO_WINDOWS = np.zeros((3, 0), np.int64)
 _MATCH = "id long, item long, first_word long, n_words long, similarity double"
 
 
@@ -61,7 +63,7 @@ def _hash_items(batches: Iterable[pa.RecordBatch], width: int) -> Iterator[pa.Re
     for rows in text_slices(batches):
         words = hashed_words(fold(rows["text"]))
         hashed = {"item": rows["item"], "words": _as_lists(words), "shingles": _as_lists(shingles(words, width))}
-        yield pa.record_batch(hashed).filter(words.lengths() >= max(width, _FEATURE_WORDS))
+        yield pa.record_batch(hashed).filter(words.lengths() > 0)
 
 
 def _weighted_items(items: DataFrame, width: int) -> DataFrame:
@@ -123,11 +125,21 @@ class _Shard:
         common_keys = _keyed(shingle.view(np.uint64), common.value_parent_indices().to_numpy())
         self.weights[np.searchsorted(self.keys, common_keys)] = weight
         self.squared_norms = np.bincount(held.owners()[first], (self.counts * self.weights) ** 2)
+        self.short = self.lengths < max(width, _FEATURE_WORDS)
+        self._index_short_items(words)
+        if self.short.all():
+            return
         if radius is None:
             self._index_rarer_shingles(held.hashes[first], held.owners()[first])
         else:
             self._index_fingerprints(words)
 
+    def _index_short_items(self, words: Sequences) -> None:
+        self.short_items = {}
+        for length in np.unique(self.lengths[self.short]).tolist():
+            item, runs = np.flatnonzero(self.lengths == length), shingles(words, length)
+            self.short_items[length] = _Postings(runs.hashes[runs.bounds[item]], item)
+
     def _index_rarer_shingles(self, hashes: np.ndarray, item: np.ndarray) -> None:
         """Leave out each item's commonest shingles for as long as they cannot reach the threshold together."""
         order = np.lexsort((self.weights, item))
@@ -135,11 +147,14 @@ class _Shard:
         share = (self.counts * self.weights)[order] ** 2 / self.squared_norms[item]
         running = np.concatenate([[0], np.cumsum(share)])
         needed = np.sqrt(running[1:] - running[np.searchsorted(item, item)]) >= min(self.threshold, 1) - _SLACK
+        needed &= ~self.short[item]
         self.rarer = _Postings(hashes[needed], item[needed])
 
     def _index_fingerprints(self, words: Sequences) -> None:
         features, windows = shingles(words, _FEATURE_WORDS), defaultdict(list)
         for item, (start, count) in enumerate(zip(features.bounds.tolist(), features.lengths().tolist())):
+            if self.short[item]:
+                continue
             size = window_size(count)
             for offset in {0, count - size}:
                 windows[size].append((fingerprint(features.hashes[start + offset :][:size]), item, offset))
@@ -207,8 +222,10 @@ class _Shard:
 
     def candidates(self, words: Sequences, held: Sequences) -> np.ndarray:
         """Distinct columns of text, item and first word: the windows to verify."""
+        if self.short.all():
+            return _NO_WINDOWS
         if self.radius is None:
-            proposed = [np.zeros((3, 0), np.int64), *self._possible_windows(held)]
+            proposed = [_NO_WINDOWS, *self._possible_windows(held)]
         else:
             features = shingles(words, _FEATURE_WORDS)
             proposed = [*self._near_windows(features), *self._near_short_texts(features)]
@@ -216,6 +233,17 @@ class _Shard:
         start = np.maximum(np.minimum(start, words.lengths()[text] - self.lengths[item]), 0)
         return np.unique(np.stack([text, item, start]), axis=1)
 
+    def short_copies(self, words: Sequences) -> np.ndarray:
+        """Columns of text, item and first word, among them each text's first copy of every short item."""
+        copies = [_NO_WINDOWS]
+        for length, postings in self.short_items.items():
+            runs = shingles(words, length)
+            for at, item in postings.search(runs.hashes):
+                text = runs.owner_at(at)
+                first = np.unique(text * len(self.ids) + item, return_index=True)[1]
+                copies.append(np.stack([text, item, at - runs.bounds[text]])[:, first])
+        return np.concatenate(copies, axis=1)
+
     def similarities(self, held: np.ndarray, starts: np.ndarray, sizes: np.ndarray, items: np.ndarray) -> np.ndarray:
         """The cosine between each window of the shingles ``held`` and its item."""
         window, hashes = np.repeat(np.arange(len(items)), sizes), held[ranges(starts, sizes)]
@@ -237,6 +265,10 @@ class _Shard:
         similarity = np.zeros(len(text))
         for slab in slabs(sizes, _SHINGLES_AT_ONCE):
             similarity[slab] = self.similarities(held.hashes, starts[slab], sizes[slab], item[slab])
+        copies = self.short_copies(words)
+        text, item, start = np.concatenate([[text, item, start], copies], axis=1)
+        n_words = np.append(n_words, self.lengths[copies[1]])
+        similarity = np.append(similarity, np.ones(copies.shape[1]))
         order = np.lexsort((start, -similarity))
         order = order[similarity[order] >= self.threshold]
         best = order[np.unique(text[order] * len(self.ids) + item[order], return_index=True)[1]]
@@ -278,8 +310,9 @@ def benchmark_matches(
     Documents of any length are scanned whole and never shuffled. The benchmark is broadcast in shards of at most
     ``shard_words`` words, with one scan per shard.
 
-    Null and empty texts match nothing, and items shorter than a shingle are ignored. Null ids are reported as
-    null. Repeated rows on either side give one row. Other columns are ignored; an empty table gives no rows.
+    An item shorter than a shingle matches wherever all its words stand in a row, so a common word or phrase
+    matches many documents. Null texts and texts without words match nothing. Null ids are reported as null.
+    Repeated rows on either side give one row. Other columns are ignored; an empty table gives no rows.
     """
 
     def texts_of(table: DataFrame, key: str, name: str) -> DataFrame:

@@ -87,6 +87,25 @@ def test_cut_off_and_reworded_items_equal_brute_force(spark, threshold):
     assert result == {pair: (start, pytest.approx(cosine)) for pair, (start, cosine) in expected.items()}
 
 
+@pytest.mark.parametrize("radius", [None, 11])
+@pytest.mark.parametrize("longer_items", [[], [(6, prose(1, 20))]])
+def test_items_shorter_than_a_shingle_are_found_word_for_word(spark, radius, longer_items):
+    # The questions are made up for the test.
+    question = "小明有三个苹果，吃了一个，还剩几个？"
+    items = [(1, "Who built the mill?"), (2, question), (3, "Quorvex"), (4, "?!"), (5, "who built the mill")]
+    rows = [
+        (1, "WHO built the mill"), (2, "So: who built the mill? Who built the mill?"), (3, question),
+        (4, f"练习：{question}答案是两个。"), (5, "a quorvex b"), (6, "who built"), (7, "the mill"),
+        (8, "who built the bridge"), (9, "?!"), (10, None),
+    ]
+    documents = table(spark, rows).coalesce(1)
+    matches = benchmark_matches(documents, table(spark, items + longer_items, ITEMS), radius=radius)
+    assert sorted(map(tuple, matches.collect())) == [
+        (1, 1, 0, 4, 1), (1, 5, 0, 4, 1), (2, 1, 1, 4, 1), (2, 5, 1, 4, 1), (3, 2, 0, 3, 1), (4, 2, 1, 3, 1),
+        (5, 3, 1, 1, 1),
+    ]
+
+
 def test_odd_rows(spark):
     item, long_item = prose(1, 33), prose(2, 3000)
     head, tail = " ".join(item.split()[:16]), " ".join(item.split()[16:])
@@ -99,10 +118,10 @@ def test_odd_rows(spark):
     clashing = {name: F.lit("x") for name in ("id", "item", "words", "similarity")}
     documents = table(spark, rows).withColumns({**clashing, "item_id": F.lit(0)}).coalesce(1)
     matches = benchmark_matches(documents, table(spark, items, ITEMS).withColumns(clashing))
-    assert matches.count() == 6
+    assert matches.count() == 7
     assert found(matches) == {
         (4, 1): (300_000, 1), (5, 1): (0, 1), (8, 2): (1, 1), (None, 1): (0, 1), (9, None): (0, 1),
-        (10, 1): (0, pytest.approx(math.sqrt(28 / 29))),
+        (10, 1): (0, pytest.approx(math.sqrt(28 / 29))), (3, 5): (0, 1),
     }
 
 
