@@ -3,6 +3,7 @@
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark import SparkContext
 from pyspark.ml.wrapper import JavaEstimator
 
 from flowwarden.training import blocks, dataset, trees
@@ -64,3 +65,9 @@ def test_sampled_boosting_depends_on_the_seed_but_not_on_the_tasks(data, on_bloc
     assert not np.array_equal(scores(spread, data), scores(on_blocks(config.with_parameters({"seed": 2}), data), data))
     drawn = [tree._java_obj.rootNode().impurityStats().rawCount() for tree in spread.model.trees]
     assert drawn == pytest.approx([0.7 * ROWS] * 2, rel=0.03)
+
+
+def test_boosting_trials_share_a_cluster_that_one_mllib_fit_would_fill(data, monkeypatch):
+    monkeypatch.setattr(SparkContext, "defaultParallelism", 12)
+    monkeypatch.setattr(data, "_counts", {("train", 0): 2_000_000, ("train", 1): 500_000})
+    assert [data.fits_at_once(8, algorithm) for algorithm in ("boosted_trees", "random_forest")] == [3, 1]
