@@ -7,7 +7,7 @@ from typing import Any
 from pyspark.ml import Estimator, Model
 from pyspark.ml import classification as mllib
 
-from flowwarden.training import trees
+from flowwarden.training import linear, trees
 from flowwarden.training.blocks import Examples
 
 # Columns that exist only while a model is fitted or applied.
@@ -85,9 +85,9 @@ ALGORITHMS = {
         mllib.GBTClassifier, mllib.GBTClassificationModel, {**_TREE, **_BOOSTING}, fit_on_blocks=trees.fit_boosted_trees
     ),
     "logistic_regression": Algorithm(
-        mllib.LogisticRegression, mllib.LogisticRegressionModel, _LINEAR
+        mllib.LogisticRegression, mllib.LogisticRegressionModel, _LINEAR, fit_on_blocks=linear.fit_logistic_regression
     ),
     "linear_svm": Algorithm(
-        mllib.LinearSVC, mllib.LinearSVCModel, _LINEAR, has_probabilities=False
+        mllib.LinearSVC, mllib.LinearSVCModel, _LINEAR, has_probabilities=False, fit_on_blocks=linear.fit_linear_svm
     ),
 }

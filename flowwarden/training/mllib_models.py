@@ -7,6 +7,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.ml import Estimator, Model
 from pyspark.ml import classification as mllib
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import DataFrame, SparkSession
 
 from flowwarden.sources import files
@@ -82,3 +83,9 @@ def boosted_trees(
     }
     sizes = {"numFeatures": feature_count, "numTrees": len(trees)}
     return _loaded(spark, mllib.GBTClassificationModel, estimator, tables, **sizes)
+
+
+def linear(kind: type, estimator: Estimator, coefficients: np.ndarray, intercept: float) -> Model:
+    java_class = f"org.apache.spark.ml.classification.{kind.__name__}"
+    model = kind(kind._new_java_obj(java_class, estimator.uid, Vectors.dense(coefficients), intercept))
+    return estimator._copyValues(model)

@@ -6,7 +6,7 @@ import pytest
 from pyspark import SparkContext
 from pyspark.ml.wrapper import JavaEstimator
 
-from flowwarden.training import blocks, dataset, trees
+from flowwarden.training import blocks, dataset, linear, trees
 from flowwarden.training.configs import ModelConfig
 from flowwarden.training.dataset import TrainingSet
 from flowwarden.training.detector import Detector
@@ -71,3 +71,22 @@ def test_boosting_trials_share_a_cluster_that_one_mllib_fit_would_fill(data, mon
     monkeypatch.setattr(SparkContext, "defaultParallelism", 12)
     monkeypatch.setattr(data, "_counts", {("train", 0): 2_000_000, ("train", 1): 500_000})
     assert [data.fits_at_once(8, algorithm) for algorithm in ("boosted_trees", "random_forest")] == [3, 1]
+
+
+@pytest.mark.parametrize(("algorithm", "c"), [("logistic_regression", 10), ("linear_svm", 0.001), ("linear_svm", 100)])
+def test_linear_models_reach_mllibs_objective_in_few_passes(spark, matrix, data, on_blocks, out, algorithm, c):
+    config = ModelConfig("quick", algorithm, "standard", {"c": c, "attack_weight": 2, "tolerance": 1e-5})
+    passes = []
+    with pytest.MonkeyPatch.context() as counting:
+        counting.setattr(linear, "add_up", lambda *arguments: passes.append(1) or blocks.add_up(*arguments))
+        on_blocks(config, data).save(spark, out)
+
+    def objective(detector):
+        margins = (2 * matrix[1] - 1) * scores(detector, data, "margin")
+        losses = np.maximum(1 - margins, 0) if algorithm == "linear_svm" else np.logaddexp(0, -margins)
+        return c * (1 + matrix[1]) @ losses + detector.model.coefficients.norm(2) ** 2 / 2
+
+    stored = Detector.load(spark, out)
+    assert objective(stored) <= (1 + 1e-5) * objective(Detector.fit(config, data))
+    assert stored.model.coefficients[3] == 0
+    assert len(passes) <= 40
