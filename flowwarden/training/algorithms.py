@@ -75,6 +75,7 @@ ALGORITHMS = {
         mllib.DecisionTreeClassifier,
         mllib.DecisionTreeClassificationModel,
         {**_TREE, "criterion": "impurity"},
+        fit_on_blocks=trees.fit_decision_tree,
     ),
     "random_forest": Algorithm(
         mllib.RandomForestClassifier,

@@ -66,6 +66,12 @@ def _loaded(spark: SparkSession, kind: type, estimator: Estimator, tables: Mappi
         return estimator._copyValues(kind.load(folder))
 
 
+def decision_tree(spark: SparkSession, estimator: Estimator, nodes: Sequence[dict], feature_count: int) -> Model:
+    tables = {"data": pa.Table.from_pylist(nodes, pa.schema(_NODE))}
+    kind = mllib.DecisionTreeClassificationModel
+    return _loaded(spark, kind, estimator, tables, numFeatures=feature_count, numClasses=2)
+
+
 def boosted_trees(
     spark: SparkSession,
     estimator: Estimator,

@@ -155,6 +155,40 @@ def _grow(
     return tree
 
 
+def _impurity(criterion: str, benign: np.ndarray, attacks: np.ndarray) -> np.ndarray:
+    shares = np.array([benign, attacks]) / (benign + attacks)
+    if criterion == "gini":
+        return 1 - shares[0] ** 2 - shares[1] ** 2
+    return -(shares * (np.log(np.where(shares > 0, shares, 1)) / math.log(2))).sum(axis=0)
+
+
+def fit_decision_tree(estimator: Estimator, examples: Examples) -> Model:
+    """One classification tree. As in MLlib, two leaves that predict the same class are merged."""
+    impurity, attack_weight = partial(_impurity, estimator.getImpurity().lower()), examples.attack_weight
+
+    def gain_of(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        whole, *sides = ((rows[0], attack_weight * rows[1]) for rows in ((left + right)[..., :1], left, right))
+        after = [sum(side) / sum(whole) * impurity(*side) for side in sides]
+        return impurity(*whole) - after[0] - after[1]
+
+    def figures(benign: float, attacks: float) -> dict:
+        weights = [benign, attack_weight * attacks]
+        return {"prediction": float(weights[1] > benign), "impurity": impurity(*weights), "impurityStats": weights}
+
+    cuts = examples.cuts()
+    binned = _binned(examples, cuts)
+    try:
+        nodes = _grow(estimator, examples, binned, [len(own) + 1 for own in cuts], gain_of).nodes(cuts, figures)
+    finally:
+        binned.unpersist()
+    for node in reversed(nodes):
+        if node["leftChild"] >= 0:
+            left, right = nodes[node["leftChild"]], nodes[node["rightChild"]]
+            if left["leftChild"] < 0 and right["leftChild"] < 0 and left["prediction"] == right["prediction"]:
+                node |= {name: left[name] for name in ("gain", "leftChild", "rightChild", "split")}
+    return mllib_models.decision_tree(examples.spark, estimator, nodes, examples.feature_count)
+
+
 def _residuals(is_attack: np.ndarray, margins: np.ndarray, first: bool, weight: float, grain: float) -> np.ndarray:
     """What the next tree fits, times each row's weight and in whole ``grain``s. The first tree fits the signs."""
     signs = 2.0 * is_attack - 1

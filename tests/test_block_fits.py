@@ -6,7 +6,7 @@ import pytest
 from pyspark import SparkContext
 from pyspark.ml.wrapper import JavaEstimator
 
-from flowwarden.training import blocks, dataset, linear, trees
+from flowwarden.training import blocks, dataset, linear, mllib_models, trees
 from flowwarden.training.configs import ModelConfig
 from flowwarden.training.dataset import TrainingSet
 from flowwarden.training.detector import Detector
@@ -90,3 +90,14 @@ def test_linear_models_reach_mllibs_objective_in_few_passes(spark, matrix, data,
     assert objective(stored) <= (1 + 1e-5) * objective(Detector.fit(config, data))
     assert stored.model.coefficients[3] == 0
     assert len(passes) <= 40
+
+
+@pytest.mark.parametrize(("criterion", "scaling"), [("gini", "none"), ("entropy", "standard")])
+def test_decision_trees_are_those_of_mllib_and_share_their_cuts(data, on_blocks, monkeypatch, criterion, scaling):
+    config = ModelConfig("quick", "decision_tree", scaling, {"criterion": criterion, "max_depth": 0, "seed": 1})
+    assert on_blocks(config, data).model.numNodes == 1
+    monkeypatch.delattr(mllib_models, "candidate_splits")
+    deep = config.with_parameters({"max_depth": 7, "min_samples_leaf": 5})
+    assert np.array_equal(scores(on_blocks(deep, data), data), scores(Detector.fit(deep, data), data))
+    with pytest.raises(Exception, match="maxDepth"):
+        on_blocks(config.with_parameters({"max_depth": -1}), data)
