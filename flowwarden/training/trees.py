@@ -9,6 +9,7 @@ import math
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, field
 from functools import partial
+from itertools import batched
 
 import numpy as np
 from pyspark import RDD
@@ -25,6 +26,13 @@ Binned = tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]
 # Margins are recomputed from all trees this often, which keeps their lineage short.
 _TREES_PER_LINEAGE = 32
 _LARGEST_RESIDUAL = 4
+# A bin takes a quarter of a value's room, so this many blocks become one.
+_BLOCKS_PER_BINNED = 4
+# An attack counts this much and a harmless row 1, so one exact sum holds a block's rows of both classes.
+_ATTACK_UNIT = 2**26
+# Features are counted jointly while their cells are well filled and stay in the processor's cache.
+_MIN_ROWS_PER_CELL = 3
+_MAX_JOINT_CELLS = 2**15
 
 
 @dataclass
@@ -59,7 +67,11 @@ def _binned(examples: Examples, cuts: Sequence[np.ndarray]) -> RDD:
             bins[at] = cuts[at].searchsorted((column.astype(np.float64) - center[at]) / scale[at])
         return bins, is_attack, tickets, np.zeros(len(tickets))
 
-    return examples.blocks.map(binned).persist(STORAGE)
+    def joined(blocks: Iterator[Block]) -> Iterator[Binned]:
+        for some in batched(map(binned, blocks), _BLOCKS_PER_BINNED):
+            yield tuple(np.concatenate(parts, axis=-1) for parts in zip(*some))
+
+    return examples.blocks.mapPartitions(joined).persist(STORAGE)
 
 
 def _rows_by_leaf(splits: Sequence[Split], bins: np.ndarray, rows: np.ndarray) -> dict[int, np.ndarray]:
@@ -71,6 +83,44 @@ def _rows_by_leaf(splits: Sequence[Split], bins: np.ndarray, rows: np.ndarray) -
     return reached
 
 
+def _bundles(widths: Sequence[int], room: int) -> list[list[int]]:
+    """The features in groups that have at most ``room`` combinations of bins, or else a single feature."""
+    waiting, bundles = sorted(range(len(widths)), key=widths.__getitem__), []
+    while waiting:
+        bundles.append([waiting.pop()])
+        size = widths[bundles[-1][0]]
+        while waiting and (size := size * widths[waiting[0]]) <= room:
+            bundles[-1].append(waiting.pop(0))
+    return bundles
+
+
+def _tally(bins: np.ndarray, places: np.ndarray, values: np.ndarray, leaves: int, widths: Sequence[int]) -> np.ndarray:
+    """The sum of the rows' values per leaf and bin, feature after feature. ``places`` are the rows' leaves.
+
+    One sweep over the rows fills the joint histogram of several features, from which each one's own follows.
+    """
+    found, cells = [None] * len(widths), np.empty(len(places), np.intp)
+    places = places.astype(np.min_scalar_type(max(leaves * max(widths), _MAX_JOINT_CELLS)))
+    for bundle in _bundles(widths, min(len(places) // _MIN_ROWS_PER_CELL, _MAX_JOINT_CELLS) // leaves):
+        codes = places
+        for feature in bundle:
+            codes = codes * widths[feature] + bins[feature]
+        cells[:] = codes
+        joint = np.zeros(leaves * math.prod(widths[feature] for feature in bundle), values.dtype)
+        np.add.at(joint, cells, values)
+        for feature in bundle[:-1]:
+            joint = joint.reshape(leaves, widths[feature], -1)
+            found[feature], joint = joint.sum(axis=2), joint.sum(axis=1)
+        found[bundle[-1]] = joint.reshape(leaves, -1)
+    return np.concatenate(found, axis=1)
+
+
+def _by_class(units: np.ndarray) -> np.ndarray:
+    """The harmless rows and the attacks that sums of 1 and ``_ATTACK_UNIT`` stand for."""
+    whole = units.astype(np.int64)
+    return np.array([whole & _ATTACK_UNIT - 1, whole // _ATTACK_UNIT], np.uint32)
+
+
 def _histograms(
     blocks: Iterator[Binned],
     splits: Sequence[Split],
@@ -80,23 +130,22 @@ def _histograms(
     residuals: Callable[[np.ndarray, np.ndarray], np.ndarray] | None = None,
 ) -> tuple[np.ndarray, np.ndarray]:
     """Per leaf and bin, feature after feature: the rows of either class, and the sum of their residuals if any."""
-    ends, shape = np.cumsum(widths), (2, len(leaves), max(widths))
-    counts = np.zeros((2, len(leaves), ends[-1]), np.uint32)
-    sums = np.zeros((1 if residuals else 0, len(leaves), ends[-1]))
+    counts = np.zeros((2, len(leaves), sum(widths)), np.uint32)
+    sums = np.zeros((1 if residuals else 0, *counts.shape[1:]))
     for bins, is_attack, tickets, margins in blocks:
         reached = _rows_by_leaf(splits, bins, sample(tickets) if sample else np.arange(len(tickets)))
         rows = np.concatenate([reached[leaf] for leaf in leaves])
         places = np.arange(len(leaves)).repeat([len(reached[leaf]) for leaf in leaves])
-        classes = is_attack[rows].astype(np.intp)
-        first_cells = (classes * len(leaves) + places) * shape[2]
-        targets = residuals(classes, margins[rows]) if residuals else None
+        classes = is_attack.take(rows)
+        values = np.array([1, _ATTACK_UNIT], complex if residuals else float).take(classes)
+        if residuals:
+            # As imaginary parts, the residuals are added up in the same sweep as the counts.
+            values.imag = residuals(classes, margins.take(rows))
         chosen = bins if not splits and len(rows) == len(tickets) else bins.take(rows, axis=1)
-        for column, width, end in zip(chosen, widths, ends):
-            cells, own = first_cells + column, slice(end - width, end)
-            found = np.bincount(cells, None, math.prod(shape)).reshape(shape)
-            counts[..., own] += found[..., :width].astype(np.uint32)
-            if residuals:
-                sums[..., own] += np.bincount(cells, targets, found.size).reshape(shape)[..., :width].sum(axis=0)
+        found = _tally(chosen, places, values, len(leaves), widths)
+        counts += _by_class(found.real)
+        if residuals:
+            sums += found.imag
     return counts, sums
 
 

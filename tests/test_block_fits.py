@@ -101,3 +101,14 @@ def test_decision_trees_are_those_of_mllib_and_share_their_cuts(data, on_blocks,
     assert np.array_equal(scores(on_blocks(deep, data), data), scores(Detector.fit(deep, data), data))
     with pytest.raises(Exception, match="maxDepth"):
         on_blocks(config.with_parameters({"max_depth": -1}), data)
+
+
+@pytest.mark.parametrize("leaves", [1, 5, 3_000])
+def test_features_counted_jointly_get_their_own_exact_histograms(leaves):
+    dice, widths = np.random.default_rng(0), [32, 1, 2, 32, 7, 256, 3, 32]
+    bins = np.array([dice.integers(width, size=ROWS) for width in widths], np.uint8)
+    places, values = dice.integers(leaves, size=ROWS), dice.integers(-9, 9, ROWS).astype(float)
+    apart = [np.bincount(places * width + own, values, leaves * width) for own, width in zip(bins, widths)]
+    expected = np.hstack([own.reshape(leaves, -1) for own in apart])
+    assert np.array_equal(trees._tally(bins, places, values, leaves, widths), expected)
+    assert len(trees._bundles(widths, 1024)) == 3
