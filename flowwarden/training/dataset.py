@@ -68,13 +68,14 @@ class TrainingSet:
         """How many fits should share the cluster. This changes when a model is fitted, never the model.
 
         Every fit caches a copy of the rows. Small fits leave cores idle between their many short jobs, so several
-        run together; one that keeps all cores busy by itself runs alone. Fits on blocks, if all are of such an
-        ``algorithm``, need fewer tasks and far less memory.
+        run together; one that keeps all cores busy by itself runs alone. Fits on blocks need fewer tasks and far
+        less memory. Without an ``algorithm``, the fits may be of any.
         """
         cores, rows = self.spark.sparkContext.defaultParallelism, self.size("train")
-        on_blocks = algorithm and self.suits_blocks(algorithm, "train")
+        names = [algorithm] if algorithm else list(ALGORITHMS)
+        on_blocks = all(self.suits_blocks(name, "train") for name in names)
         tasks = blocks.tasks_for(rows, cores) if on_blocks else partitions_for(rows)
-        per_core = 1 if on_blocks and ALGORITHMS[algorithm].long_passes else _TASKS_PER_CORE
+        per_core = 1 if on_blocks and all(ALGORITHMS[name].long_passes for name in names) else _TASKS_PER_CORE
         return min(max(per_core * cores // tasks, 1), most)
 
     def shared(self, key: tuple, make: Callable[[], Any]) -> Any:

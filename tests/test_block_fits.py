@@ -141,3 +141,9 @@ def test_a_forest_is_as_good_as_mllibs_whatever_the_tasks_and_passes(matrix, dat
 def test_a_forests_nodes_try_as_many_features_as_in_mllib():
     expected = {"auto": 9, "sqrt": 9, "log2": 7, "onethird": 24, "all": 71, "5": 5, "100": 71, "0.5": 36}
     assert {strategy: forest._features_per_node(strategy, 71, 50) for strategy in expected} == expected
+
+
+def test_large_fits_of_different_algorithms_share_the_cluster(data, monkeypatch):
+    monkeypatch.setattr(SparkContext, "defaultParallelism", 12)
+    monkeypatch.setattr(data, "_counts", {("train", 0): 2_000_000, ("train", 1): 500_000})
+    assert data.fits_at_once() == 3
