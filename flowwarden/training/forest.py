@@ -15,7 +15,7 @@ from pyspark.ml import Estimator, Model
 
 from flowwarden.training import mllib_models, trees
 from flowwarden.training.blocks import Examples, add_up
-from flowwarden.training.trees import ATTACK_UNIT, Binned, Split, Tree, by_class, mixed, rows_by_leaf
+from flowwarden.training.trees import ATTACK_UNIT, Binned, Split, Tree, by_class, mixed, rows_by_leaf, unpacked
 
 # Bounds what a task returns. A level with more cells takes several passes.
 _MAX_CELLS_PER_PASS = 500_000
@@ -48,7 +48,8 @@ def _copies_by_draw(share: float) -> np.ndarray:
 def _histograms(blocks: Iterator[Binned], requests: Sequence[Request], share: float, shape: tuple) -> list[np.ndarray]:
     """The sampled rows per class, requested leaf, feature of that leaf and bin."""
     counts, units, copies_by_draw = np.zeros((2, *shape), np.uint32), np.empty(shape), _copies_by_draw(share)
-    for bins, is_attack, tickets, _ in blocks:
+    for (words, layout), is_attack, tickets, _ in blocks:
+        bins = unpacked((words, layout), range(len(layout)))
         values, places = np.where(is_attack, float(ATTACK_UNIT), 1.0), iter(units)
         for seed, splits, leaves in requests:
             copies = copies_by_draw.take(mixed(tickets, seed) >> 32 - _DRAW_BITS)

@@ -6,7 +6,7 @@ rows are laid out, and of equally good splits the first feature's wins.
 """
 
 import math
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import partial
 from itertools import batched
@@ -20,8 +20,10 @@ from flowwarden.training.blocks import STORAGE, Block, Examples, add_up
 
 # A node, its feature and the last bin that goes left. The children of the k-th split are nodes 2k + 1 and 2k + 2.
 Split = tuple[int, int, int]
-# Bin numbers by feature and row, then per row ``is_attack``, its ticket and its margin under the trees so far.
-Binned = tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]
+# Bin numbers, several features to a word: the words by row, and per feature its word, shift and mask.
+Packed = tuple[np.ndarray, list[tuple[int, int, int]]]
+# Bin numbers, then per row ``is_attack``, its ticket and its margin under the trees so far.
+Binned = tuple[Packed, np.ndarray, np.ndarray, np.ndarray]
 
 # An attack counts this much and a harmless row 1, so one exact sum holds a block's rows of both classes.
 ATTACK_UNIT = 2**26
@@ -29,7 +31,7 @@ ATTACK_UNIT = 2**26
 # Margins are recomputed from all trees this often, which keeps their lineage short.
 _TREES_PER_LINEAGE = 32
 _LARGEST_RESIDUAL = 4
-# A bin takes a quarter of a value's room, so this many blocks become one.
+# A bin takes a fraction of a value's room, so this many blocks become one.
 _BLOCKS_PER_BINNED = 4
 # Features are counted jointly while their cells are well filled and stay in the processor's cache.
 _MIN_ROWS_PER_CELL = 3
@@ -58,24 +60,46 @@ class Tree:
         return nodes
 
 
+def _packed(bins: np.ndarray, widths: Sequence[int]) -> Packed:
+    """Every pass sends all blocks to a Python worker, so a bin number keeps only the bits that it needs."""
+    sizes, kind = [(width - 1).bit_length() for width in widths], np.promote_types(bins.dtype, np.uint16)
+    used, layout = [0] * len(sizes), []
+    for size in sizes:
+        word = next(at for at, taken in enumerate(used) if taken + size <= 8 * kind.itemsize)
+        layout.append((word, used[word], 2**size - 1))
+        used[word] += size
+    words = np.zeros((max(layout)[0] + 1, bins.shape[1]), kind)
+    for column, (word, shift, _) in zip(bins, layout):
+        words[word] |= column.astype(kind) << shift
+    return words, layout
+
+
+def unpacked(packed: Packed, features: Iterable[int]) -> dict[int, np.ndarray]:
+    """The bin numbers of these features."""
+    words, layout = packed
+    fields = {feature: layout[feature] for feature in features}
+    return {feature: words[word] >> shift & mask for feature, (word, shift, mask) in fields.items()}
+
+
 def in_bins(examples: Examples, cuts: Sequence[np.ndarray]) -> RDD:
     center, scale = examples.scaling()
 
-    def binned(block: Block) -> Binned:
+    def binned(block: Block) -> tuple[np.ndarray, ...]:
         values, is_attack, tickets = block
         bins = np.empty(values.shape[::-1], np.min_scalar_type(max(map(len, cuts))))
         for at, column in enumerate(values.T):
             bins[at] = cuts[at].searchsorted((column.astype(np.float64) - center[at]) / scale[at])
-        return bins, is_attack, tickets, np.zeros(len(tickets))
+        return bins, is_attack, tickets
 
     def joined(blocks: Iterator[Block]) -> Iterator[Binned]:
         for some in batched(map(binned, blocks), _BLOCKS_PER_BINNED):
-            yield tuple(np.concatenate(parts, axis=-1) for parts in zip(*some))
+            bins, is_attack, tickets = (np.concatenate(parts, axis=-1) for parts in zip(*some))
+            yield _packed(bins, [len(own) + 1 for own in cuts]), is_attack, tickets, np.zeros(len(tickets))
 
     return examples.blocks.mapPartitions(joined).persist(STORAGE)
 
 
-def rows_by_leaf(splits: Sequence[Split], bins: np.ndarray, rows: np.ndarray) -> dict[int, np.ndarray]:
+def rows_by_leaf(splits: Sequence[Split], bins: Mapping[int, np.ndarray], rows: np.ndarray) -> dict[int, np.ndarray]:
     reached = {0: rows}
     for at, (node, feature, last_bin) in enumerate(splits):
         inside = reached.pop(node)
@@ -95,7 +119,9 @@ def _bundles(widths: Sequence[int], room: int) -> list[list[int]]:
     return bundles
 
 
-def _tally(bins: np.ndarray, places: np.ndarray, values: np.ndarray, leaves: int, widths: Sequence[int]) -> np.ndarray:
+def _tally(
+    bins: Mapping[int, np.ndarray], places: np.ndarray, values: np.ndarray, leaves: int, widths: Sequence[int]
+) -> np.ndarray:
     """The sum of the rows' values per leaf and bin, feature after feature. ``places`` are the rows' leaves.
 
     One sweep over the rows fills the joint histogram of several features, from which each one's own follows.
@@ -133,7 +159,8 @@ def _histograms(
     """Per leaf and bin, feature after feature: the rows of either class, and the sum of their residuals if any."""
     counts = np.zeros((2, len(leaves), sum(widths)), np.uint32)
     sums = np.zeros((1 if residuals else 0, *counts.shape[1:]))
-    for bins, is_attack, tickets, margins in blocks:
+    for (words, layout), is_attack, tickets, margins in blocks:
+        bins = unpacked((words, layout), [feature for _, feature, _ in splits])
         reached = rows_by_leaf(splits, bins, sample(tickets) if sample else np.arange(len(tickets)))
         rows = np.concatenate([reached[leaf] for leaf in leaves])
         places = np.arange(len(leaves)).repeat([len(reached[leaf]) for leaf in leaves])
@@ -142,8 +169,8 @@ def _histograms(
         if residuals:
             # As imaginary parts, the residuals are added up in the same sweep as the counts.
             values.imag = residuals(classes, margins.take(rows))
-        chosen = bins if not splits and len(rows) == len(tickets) else bins.take(rows, axis=1)
-        found = _tally(chosen, places, values, len(leaves), widths)
+        chosen = words if not splits and len(rows) == len(tickets) else words.take(rows, axis=1)
+        found = _tally(unpacked((chosen, layout), range(len(widths))), places, values, len(leaves), widths)
         counts += by_class(found.real)
         if residuals:
             sums += found.imag
@@ -277,12 +304,13 @@ def _drawn(tickets: np.ndarray, seed: int, share: float) -> np.ndarray:
 
 
 def _with_margins(block: Binned, steps: Sequence[tuple[Sequence[Split], np.ndarray]]) -> Binned:
-    bins, is_attack, tickets, margins = block
+    packed, is_attack, tickets, margins = block
     margins = margins.copy()
     for splits, values in steps:
+        bins = unpacked(packed, [feature for _, feature, _ in splits])
         for leaf, rows in rows_by_leaf(splits, bins, np.arange(len(tickets))).items():
             margins[rows] += values[leaf]
-    return bins, is_attack, tickets, margins
+    return packed, is_attack, tickets, margins
 
 
 def fit_boosted_trees(estimator: Estimator, examples: Examples) -> Model:

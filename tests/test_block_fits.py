@@ -147,3 +147,11 @@ def test_large_fits_of_different_algorithms_share_the_cluster(data, monkeypatch)
     monkeypatch.setattr(SparkContext, "defaultParallelism", 12)
     monkeypatch.setattr(data, "_counts", {("train", 0): 2_000_000, ("train", 1): 500_000})
     assert data.fits_at_once() == 3
+
+
+def test_bin_numbers_are_stored_in_the_bits_that_they_need():
+    dice, widths = np.random.default_rng(0), [32, 32, 32, 2, 1, 300, 7, 16]
+    bins = np.array([dice.integers(width, size=ROWS) for width in widths], np.uint16)
+    packed = trees._packed(bins, widths)
+    assert packed[0].nbytes == 4 * ROWS
+    assert np.array_equal(list(trees.unpacked(packed, range(len(widths))).values()), bins)
