@@ -41,7 +41,11 @@ class MinuteSummaries:
         hours = slots_at(arrived, self._packets.position)
         self._packets.upsert(arrived, name, hours)
         stored = self._packets.revisions(arrived.schema, hours)
-        affected = lookup(stored, arrived.select("slice_hash").distinct(), ["slice_hash"], "left_semi")
+        affected, earlier = stored.where(F.col("batch") == name), stored.where(F.col("batch") < name)
+        if not earlier.isEmpty():
+            # Summarising takes two passes, which must not both repeat the join.
+            neighbours = lookup(earlier, affected.select("slice_hash").distinct(), ["slice_hash"], "left_semi")
+            affected = affected.unionByName(pin(neighbours))
         changed = pin(packets.summarize(affected, self._slice))
         self.summaries.upsert(changed, name)
         return changed

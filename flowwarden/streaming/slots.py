@@ -55,7 +55,10 @@ class SlottedTable:
         return files.read_text(self.spark, self._record) if files.exists(self.spark, self._record) else ""
 
     def upsert(self, rows: DataFrame, batch: str, slots: Collection[str] | None = None) -> None:
-        """Store a batch's rows. ``slots``, if the caller knows them, are those that cover the rows."""
+        """Store a batch's rows. ``slots``, if the caller knows them, are those that cover the rows.
+
+        Each task writes its own rows. Gathering them by slot would leave a large batch to a handful of tasks.
+        """
         if batch == (last := self.last_batch()):
             return
         if batch < last:
@@ -66,7 +69,7 @@ class SlottedTable:
             while len({slot[:width] for slot in slots}) > MAX_SLOTS_PER_WRITE:
                 width -= 1
             stamps = {"batch": F.lit(batch), "slot": F.left(_digits(self.position), F.lit(width))}
-            rows.withColumns(stamps).hint("rebalance", "slot").write.partitionBy("slot").parquet(self.path, "append")
+            rows.withColumns(stamps).write.partitionBy("slot").parquet(self.path, "append")
         files.write_text(self.spark, self._record, batch)
 
     def slots_from(self, slots: Collection[str]) -> set[str]:

@@ -16,7 +16,7 @@ from flowwarden.sources.event_log import EventLog
 from flowwarden.sources.models import LeafStore
 from flowwarden.sources.parts import PartTable
 from flowwarden.sources.tables import read_table
-from flowwarden.streaming import feeds
+from flowwarden.streaming import feeds, minutes
 from flowwarden.streaming.dashboard import LiveCard
 from flowwarden.streaming.gateway import Gateway, interleave
 from flowwarden.streaming.sessions import SessionTable
@@ -256,3 +256,19 @@ def test_a_small_batch_reads_no_unrelated_history(spark, arrivals, out, monkeypa
         gateway.absorb(interleave(asking, arriving), f"batch{day}", model)
         sessions.absorb(arriving, f"batch{day}")
     assert opened[1] == opened[2] == 5
+
+
+def test_only_earlier_packets_are_joined_to_the_minutes_of_a_batch(spark, out, monkeypatch):
+    summaries, joined, lookup = minutes.MinuteSummaries(spark, out, ["capture_id"], F.lit(0)), [], minutes.lookup
+    monkeypatch.setattr(minutes, "lookup", lambda rows, *others: joined.append(rows.count()) or lookup(rows, *others))
+    summaries.absorb(table(spark, "packets", [packet(1, 1, 0), packet(2, 1, 0)]), "batch1")
+    later = table(spark, "packets", [packet(1, 1, 0), packet(1, 2, 1), packet(3, 1, 1)])
+    assert sorted(summaries.absorb(later, "batch2").select("capture_id", "packets").collect()) == [(1, 2), (3, 1)]
+    assert joined == [2]
+
+
+def test_a_batch_within_one_slot_is_written_by_all_its_tasks(spark, out):
+    stored = SlottedTable(spark, out, ["id"], F.lit(0))
+    stored.upsert(spark.range(400, numPartitions=4), "batch1")
+    assert len(stored.revisions("id long").inputFiles()) == 4
+    assert stored.read("id long").count() == 400
