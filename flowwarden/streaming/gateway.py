@@ -45,7 +45,8 @@ class Gateway:
 
     def absorb(self, batch: DataFrame, name: str, model: ServedModel | None) -> None:
         """Decide all requests on the captures that a batch of ``interleave`` brings a request or packet for."""
-        asking = batch.where("request.capture_id IS NOT NULL").select("request.*").select(verdicts.GATEWAY_INPUTS)
+        # Every pass over a batch reads both streams in full, so the few requests are set aside once.
+        asking = pin(batch.where("request.capture_id IS NOT NULL").select("request.*").select(verdicts.GATEWAY_INPUTS))
         grown = self._minutes.absorb(batch.where("packet IS NOT NULL").select("packet.*"), name)
         captures = pin(asking.select(CAPTURE).union(grown.select(CAPTURE)).distinct())
         ranges, small = slots_at(captures, self._range), broadcast_if_small(captures)
