@@ -275,8 +275,9 @@ def test_a_batch_within_one_slot_is_written_by_all_its_tasks(spark, out):
 
 
 def test_the_gateway_passes_over_a_batch_three_times(spark, arrivals, out):
-    batch = interleave(table(spark, "gateway_requests", [request(1, capture_id=1)]), table(spark, "packets", []))
+    asking = table(spark, "gateway_requests", [request(1, capture_id=1)])
+    batch = interleave(asking, table(spark, "packets", [packet(1, 1, 0)]))
     passes = spark.sparkContext.accumulator(0)
     counted = spark.createDataFrame(batch.rdd.map(lambda row: passes.add(1) or row), batch.schema)
     Gateway(spark, out).absorb(counted, "batch1", LeafStore.open(spark, arrivals.data_dir).served())
-    assert passes.value == 3
+    assert passes.value == 3 * batch.count()
