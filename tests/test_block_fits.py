@@ -1,9 +1,11 @@
 """Fits on blocks, which large training sets get, against MLlib's own fits on the same rows."""
 
+import gc
+
 import numpy as np
 import pyarrow as pa
 import pytest
-from pyspark import SparkContext
+from pyspark import SparkContext, cloudpickle
 from pyspark.ml.wrapper import JavaEstimator
 
 from flowwarden.training import blocks, dataset, forest, linear, mllib_models, trees
@@ -155,3 +157,17 @@ def test_bin_numbers_are_stored_in_the_bits_that_they_need():
     packed = trees._packed(bins, widths)
     assert packed[0].nbytes == 4 * ROWS
     assert np.array_equal(list(trees.unpacked(packed, range(len(widths))).values()), bins)
+
+
+def test_a_boosting_pass_does_not_pickle_its_code_again(data, on_blocks, monkeypatch):
+    pickled, reducer = [], cloudpickle.Pickler.reducer_override
+    monkeypatch.setattr(
+        cloudpickle.Pickler, "reducer_override", lambda self, each: pickled.append(each) or reducer(self, each)
+    )
+    on_blocks(ModelConfig("quick", "boosted_trees", parameters={"n_estimators": 2, "max_depth": 2}), data)
+    assert pickled and not any(each is trees.rows_by_leaf for each in pickled)
+
+
+def test_workers_do_not_search_their_modules_for_garbage_between_passes(spark):
+    (exempt,) = blocks.add_up(spark.sparkContext.parallelize([], 1), lambda own: [*own, gc.get_freeze_count()])
+    assert exempt > 10_000
