@@ -1,6 +1,7 @@
 """Fits on blocks, which large training sets get, against MLlib's own fits on the same rows."""
 
 import gc
+import threading
 
 import numpy as np
 import pyarrow as pa
@@ -8,6 +9,7 @@ import pytest
 from pyspark import SparkContext, cloudpickle
 from pyspark.ml.wrapper import JavaEstimator
 
+from flowwarden.session import concurrently
 from flowwarden.training import blocks, dataset, forest, linear, mllib_models, trees
 from flowwarden.training.configs import ModelConfig
 from flowwarden.training.dataset import TrainingSet
@@ -171,3 +173,18 @@ def test_a_boosting_pass_does_not_pickle_its_code_again(data, on_blocks, monkeyp
 def test_workers_do_not_search_their_modules_for_garbage_between_passes(spark):
     (exempt,) = blocks.add_up(spark.sparkContext.parallelize([], 1), lambda own: [*own, gc.get_freeze_count()])
     assert exempt > 10_000
+
+
+def test_fits_wait_only_for_the_preparations_that_they_share(spark, data):
+    both_at_work = threading.Barrier(2, timeout=10)
+    made = concurrently(spark, lambda name: data.shared((name,), both_at_work.wait), ["one", "other", "one"])
+    assert made[0] == made[2] != made[1]
+
+
+def test_training_rows_are_read_without_decoding_their_features(data, capsys):
+    data.part("train").explain()
+    assert "Scan ExistingRDD" in capsys.readouterr().out
+
+
+def test_a_task_gets_about_the_rows_that_pay_for_starting_it():
+    assert [blocks.tasks_for(rows, 12) for rows in (1, 150_000, 250_000, 310_000, 5_000_000)] == [1, 2, 3, 4, 12]
