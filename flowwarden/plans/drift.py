@@ -13,7 +13,7 @@ from flowwarden.schema import BASE_FEATURES
 from flowwarden.session import concurrently
 from flowwarden.sources import files
 from flowwarden.sources.tables import literal_table, read_table
-from flowwarden.sources.workspace import output_folder, spread, stage
+from flowwarden.sources.workspace import output_folder, pin, spread, stage
 
 
 def _in_periods(flows: DataFrame, boundary: str) -> DataFrame:
@@ -54,11 +54,16 @@ def serving_feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def assess_periods(
-    spark: SparkSession, data_dir: str, report_path: str, boundary: str, limit: float
+    spark: SparkSession, data_dir: str, report_path: str, boundary: str, limit: float, matrix: DataFrame | None = None
 ) -> drift.DriftReport:
-    """Assess the model features of the clean flows around ``boundary`` and write the JSON report."""
-    matrix = features.for_training(cleaning.clean(read_table(spark, data_dir, "flows"), "flow_start"))
-    report = drift.assess(stage(_in_periods(matrix, boundary).select("features", "is_current")), limit)
+    """Assess the model features of the clean flows around ``boundary`` and write the JSON report.
+
+    If their feature ``matrix`` is stored already and has ``flow_start``, they are not cleaned again.
+    """
+    if matrix is None or "flow_start" not in matrix.columns:
+        flows = cleaning.clean(read_table(spark, data_dir, "flows"), "flow_start")
+        matrix = pin(features.for_training(flows).select("features", "flow_start"))
+    report = drift.assess(_in_periods(matrix, boundary), limit)
     files.write_json(spark, report_path, asdict(report))
     return report
 

@@ -188,3 +188,11 @@ def test_training_rows_are_read_without_decoding_their_features(data, capsys):
 
 def test_a_task_gets_about_the_rows_that_pay_for_starting_it():
     assert [blocks.tasks_for(rows, 12) for rows in (1, 150_000, 250_000, 310_000, 5_000_000)] == [1, 2, 3, 4, 12]
+
+
+def test_trees_with_the_same_cuts_share_their_bins_and_others_release_theirs(data, on_blocks, monkeypatch):
+    binned, made, own = trees._binned, [], TrainingSet(data.rows, data.feature_names)
+    monkeypatch.setattr(trees, "_binned", lambda *arguments: made.append(binned(*arguments)) or made[-1])
+    for parameters in ({"max_depth": 1}, {"max_depth": 2}, {"max_depth": 1, "max_bins": 8}):
+        on_blocks(ModelConfig("quick", "decision_tree", parameters=parameters), own)
+    assert [each.is_cached for each in made] == [True, False]

@@ -13,8 +13,8 @@ from pyspark import SparkContext
 
 from flowwarden import cli
 from flowwarden.config import BUNDLED_CONFIGS
-from flowwarden.operators import aliases, runs
-from flowwarden.plans import preparation, registry, serving, streams, training
+from flowwarden.operators import aliases, cleaning, runs
+from flowwarden.plans import drift, preparation, registry, serving, streams, training
 from flowwarden.schema import MODEL_COLUMNS
 from flowwarden.sources.workspace import stage
 from flowwarden.training import dataset, retraining, search, tournament
@@ -264,6 +264,15 @@ def test_drift_decides_on_tuning_unless_overruled(spark, tiny_dir, out, config_d
     assert sum(outcome[-4:]) == outcome["test_rows"] > 0
 
 
+def test_drift_and_tuning_share_one_cleaning(spark, tiny_dir, tmp_path, out, config_dir, monkeypatch):
+    drift.drift_report(spark, tiny_dir, f"{tmp_path}/alone")
+    clean, cleanings = cleaning.clean, []
+    monkeypatch.setattr(cleaning, "clean", lambda *arguments: cleanings.append(1) or clean(*arguments))
+    training.drift_triggered_tuning(spark, tiny_dir, out, config_dir, skip_tuning=True)
+    assert len(cleanings) == 1
+    assert Path(out, "reports", "drift.json").read_text() == Path(tmp_path, "alone", "drift.json").read_text()
+
+
 def test_recall_is_reported_per_held_out_family(spark, tiny_dir, out, config_dir):
     scored = records(training.unseen_family_detection(spark, tiny_dir, out, config_dir, "decision_tree"))
     for family in json.loads(Path(out, "reports", "unseen_families.json").read_text()):
