@@ -3,7 +3,7 @@
 import json
 from collections.abc import Sequence
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # A decimal number with optional exponent and padding. A plain cast would also take "1d", "0x1p3" and "inf".
@@ -21,6 +21,20 @@ def parse_number(text: Column) -> Column:
     return F.when(is_finite(number) & text.rlike(DECIMAL_NUMBER), number)
 
 
+def with_numbers(rows: DataFrame, name: str, texts: Column) -> DataFrame:
+    """Set column ``name`` to ``parse_number`` of each text in an array.
+
+    Spark interprets ``transform``, so it is kept for the rare arrays on which a plain cast could differ.
+    """
+    plain = F.array_join("_texts", "").rlike(r"^[0-9. eE+-]*+\z")
+    cast = rows.withColumn("_texts", computed_once(texts)).withColumn(
+        name, computed_once(F.when(plain, F.col("_texts").try_cast("array<double>")))
+    )
+    all_finite = is_finite(F.array_min(name)) & is_finite(F.array_max(name))
+    numbers = F.when(all_finite, F.col(name)).otherwise(F.transform("_texts", parse_number))
+    return cast.withColumn(name, computed_once(numbers)).drop("_texts")
+
+
 def ieee_divide_sql(dividend: str, divisor: str) -> str:
     """Division that gives a signed infinity, or NaN for 0/0, where Spark gives null or an error."""
     return f"IF(({divisor}) = 0D, ({dividend}) * double('inf'), try_divide({dividend}, {divisor}))"

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowwarden.functions.names import distinct_ignoring_case, quoted
-from flowwarden.functions.numeric import computed_once, constant_array, parse_number
+from flowwarden.functions.numeric import computed_once, constant_array, with_numbers
 from flowwarden.operators.joins import lookup
 from flowwarden.schema import BASE_FEATURES, CONSTANT_COLUMNS, COPY_COLUMNS, METADATA_COLUMNS, TEXT_COLUMNS
 from flowwarden.sources import files
@@ -136,11 +136,10 @@ class FlowFiles:
         known = constant_array([layout["layout"] for layout in self._layouts], "bigint")
         numbered = self._files.withColumn("layout_no", F.array_position(known, F.col("layout")).cast("int") - 1)
         lines = data_lines(numbered, sum(layout["bytes"] for layout in self._layouts), "layout_no", *keep)
-        return lines.withColumn("fields", computed_once(self._fields())).select(
-            *keep,
-            F.transform(self._picked(texts), _as_text).alias("texts"),
-            F.transform(self._picked(numbers), parse_number).alias("numbers"),
+        picked = lines.withColumn("fields", computed_once(self._fields())).select(
+            *keep, F.transform(self._picked(texts), _as_text).alias("texts"), self._picked(numbers).alias("numbers")
         )
+        return with_numbers(picked, "numbers", F.col("numbers"))
 
     def read(self, columns: Sequence[str]) -> DataFrame:
         """Like ``read_packed``, with a table column for each of ``columns``; no other field is converted."""

@@ -5,7 +5,7 @@ import logging
 from flowwarden.functions.metrics import COUNTS
 from flowwarden.operators import features, metrics, splitting
 from flowwarden.sources.parts import PartTable
-from flowwarden.sources.workspace import stage
+from flowwarden.sources.workspace import pin
 from flowwarden.training import retraining, tournament
 from flowwarden.training.dataset import TrainingSet
 from flowwarden.training.project import Project
@@ -21,7 +21,7 @@ def release_prepared(project: Project) -> dict:
     The ``status`` is ``missing_class``, and nothing is fitted, unless there are both attacks and harmless flows.
     """
     matrix, names = features.from_own_columns(PartTable(project.spark, project.prepared_dir).read())
-    data = TrainingSet(splitting.stratified(stage(matrix)), names)
+    data = TrainingSet(splitting.stratified(pin(matrix)), names)
     if not 0 < data.attacks(*SPLITS) < data.size(*SPLITS):
         log.error("%s needs both attacks and harmless flows", project.prepared_dir)
         return {"status": "missing_class"}
