@@ -82,6 +82,14 @@ class Detector:
     def has_probabilities(self) -> bool:
         return ALGORITHMS[self.config.algorithm].has_probabilities
 
+    def _for_scoring(self) -> tuple[Model, Scaler | None]:
+        """A linear model takes the scaling into its weights, since Spark would interpret it element by element."""
+        if not (self.scaler and hasattr(self.model, "coefficients")):
+            return self.model, self.scaler
+        weights = self.model.coefficients.toArray() / self.scaler.scale
+        intercept = float(self.model.intercept - weights @ self.scaler.center)
+        return mllib_models.linear(type(self.model), self.model, weights, intercept), None
+
     def score(self, rows: DataFrame, features: str = "features") -> DataFrame:
         """Replace the column of features by ``margin``, ``probability`` and the ``prediction`` at 0.5.
 
@@ -93,7 +101,8 @@ class Detector:
         else:
             probability = (margin > 0).cast("double")
         kept = [name for name in rows.columns if name != features]
-        applied = self.model.transform(_with_vector(rows, self.scaler, features))
+        model, scaler = self._for_scoring()
+        applied = model.transform(_with_vector(rows, scaler, features))
         scored = applied.select(*kept, margin.alias("margin"), probability.alias("probability"))
         return scored.withColumn("prediction", F.expr("int(probability >= 0.5D)"))
 

@@ -103,7 +103,7 @@ def boosted_trees(
     return _loaded(spark, mllib.GBTClassificationModel, estimator, tables, **sizes)
 
 
-def linear(kind: type, estimator: Estimator, coefficients: np.ndarray, intercept: float) -> Model:
+def linear(kind: type, estimator: Estimator | Model, coefficients: np.ndarray, intercept: float) -> Model:
     java_class = f"org.apache.spark.ml.classification.{kind.__name__}"
     model = kind(kind._new_java_obj(java_class, estimator.uid, Vectors.dense(coefficients), intercept))
     return estimator._copyValues(model)

@@ -196,3 +196,13 @@ def test_trees_with_the_same_cuts_share_their_bins_and_others_release_theirs(dat
     for parameters in ({"max_depth": 1}, {"max_depth": 2}, {"max_depth": 1, "max_bins": 8}):
         on_blocks(ModelConfig("quick", "decision_tree", parameters=parameters), own)
     assert [each.is_cached for each in made] == [True, False]
+
+
+@pytest.mark.parametrize("algorithm", ["linear_svm", "logistic_regression"])
+def test_linear_models_score_without_scaling_each_row(matrix, data, algorithm, capsys):
+    detector = Detector.fit(ModelConfig("quick", algorithm, "standard", {"max_iter": 5}), data)
+    scaled = (matrix[0] - np.array(detector.scaler.center)) / detector.scaler.scale
+    expected = scaled @ detector.model.coefficients.toArray() + detector.model.intercept
+    assert scores(detector, data, "margin") == pytest.approx(expected, abs=1e-12)
+    detector.score(data.rows).explain()
+    assert "lambda" not in capsys.readouterr().out
